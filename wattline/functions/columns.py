@@ -1,6 +1,6 @@
 """Small conveniences for building expressions."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -39,3 +39,8 @@ def computed_once(value: Column) -> Column:
     generator, so this keeps costly parsing from running several times per row.
     """
     return F.explode(F.array(value))
+
+
+def with_value(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use(value)`, with the value computed once however often `use` mentions it."""
+    return F.get(F.transform(F.array(value), use), 0)

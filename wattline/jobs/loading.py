@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattline import schemas
+from wattline.functions.payloads import OK
 from wattline.operators.filters import having
-from wattline.operators.messages import OK, decode_messages
+from wattline.operators.messages import decode_messages
 from wattline.periods import DAY
 from wattline.plans.keys import smallest_per_key
 from wattline.plans.parallel import run_for_each, run_together

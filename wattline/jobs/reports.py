@@ -10,7 +10,7 @@ from wattline.operators.timing_files import skipped_files, timing_lines
 from wattline.plans.keys import stack
 from wattline.plans.parallel import cached, run_for_each, run_together
 from wattline.policies import LAYOUTS, TIMING_FILE_PREFIXES
-from wattline.sources.csv_files import read_csv, write_counted_csv, write_csv
+from wattline.sources.csv_files import read_csv, write_csv
 
 log = logging.getLogger(__name__)
 
@@ -106,8 +106,9 @@ def import_timing_files(files: DataFrame, folder: str) -> DataFrame:
 def _list_omissions(omissions: DataFrame, folder: str, name: str) -> None:
     """Write what a report had to skip beside it, and warn if there is anything."""
     path = f"{folder}/{name}"
-    if count := write_counted_csv(omissions, path):
-        log.warning("%d %s are listed in %s", count, name.replace("_", " "), path)
+    write_csv(omissions, path)
+    if not read_csv(omissions.sparkSession, path, omissions.schema).isEmpty():
+        log.warning("there are %s; see %s", name.replace("_", " "), path)
 
 
 def _two_decimals(name: str) -> Column:

@@ -1,8 +1,7 @@
 """Which meters to inspect next, learned from the verdicts of earlier inspections."""
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -63,18 +62,18 @@ def meter_fault_scores(readings: DataFrame, meters: DataFrame) -> DataFrame:
 
 def _scored(fleet: DataFrame) -> DataFrame:
     # The strongest symptom lets the model carry over to faults that training happens to lack.
-    fleet = fleet.withColumn("strongest", F.greatest(*SYMPTOM_SCALES))
-    fleet = VectorAssembler(inputCols=[*SYMPTOM_SCALES, "strongest"], outputCol="features").transform(
-        fleet
-    )
+    features = [*map(F.col, SYMPTOM_SCALES), F.greatest(*SYMPTOM_SCALES)]
     training = fleet.where(F.col("data_split") == "train").select(
-        "features", F.col("found_faulty").cast("double").alias("label")
+        array_to_vector(F.array(*features)).alias("features"),
+        F.col("found_faulty").cast("double").alias("label"),
     )
     if training.select("label").distinct().count() < 2:
         return fleet.withColumn("fault_score", F.lit(0.5))
 
     model = LogisticRegression(regParam=0.02, standardization=False, tol=1e-4).fit(training)
-    return model.transform(fleet).withColumn("fault_score", vector_to_array("probability")[1])
+    weights = model.coefficients.toArray().tolist()
+    terms = [weight * x for weight, x in zip(weights, features, strict=True)]
+    return fleet.withColumn("fault_score", 1 / (1 + F.exp(-sum(terms, model.intercept))))
 
 
 def _share(condition: Column) -> Column:

@@ -34,7 +34,7 @@ def kilowatt_hours(watts: ColumnOrName, hours: ColumnOrName) -> Column:
 
 def displayed_energy(energy: ColumnOrName) -> Column:
     """A register value as published."""
-    return F.round(energy, ENERGY_DECIMALS)
+    return F.rint(column(energy) * 10**ENERGY_DECIMALS) / 10**ENERGY_DECIMALS
 
 
 def last_energy(readings: DataFrame) -> DataFrame:

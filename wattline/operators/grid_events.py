@@ -11,7 +11,7 @@ from wattline.operators.fleet import reading_gaps
 from wattline.periods import HOUR, MINUTE
 from wattline.plans.ranks import exact_percentiles
 from wattline.plans.runs import find_runs
-from wattline.plans.series import Series
+from wattline.plans.series import Series, are_few
 from wattline.sources.workspace import materialize
 
 # The normal ranges, in volts and hertz. Values on a limit are normal.
@@ -52,8 +52,10 @@ def frequency_events(
     low, high = NORMAL_FREQUENCY
     level = F.col("value")
     bucketed = readings.select(time_bucket(width, "ts").alias("bucket"), "frequency")
+    # Treating all normal values as one leaves few to sort, and moves no abnormal median.
+    frequency = F.when(F.col("frequency").between(low, high), low).otherwise(F.col("frequency"))
     abnormal = (
-        exact_percentiles(bucketed, ["bucket"], F.col("frequency"), range(50, 51))
+        exact_percentiles(bucketed, ["bucket"], frequency, range(50, 51))
         .where((F.col("value_count") >= min_values) & ~level.between(low, high))
         .select(
             "bucket",
@@ -64,7 +66,8 @@ def frequency_events(
             F.lit(True).alias("is_abnormal"),
         )
     )
-    series = Series.by_time(materialize(abnormal, "abnormal-buckets"), ["kind"], "bucket")
+    # There is at most one row per bucket here, whatever the size of the fleet.
+    series = Series.unsliced(abnormal, ["kind"], "bucket")
     measures = {"value_count": F.sum, **_EXTREMES}
     runs = find_runs(series, "is_abnormal", F.col("is_abnormal"), width, measures)
     worst = F.when(F.col("kind") == "low", F.col("lowest")).otherwise(F.col("highest"))
@@ -112,8 +115,9 @@ def _crowded_silences(silences: DataFrame, thresholds: DataFrame) -> DataFrame:
     )
     is_out = F.col("silent") >= F.col("needed")
     was_out = F.col("silent") - F.col("change") >= F.col("needed")
+    in_order = Series.unsliced if are_few(silences) else Series.by_time
     swept = (
-        Series.by_time(changes, ["substation_id"])
+        in_order(changes, ["substation_id"], "ts")
         .with_running_sum("silent", F.col("change"), lookup=thresholds)
         .transform(lambda rows: rows.where(is_out | was_out))
         .with_running_sum("outage_no", (~was_out).cast("int"))

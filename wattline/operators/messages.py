@@ -1,53 +1,25 @@
-"""The wire format: one reading as a UTF-8 JSON object on its meter's topic."""
+"""Readings as broker messages and back, and the traffic of subscriptions."""
 
 from collections.abc import Sequence
-from functools import reduce
-from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wattline.functions.columns import computed_once, first_match
+from wattline.functions.columns import computed_once
+from wattline.functions.payloads import OK, decode_payload, encode_payload
 from wattline.functions.timestamps import iso_timestamp
 from wattline.functions.topics import METER_SUBSCRIPTION, meter_topic, topic_matches
-from wattline.schemas import MEASURES, READING_COLUMNS
-
-# The JSON key of each reading column, in the order in which they are written.
-WIRE_KEYS = {
-    "meter_id": "meter_id",
-    "ts": "timestamp",
-    "power": "power",
-    "voltage": "voltage",
-    "amperage": "current",
-    "frequency": "frequency",
-    "energy": "energy",
-}
-
-OK = "ok"
-
-_WIRE_TIME = (
-    r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}"
-    r"(\.[0-9]{1,6})?(Z|[+-][0-9]{2}:[0-9]{2})\z"
-)
-
-_STRICT_JSON = {
-    "mode": "PERMISSIVE",
-    "columnNameOfCorruptRecord": "unparsed",
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-}
+from wattline.schemas import READING_COLUMNS
 
 
 def encode_messages(readings: DataFrame) -> DataFrame:
-    """Per reading: its key, `topic`, `wire_time` and JSON `payload` text, nulls spelled out."""
-    sources = {name: "wire_time" if name == "ts" else name for name in WIRE_KEYS}
-    body = F.struct(*[F.col(sources[name]).alias(key) for name, key in WIRE_KEYS.items()])
-    return readings.withColumn("wire_time", iso_timestamp("ts")).select(
+    """Per reading: its key, its `topic`, its time as `wire_time` and its JSON `payload` text."""
+    return readings.select(
         "meter_id",
         "ts",
         meter_topic("meter_id").alias("topic"),
-        "wire_time",
-        F.to_json(body, {"ignoreNullFields": "false"}).alias("payload"),
+        iso_timestamp("ts").alias("wire_time"),
+        encode_payload().alias("payload"),
     )
 
 
@@ -57,42 +29,9 @@ def subscribed(messages: DataFrame, topic_filter: str = METER_SUBSCRIPTION) -> D
 
 
 def decode_messages(messages: DataFrame) -> DataFrame:
-    """Add each message's `status` and, if that is 'ok', the reading in its binary `payload`.
-
-    Otherwise the status is the first fault found: 'bad_encoding', 'bad_json', 'missing_field',
-    'bad_key' or 'bad_measure'. No payload raises an error. Works on batches and streams.
-    """
-    own = messages.columns
-    is_text = F.is_valid_utf8(F.col("payload").cast("string"))
-    text = F.when(is_text, F.col("payload").cast("string"))
-    parsed = _with_json_fields(messages.withColumn("_text", text))
-
-    field = {name: F.col("_fields")[key] for name, key in WIRE_KEYS.items()}
-    values = {
-        "meter_id": _json_string(field["meter_id"]),
-        "ts": _json_instant(field["ts"]),
-        **{name: _json_number(field[name]) for name in MEASURES},
-    }
-    reading = F.struct(*[value.alias(name) for name, value in values.items()])
-    typed = parsed.select(*own, "_text", "_fields", computed_once(reading).alias("_reading"))
-
-    def is_read(name: str) -> Column:
-        return F.col("_reading")[name].isNotNull()
-
-    measures_fit = [is_read(name) | F.is_variant_null(field[name]) for name in MEASURES]
-    status = first_match(
-        [
-            (F.col("payload").isNotNull() & F.col("_text").isNull(), "bad_encoding"),
-            (F.col("_fields").isNull(), "bad_json"),
-            (~reduce(and_, [value.isNotNull() for value in field.values()]), "missing_field"),
-            (~(is_read("meter_id") & is_read("ts")), "bad_key"),
-            (~reduce(and_, measures_fit), "bad_measure"),
-        ]
-    ).otherwise(OK)
-    accepted = F.when(F.col("status") == OK, F.col("_reading"))
-    return typed.withColumn("status", status).select(
-        *own, "status", *[accepted[name].alias(name) for name in READING_COLUMNS]
-    )
+    """Add each message's `status` and, if that is 'ok', its reading. Also works on a stream."""
+    decoded = messages.withColumn("_decoded", computed_once(decode_payload("payload")))
+    return decoded.select(*messages.columns, "_decoded.status", "_decoded.reading.*")
 
 
 def well_formed(decoded: DataFrame) -> DataFrame:
@@ -128,44 +67,3 @@ def topic_filter_counts(messages: DataFrame, topic_filters: Sequence[str]) -> Da
 
     per_filter = F.array(*[traffic(topic_filter) for topic_filter in topic_filters])
     return topics.agg(per_filter.alias("filters")).select(F.inline("filters"))
-
-
-def _with_json_fields(messages: DataFrame) -> DataFrame:
-    """Add `_fields`: the wire keys of `_text` as variants, or null unless it is one JSON object.
-
-    Spark's parser stops after the first value and ignores what follows. So the text is parsed
-    as the middle one of three list items. The outer two carry a hash of the text, which the text
-    cannot hold itself; they come back in place only if it is exactly one value.
-    """
-    seal = F.xxhash64("_text")
-    sealed = F.concat(F.lit('{"seal":'), seal.cast("string"), F.lit("}"))
-    envelope = F.concat(F.lit('{"items":['), F.concat_ws(",", sealed, "_text", sealed), F.lit("]}"))
-    item = ", ".join(f"`{key}` variant" for key in WIRE_KEYS.values())
-    schema = f"items array<struct<{item}, seal string>>, unparsed string"
-    opened = messages.withColumn(
-        "_envelope", computed_once(F.from_json(envelope, schema, _STRICT_JSON))
-    )
-
-    items = F.col("_envelope.items")
-    is_one_value = (
-        F.col("_envelope.unparsed").isNull()
-        & (F.array_size(items) == 3)
-        & (F.get(items, 0)["seal"] == F.get(items, 2)["seal"])
-        & (F.get(items, 2)["seal"] == seal.cast("string"))
-    )
-    return opened.withColumn("_fields", F.when(is_one_value, F.get(items, 1)))
-
-
-def _json_string(value: Column) -> Column:
-    return F.when(F.schema_of_variant(value) == "STRING", value.try_cast("string"))
-
-
-def _json_instant(value: Column) -> Column:
-    text = value.try_cast("string")
-    return F.when(text.rlike(_WIRE_TIME), text.try_cast("timestamp"))
-
-
-def _json_number(value: Column) -> Column:
-    number = value.try_cast("double")
-    is_number = ~F.schema_of_variant(value).isin("STRING", "BOOLEAN")
-    return F.when(is_number & (F.abs(number) < float("inf")), number)

@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wattline.functions.payloads import OK
 from wattline.functions.timestamps import time_bucket
 from wattline.functions.topics import topic_matches
 from wattline.operators.filters import having
 from wattline.operators.grid_events import NORMAL_FREQUENCY, NORMAL_VOLTAGE
-from wattline.operators.messages import OK, decode_messages
+from wattline.operators.messages import decode_messages
 from wattline.periods import HOUR
 from wattline.plans.keys import stack
 from wattline.plans.runs import find_runs

@@ -33,6 +33,11 @@ def rows_per_group(spark: SparkSession) -> int:
     return int(spark.conf.get(GROUP_ROWS_SETTING, str(DEFAULT_GROUP_ROWS)))
 
 
+def are_few(stored: DataFrame) -> bool:
+    """Whether cached or written rows, which are cheap to count, could all go through one task."""
+    return stored.count() <= rows_per_group(stored.sparkSession)
+
+
 @dataclass(frozen=True)
 class Series:
     """Rows with non-null `keys`, a non-null `order` that is unique per key, and their slices."""
@@ -40,6 +45,7 @@ class Series:
     rows: DataFrame
     keys: tuple[str, ...]
     order: str
+    is_sliced: bool = True
 
     @classmethod
     def by_time(cls, rows: DataFrame, keys: Sequence[str] = ("meter_id",), ts: str = "ts") -> Self:
@@ -53,6 +59,12 @@ class Series:
         block = F.floor(F.signum(value) * F.log2(1 + F.abs(value)))
         return cls._cut(rows, keys, number, value, block)
 
+    @classmethod
+    def unsliced(cls, rows: DataFrame, keys: Sequence[str], order: str) -> Self:
+        """A series with one slice per key, for rows that are known to be few."""
+        single_slice = dict.fromkeys(SLICE_COLUMNS, F.lit(0))
+        return cls(rows.withColumns(single_slice), tuple(keys), order, is_sliced=False)
+
     @classmethod
     def _cut(
         cls, rows: DataFrame, keys: Sequence[str], order: str, position: Column, block: Column
@@ -146,6 +158,10 @@ class Series:
         lookup: DataFrame | None,
     ) -> Self:
         """Merge a value from inside each slice with one carried over from the slices before."""
+        if not self.is_sliced:
+            rows = self.rows if lookup is None else self.rows.join(lookup, list(self.keys), "left")
+            return replace(self, rows=rows.withColumn(name, inside))
+
         carries = (
             self.rows.groupBy(*self.slice_key)
             .agg(summary.alias("_summary"))
@@ -155,7 +171,7 @@ class Series:
             carries = carries.join(lookup, list(self.keys), "left")
         rows = (
             self.rows.withColumn(name, inside)
-            .join(carries, self.slice_key, "left")
+            .join(carries, self.slice_key)
             .withColumn(name, merge(F.col(name), F.col("_carried")))
             .drop("_carried")
         )

@@ -19,7 +19,7 @@ from wattline.plans.parallel import run_for_each
 from wattline.policies import LAYOUTS, LOCAL_ZONE, Layout
 from wattline.queries.snapshot import AS_OF
 from wattline.sources.dataset import Dataset
-from wattline.sources.feeds import replay
+from wattline.sources.feeds import Replay
 from wattline.sources.tables import TimeTable
 from wattline.sources.workspace import Workspace, materialize
 
@@ -143,7 +143,7 @@ def readings_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_to_dashboard(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Store history, backfill and the live feed, and serve this month's daily regional figures."""
     data = Dataset(spark, data_dir)
-    (feed,) = replay(data["meter_messages"], F.col("message_id"), deliveries=1)
+    feed = Replay(data["meter_messages"], F.col("message_id"), parts=1).deliver().stream
     return full_flow.ingest_to_dashboard(
         data["meter_readings"], data["backfill_readings"], feed, Workspace(spark, "store").path, as_of
     )

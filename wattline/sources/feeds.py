@@ -1,13 +1,13 @@
 """Folders of Parquet files as streams, and stored tables replayed into such folders."""
 
-from collections.abc import Iterator
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wattline.plans.parallel import spread
-from wattline.sources.workspace import Workspace
+from wattline.sources.workspace import Workspace, quick_writer
 
 _CUT_TOLERANCE = 0.01
 
@@ -22,24 +22,31 @@ def read_feed(
     return reader.parquet(folder)
 
 
-def replay(rows: DataFrame, arrival: Column, deliveries: int = 3) -> Iterator[DataFrame]:
-    """Deliver stored rows to a new feed in parts, and yield the feed's stream after each part.
+class Replay:
+    """Stored rows as a feed that is delivered in parts. `stream` reads what has been delivered.
 
     Parts are about equally large ranges of the numeric `arrival`, lowest first. Each is many
     files that appear at once, so every batch is read in parallel and none mixes up the order.
     """
-    spark = rows.sparkSession
-    shares = [part / deliveries for part in range(1, deliveries)]
-    position = arrival.cast("double")
-    positions = rows.select(position.alias("arrival"))
-    cuts = positions.approxQuantile("arrival", shares, _CUT_TOLERANCE) if shares else []
-    delivery = sum(((position > cut).cast("int") for cut in cuts), F.lit(0))
-
-    feed = Workspace(spark, "feed")
-    parts = spread(rows).withColumn("delivery", delivery)
-    parts.write.partitionBy("delivery").parquet(feed.child("waiting"))
-    feed.make_folder("arrived")
-    for part in range(deliveries):
-        if feed.exists(f"waiting/delivery={part}"):
-            feed.rename(f"waiting/delivery={part}", f"arrived/{part}")
-        yield read_feed(spark, feed.child("arrived"), rows.schema)
+
+    def __init__(self, rows: DataFrame, arrival: Column, parts: int):
+        shares = [part / parts for part in range(1, parts)]
+        position = arrival.cast("double")
+        positions = rows.select(position.alias("arrival"))
+        cuts = positions.approxQuantile("arrival", shares, _CUT_TOLERANCE) if shares else []
+        part = sum(((position > cut).cast("int") for cut in cuts), F.lit(0))
+
+        self._feed = Workspace(rows.sparkSession, "feed")
+        self._delivered = 0
+        writer = quick_writer(spread(rows).withColumn("part", part))
+        writer.partitionBy("part").save(self._feed.child("waiting"))
+        self._feed.make_folder("arrived")
+        self.stream = read_feed(rows.sparkSession, self._feed.child("arrived"), rows.schema)
+
+    def deliver(self) -> Self:
+        """Let the next part arrive."""
+        waiting = f"waiting/part={self._delivered}"
+        if self._feed.exists(waiting):
+            self._feed.rename(waiting, f"arrived/{self._delivered}")
+        self._delivered += 1
+        return self

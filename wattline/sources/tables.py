@@ -21,7 +21,7 @@ from pyspark.sql.types import StructType
 from wattline.functions.timestamps import bucket_number
 from wattline.periods import EPOCH, SECOND, Period, floor_to
 from wattline.sources.filesystem import Folder
-from wattline.sources.workspace import Workspace
+from wattline.sources.workspace import Workspace, quick_writer
 
 log = logging.getLogger(__name__)
 
@@ -30,9 +30,8 @@ _STAGED = "_staged"
 _LAST_BATCH = "_last_batch"
 _HORIZON = "_horizon"
 
-# Fresh rows are written for speed and compacted rows for size. Spark puts the codec into each
-# file's name, so the files themselves tell whether a chunk is compacted.
-_FRESH_CODEC = "snappy"
+# Only compaction uses this codec. Spark puts it into each file's name, so the files themselves
+# tell whether a chunk is compacted.
 _COMPACT_CODEC = "zstd"
 
 _BROADCAST_BYTES = 64 * 1024 * 1024
@@ -188,7 +187,7 @@ class KeyedTable(ABC):
         may_empty: Collection[int] = (),
     ) -> None:
         stage = Workspace(self.spark, "change", parent=self._folder.child(_STAGED))
-        rows.select(*self.columns).write.parquet(stage.child("rows"))
+        quick_writer(rows.select(*self.columns)).save(stage.child("rows"))
         emptied = set(may_empty)
         if emptied:
             emptied -= set(self.footprint(self._read_paths([stage.child("rows")])).chunks)
@@ -207,18 +206,14 @@ class KeyedTable(ABC):
             self._folder.write_text(_LAST_BATCH, str(change["batch_id"]))
         stage.rename("pending", "applied")
 
-    def _writer(
-        self, rows: DataFrame, order: Sequence[Column | str] = (), codec: str = _FRESH_CODEC
-    ) -> DataFrameWriter:
-        """Rebalancing gathers small chunks into one file and splits large ones over many tasks."""
-        return (
-            rows.select(*self.columns, self.chunk_of_row().alias("chunk"))
-            .hint("rebalance", "chunk")
-            .sortWithinPartitions("chunk", *(order or self.key))
-            .write.format("parquet")
-            .partitionBy("chunk")
-            .option("compression", codec)
-        )
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        """Rows in key order let a filter on one meter skip most pages of a file."""
+        return quick_writer(self._arranged(rows, self.key)).partitionBy("chunk")
+
+    def _arranged(self, rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+        """Rebalancing gathers a small chunk into one file and splits a large one over many tasks."""
+        chunked = rows.select(*self.columns, self.chunk_of_row().alias("chunk"))
+        return chunked.hint("rebalance", "chunk").sortWithinPartitions("chunk", *order)
 
     def _scan(self) -> DataFrame:
         return self.spark.read.schema(f"{self.schema}, chunk bigint").parquet(self.path)
@@ -319,12 +314,8 @@ class TimeTable(KeyedTable):
     def compact(self, chunks: Collection[int]) -> None:
         """Rewrite chunks with stronger compression and their newest rows first."""
         self.recover()
-        others = [name for name in self.key if name != self.time_column]
-        order = [F.desc(self.time_column), *others]
         if chunks:
-            self._replace(
-                self.read_chunks(chunks), lambda rows: self._writer(rows, order, _COMPACT_CODEC)
-            )
+            self._replace(self.read_chunks(chunks), self._compacting_writer)
 
     def horizon(self) -> datetime | None:
         """The instant before which chunks have expired, if any have."""
@@ -344,6 +335,12 @@ class TimeTable(KeyedTable):
     def _chunk_seconds(self) -> int:
         return self.chunk_width // SECOND
 
+    def _compacting_writer(self, rows: DataFrame) -> DataFrameWriter:
+        others = [name for name in self.key if name != self.time_column]
+        newest_first = self._arranged(rows, [F.desc(self.time_column), *others])
+        writer = newest_first.write.format("parquet").option("compression", _COMPACT_CODEC)
+        return writer.partitionBy("chunk")
+
     def _chunk_bounds(self) -> tuple[Column, Column]:
         return (
             F.timestamp_seconds("chunk").alias("chunk_start"),

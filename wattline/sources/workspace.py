@@ -5,7 +5,7 @@ import tempfile
 import uuid
 from pathlib import Path, PurePosixPath
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from wattline.session import is_local
 from wattline.sources.filesystem import Folder
@@ -44,11 +44,18 @@ def scratch_root(spark: SparkSession) -> str:
     return Path(_local_scratch().name).as_uri()
 
 
+def quick_writer(rows: DataFrame) -> DataFrameWriter:
+    """A Parquet writer that favours speed: light compression, and no dictionaries of doubles."""
+    doubles = [name for name, kind in rows.dtypes if kind == "double"]
+    plain = {f"parquet.enable.dictionary#{name}": "false" for name in doubles}
+    return rows.write.format("parquet").options(compression="snappy", **plain)
+
+
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute the rows once into a scratch table and continue from there, with lineage cut."""
     spark = rows.sparkSession
     path = Workspace(spark, purpose).path
-    rows.write.parquet(path)
+    quick_writer(rows).save(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

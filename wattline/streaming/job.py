@@ -6,11 +6,11 @@ from datetime import timedelta
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from wattline.periods import SECOND
 from wattline.plans.parallel import cached
-from wattline.sources.feeds import replay
+from wattline.sources.feeds import Replay
 
 TRIGGER_INTERVAL = 2 * SECOND
 
@@ -42,15 +42,7 @@ class StreamJob(ABC):
 
     def start(self, stream: DataFrame, every: timedelta | None = None) -> StreamingQuery:
         """Start or resume. Without an interval, the query ends once it has caught up."""
-        writer = (
-            self.prepare(stream)
-            .writeStream.outputMode(self.output_mode)
-            .option("checkpointLocation", f"{self.folder}/checkpoint")
-            .foreachBatch(self._store_cached)
-        )
-        if every is None:
-            return writer.trigger(availableNow=True).start()
-        return writer.trigger(processingTime=f"{every.total_seconds()} seconds").start()
+        return self._writer(stream, every).start()
 
     def drain(self, stream: DataFrame) -> Self:
         """Process everything that has arrived, then stop."""
@@ -71,10 +63,24 @@ class StreamJob(ABC):
 
     def replay(self, rows: DataFrame, arrival: Column, deliveries: int = 3) -> Self:
         """Stream stored rows through the job in `arrival` order, resuming for each delivery."""
-        for stream in replay(rows, arrival, deliveries):
-            self.drain(stream)
+        feed = Replay(rows, arrival, deliveries)
+        writer = self._writer(feed.stream)
+        for _ in range(deliveries):
+            feed.deliver()
+            writer.start().awaitTermination()
         return self
 
+    def _writer(self, stream: DataFrame, every: timedelta | None = None) -> DataStreamWriter:
+        writer = (
+            self.prepare(stream)
+            .writeStream.outputMode(self.output_mode)
+            .option("checkpointLocation", f"{self.folder}/checkpoint")
+            .foreachBatch(self._store_cached)
+        )
+        if every is None:
+            return writer.trigger(availableNow=True)
+        return writer.trigger(processingTime=f"{every.total_seconds()} seconds")
+
     def _store_cached(self, batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
             self.store(batch, batch_id)

@@ -5,8 +5,9 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wattline.functions.payloads import OK
 from wattline.functions.timestamps import micros, micros_between, time_bucket
-from wattline.operators.messages import OK, decode_messages, subscribed
+from wattline.operators.messages import decode_messages, subscribed
 from wattline.operators.panels import latest_values
 from wattline.periods import DAY, MINUTE, QUARTER_HOUR, SECOND, WEEK
 from wattline.sources.tables import ShardedTable, TimeTable

@@ -9,7 +9,7 @@ from wattline.operators.energy import advance_registers, displayed_energy
 from wattline.periods import DAY
 from wattline.plans.keys import stack
 from wattline.plans.parallel import cached
-from wattline.plans.series import Series
+from wattline.plans.series import Series, are_few
 from wattline.sources.tables import ShardedTable, TimeTable
 from wattline.streaming.job import StreamJob
 
@@ -48,7 +48,8 @@ class LiveRegisters(StreamJob):
         self.state.recover()
         if self.state.has_applied(batch_id):
             return
-        series = Series.by_number(batch, ["meter_id"], "sample_id")
+        in_order = Series.unsliced if are_few(batch) else Series.by_number
+        series = in_order(batch, ["meter_id"], "sample_id")
         with cached(advance_registers(series, self.state.read(), self.restart_at)) as advanced:
             # Samples go first: until the state has moved on, a replay arrives at the same rows.
             self.samples.append_new(advanced)
