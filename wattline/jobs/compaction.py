@@ -6,14 +6,14 @@ from datetime import datetime, timedelta
 from pathlib import PurePosixPath
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from wattline.operators.catalog import older_than, table_sizes
 from wattline.plans.keys import stack_labelled
 from wattline.plans.parallel import run_for_each
 from wattline.policies import COMPACT_AFTER
-from wattline.sources.csv_files import write_csv
+from wattline.sources.csv_files import read_csv, write_csv
 from wattline.sources.tables import TimeTable
 
 log = logging.getLogger(__name__)
@@ -22,6 +22,8 @@ log = logging.getLogger(__name__)
 # that a stop can undo.
 WAVE_BYTES = 1024**4
 
+_SIZE_FILE = "site_id bigint, table_name string, size_bytes bigint, total_size string"
+
 
 class Catalog(NamedTuple):
     """Tables and their chunks, in the form that `operators.catalog` reports on."""
@@ -73,6 +75,21 @@ def compact_tables(tables: Sequence[TimeTable], report_folder: str) -> list[list
     return compacted
 
 
+def recorded_sizes(spark: SparkSession, report_folder: str, run_id: int = 0) -> DataFrame:
+    """The size files of `compact_tables` as lines that `operators.measurements` can compare."""
+    phases = {
+        phase: read_csv(spark, f"{report_folder}/sizes_{phase}", _SIZE_FILE)
+        for phase in ("before", "after")
+    }
+    return stack_labelled(phases, "phase").select(
+        F.lit(0).cast("bigint").alias("seq"),
+        F.lit(run_id).cast("bigint").alias("run_id"),
+        "phase",
+        "table_name",
+        F.col("size_bytes").cast("string").alias("total_size"),
+    )
+
+
 def _waves(chunks: Sequence[Row]) -> Iterator[list[int]]:
     wave, wave_bytes = [], 0
     for chunk, size_bytes in chunks:

@@ -1,79 +1,110 @@
-"""Timing the standard queries on each chunk layout, before and after compaction.
+"""Measuring what chunk layouts, compaction and rollups do for the standard queries.
 
-The timing files that this writes are the input of `jobs.reports`.
+The timing and size files that these jobs write are what `jobs.reports` compares.
 """
 
 import time
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from datetime import datetime
+from itertools import product
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattline.jobs.compaction import compact_tables
 from wattline.jobs.loading import copy_to_layouts
+from wattline.jobs.rollups import store_with_rollups
 from wattline.operators import analytics
-from wattline.policies import TIMING_FILE_PREFIXES
+from wattline.operators.measurements import RAW_SUFFIX, ROLLUP_SUFFIX
+from wattline.policies import RESOLUTIONS, TIMING_FILE_PREFIXES
+from wattline.schemas import TIMING_LINE
 from wattline.sources.csv_files import write_csv
-from wattline.sources.tables import TimeTable
+from wattline.sources.dataset import read_parquet
 
-_ANSWER_KEY = ["layout", "phase", "query_no"]
-
-
-def standard_queries(readings: DataFrame, as_of: datetime) -> dict[str, DataFrame]:
-    """The four queries by which layouts are compared, by name and in order."""
-    return {
-        "Query 1: mean load by hour": analytics.hourly_avg_today(readings, as_of),
-        "Query 2: busiest quarter hours": analytics.peak_periods(readings, as_of),
-        "Query 3: meter totals by month": analytics.monthly_per_meter(readings),
-        "Query 4: whole table": analytics.global_stats(readings),
-    }
-
-
-def time_queries(
-    queries: Mapping[str, DataFrame], answer_folder: str, name_column: str = "query_name"
-) -> DataFrame:
-    """Store each query's whole answer, one query at a time, and return how long each took."""
-    timings = []
-    for query_no, (name, answer) in enumerate(queries.items(), start=1):
-        started = time.perf_counter()
-        answer.write.mode("overwrite").parquet(f"{answer_folder}/query_no={query_no}")
-        elapsed_ms = round(1000 * (time.perf_counter() - started), 2)
-        timings.append(F.struct(F.lit(name), F.lit(elapsed_ms)))
-    lines = F.inline(F.array(*timings)).alias(name_column, "execution_time_ms")
-    return answer.sparkSession.range(1, numPartitions=1).select(lines)
+# The queries by which layouts are compared, as functions of the readings and "now".
+STANDARD_QUERIES = {
+    "Query 1: mean load by hour": analytics.hourly_avg_today,
+    "Query 2: busiest quarter hours": analytics.peak_periods,
+    "Query 3: meter totals by month": lambda readings, _: analytics.monthly_per_meter(readings),
+    "Query 4: whole table": lambda readings, _: analytics.global_stats(readings),
+}
 
 
 def compare_layouts(readings: DataFrame, folder: str, as_of: datetime) -> DataFrame:
-    """Store the readings in every layout and run the standard queries, compacting in between.
+    """Store the readings in every layout and time the standard queries, compacting in between.
 
     Returns each answer's `result_rows` and `value_sum`, which agree across layouts and phases.
     """
+    spark = readings.sparkSession
     tables = copy_to_layouts(readings, f"{folder}/tables")
-    _run_phase(tables, "before", folder, as_of)
+
+    def run_phase(phase: str) -> None:
+        for layout, table in tables.items():
+            stored = table.read()
+            queries = {name: query(stored, as_of) for name, query in STANDARD_QUERIES.items()}
+            timings = _time(queries, f"{folder}/answers/layout={layout}/phase={phase}")
+            name = f"{TIMING_FILE_PREFIXES[phase]}{layout}.csv"
+            write_csv(_literal_rows(spark, timings, TIMING_LINE), f"{folder}/timings/{name}")
+
+    run_phase("before")
     compact_tables(list(tables.values()), folder)
-    _run_phase(tables, "after", folder, as_of)
+    run_phase("after")
+
+    asked = product(tables, TIMING_FILE_PREFIXES, range(1, len(STANDARD_QUERIES) + 1))
+    return _digests(spark, f"{folder}/answers", "layout string, phase string, query_no int", asked)
+
 
+def compare_rollups(readings: DataFrame, folder: str, meter_id: str, as_of: datetime) -> DataFrame:
+    """Store the readings and their rollups, and time one meter's three series from both.
+
+    Returns each answer's `result_rows` and `value_sum`. A raw series also has the bucket that the
+    start of its span cuts through.
+    """
     spark = readings.sparkSession
-    answers = spark.read.schema(
-        "avg_power double, total_energy double, layout string, phase string, query_no int"
-    ).parquet(f"{folder}/answers")
-    digests = answers.groupBy(*_ANSWER_KEY).agg(
+    table, rollups = store_with_rollups(readings, folder)
+    queries = {}
+    for resolution in RESOLUTIONS:
+        queries[resolution.name + RAW_SUFFIX] = analytics.meter_series_raw(
+            table.read(), meter_id, resolution.width, resolution.chart_span, as_of
+        )
+        queries[resolution.name + ROLLUP_SUFFIX] = analytics.meter_series_rollup(
+            rollups[resolution.name].read(), meter_id, resolution.chart_span, as_of
+        )
+    timings = _time(queries, f"{folder}/series")
+    lines = _literal_rows(spark, timings, "query_description string, execution_time_ms double")
+    write_csv(lines, f"{folder}/timings/rollups.csv")
+
+    numbers = [(query_no,) for query_no in range(1, len(queries) + 1)]
+    description = F.element_at(F.lit(list(queries)), F.col("query_no")).alias("query_description")
+    digests = _digests(spark, f"{folder}/series", "query_no int", numbers)
+    return digests.select(description, "result_rows", "value_sum")
+
+
+def _time(queries: Mapping[str, DataFrame], answer_folder: str) -> list[tuple[str, float]]:
+    """Store each query's whole answer, one query at a time, and tell the milliseconds it took."""
+    timings = []
+    for query_no, (name, answer) in enumerate(queries.items(), start=1):
+        started = time.perf_counter()
+        answer.write.mode("overwrite").parquet(f"{answer_folder}/query_no={query_no}")
+        timings.append((name, round(1000 * (time.perf_counter() - started), 2)))
+    return timings
+
+
+def _digests(
+    spark: SparkSession, answer_folder: str, key_schema: str, asked: Iterable[Sequence]
+) -> DataFrame:
+    """The size and the summed means or totals of each stored answer, empty answers included."""
+    keys = _literal_rows(spark, asked, key_schema)
+    schema = f"avg_power double, total_energy double, {key_schema}"
+    answers = read_parquet(spark, answer_folder, schema).groupBy(*keys.columns)
+    digests = answers.agg(
         F.count("*").alias("result_rows"),
         F.sum(F.coalesce("avg_power", "total_energy")).alias("value_sum"),
     )
-    query_count = len(standard_queries(readings, as_of))
-    asked = (
-        spark.range(1, numPartitions=1)
-        .select(F.explode(F.lit(list(tables))).alias("layout"))
-        .withColumn("phase", F.explode(F.lit(list(TIMING_FILE_PREFIXES))))
-        .withColumn("query_no", F.explode(F.sequence(F.lit(1), F.lit(query_count))))
-    )
-    return asked.join(digests, _ANSWER_KEY, "left").fillna({"result_rows": 0})
+    return keys.join(digests, keys.columns, "left").fillna({"result_rows": 0})
 
 
-def _run_phase(tables: Mapping[str, TimeTable], phase: str, folder: str, as_of: datetime) -> None:
-    for layout, table in tables.items():
-        queries = standard_queries(table.read(), as_of)
-        timings = time_queries(queries, f"{folder}/answers/layout={layout}/phase={phase}")
-        write_csv(timings, f"{folder}/timings/{TIMING_FILE_PREFIXES[phase]}{layout}.csv")
+def _literal_rows(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
+    """A few rows as one partition, in order."""
+    structs = F.array(*[F.struct(*map(F.lit, row)) for row in rows])
+    return spark.range(1, numPartitions=1).select(F.inline(structs.cast(f"array<struct<{schema}>>")))

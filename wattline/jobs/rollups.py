@@ -7,11 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattline import schemas
+from wattline.jobs.loading import copy_readings
 from wattline.operators.filters import within
 from wattline.operators.rollups import rollup, stale_buckets
 from wattline.periods import SECOND, Period, ceil_to, floor_to
 from wattline.plans.keys import stack_labelled
-from wattline.plans.parallel import run_for_each
+from wattline.plans.parallel import run_for_each, run_together
 from wattline.policies import RESOLUTIONS, RETAIN_FOR, RefreshWindow, Resolution
 from wattline.sources.tables import TimeTable
 from wattline.sources.workspace import materialize
@@ -72,6 +73,18 @@ def build_rollups(
     return dict(run_for_each(spark, build, resolutions))
 
 
+def store_with_rollups(
+    readings: DataFrame, folder: str, resolutions: Sequence[Resolution] = RESOLUTIONS
+) -> tuple[TimeTable, dict[str, TimeTable]]:
+    """Copy readings to `readings` under a folder, and build their `rollups` beside them."""
+    table, rollups = run_together(
+        readings.sparkSession,
+        lambda: copy_readings(readings, f"{folder}/readings"),
+        lambda: build_rollups(readings, f"{folder}/rollups", resolutions),
+    )
+    return table, rollups
+
+
 def refresh_rollup(
     readings: TimeTable, table: TimeTable, as_of: datetime, window: RefreshWindow | None = None
 ) -> None:

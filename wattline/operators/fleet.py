@@ -65,6 +65,13 @@ def daily_completeness(meters: DataFrame, readings: DataFrame, period: Period) -
     )
 
 
+def missing_readings(meters: DataFrame, readings: DataFrame, period: Period) -> DataFrame:
+    """The rows of `reading_grid` whose slot holds no power reading: what a backfill should fetch."""
+    filled = _filled_ticks(meters, readings, period).withColumnRenamed("tick", "tick_no")
+    grid = reading_grid(meters, period)
+    return grid.join(filled.distinct(), ["meter_id", "tick_no"], "left_anti").select(*grid.columns)
+
+
 def reading_gaps(readings: DataFrame, meters: DataFrame) -> DataFrame:
     """Every two consecutive readings of a meter that lie more than one and a half steps apart."""
     series = Series.by_time(readings.select("meter_id", "ts", "energy"))

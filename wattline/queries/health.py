@@ -40,6 +40,13 @@ def daily_completeness(spark: SparkSession, data_dir: str, as_of: datetime = AS_
     return fleet.daily_completeness(data["meters"], data["meter_readings"], period)
 
 
+def missing_readings(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    """The expected readings of those weeks that never came, as the request for a backfill."""
+    data = Dataset(spark, data_dir)
+    period = whole_days_before(as_of, HISTORY_DAYS)
+    return fleet.missing_readings(data["meters"], data["meter_readings"], period)
+
+
 def reading_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stretch in which a meter skipped readings."""
     data = Dataset(spark, data_dir)

@@ -6,22 +6,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattline.functions.timestamps import time_bucket
-from wattline.jobs.loading import copy_readings, load_backfill
+from wattline.jobs.layout_study import compare_rollups
+from wattline.jobs.loading import load_backfill
 from wattline.jobs.rollups import (
     build_rollups,
     expire_readings,
     read_rollups,
     refresh_rollup,
     repair_drift,
+    store_with_rollups,
 )
 from wattline.operators import analytics, rollups
 from wattline.operators.sql_views import answer_sql
 from wattline.plans.keys import stack_labelled
-from wattline.plans.parallel import run_for_each, run_together
-from wattline.policies import DAILY, HOURLY, RESOLUTIONS, Resolution
+from wattline.plans.parallel import run_for_each
+from wattline.policies import DAILY, HOURLY, RESOLUTIONS
 from wattline.queries.snapshot import AS_OF, CHARTED_METER
 from wattline.sources.dataset import Dataset
-from wattline.sources.tables import TimeTable
 from wattline.sources.workspace import Workspace
 
 SIX_HOUR_OVERVIEW = """
@@ -53,7 +54,7 @@ def rollup_build(spark: SparkSession, data_dir: str) -> DataFrame:
 def rollup_refresh(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Store the rollups, load late readings, and refresh each rollup inside its own window."""
     data = Dataset(spark, data_dir)
-    readings, tables = _store(data["meter_readings"], Workspace(spark, "store"), *RESOLUTIONS)
+    readings, tables = store_with_rollups(data["meter_readings"], Workspace(spark, "store").path)
     load_backfill(data["backfill_readings"], readings)
     run_for_each(spark, lambda table: refresh_rollup(readings, table, as_of), tables.values())
     return read_rollups(tables).drop("reading_count")
@@ -62,7 +63,8 @@ def rollup_refresh(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF)
 def rollup_drift_repair(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Repair and return the hourly buckets whose late readings missed the refresh window."""
     data = Dataset(spark, data_dir)
-    readings, tables = _store(data["meter_readings"], Workspace(spark, "store"), HOURLY)
+    folder = Workspace(spark, "store").path
+    readings, tables = store_with_rollups(data["meter_readings"], folder, [HOURLY])
     load_backfill(data["backfill_readings"], readings)
     repairs = repair_drift(readings, tables[HOURLY.name], as_of)
 
@@ -75,7 +77,7 @@ def readings_retention(spark: SparkSession, data_dir: str, as_of: datetime = AS_
     """Drop raw chunks older than 30 days, and show per day what the two tables still hold."""
     source = Dataset(spark, data_dir)["meter_readings"]
     workspace = Workspace(spark, "store")
-    readings, tables = _store(source, workspace, HOURLY)
+    readings, tables = store_with_rollups(source, workspace.path, [HOURLY])
     for chunk in expire_readings(readings, [tables[HOURLY.name]], as_of):
         workspace.remove(f"readings/{chunk}")
 
@@ -129,13 +131,9 @@ def sql_over_views(
     return answer_sql(statement, readings, built)
 
 
-def _store(
-    readings: DataFrame, workspace: Workspace, *resolutions: Resolution
-) -> tuple[TimeTable, dict[str, TimeTable]]:
-    """A stored copy of the readings, and stored rollups of them."""
-    table, rollup_tables = run_together(
-        readings.sparkSession,
-        lambda: copy_readings(readings, workspace.child("readings")),
-        lambda: build_rollups(readings, workspace.child("rollups"), resolutions),
-    )
-    return table, rollup_tables
+def rollup_query_suite(
+    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, meter_id: str = CHARTED_METER
+) -> DataFrame:
+    """Time one meter's three series from the stored readings and from the stored rollups."""
+    readings = Dataset(spark, data_dir)["meter_readings"]
+    return compare_rollups(readings, Workspace(spark, "rollup-study").path, meter_id, as_of)

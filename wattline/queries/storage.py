@@ -7,12 +7,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattline.jobs import full_flow
-from wattline.jobs.compaction import compact_table, compact_tables
+from wattline.jobs.compaction import compact_table, compact_tables, recorded_sizes
 from wattline.jobs.layout_study import compare_layouts
 from wattline.jobs.loading import copy_readings, copy_to_layouts, load_backfill, set_up_readings
 from wattline.jobs.publishing import export_readings, read_export
 from wattline.operators.analytics import readings_in_period
 from wattline.operators.filters import within
+from wattline.operators.measurements import storage_efficiency
 from wattline.periods import DAY, Period, local_day
 from wattline.plans.keys import stack_labelled
 from wattline.plans.parallel import run_for_each
@@ -100,6 +101,15 @@ def compact_all_layouts(spark: SparkSession, data_dir: str) -> DataFrame:
     return stack_labelled(chunks, "layout")
 
 
+def compaction_savings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much space compaction saves on these very readings, in each of the three layouts."""
+    readings = Dataset(spark, data_dir)["meter_readings"]
+    workspace = Workspace(spark, "layouts")
+    tables = copy_to_layouts(readings, workspace.child("tables"))
+    compact_tables(list(tables.values()), workspace.child("reports"))
+    return storage_efficiency(recorded_sizes(spark, workspace.child("reports"))).drop("run_id")
+
+
 def compact_aged_chunks(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Run the compaction policy two days ago and now, with a backfill in between.
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wattline import schemas
 from wattline.session import configure
+from wattline.sources.tables import TimeTable
 
 TABLE_SCHEMAS = {
     "meter_readings": schemas.READINGS,
@@ -25,6 +26,12 @@ def read_parquet(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
 
 
+def read_readings(spark: SparkSession, path: str) -> DataFrame:
+    """The readings in a time-chunked table, or in a plain Parquet file or folder."""
+    table = TimeTable.find(spark, path)
+    return table.read() if table else read_parquet(spark, path, schemas.READINGS)
+
+
 class Dataset:
     """A folder with one Parquet file or folder, `<name>.parquet`, for each input table."""
 

@@ -257,15 +257,21 @@ class TimeTable(KeyedTable):
             raise ValueError(f"a chunk must be whole seconds wide, not {self.chunk_width}")
 
     @classmethod
-    def open(cls, spark: SparkSession, path: str) -> Self:
-        """An existing table, as its recorded description defines it."""
-        text = Folder(spark, path).read_text(_DESCRIPTION)
-        if not text:
-            raise FileNotFoundError(f"there is no complete table at {path}")
+    def find(cls, spark: SparkSession, path: str) -> Self | None:
+        """The table at a path, as its recorded description defines it, if there is one."""
+        if not (text := Folder(spark, path).read_text(_DESCRIPTION)):
+            return None
         recorded = json.loads(text)
         width = recorded.pop("chunk_seconds") * SECOND
         return cls(spark, path, chunk_width=width, **recorded)
 
+    @classmethod
+    def open(cls, spark: SparkSession, path: str) -> Self:
+        """The table at a path, which must exist."""
+        if not (table := cls.find(spark, path)):
+            raise FileNotFoundError(f"there is no complete table at {path}")
+        return table
+
     def description(self) -> dict:
         return super().description() | {
             "time_column": self.time_column,
