@@ -39,7 +39,6 @@ BOUNDARIES = [
     AS_OF - WEEK,
     AS_OF - 30 * DAY,
     RESTART_AT,
-    at("1970-01-01"),
     at("2023-12-31"),
     at("2023-12-31 22:00"),
     at("2024-01-01"),
@@ -137,6 +136,7 @@ def _readings(dice: random.Random) -> Iterator[tuple]:
             frequency = round(50 + 0.09 * math.sin(hour) + dice.choice([0, 0.01, -0.03]), 2)
             amperage = dice.choice([round(power / wave, 2), 9.99])
             yield meter_id, ts, *_sometimes(dice, power, voltage, amperage, frequency, energy)
+    yield "empty", at("1969-12-31 23:59:59.999999")
     yield "empty", AS_OF + 3 * HOUR
     yield "unlisted", AS_OF - 2 * HOUR, 1.005, 230.0, 0.0, 50.0, 7.0
     yield "zero", AS_OF - 6 * HOUR, 0.0, 230.0, 0.0, 50.0, 0.0

@@ -15,7 +15,7 @@ from wattline.jobs.loading import readings_table
 from wattline.operators.energy import starting_registers
 from wattline.sources.dataset import read_parquet, read_readings
 from wattline.sources.feeds import read_feed
-from wattline.sources.tables import TimeTable
+from wattline.sources.time_table import TimeTable
 from wattline.streaming.alerts import LoadAlerts
 from wattline.streaming.chatty_topics import ChattyTopics
 from wattline.streaming.ingest import Ingest

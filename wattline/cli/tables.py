@@ -14,7 +14,7 @@ from wattline.operators.catalog import table_summary
 from wattline.periods import DAY
 from wattline.policies import COMPACT_AFTER, RESOLUTIONS, RETAIN_FOR
 from wattline.sources.dataset import read_parquet, read_readings
-from wattline.sources.tables import TimeTable
+from wattline.sources.time_table import TimeTable
 
 log = logging.getLogger(__name__)
 

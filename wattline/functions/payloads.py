@@ -27,7 +27,9 @@ OK = "ok"
 _MEASURE_KEYS = [WIRE_KEYS[name] for name in MEASURES]
 _READING = f"struct<{READINGS}>"
 
-_WIRE_TIME = r"(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d{1,6})?(?:Z|[+-]\d\d:\d\d)"
+_CLOCK_TIME = r"(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d{1,6})?"
+_UTC_OFFSET = r"[+-](?:[01]\d|2[0-3]):[0-5]\d"
+_WIRE_TIME = f"({_CLOCK_TIME})(?:Z|({_UTC_OFFSET}))"
 
 # What publishers write: exactly the seven keys in order, no escapes, plain decimal numbers.
 _PLAIN_MEASURE = r"(?:null|-?(?:0|[1-9]\d{0,19}+)(?:\.\d{1,20}+)?)"
@@ -104,11 +106,11 @@ def _json_object(text: Column) -> Column:
 
 def _examine(members: Column) -> Column:
     """The outcome for any payload, from its `_json_object`."""
-    meter_id, time = members["meter_id"], members["timestamp"].try_cast("string")
+    meter_id = members["meter_id"]
     measures = [members[key] for key in _MEASURE_KEYS]
     values = F.struct(
         F.when(F.schema_of_variant(meter_id) == "STRING", meter_id.try_cast("string")),
-        F.when(time.rlike(rf"\A{_WIRE_TIME}\z"), time.try_cast("timestamp")),
+        _instant(members["timestamp"].try_cast("string")),
         *[_finite_number(measure) for measure in measures],
     )
     has_members = reduce(and_, [members[key].isNotNull() for key in WIRE_KEYS.values()])
@@ -136,6 +138,13 @@ def _members(key_type: str, measure_type: str) -> str:
     return ", ".join(f"`{key}` {kind}" for key, kind in types.items())
 
 
+def _instant(text: Column) -> Column:
+    """The offset is applied here, as a cast would refuse one of more than 18 hours."""
+    clock, offset = (F.regexp_extract(text, rf"\A{_WIRE_TIME}\z", group) for group in (1, 2))
+    ahead = F.when(offset != "", offset).otherwise("00:00").cast("interval hour to minute")
+    return F.when(clock != "", F.concat(clock, F.lit("Z")).try_cast("timestamp") - ahead)
+
+
 def _finite_number(variant: Column) -> Column:
     number = variant.try_cast("double")
     is_number = ~F.schema_of_variant(variant).isin("STRING", "BOOLEAN")

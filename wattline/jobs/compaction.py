@@ -14,7 +14,7 @@ from wattline.plans.keys import stack_labelled
 from wattline.plans.parallel import run_for_each
 from wattline.policies import COMPACT_AFTER
 from wattline.sources.csv_files import read_csv, write_csv
-from wattline.sources.tables import TimeTable
+from wattline.sources.time_table import TimeTable
 
 log = logging.getLogger(__name__)
 

@@ -14,7 +14,7 @@ from wattline.plans.keys import smallest_per_key
 from wattline.plans.parallel import run_for_each, run_together
 from wattline.policies import LAYOUTS
 from wattline.schemas import MEASURES, READING_KEY
-from wattline.sources.tables import TimeTable
+from wattline.sources.time_table import TimeTable
 
 # Spark skips folders with a leading underscore, so rejected rows can lie inside their table.
 REJECTED_FOLDER = "_rejected/backfill"

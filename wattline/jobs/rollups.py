@@ -14,7 +14,7 @@ from wattline.periods import SECOND, Period, ceil_to, floor_to
 from wattline.plans.keys import stack_labelled
 from wattline.plans.parallel import run_for_each, run_together
 from wattline.policies import RESOLUTIONS, RETAIN_FOR, RefreshWindow, Resolution
-from wattline.sources.tables import TimeTable
+from wattline.sources.time_table import TimeTable
 from wattline.sources.workspace import materialize
 
 

@@ -83,7 +83,9 @@ def cluster_distances(segmentation: Segmentation) -> DataFrame:
 
 def _tightest_kmeans(profiles: DataFrame, segments: int, starts: int) -> KMeansModel:
     def fit(seed: int) -> KMeansModel:
-        return KMeans(predictionCol="cluster_id", k=segments, maxIter=100, seed=seed).fit(profiles)
+        # The default solver fails if there are fewer distinct profiles than clusters.
+        kmeans = KMeans(predictionCol="cluster_id", k=segments, maxIter=100, solver="row")
+        return kmeans.setSeed(seed).fit(profiles)
 
     models = run_for_each(profiles.sparkSession, fit, range(starts))
     return min(models, key=lambda model: model.summary.trainingCost)

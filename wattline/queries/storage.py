@@ -21,7 +21,7 @@ from wattline.policies import LAYOUTS, LOCAL_ZONE, Layout
 from wattline.queries.snapshot import AS_OF
 from wattline.sources.dataset import Dataset
 from wattline.sources.feeds import Replay
-from wattline.sources.tables import TimeTable
+from wattline.sources.time_table import TimeTable
 from wattline.sources.workspace import Workspace, materialize
 
 EARLIER_COPY_AT = datetime(2024, 1, 20, 10, 0, tzinfo=UTC)

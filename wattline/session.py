@@ -17,6 +17,14 @@ SETTINGS = {
 # On one machine, listing a few hundred chunk folders is quicker than starting a job for it.
 LOCAL_SETTINGS = {"spark.sql.sources.parallelPartitionDiscovery.threshold": "2048"}
 
+# These can only be chosen when a session starts. A micro-batch runs more generated classes than
+# the default cache holds, and recording call sites triples the cost of building a plan.
+STARTUP_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def is_local(spark: SparkSession) -> bool:
     """Whether all tasks run on this machine."""
@@ -33,7 +41,7 @@ def configure(spark: SparkSession) -> SparkSession:
 
 def build_session(master: str | None = None, options: dict[str, str] | None = None) -> SparkSession:
     """Start or join a session. Without a master, `spark-submit` decides where it runs."""
-    builder = SparkSession.builder.appName("wattline").config("spark.ui.enabled", "false")
+    builder = SparkSession.builder.appName("wattline").config(map=STARTUP_SETTINGS)
     if master:
         builder = builder.master(master)
     return configure(builder.config(map=options or {}).getOrCreate())

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wattline import schemas
 from wattline.session import configure
-from wattline.sources.tables import TimeTable
+from wattline.sources.time_table import TimeTable
 
 TABLE_SCHEMAS = {
     "meter_readings": schemas.READINGS,

@@ -8,6 +8,7 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path.rstrip("/")
+        self._spark = spark
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
         settings = spark._jsparkSession.sessionState().newHadoopConf()
         self._fs = self._hadoop_path(self.path).getFileSystem(settings)
@@ -16,6 +17,10 @@ class Folder:
         """The full path of an entry."""
         return f"{self.path}/{name}"
 
+    def subfolder(self, name: str) -> "Folder":
+        """A folder inside this one."""
+        return Folder(self._spark, self.child(name))
+
     def exists(self, name: str) -> bool:
         """Whether there is a file or folder of that name."""
         return self._fs.exists(self._resolve(name))

@@ -1,41 +1,35 @@
 """Keyed tables stored as plain partitioned Parquet.
 
 A table is a folder of `chunk=<n>` partitions that any Spark job can read. Adding rows is an
-anti-join and an append. Changing rows is a dynamic partition overwrite from a staged copy, so
-an overwrite that was cut short can be done again. A table takes one writer at a time.
+anti-join and an append. Changing rows is a dynamic partition overwrite from a staged copy.
+A table takes one writer at a time.
 """
 
 import json
 import logging
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Collection, Sequence
-from dataclasses import dataclass, field
-from datetime import datetime, timedelta
+from dataclasses import dataclass, replace
 from functools import cached_property
 from typing import Self
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from wattline.functions.timestamps import bucket_number
-from wattline.periods import EPOCH, SECOND, Period, floor_to
 from wattline.sources.filesystem import Folder
+from wattline.sources.staging import STAGING_FOLDER, StagedChange
 from wattline.sources.workspace import Workspace, quick_writer
 
 log = logging.getLogger(__name__)
 
-_DESCRIPTION = "_table.json"
-_STAGED = "_staged"
-_LAST_BATCH = "_last_batch"
-_HORIZON = "_horizon"
-
-# Only compaction uses this codec. Spark puts it into each file's name, so the files themselves
-# tell whether a chunk is compacted.
-_COMPACT_CODEC = "zstd"
+DESCRIPTION_FILE = "_table.json"
+_LAST_BATCH_FILE = "_last_batch"
 
+# Keys are broadcast up to this size. A key takes its text and about this much more.
 _BROADCAST_BYTES = 64 * 1024 * 1024
-_BYTES_PER_BROADCAST_ROW = 48
+_BYTES_PER_KEY = 48
 
 
 @dataclass(frozen=True)
@@ -45,9 +39,14 @@ class Footprint:
     chunks: list[int]
     key_bytes: int
 
+    @property
+    def is_small(self) -> bool:
+        """Whether the keys may be broadcast."""
+        return self.key_bytes <= _BROADCAST_BYTES
+
     def broadcast_if_small(self, keys: DataFrame) -> DataFrame:
         """Broadcast these rows' keys, or some of them, if their measured size allows it."""
-        return F.broadcast(keys) if self.key_bytes <= _BROADCAST_BYTES else keys
+        return F.broadcast(keys) if self.is_small else keys
 
 
 @dataclass(frozen=True)
@@ -72,22 +71,17 @@ class KeyedTable(ABC):
         """The names of the stored columns."""
         return StructType.fromDDL(self.schema).names
 
-    @cached_property
-    def _folder(self) -> Folder:
-        return Folder(self.spark, self.path)
-
     def exists(self) -> bool:
         """Whether a complete table is stored at the path."""
-        return bool(self._folder.read_text(_DESCRIPTION))
+        return bool(self._folder.read_text(DESCRIPTION_FILE))
 
     def create(self) -> Self:
         """Create the table if it is missing. An existing one must match, and keeps its rows."""
-        recorded = self._folder.read_text(_DESCRIPTION)
+        recorded = self._folder.read_text(DESCRIPTION_FILE)
         if not recorded:
             self._record_description()
         elif json.loads(recorded) != self.description():
             raise ValueError(f"{self.path} already holds a different table: {recorded}")
-        self.recover()
         return self
 
     def read(self) -> DataFrame:
@@ -95,7 +89,8 @@ class KeyedTable(ABC):
         return self._scan().select(*self.columns)
 
     def read_chunks(self, chunks: Collection[int]) -> DataFrame:
-        """The rows of some chunks. No other chunk's folder is even listed."""
+        """For the table's writer: the rows of some chunks. No other chunk is even listed."""
+        self.recover()
         return self._read_paths(self._chunk_paths(chunks))
 
     def files(self) -> frozenset[str]:
@@ -104,23 +99,26 @@ class KeyedTable(ABC):
 
     def read_added_since(self, earlier_files: frozenset[str]) -> DataFrame:
         """The rows that appends have added since `files` was called."""
-        return self._read_paths(sorted(self.files() - earlier_files))
+        return self._read_paths(sorted(map(unquote, self.files() - earlier_files)))
 
     def footprint(self, rows: DataFrame) -> Footprint:
         """Measure where rows would go. One number per chunk is collected."""
         text_keys = [name for name, kind in rows.dtypes if name in self.key and kind == "string"]
-        row_bytes = sum(map(F.octet_length, text_keys), F.lit(_BYTES_PER_BROADCAST_ROW))
-        sizes = dict(rows.groupBy(self.chunk_of_row()).agg(F.sum(row_bytes)).collect())
-        if None in sizes:
+        key_bytes = sum(map(F.octet_length, text_keys), F.lit(_BYTES_PER_KEY))
+        sizes = dict(rows.groupBy(self.chunk_of_row()).agg(F.sum(key_bytes)).collect())
+        if None in sizes or None in sizes.values():
             raise ValueError(f"rows for {self.path} must have a non-null key")
-        return Footprint(sorted(sizes), sum(size or 0 for size in sizes.values()))
+        return Footprint(sorted(sizes), sum(sizes.values()))
 
     def absent(self, rows: DataFrame, footprint: Footprint | None = None) -> DataFrame:
-        """The rows whose key is not stored yet. Only the chunks they fall into are read."""
+        """The rows whose key is not stored yet. Only the chunks they fall into are read.
+
+        Here and below, a known `footprint` of the rows, or of more rows, saves measuring them.
+        """
         footprint = footprint or self.footprint(rows)
         key = list(self.key)
         stored = self.read_chunks(footprint.chunks).select(*key)
-        if footprint.key_bytes <= _BROADCAST_BYTES:
+        if footprint.is_small:
             # Picking out the few matches first saves shuffling the stored keys.
             stored = F.broadcast(stored.join(F.broadcast(rows.select(*key)), key, "left_semi"))
         return rows.join(stored, key, "left_anti")
@@ -132,7 +130,7 @@ class KeyedTable(ABC):
             rows = self.absent(rows, footprint)
         self._writer(rows).mode("append").save(self.path)
 
-    def upsert(self, rows: DataFrame, batch_id: int | None = None) -> None:
+    def upsert(self, rows: DataFrame) -> None:
         """Add rows with unique, non-null keys, replacing stored rows that have the same key."""
         footprint = self.footprint(rows)
         keys = footprint.broadcast_if_small(rows.select(*self.key))
@@ -141,7 +139,7 @@ class KeyedTable(ABC):
             kept = stored.join(keys, list(self.key), "left_anti")
             return kept.unionByName(rows.select(*self.columns))
 
-        self.rewrite(footprint.chunks, merge, batch_id)
+        self.rewrite(footprint.chunks, merge)
 
     def overwrite(self, rows: DataFrame) -> Self:
         """Replace the whole table. It cannot be opened again until the new one is complete."""
@@ -162,61 +160,67 @@ class KeyedTable(ABC):
         The new rows must lie in those chunks. Pass a stream's `batch_id` for a change that must
         not be applied twice, and `may_empty` for one that can leave a chunk without any row.
         """
-        self.recover()
         if chunks and (batch_id is None or not self.has_applied(batch_id)):
             rows = change(self.read_chunks(chunks))
-            self._replace(rows, self._writer, batch_id, chunks if may_empty else ())
+            self._replace(chunks, rows, self._writer, batch_id, may_empty)
 
     def has_applied(self, batch_id: int) -> bool:
-        """Whether this stream batch was the last to be applied by `rewrite`."""
-        return self._folder.read_text(_LAST_BATCH) == str(batch_id)
+        """For the table's writer: whether this stream batch was the last that `rewrite` took."""
+        self.recover()
+        return self._folder.read_text(_LAST_BATCH_FILE) == str(batch_id)
 
     def recover(self) -> None:
-        """Finish a replacement that an earlier run staged but did not complete."""
-        for stage in self._folder.names_in(_STAGED):
-            if self._folder.exists(f"{_STAGED}/{stage}/pending"):
-                left_behind = Folder(self.spark, self._folder.child(f"{_STAGED}/{stage}"))
-                self._apply(left_behind, self._writer)
-                log.warning("finished an interrupted write; %s can be removed", left_behind.path)
+        """For the table's writer: finish a replacement that an earlier run left incomplete."""
+        for change in StagedChange.pending_in(self._folder):
+            self._apply(change, self._writer)
+            log.warning("finished an interrupted write; %s can be removed", change.folder.path)
+
+    @cached_property
+    def _folder(self) -> Folder:
+        return Folder(self.spark, self.path)
 
     def _replace(
         self,
+        chunks: Collection[int],
         rows: DataFrame,
         writer: Callable[[DataFrame], DataFrameWriter],
         batch_id: int | None = None,
-        may_empty: Collection[int] = (),
+        may_empty: bool = False,
     ) -> None:
-        stage = Workspace(self.spark, "change", parent=self._folder.child(_STAGED))
-        quick_writer(rows.select(*self.columns)).save(stage.child("rows"))
-        emptied = set(may_empty)
-        if emptied:
-            emptied -= set(self.footprint(self._read_paths([stage.child("rows")])).chunks)
-        stage.write_text("written", json.dumps({"batch_id": batch_id, "emptied": sorted(emptied)}))
-        stage.rename("written", "pending")
-        self._apply(stage, writer)
+        stage = Workspace(self.spark, "change", parent=self._folder.child(STAGING_FOLDER))
+        change = StagedChange(stage, sorted(chunks), emptied=[], batch_id=batch_id)
+        quick_writer(rows.select(*self.columns)).save(change.rows_path)
+        if may_empty:
+            filled = self.footprint(self._read_paths([change.rows_path])).chunks
+            change = replace(change, emptied=sorted(set(chunks) - set(filled)))
+        change.announce()
+        self._apply(change, writer)
         stage.remove()
 
-    def _apply(self, stage: Folder, writer: Callable[[DataFrame], DataFrameWriter]) -> None:
-        change = json.loads(stage.read_text("pending"))
-        staged = writer(self._read_paths([stage.child("rows")]))
+    def _apply(self, change: StagedChange, writer: Callable[[DataFrame], DataFrameWriter]) -> None:
+        staged = writer(self._read_paths([change.rows_path]))
         staged.option("partitionOverwriteMode", "dynamic").mode("overwrite").save(self.path)
-        for path in self._chunk_paths(change["emptied"]):
+        for path in self._chunk_paths(change.emptied):
             self._read_paths([]).write.mode("overwrite").parquet(path)
-        if change["batch_id"] is not None:
-            self._folder.write_text(_LAST_BATCH, str(change["batch_id"]))
-        stage.rename("pending", "applied")
+        if change.batch_id is not None:
+            self._folder.write_text(_LAST_BATCH_FILE, str(change.batch_id))
+        change.mark_applied()
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         """Rows in key order let a filter on one meter skip most pages of a file."""
         return quick_writer(self._arranged(rows, self.key)).partitionBy("chunk")
 
     def _arranged(self, rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
-        """Rebalancing gathers a small chunk into one file and splits a large one over many tasks."""
+        """Rebalancing gathers a small chunk in one file and splits a large one over many tasks."""
         chunked = rows.select(*self.columns, self.chunk_of_row().alias("chunk"))
         return chunked.hint("rebalance", "chunk").sortWithinPartitions("chunk", *order)
 
     def _scan(self) -> DataFrame:
-        return self.spark.read.schema(f"{self.schema}, chunk bigint").parquet(self.path)
+        rows = self.spark.read.schema(f"{self.schema}, chunk bigint").parquet(self.path)
+        for change in StagedChange.pending_in(self._folder):
+            staged = self._read_paths([change.rows_path]).withColumn("chunk", self.chunk_of_row())
+            rows = rows.where(~F.col("chunk").isin(change.chunks)).unionByName(staged)
+        return rows
 
     def _chunk_paths(self, chunks: Collection[int]) -> list[str]:
         names = [f"chunk={chunk}" for chunk in chunks]
@@ -228,127 +232,17 @@ class KeyedTable(ABC):
         return self.spark.read.schema(self.schema).parquet(*paths)
 
     def _record_description(self) -> None:
-        self._folder.write_text(_DESCRIPTION, json.dumps(self.description()))
+        self._folder.write_text(DESCRIPTION_FILE, json.dumps(self.description()))
 
 
 @dataclass(frozen=True)
 class ShardedTable(KeyedTable):
     """A table without a time axis, spread over chunks by a hash of its key."""
 
-    shards: int = 16
+    shards: int = 4
 
     def chunk_of_row(self) -> Column:
         return F.pmod(F.xxhash64(*self.key), F.lit(self.shards))
 
     def description(self) -> dict:
         return super().description() | {"shards": self.shards}
-
-
-@dataclass(frozen=True)
-class TimeTable(KeyedTable):
-    """A table in half-open, epoch-aligned time chunks, numbered by their start in epoch seconds."""
-
-    time_column: str
-    chunk_width: timedelta
-    properties: dict = field(default_factory=dict)
-
-    def __post_init__(self) -> None:
-        if self.chunk_width < SECOND or self.chunk_width % SECOND:
-            raise ValueError(f"a chunk must be whole seconds wide, not {self.chunk_width}")
-
-    @classmethod
-    def find(cls, spark: SparkSession, path: str) -> Self | None:
-        """The table at a path, as its recorded description defines it, if there is one."""
-        if not (text := Folder(spark, path).read_text(_DESCRIPTION)):
-            return None
-        recorded = json.loads(text)
-        width = recorded.pop("chunk_seconds") * SECOND
-        return cls(spark, path, chunk_width=width, **recorded)
-
-    @classmethod
-    def open(cls, spark: SparkSession, path: str) -> Self:
-        """The table at a path, which must exist."""
-        if not (table := cls.find(spark, path)):
-            raise FileNotFoundError(f"there is no complete table at {path}")
-        return table
-
-    def description(self) -> dict:
-        return super().description() | {
-            "time_column": self.time_column,
-            "chunk_seconds": self._chunk_seconds,
-            "properties": self.properties,
-        }
-
-    def chunk_of_row(self) -> Column:
-        return bucket_number(self.chunk_width, self.time_column) * self._chunk_seconds
-
-    def read(self) -> DataFrame:
-        """The rows that have not expired, each with its `chunk_start` and `chunk_end`.
-
-        `operators.filters.within` uses those two columns to skip whole chunks.
-        """
-        rows = self._scan().select(*self.columns, *self._chunk_bounds())
-        horizon = self.horizon()
-        return rows.where(F.col("chunk_start") >= horizon) if horizon else rows
-
-    def chunks_overlapping(self, period: Period) -> range:
-        """The numbers of all chunks, stored or not, that a bounded period touches."""
-        first = (floor_to(period.start, self.chunk_width) - EPOCH) // SECOND
-        return range(first, -((EPOCH - period.end) // SECOND), self._chunk_seconds)
-
-    def stored_chunks(self) -> list[int]:
-        """The numbers of the chunks that have a folder, expired ones included."""
-        names = [name for name in self._folder.names_in("") if name.startswith("chunk=")]
-        return sorted(int(name.removeprefix("chunk=")) for name in names)
-
-    def chunk_sizes(self) -> DataFrame:
-        """Per stored `chunk`: its bounds, `size_bytes` and `is_compressed`. No file is opened."""
-        reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", "true")
-        chunk = F.regexp_extract("path", r"/chunk=(-?[0-9]+)/[^/]+$", 1).cast("bigint")
-        return (
-            reader.load(self.path, pathGlobFilter="*.parquet")
-            .groupBy(chunk.alias("chunk"))
-            .agg(
-                F.sum("length").alias("size_bytes"),
-                F.every(F.col("path").endswith(f".{_COMPACT_CODEC}.parquet")).alias(
-                    "is_compressed"
-                ),
-            )
-            .select("chunk", *self._chunk_bounds(), "size_bytes", "is_compressed")
-        )
-
-    def compact(self, chunks: Collection[int]) -> None:
-        """Rewrite chunks with stronger compression and their newest rows first."""
-        self.recover()
-        if chunks:
-            self._replace(self.read_chunks(chunks), self._compacting_writer)
-
-    def horizon(self) -> datetime | None:
-        """The instant before which chunks have expired, if any have."""
-        marks = [int(name) for name in self._folder.names_in(_HORIZON)]
-        return EPOCH + max(marks) * SECOND if marks else None
-
-    def expire(self, cutoff: datetime) -> list[str]:
-        """Take the chunks that end by the cutoff out of the table, in one atomic step.
-
-        Returns their folder names. The folders stay until the table's owner removes them.
-        """
-        horizon = (floor_to(cutoff, self.chunk_width) - EPOCH) // SECOND
-        self._folder.make_folder(f"{_HORIZON}/{horizon}")
-        return [f"chunk={chunk}" for chunk in self.stored_chunks() if chunk < horizon]
-
-    @property
-    def _chunk_seconds(self) -> int:
-        return self.chunk_width // SECOND
-
-    def _compacting_writer(self, rows: DataFrame) -> DataFrameWriter:
-        others = [name for name in self.key if name != self.time_column]
-        newest_first = self._arranged(rows, [F.desc(self.time_column), *others])
-        writer = newest_first.write.format("parquet").option("compression", _COMPACT_CODEC)
-        return writer.partitionBy("chunk")
-
-    def _chunk_bounds(self) -> tuple[Column, Column]:
-        return (
-            F.timestamp_seconds("chunk").alias("chunk_start"),
-            F.timestamp_seconds(F.col("chunk") + self._chunk_seconds).alias("chunk_end"),
-        )

@@ -35,10 +35,8 @@ def scratch_root(spark: SparkSession) -> str:
     Only a single-machine session may leave that unset; it then gets a temporary folder that
     goes away with the process.
     """
-    context = spark.sparkContext
-    shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if shared:
-        return f"{shared.rstrip('/')}/wattline-{context.applicationId}"
+    if shared := _shared_folder(spark):
+        return f"{shared.rstrip('/')}/wattline-{spark.sparkContext.applicationId}"
     if not is_local(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
     return Path(_local_scratch().name).as_uri()
@@ -67,6 +65,10 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def _shared_folder(spark: SparkSession) -> str | None:
+    return spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+
+
 @functools.cache
 def _local_scratch() -> tempfile.TemporaryDirectory:
     return tempfile.TemporaryDirectory(prefix="wattline-", ignore_cleanup_errors=True)

@@ -7,7 +7,8 @@ from wattline.periods import DAY, HOUR
 from wattline.plans.keys import first_per_key
 from wattline.plans.parallel import cached
 from wattline.schemas import READING_KEY
-from wattline.sources.tables import ShardedTable, TimeTable
+from wattline.sources.tables import ShardedTable
+from wattline.sources.time_table import TimeTable
 from wattline.streaming.job import StreamJob
 
 

@@ -7,7 +7,7 @@ from wattline.operators.messages import decode_messages, rejected, subscribed, w
 from wattline.periods import DAY
 from wattline.plans.keys import first_per_key
 from wattline.plans.parallel import run_together
-from wattline.sources.tables import TimeTable
+from wattline.sources.time_table import TimeTable
 from wattline.streaming.job import StreamJob
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from wattline.functions.timestamps import bucket_number, bucket_start, time_bucket
 from wattline.periods import DAY, QUARTER_HOUR
 from wattline.plans.keys import stack
-from wattline.sources.tables import TimeTable
+from wattline.sources.time_table import TimeTable
 from wattline.streaming.job import StreamJob
 
 _WINDOW, _SLIDE = "1 hour", "15 minutes"

@@ -10,7 +10,8 @@ from wattline.functions.timestamps import micros, micros_between, time_bucket
 from wattline.operators.messages import decode_messages, subscribed
 from wattline.operators.panels import latest_values
 from wattline.periods import DAY, MINUTE, QUARTER_HOUR, SECOND, WEEK
-from wattline.sources.tables import ShardedTable, TimeTable
+from wattline.sources.tables import ShardedTable
+from wattline.sources.time_table import TimeTable
 from wattline.streaming.job import StreamJob
 
 

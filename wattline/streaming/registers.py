@@ -10,7 +10,8 @@ from wattline.periods import DAY
 from wattline.plans.keys import stack
 from wattline.plans.parallel import cached
 from wattline.plans.series import Series, are_few
-from wattline.sources.tables import ShardedTable, TimeTable
+from wattline.sources.tables import ShardedTable
+from wattline.sources.time_table import TimeTable
 from wattline.streaming.job import StreamJob
 
 

@@ -12,7 +12,7 @@ from wattline.periods import DAY
 from wattline.plans.keys import first_per_key
 from wattline.plans.parallel import cached, run_for_each
 from wattline.policies import RESOLUTIONS, Resolution
-from wattline.sources.tables import TimeTable
+from wattline.sources.time_table import TimeTable
 from wattline.streaming.job import StreamJob
 
 

@@ -9,7 +9,7 @@ from wattline.functions.timestamps import bucket_number, micros, micros_between
 from wattline.functions.topics import topic_meter
 from wattline.operators.filters import having
 from wattline.periods import DAY, HOUR, SECOND
-from wattline.sources.tables import TimeTable
+from wattline.sources.time_table import TimeTable
 from wattline.streaming.job import StreamJob
 
 
