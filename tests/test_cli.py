@@ -62,7 +62,8 @@ def test_the_life_of_a_table(run, tmp_path):
 
 
 def test_feeds(run, tmp_path):
-    assert sorted(run(f"flow @history @recovered @feed @store {AS_OF}", "reading_count")) == ["1", "2"]
+    counts = run(f"flow @history @recovered @feed @store {AS_OF}", "reading_count")
+    assert sorted(counts) == ["1", "2"]
     assert run("stream sessions @feed @sessions --drain", "meter_id") == ["2"]
     restart = "--restart-at 2024-01-30T12:00"
     live = f"stream-registers @samples @history @meters @registers {restart} --drain"

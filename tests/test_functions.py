@@ -36,7 +36,8 @@ def test_quotients_round_as_decimals(spark, pairs):
 
 def test_percent_changes_round_as_decimals(spark, pairs):
     rounded = evaluate(spark, "a double, b double", pairs, numbers.percent_change("b", "a", 1))
-    assert rounded == [half_away(100 * (Fraction(str(a)) / Fraction(str(b)) - 1), 1) for a, b in pairs]
+    exact = [100 * (Fraction(str(a)) / Fraction(str(b)) - 1) for a, b in pairs]
+    assert rounded == [half_away(change, 1) for change in exact]
 
 
 def test_quotients_survive_extreme_operands(spark):
@@ -103,7 +104,8 @@ def test_sizes_are_read_exactly_or_not_at_all(spark):
     ],
 )
 def test_topic_filters(spark, topic_filter, received):
-    names = ["a", "a/", "a/b", "a/b/c", "a//c", "a/b\nc", "/b", "ab/b", "$SYS/b", "a.b", "a\n", "A/c"]
+    names = ["a", "a/", "a/b", "a/b/c", "a//c", "a/b\nc", "/b", "ab/b", "$SYS/b", "a.b"]
+    names += ["a\n", "A/c"]
     matching = frame(spark, "t string", zip(names)).where(topics.topic_matches("t", topic_filter))
     assert [name for (name,) in rows_of(matching)] == received
 

@@ -141,8 +141,8 @@ def test_every_sample_reading_is_encoded_with_seven_keys_in_order(spark, data_ro
     data_dir = str(data_root / "sf0.001")
     stored = sorted_rows(Dataset(spark, data_dir)["meter_readings"])
     encoded = sorted_rows(encode_messages(spark, data_dir))
-    for (meter_id, ts, *measures), (*key, topic, wire_time, text) in zip(stored, encoded, strict=True):
-        assert (*key, topic, wire_time) == (meter_id, ts, f"energy/meters/{meter_id}", ts.isoformat())
+    for (meter_id, ts, *measures), (*head, wire_time, text) in zip(stored, encoded, strict=True):
+        assert (*head, wire_time) == (meter_id, ts, f"energy/meters/{meter_id}", ts.isoformat())
         members = zip(WIRE_KEYS.values(), [meter_id, wire_time, *measures], strict=True)
         assert list(json.loads(text).items()) == list(members)
 

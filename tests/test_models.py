@@ -43,7 +43,7 @@ def true_profiles(data_dir):
 
 
 def share_of_true_neighbours(found, points, count):
-    """Check (id, rank, peer, distance) rows, and tell how many peers are truly among the nearest."""
+    """Check (id, rank, peer, distance) rows; tell how many peers are truly among the nearest."""
     by_id = defaultdict(list)
     for id_, rank, peer, distance in sorted(found):
         by_id[id_].append((distance, peer))
@@ -51,10 +51,10 @@ def share_of_true_neighbours(found, points, count):
     assert by_id.keys() == set(points.index)
     hits = []
     for id_, peers in by_id.items():
-        distances = pd.Series(np.linalg.norm(points - points.loc[id_], axis=1), points.index).drop(id_)
+        distances = ((points.drop(id_) - points.loc[id_]) ** 2).sum(axis=1) ** 0.5
         assert peers == sorted(peers)
         assert len({peer for _, peer in peers}) == min(count, len(distances))
-        assert [distance for distance, _ in peers] == pytest.approx([distances[p] for _, p in peers])
+        assert all(distance == pytest.approx(distances[peer]) for distance, peer in peers)
         radius = np.sort(distances)[:count][-1]
         hits += [distance <= radius + 1e-12 for distance, _ in peers]
     return np.mean(hits)
@@ -78,14 +78,16 @@ def test_the_blocked_search_is_accurate_even_if_a_third_are_copies(spark):
     vectors[:500] = vectors[0]
     points = pd.DataFrame(vectors, index=[f"p{number}" for number in range(len(vectors))])
     rows = zip(points.index, vectors.tolist(), strict=True)
-    found = nearest_neighbours(frame(spark, "id string, vector array<double>", rows), 5, block_size=48)
-    assert share_of_true_neighbours(rows_of(found, "id", "rank", "peer", "distance"), points, 5) > 0.93
+    table = frame(spark, "id string, vector array<double>", rows)
+    found = rows_of(nearest_neighbours(table, 5, block_size=48), "id", "rank", "peer", "distance")
+    assert share_of_true_neighbours(found, points, 5) > 0.93
 
 
 def test_clusters_are_tight_and_their_means_are_stored(spark, sample_dir, tmp_path):
     sample = Dataset(spark, sample_dir)["meter_readings"]
     points = true_profiles(sample_dir)
-    members = store_load_clusters(sample, str(tmp_path)).toPandas().set_index("meter_id").sort_index()
+    result = store_load_clusters(sample, str(tmp_path))
+    members = result.toPandas().set_index("meter_id").sort_index()
     means = points.groupby(members["cluster_id"]).mean()
     to_means = np.linalg.norm(points.to_numpy()[:, None] - means.to_numpy(), axis=2)
 
@@ -93,7 +95,8 @@ def test_clusters_are_tight_and_their_means_are_stored(spark, sample_dir, tmp_pa
     assert list(means.index) == [0, 1, 2, 3, 4]
     assert (members["peak_hour"] == points.idxmax(axis=1)).all()
     assert np.allclose(members["distance"], to_means.min(axis=1))
-    assert (members["distance"] ** 2).sum() <= 0.3 * ((points - points.mean()) ** 2).to_numpy().sum()
+    as_one_cluster = ((points - points.mean()) ** 2).to_numpy().sum()
+    assert (members["distance"] ** 2).sum() <= 0.3 * as_one_cluster
     stored = sorted_rows(spark.read.parquet(str(tmp_path)), "cluster_id", "mean_profile")
     assert np.allclose([profile for _, profile in stored], means)
 
@@ -144,7 +147,7 @@ def test_fault_scores_rank_held_out_meters_without_seeing_their_verdicts(spark,
 
     scored = scores(data["meters"])
     test = scored[scored["data_split"] == "test"].astype({"found_faulty": bool})
-    faulty, sound = (test["fault_score"][test["found_faulty"] == v].to_numpy() for v in (True, False))
+    sound, faulty = (group.to_numpy() for _, group in test.groupby("found_faulty")["fault_score"])
     assert len(scored) == data["meters"].count()
     assert scored["fault_score"].between(0, 1).all()
     assert set(test.index.str[-1]) == set("012")
@@ -156,7 +159,8 @@ def test_fault_scores_rank_held_out_meters_without_seeing_their_verdicts(spark,
 
 
 def test_without_both_verdicts_all_meters_score_alike(spark):
-    meters = frame(spark, "meter_id string, found_faulty boolean", [("5", True), ("1", False), ("",)])
+    verdicts = [("5", True), ("1", False), ("", None)]
+    meters = frame(spark, "meter_id string, found_faulty boolean", verdicts)
     scores = faults.meter_fault_scores(readings(spark, [("5", MONDAY)]), meters)
     assert sorted_rows(scores, "data_split", "fault_score") == [
         ("test", 0.5),

@@ -39,7 +39,8 @@ def explain(spark, capsys):
 
 def test_a_scan_opens_only_the_chunks_that_it_overlaps(spark, tmp_path):
     start = at("2024-01-01")
-    table = copy_readings(readings(spark, [("a", start + n * DAY) for n in range(3)]), str(tmp_path))
+    three_days = readings(spark, [("a", start + n * DAY) for n in range(3)])
+    table = copy_readings(three_days, str(tmp_path))
     first, _, last = table.stored_chunks()
     for chunk in (first, last):
         (tmp_path / f"chunk={chunk}/made-up-damage.parquet").write_text("not Parquet")

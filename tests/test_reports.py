@@ -75,7 +75,8 @@ def test_an_import_keeps_damaged_lines_and_lists_skipped_files(spark, tmp_path):
         (3, 1, "notes.txt", "header\nd,1"),
     ]
     reports.import_timing_files(frame(spark, schemas.TIMING_FILES, files), str(tmp_path))
-    valid, damaged = (spark.read.parquet(str(tmp_path / name)) for name in ("timings", "quarantine"))
+    valid = spark.read.parquet(str(tmp_path / "timings"))
+    damaged = spark.read.parquet(str(tmp_path / "quarantine"))
     assert rows_of(valid, "line_no", "query_name", "execution_time_ms") == [(2, 'a, "b"', 1.5)]
     assert rows_of(damaged, "line_no", "line") == [(4, "c,soon")]
     assert sorted(csv_lines(tmp_path / "skipped_files")[1:]) == [

@@ -41,7 +41,8 @@ def simple(job_class):
 
 
 def registers(spark, data, folder):
-    return LiveRegisters(starting_registers(data["meter_readings"], data["meters"]), folder, RESTART_AT)
+    state = starting_registers(data["meter_readings"], data["meters"])
+    return LiveRegisters(state, folder, RESTART_AT)
 
 
 def alerts(spark, data, folder):
@@ -76,8 +77,8 @@ def test_stops_inside_and_after_a_batch_change_nothing(spark, odd_dir, tmp_path,
     restarted().drain(feed.stream)
 
     feed.deliver()
-    only_appends = overwritten is None
-    with stop_after(KeyedTable, "append_new") if only_appends else stop_during_overwrite(overwritten):
+    appends = overwritten is None
+    with stop_after(KeyedTable, "append_new") if appends else stop_during_overwrite(overwritten):
         restarted().drain(feed.stream)
     assert_matches_sql(restarted().drain(feed.stream).result(), plain_sql(name), odd_dir)
 
@@ -97,7 +98,8 @@ def test_ingest_stores_each_reading_and_each_bad_message_once(spark, tmp_path):
     same_instant, long_ago = "2024-01-30T14:00:00+02:00", at("2000-01-01")
     deliver("third", (5, TOPIC, payload("a", same_instant)), (6, TOPIC, payload("c", long_ago)))
     job.drain(stream)
-    assert sorted_rows(job.result(), "meter_id", "ts", "power") == [("a", NOON, 1), ("c", long_ago, 100)]
+    stored = sorted_rows(job.result(), "meter_id", "ts", "power")
+    assert stored == [("a", NOON, 1), ("c", long_ago, 100)]
     assert rows_of(job.quarantine.read(), "payload", "reason") == [(b"made-up junk", "bad_json")]
 
 
@@ -150,7 +152,8 @@ def test_the_topic_summary_stays_small_and_within_its_error(spark, tmp_path):
 
 def test_chatty_topics_of_the_sample_feed(spark, data_root):
     data_dir = str(data_root / "sf0.01")
-    counts = Counter(topic for (topic,) in rows_of(Dataset(spark, data_dir)["meter_messages"], "topic"))
+    messages = Dataset(spark, data_dir)["meter_messages"]
+    counts = Counter(topic for (topic,) in rows_of(messages, "topic"))
     total = counts.total()
     found = rows_of(approx_chatty_topics(spark, data_dir))
     assert {row[0] for row in found} >= {topic for topic in counts if counts[topic] >= total / 100}

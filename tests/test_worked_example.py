@@ -72,7 +72,12 @@ def test_the_live_panel(raw):
 
 def test_the_daily_panel(raw):
     hours = panels.today_vs_yesterday(rollup(raw, HOUR), AS_OF)
-    assert rounded(rows_of(hours)) == [(0, 1002.9, 0), (10, 0, 1000), (11, 3016.4, 0), (12, 1009.9, 2000)]
+    assert rounded(rows_of(hours)) == [
+        (0, 1002.9, 0),
+        (10, 0, 1000),
+        (11, 3016.4, 0),
+        (12, 1009.9, 2000),
+    ]
     assert rounded(rows_of(panels.day_over_day(hours))) == [(5.0292, 3.0, 67.64)]
 
 

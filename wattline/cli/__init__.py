@@ -14,7 +14,7 @@ _SHOWN_ROWS = 50
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command. If it has a result, show the first rows or write all of them as CSV."""
-    parser = argparse.ArgumentParser("wattline", description="Electricity-meter telemetry on Spark.")
+    parser = argparse.ArgumentParser("wattline", description="Meter telemetry on Spark.")
     parser.add_argument("--master", help="Spark master; by default the one spark-submit chose")
     parser.add_argument("--output", help="folder to overwrite with the whole result as CSV")
     commands = parser.add_subparsers(required=True, metavar="command")

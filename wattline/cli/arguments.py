@@ -48,7 +48,8 @@ def add_command(commands, run: Callable) -> None:
         elif parameter.default is parameter.empty:
             parser.add_argument(f"--{_dashed(parameter.name)}", required=True, **settings)
         else:
-            parser.add_argument(f"--{_dashed(parameter.name)}", default=parameter.default, **settings)
+            settings["default"] = parameter.default
+            parser.add_argument(f"--{_dashed(parameter.name)}", **settings)
 
 
 def _settings(annotation) -> dict:

@@ -64,7 +64,8 @@ def stream(
 ) -> DataFrame:
     """Keep a job's tables current from a feed of readings (snapshot, kpis) or of messages."""
     make_job, schema = _FEED_JOBS[job]
-    return _run(make_job(spark, folder), read_feed(spark, feed, schema, files_per_batch), drain, every)
+    arriving = read_feed(spark, feed, schema, files_per_batch)
+    return _run(make_job(spark, folder), arriving, drain, every)
 
 
 def stream_registers(
@@ -80,7 +81,8 @@ def stream_registers(
 ) -> DataFrame:
     """Run every meter's kWh register from a feed of power samples."""
     fleet = read_parquet(spark, meters, schemas.METERS)
-    job = LiveRegisters(starting_registers(read_readings(spark, readings), fleet), folder, restart_at)
+    state = starting_registers(read_readings(spark, readings), fleet)
+    job = LiveRegisters(state, folder, restart_at)
     return _run(job, read_feed(spark, feed, schemas.POWER_SAMPLES), drain, every)
 
 

@@ -119,7 +119,8 @@ def compare_rollups(
     spark: SparkSession, readings: str, folder: str, *, meter: str, as_of: datetime | None = None
 ) -> DataFrame:
     """Time one meter's series from the raw table and from each rollup."""
-    return layout_study.compare_rollups(read_readings(spark, readings), folder, meter, or_now(as_of))
+    rows = read_readings(spark, readings)
+    return layout_study.compare_rollups(rows, folder, meter, or_now(as_of))
 
 
 COMMANDS = (

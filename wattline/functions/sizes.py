@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from wattline.functions.columns import ColumnOrName, column, first_match, translate_values
+from wattline.functions.columns import ColumnOrName, column, first_match, with_value
 from wattline.functions.numbers import div
 
 # Size units, each 1024 times the last.
@@ -40,12 +40,15 @@ def parse_size(text: ColumnOrName) -> Column:
     Anything else, and any size beyond a bigint, is null.
     """
     whole, fraction, unit = (F.regexp_extract(text, _SIZE, group) for group in (1, 2, 3))
-    factors = {"": 1} | {name.lower(): size for name, size in UNIT_BYTES.items()}
-    factor = translate_values(F.lower(unit), factors)
-    # Long multiplication from the last digit up is exact for a fraction of any length.
-    fraction_bytes = F.aggregate(
-        F.regexp_extract_all(F.reverse(fraction), F.lit("([0-9])")),
-        F.lit(0).cast("bigint"),
-        lambda carry, digit: div(digit.cast("bigint") * factor + carry, 10),
-    )
-    return F.try_add(F.try_multiply(whole.try_cast("bigint"), factor), fraction_bytes)
+    place = F.array_position(F.lit([name.lower() for name in UNITS[1:]]), F.lower(unit))
+
+    def times(factor: Column) -> Column:
+        # Long multiplication from the last digit up is exact for a fraction of any length.
+        fraction_bytes = F.aggregate(
+            F.regexp_extract_all(F.reverse(fraction), F.lit("([0-9])")),
+            F.lit(0).cast("bigint"),
+            lambda carry, digit: div(digit.cast("bigint") * factor + carry, 10),
+        )
+        return F.try_add(F.try_multiply(whole.try_cast("bigint"), factor), fraction_bytes)
+
+    return with_value(F.pow(1024, place).cast("bigint"), times)

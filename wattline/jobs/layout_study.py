@@ -107,4 +107,5 @@ def _digests(
 def _literal_rows(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A few rows as one partition, in order."""
     structs = F.array(*[F.struct(*map(F.lit, row)) for row in rows])
-    return spark.range(1, numPartitions=1).select(F.inline(structs.cast(f"array<struct<{schema}>>")))
+    typed = structs.cast(f"array<struct<{schema}>>")
+    return spark.range(1, numPartitions=1).select(F.inline(typed))

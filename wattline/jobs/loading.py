@@ -28,8 +28,8 @@ def readings_table(spark: SparkSession, path: str, chunk_width: timedelta = DAY)
 def set_up_readings(source: DataFrame, path: str, chunk_width: timedelta = DAY) -> TimeTable:
     """Create a readings table from unchecked rows. Running it again adds nothing.
 
-    Of rows that share a key, the one with the smallest measures is kept. A null key is an error,
-    so that no row goes missing unnoticed; `load_backfill` takes sources that have such rows.
+    Rows that share a key are taken for copies, and a null key is an error. `load_backfill` is for
+    sources whose copies disagree or whose keys may be missing.
     """
     checked = source.withColumns(
         {
@@ -37,7 +37,7 @@ def set_up_readings(source: DataFrame, path: str, chunk_width: timedelta = DAY)
             for name in READING_KEY
         }
     )
-    return copy_readings(smallest_per_key(checked, READING_KEY, MEASURES), path, chunk_width)
+    return copy_readings(checked.dropDuplicates(list(READING_KEY)), path, chunk_width)
 
 
 def copy_readings(readings: DataFrame, path: str, chunk_width: timedelta = DAY) -> TimeTable:

@@ -1,11 +1,12 @@
 """What each meter normally draws at each UTC hour of the day."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wattline.functions.columns import with_value
 from wattline.functions.timestamps import hour_of_day
 from wattline.operators.filters import having
-from wattline.plans.series import MOST_CROWDED_GROUPS, rows_per_group
+from wattline.plans.series import rows_per_group
 from wattline.sources.workspace import materialize
 
 GROUP = ["meter_id", "hour_of_day"]
@@ -43,26 +44,19 @@ def clipped_baseline(readings: DataFrame, sigmas: float = 3.0, max_passes: int =
     """Mean power per meter and hour of day after repeatedly discarding outliers.
 
     Each pass discards the values more than `sigmas` deviations from the mean of those still kept;
-    `rounds` counts the passes that discarded any. Ordinary groups make all their passes after a
-    single shuffle. Groups too large for one task are aggregated anew for each pass instead.
+    `rounds` counts the passes that discarded any. A group that is counted to be small makes all
+    its passes on an array, after a single shuffle. Larger ones are aggregated anew for each pass.
     """
     values = _powers_by_hour(readings)
-    crowded = (
-        values.groupBy(*GROUP)
-        .agg(F.count("*").alias("value_count"))
-        .where(F.col("value_count") > rows_per_group(readings.sparkSession))
-        .orderBy(F.desc("value_count"), *GROUP)
-        .limit(MOST_CROWDED_GROUPS)
-    )
-    crowded = materialize(crowded, "crowded-groups")
+    sizes = values.groupBy(*GROUP).agg(F.count("*").alias("value_count"))
+    is_crowded = F.col("value_count") > rows_per_group(readings.sparkSession)
+    crowded = materialize(sizes.where(is_crowded), "crowded-groups")
     if crowded.isEmpty():
-        return _clip_in_windows(values, sigmas, max_passes)
+        return _clip_in_arrays(values, sigmas, max_passes)
 
-    ordinary = values.join(F.broadcast(crowded), GROUP, "left_anti")
-    large = materialize(values.join(F.broadcast(crowded), GROUP, "left_semi"), "crowded-values")
-    return _clip_in_windows(ordinary, sigmas, max_passes).unionByName(
-        _clip_by_aggregation(large, crowded, sigmas, max_passes)
-    )
+    small = _clip_in_arrays(values.join(crowded, GROUP, "left_anti"), sigmas, max_passes)
+    large = materialize(values.join(crowded, GROUP, "left_semi"), "crowded-values")
+    return small.unionByName(_clip_by_aggregation(large, crowded, sigmas, max_passes))
 
 
 def _powers_by_hour(readings: DataFrame) -> DataFrame:
@@ -71,37 +65,48 @@ def _powers_by_hour(readings: DataFrame) -> DataFrame:
     )
 
 
-def _kept_figures(kept: str) -> list[Column]:
-    return [
-        F.avg(kept).alias("base_power"),
-        F.min(kept).alias("min_kept"),
-        F.max(kept).alias("max_kept"),
-    ]
-
+def _clip_in_arrays(values: DataFrame, sigmas: float, max_passes: int) -> DataFrame:
+    def one_pass(state: Column, pass_no: Column) -> Column:
+        def next_state(kept: Column) -> Column:
+            discarded = F.size(kept) < F.size(state["kept"])
+            return F.when(discarded, F.struct(kept.alias("kept"), pass_no.alias("rounds")))
 
-def _clip_in_windows(values: DataFrame, sigmas: float, max_passes: int) -> DataFrame:
-    group = Window.partitionBy(*GROUP)
-    kept = F.when(F.col("discarded_in").isNull(), F.col("power"))
-    deviation = F.stddev_samp(kept).over(group)
-    is_outlier = (deviation > 0) & (F.abs(kept - F.avg(kept).over(group)) > sigmas * deviation)
+        kept = state["kept"]
+        goes_on = (state["rounds"] == pass_no - 1) & (F.array_min(kept) < F.array_max(kept))
+        return F.coalesce(F.when(goes_on, with_value(_inliers(kept, sigmas), next_state)), state)
 
-    values = values.withColumn("discarded_in", F.lit(None).cast("int"))
-    for pass_no in range(1, max_passes + 1):
-        values = values.withColumn(
-            "discarded_in", F.coalesce("discarded_in", F.when(is_outlier, pass_no))
-        )
+    start = F.struct(F.col("powers").alias("kept"), F.lit(0).alias("rounds"))
+    clipped = F.aggregate(F.sequence(F.lit(1), F.lit(max_passes)), start, one_pass)
     return (
-        values.withColumn("kept", kept)
+        values.repartition(*GROUP)
         .groupBy(*GROUP)
-        .agg(
-            F.count("*").alias("value_count"),
-            F.count("kept").alias("kept_count"),
-            F.coalesce(F.max("discarded_in"), F.lit(0)).alias("rounds"),
-            *_kept_figures("kept"),
+        .agg(F.collect_list("power").alias("powers"))
+        .select(*GROUP, "powers", F.inline(F.array(clipped)))
+        .select(
+            *GROUP,
+            F.size("powers").cast("bigint").alias("value_count"),
+            F.size("kept").cast("bigint").alias("kept_count"),
+            "rounds",
+            _mean(F.col("kept")).alias("base_power"),
+            F.array_min("kept").alias("min_kept"),
+            F.array_max("kept").alias("max_kept"),
         )
     )
 
 
+def _mean(numbers: Column) -> Column:
+    return F.aggregate(numbers, F.lit(0.0), lambda total, x: total + x) / F.size(numbers)
+
+
+def _inliers(numbers: Column, sigmas: float) -> Column:
+    def around(mean: Column) -> Column:
+        squares = F.aggregate(numbers, F.lit(0.0), lambda total, x: total + (x - mean) * (x - mean))
+        reach = sigmas * F.sqrt(F.try_divide(squares, F.size(numbers) - 1))
+        return with_value(reach, lambda most: F.filter(numbers, lambda x: F.abs(x - mean) <= most))
+
+    return with_value(_mean(numbers), around)
+
+
 def _clip_by_aggregation(
     values: DataFrame, groups: DataFrame, sigmas: float, max_passes: int
 ) -> DataFrame:
@@ -117,13 +122,15 @@ def _clip_by_aggregation(
     )
     for _ in range(max_passes + 1):
         figures = materialize(
-            values.join(F.broadcast(ranges), GROUP)
+            values.join(ranges, GROUP)
             .where(F.col("power").between(F.col("low"), F.col("high")))
             .groupBy(*GROUP, "value_count", "rounds")
             .agg(
                 F.count("*").alias("kept_count"),
                 F.stddev_samp("power").alias("deviation"),
-                *_kept_figures("power"),
+                F.avg("power").alias("base_power"),
+                F.min("power").alias("min_kept"),
+                F.max("power").alias("max_kept"),
             ),
             "kept-figures",
         )

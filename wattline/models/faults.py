@@ -27,8 +27,9 @@ def meter_symptoms(readings: DataFrame) -> DataFrame:
     series = Series.by_time(readings.select("meter_id", "ts", "power", "voltage", "energy"))
     steps = with_audited_steps(series.with_previous("ts", "power", "energy").rows)
     power, voltage = F.col("power"), F.col("voltage")
+    register_ratio = F.try_divide(F.sum("register_kwh"), F.sum("implied_kwh"))
     return steps.groupBy("meter_id").agg(
-        F.abs(F.try_divide(F.sum("register_kwh"), F.sum("implied_kwh")) - 1).alias("register_error"),
+        F.abs(register_ratio - 1).alias("register_error"),
         F.abs(F.avg(F.when(voltage > 0, voltage)) - NOMINAL_VOLTAGE).alias("voltage_offset"),
         _share(power == F.col("previous.power")).alias("repeated_power"),
         _share(power < 0).alias("negative_power"),

@@ -77,7 +77,10 @@ def cluster_distances(segmentation: Segmentation) -> DataFrame:
     """Per meter: its cluster, its peak hour and how far it lies from its cluster's mean profile."""
     members, clusters = segmentation
     return members.join(F.broadcast(clusters), "cluster_id").select(
-        "meter_id", "cluster_id", "peak_hour", _distance("profile", "mean_profile").alias("distance")
+        "meter_id",
+        "cluster_id",
+        "peak_hour",
+        _distance("profile", "mean_profile").alias("distance"),
     )
 
 

@@ -53,7 +53,8 @@ def load_regime_changes(
     def cancels(neighbour) -> Column:
         apart = F.abs(micros_between("changed_at", neighbour("changed_at").over(in_order)))
         remaining = F.abs(F.col("shift") + neighbour("shift").over(in_order))
-        return F.coalesce((apart <= micros(temporary_within)) & (remaining < min_shift), F.lit(False))
+        is_undone = (apart <= micros(temporary_within)) & (remaining < min_shift)
+        return F.coalesce(is_undone, F.lit(False))
 
     old_level = F.coalesce("old_weekday", "old_weekend")
     return (
@@ -133,7 +134,7 @@ def _with_shifts(hours: DataFrame) -> DataFrame:
         sides[f"old_{kind}"] = F.try_divide(before(f"{kind}_sum"), earlier)
         sides[f"new_{kind}"] = F.try_divide(after(f"{kind}_sum"), later)
         sides[f"{kind}_weight"] = earlier * later / F.greatest(earlier + later, F.lit(1))
-    compared = totals.select("meter_id", "bucket", "hour_no", *[v.alias(k) for k, v in sides.items()])
+    compared = totals.withColumns(sides)
 
     weight = sum(F.col(f"{kind}_weight") for kind in _DAY_KINDS)
     weighted_shift = sum(
@@ -145,6 +146,10 @@ def _with_shifts(hours: DataFrame) -> DataFrame:
 
 def _strongest_shifts(shifts: DataFrame, min_shift: float) -> DataFrame:
     """The hours whose shift is large, and better founded than any like it in the weeks around."""
+
+    def old_level(kind: str) -> Column:
+        return F.coalesce(f"old_{kind}", F.col(f"new_{kind}") - F.col("shift"))
+
     nearby = (
         Window.partitionBy("meter_id", F.signum("shift"))
         .orderBy("hour_no")
@@ -160,10 +165,7 @@ def _strongest_shifts(shifts: DataFrame, min_shift: float) -> DataFrame:
             F.col("bucket").alias("changed_at"),
             "best_hour_no",
             "shift",
-            *[
-                F.coalesce(f"old_{kind}", F.col(f"new_{kind}") - F.col("shift")).alias(f"old_{kind}")
-                for kind in _DAY_KINDS
-            ],
+            *[old_level(kind).alias(f"old_{kind}") for kind in _DAY_KINDS],
         )
     )
 

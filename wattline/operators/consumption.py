@@ -69,7 +69,8 @@ def register_audit(readings: DataFrame, lowest: float = 0.9, highest: float = 1.
             F.sum("implied_kwh").alias("implied_kwh"),
         )
         .withColumn("ratio", F.try_divide("register_kwh", "implied_kwh"))
-        .withColumn("is_suspect", F.coalesce(~F.col("ratio").between(lowest, highest), F.lit(False)))
+        .withColumn("is_suspect", ~F.col("ratio").between(lowest, highest))
+        .fillna({"is_suspect": False})
     )
 
 
@@ -95,5 +96,9 @@ def midnight_register(
     spans = reads.withColumn("valid_to", F.coalesce(F.date_sub(replaced_on, 1), F.lit(last_date)))
     age = micros_between("read_ts", start_of_date("local_date", zone))
     return spans.withColumn("local_date", F.explode(F.sequence("valid_from", "valid_to"))).select(
-        "meter_id", "local_date", "read_ts", "energy", (age >= micros(stale_after)).alias("is_stale")
+        "meter_id",
+        "local_date",
+        "read_ts",
+        "energy",
+        (age >= micros(stale_after)).alias("is_stale"),
     )

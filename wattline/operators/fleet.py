@@ -34,7 +34,7 @@ def known_meters(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 def reading_grid(meters: DataFrame, period: Period) -> DataFrame:
     """Every reading due in a period: one per step of each meter while it is in service."""
-    ticks = _ticks_per_day(spread(meters), period).withColumn(
+    ticks = _ticks_per_day(spread(meters, "meter_id"), period).withColumn(
         "tick", F.explode(F.sequence("first_tick", "last_tick"))
     )
     return ticks.select(
@@ -66,7 +66,7 @@ def daily_completeness(meters: DataFrame, readings: DataFrame, period: Period) -
 
 
 def missing_readings(meters: DataFrame, readings: DataFrame, period: Period) -> DataFrame:
-    """The rows of `reading_grid` whose slot holds no power reading: what a backfill should fetch."""
+    """The rows of `reading_grid` whose slot holds no power reading: what a backfill must fetch."""
     filled = _filled_ticks(meters, readings, period).withColumnRenamed("tick", "tick_no")
     grid = reading_grid(meters, period)
     return grid.join(filled.distinct(), ["meter_id", "tick_no"], "left_anti").select(*grid.columns)

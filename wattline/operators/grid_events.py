@@ -95,7 +95,7 @@ def outage_periods(
     outages = _crowded_silences(silences, fed.groupBy("substation_id").agg(needed.alias("needed")))
 
     # Matching by clock hour compares a silence only with the outages around it.
-    overlap = (F.col("gap_start") < F.col("outage_end")) & (F.col("gap_end") > F.col("outage_start"))
+    overlap = F.greatest("gap_start", "outage_start") < F.least("gap_end", "outage_end")
     return (
         _per_clock_hour(outages, "outage_start", "outage_end")
         .join(_per_clock_hour(silences, "gap_start", "gap_end"), ["substation_id", "hour"])

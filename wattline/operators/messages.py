@@ -36,7 +36,8 @@ def decode_messages(messages: DataFrame) -> DataFrame:
 
 def well_formed(decoded: DataFrame) -> DataFrame:
     """The readings among decoded messages, with the id and arrival time of their message."""
-    return decoded.where(F.col("status") == OK).select("message_id", "received_at", *READING_COLUMNS)
+    accepted = decoded.where(F.col("status") == OK)
+    return accepted.select("message_id", "received_at", *READING_COLUMNS)
 
 
 def rejected(decoded: DataFrame) -> DataFrame:

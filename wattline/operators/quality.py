@@ -47,7 +47,8 @@ def backfill_conflicts(backfill: DataFrame, readings: DataFrame) -> DataFrame:
     """The backfill keys whose copies disagree with each other or with the stored reading."""
     key = list(READING_KEY)
     offered = having(backfill, *key).groupBy("batch_id", *READING_COLUMNS).count()
-    stored = readings.select(*READING_COLUMNS).join(offered.select(*key).distinct(), key, "left_semi")
+    offered_keys = offered.select(*key).distinct()
+    stored = readings.select(*READING_COLUMNS).join(offered_keys, key, "left_semi")
     return (
         stack([offered, stored])
         .groupBy(*key)

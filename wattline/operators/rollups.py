@@ -60,7 +60,8 @@ def stale_buckets(stored: DataFrame, current: DataFrame) -> DataFrame:
 
 def rollup_freshness(rollups: Mapping[str, DataFrame], as_of: datetime) -> DataFrame:
     """Per rollup: the start of its newest bucket, the hours since then and a status."""
-    newest = {name: rows.agg(F.max("bucket").alias("last_bucket")) for name, rows in rollups.items()}
+    last_bucket = F.max("bucket").alias("last_bucket")
+    newest = {name: rows.agg(last_bucket) for name, rows in rollups.items()}
     lag = micros_between("last_bucket", F.lit(as_of))
     return (
         stack_labelled(newest, "width")

@@ -26,13 +26,14 @@ def run_for_each[T, R](
     return run_together(spark, *[partial(action, item) for item in items])
 
 
-def spread(rows: DataFrame) -> DataFrame:
-    """Give every core a share of a scan that has too few splits for costly per-row work.
+def spread(rows: DataFrame, *unique_key: str) -> DataFrame:
+    """Give every core a share of a small scan before costly per-row work.
 
-    A scan that is already wide enough, as any large one is, stays as it is.
+    A few well-compressed row groups can hold all of its rows. A scan with more splits than there
+    are cores, as any large one has, stays as it is.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows
+    return rows.repartition(cores, *unique_key) if rows.rdd.getNumPartitions() <= cores else rows
 
 
 @contextmanager

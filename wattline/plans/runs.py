@@ -35,7 +35,8 @@ def find_runs(
         same = F.col(label) == F.lag(label).over(window)
         if max_gap is None:
             return same
-        return same & (micros_between(F.lag("run_end").over(window), "run_start") <= micros(max_gap))
+        gap = micros_between(F.lag("run_end").over(window), "run_start")
+        return same & (gap <= micros(max_gap))
 
     within = series.within_slice
     ts = F.col(series.order)

@@ -40,7 +40,9 @@ def meter_series_raw(
     """One meter's power history at three resolutions, computed from the raw readings."""
     readings = _readings(spark, data_dir)
     series = {
-        item.name: analytics.meter_series_raw(readings, meter_id, item.width, item.chart_span, as_of)
+        item.name: analytics.meter_series_raw(
+            readings, meter_id, item.width, item.chart_span, as_of
+        )
         for item in RESOLUTIONS
     }
     return stack_labelled(series, "width")

@@ -11,7 +11,7 @@ from wattline.jobs.publishing import publish, resume_publisher
 from wattline.operators import messages, quality
 from wattline.plans.parallel import spread
 from wattline.queries.snapshot import RESTART_AT
-from wattline.schemas import READING_COLUMNS
+from wattline.schemas import READING_COLUMNS, READING_KEY
 from wattline.sources.dataset import Dataset
 from wattline.sources.workspace import Workspace
 
@@ -21,7 +21,7 @@ SUBSCRIPTIONS = (METER_SUBSCRIPTION, "energy/meters/+", "energy/+/+/status", "+/
 def encode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn all readings back into broker messages, so that history can be replayed."""
     readings = Dataset(spark, data_dir)["meter_readings"]
-    return publish(spread(readings), Workspace(spark, "outbox").path)
+    return publish(spread(readings, *READING_KEY), Workspace(spark, "outbox").path)
 
 
 def publisher_resume(
@@ -42,7 +42,7 @@ def publisher_resume(
 def decode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decode every message into a typed reading, or give the reason why it is rejected."""
     archive = Dataset(spark, data_dir)["meter_messages"]
-    decoded = decode_archive(spread(archive), Workspace(spark, "decoded").path)
+    decoded = decode_archive(spread(archive, "message_id"), Workspace(spark, "decoded").path)
     return decoded.select("message_id", "status", *READING_COLUMNS)
 
 
@@ -56,4 +56,5 @@ def topic_filter_counts(
 def message_outcome_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """What becomes of the delivered messages at ingest, per hour of arrival."""
     data = Dataset(spark, data_dir)
-    return quality.message_outcome_audit(spread(data["meter_messages"]), data["meter_readings"])
+    archive = spread(data["meter_messages"], "message_id")
+    return quality.message_outcome_audit(archive, data["meter_readings"])

@@ -16,7 +16,7 @@ from wattline.operators.filters import within
 from wattline.operators.measurements import storage_efficiency
 from wattline.periods import DAY, Period, local_day
 from wattline.plans.keys import stack_labelled
-from wattline.plans.parallel import run_for_each
+from wattline.plans.parallel import run_for_each, spread
 from wattline.policies import LAYOUTS, LOCAL_ZONE, Layout
 from wattline.queries.snapshot import AS_OF
 from wattline.sources.dataset import Dataset
@@ -153,9 +153,11 @@ def readings_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_to_dashboard(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Store history, backfill and the live feed, and serve this month's daily regional figures."""
     data = Dataset(spark, data_dir)
-    feed = Replay(data["meter_messages"], F.col("message_id"), parts=1).deliver().stream
+    messages = spread(data["meter_messages"], "message_id")
+    feed = Replay(messages, F.col("message_id"), parts=1).deliver().stream
+    folder = Workspace(spark, "store").path
     return full_flow.ingest_to_dashboard(
-        data["meter_readings"], data["backfill_readings"], feed, Workspace(spark, "store").path, as_of
+        data["meter_readings"], data["backfill_readings"], feed, folder, as_of
     )
 
 

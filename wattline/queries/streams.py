@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from wattline.jobs.loading import copy_readings
 from wattline.operators.energy import starting_registers
+from wattline.plans.parallel import spread
 from wattline.queries.snapshot import RESTART_AT
 from wattline.sources.dataset import Dataset
 from wattline.sources.workspace import Workspace
@@ -29,13 +30,14 @@ def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     workspace = Workspace(spark, "store")
     table = copy_readings(data["meter_readings"], workspace.child("readings"))
     files_before = table.files()
-    Ingest(table, workspace.child("ingest")).replay(data["meter_messages"], F.col("message_id"))
+    messages = spread(data["meter_messages"], "message_id")
+    Ingest(table, workspace.child("ingest")).replay(messages, F.col("message_id"))
     return table.read_added_since(files_before)
 
 
 def stream_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three rollups, kept straight from the feed with late readings absorbed."""
-    messages = Dataset(spark, data_dir)["meter_messages"]
+    messages = spread(Dataset(spark, data_dir)["meter_messages"], "message_id")
     job = LiveRollups(spark, Workspace(spark, "live-rollups").path)
     return job.replay(messages, F.col("message_id")).result()
 
@@ -73,7 +75,7 @@ def stream_meter_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_lateness_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed's volume, bad payloads and delivery delay per quarter hour."""
-    messages = Dataset(spark, data_dir)["meter_messages"]
+    messages = spread(Dataset(spark, data_dir)["meter_messages"], "message_id")
     job = LatenessMonitor(spark, Workspace(spark, "lateness").path)
     return job.replay(messages, F.col("message_id")).result()
 

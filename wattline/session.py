@@ -14,8 +14,13 @@ SETTINGS = {
     "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
-# On one machine, listing a few hundred chunk folders is quicker than starting a job for it.
-LOCAL_SETTINGS = {"spark.sql.sources.parallelPartitionDiscovery.threshold": "2048"}
+# One machine has cheap tasks and a quick file system: smaller partitions keep its cores busy,
+# and listing a few hundred chunk folders is quicker than starting a job for it.
+LOCAL_SETTINGS = {
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "2048",
+}
 
 # These can only be chosen when a session starts. A micro-batch runs more generated classes than
 # the default cache holds, and recording call sites triples the cost of building a plan.

@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from wattline.plans.parallel import spread
 from wattline.sources.workspace import Workspace, quick_writer
 
 _CUT_TOLERANCE = 0.01
@@ -25,8 +24,8 @@ def read_feed(
 class Replay:
     """Stored rows as a feed that is delivered in parts. `stream` reads what has been delivered.
 
-    Parts are about equally large ranges of the numeric `arrival`, lowest first. Each is many
-    files that appear at once, so every batch is read in parallel and none mixes up the order.
+    Parts are about equally large ranges of the numeric `arrival`, lowest first. Each is one
+    file per input partition. They appear at once, so a batch never mixes up the order.
     """
 
     def __init__(self, rows: DataFrame, arrival: Column, parts: int):
@@ -38,7 +37,7 @@ class Replay:
 
         self._feed = Workspace(rows.sparkSession, "feed")
         self._delivered = 0
-        writer = quick_writer(spread(rows).withColumn("part", part))
+        writer = quick_writer(rows.withColumn("part", part))
         writer.partitionBy("part").save(self._feed.child("waiting"))
         self._feed.make_folder("arrived")
         self.stream = read_feed(rows.sparkSession, self._feed.child("arrived"), rows.schema)

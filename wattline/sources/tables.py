@@ -31,6 +31,9 @@ _LAST_BATCH_FILE = "_last_batch"
 _BROADCAST_BYTES = 64 * 1024 * 1024
 _BYTES_PER_KEY = 48
 
+# With this many shuffle partitions chunks rarely share one, so they can be packed evenly.
+_MIN_WRITE_SLOTS = 256
+
 
 @dataclass(frozen=True)
 class Footprint:
@@ -213,7 +216,8 @@ class KeyedTable(ABC):
     def _arranged(self, rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
         """Rebalancing gathers a small chunk in one file and splits a large one over many tasks."""
         chunked = rows.select(*self.columns, self.chunk_of_row().alias("chunk"))
-        return chunked.hint("rebalance", "chunk").sortWithinPartitions("chunk", *order)
+        slots = max(int(self.spark.conf.get("spark.sql.shuffle.partitions")), _MIN_WRITE_SLOTS)
+        return chunked.hint("rebalance", slots, "chunk").sortWithinPartitions("chunk", *order)
 
     def _scan(self) -> DataFrame:
         rows = self.spark.read.schema(f"{self.schema}, chunk bigint").parquet(self.path)

@@ -18,6 +18,8 @@ class LoadAlerts(StreamJob):
     The baselines are learned from `history` when the job first starts, and then stay fixed.
     """
 
+    caches_batches = False
+
     def __init__(self, history: DataFrame, folder: str, threshold: float = 4.0):
         super().__init__(history.sparkSession, folder)
         self.threshold = threshold

@@ -15,6 +15,8 @@ class ChattyTopics(StreamJob):
     order of arrival. Every topic with at least `min_share` of all messages is reported.
     """
 
+    caches_batches = False
+
     def __init__(
         self, spark: SparkSession, folder: str, min_share: float = 0.01, counters: int = 1000
     ):

@@ -24,6 +24,9 @@ class StreamJob(ABC):
 
     output_mode = "append"
 
+    # Caching pays off when `prepare` decodes or aggregates; plain rows are quicker to read again.
+    caches_batches = True
+
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
@@ -75,7 +78,7 @@ class StreamJob(ABC):
             self.prepare(stream)
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.folder}/checkpoint")
-            .foreachBatch(self._store_cached)
+            .foreachBatch(self._store_cached if self.caches_batches else self.store)
         )
         if every is None:
             return writer.trigger(availableNow=True)

@@ -3,13 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattline.functions.timestamps import bucket_number, bucket_start, time_bucket
+from wattline.functions.timestamps import bucket_number, bucket_start
 from wattline.periods import DAY, QUARTER_HOUR
 from wattline.plans.keys import stack
+from wattline.plans.parallel import cached
 from wattline.sources.time_table import TimeTable
 from wattline.streaming.job import StreamJob
 
-_WINDOW, _SLIDE = "1 hour", "15 minutes"
+_QUARTERS_PER_WINDOW = 4
 
 # Half a day's windows, one bit each, fit into a bigint.
 _WINDOWS_PER_MASK = 48
@@ -23,6 +24,8 @@ class LiveKpis(StreamJob):
     and rewrites only the days it touches.
     """
 
+    caches_batches = False
+
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.presence = TimeTable(
@@ -45,16 +48,13 @@ class LiveKpis(StreamJob):
             chunk_width=DAY,
         ).create()
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.select("meter_id", "ts", "power")
-
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        windowed = batch.withColumn("window_start", F.window("ts", _WINDOW, _SLIDE)["start"])
-        days = self.figures.footprint(windowed).chunks
-        # Setting a bit twice is harmless; adding to a count is not, hence the batch id below.
-        self.presence.rewrite(days, lambda stored: _with_presence(stored, windowed))
-        active = _active_meters(self.presence.read_chunks(days))
-        self.figures.rewrite(days, lambda stored: _with_totals(stored, windowed, active), batch_id)
+        with cached(_window_totals(batch)) as totals:
+            days = self.figures.footprint(totals).chunks
+            # Setting a bit twice is harmless; adding to a count is not, hence the batch id below.
+            self.presence.rewrite(days, lambda stored: _with_presence(stored, batch))
+            active = _active_meters(self.presence.read_chunks(days))
+            self.figures.rewrite(days, lambda stored: _added_up(stored, totals, active), batch_id)
 
     def result(self) -> DataFrame:
         return self.figures.read().select(
@@ -66,12 +66,32 @@ class LiveKpis(StreamJob):
         )
 
 
-def _with_presence(stored: DataFrame, windowed: DataFrame) -> DataFrame:
-    position = F.pmod(bucket_number(QUARTER_HOUR, "window_start"), F.lit(_WINDOWS_PER_MASK))
-    seen = windowed.select(
+def _window_totals(readings: DataFrame) -> DataFrame:
+    """Totals per quarter hour, each repeated for the windows that it lies in."""
+    quarter = F.col("quarter")
+    windows = F.sequence(quarter - (_QUARTERS_PER_WINDOW - 1), quarter)
+    return (
+        readings.groupBy(bucket_number(QUARTER_HOUR, "ts").alias("quarter"))
+        .agg(
+            F.count("*").alias("reading_count"),
+            F.count("power").alias("power_count"),
+            F.sum("power").alias("power_sum"),
+            F.max("power").alias("peak_power"),
+        )
+        .withColumn("window", F.explode(windows))
+        .withColumn("window_start", bucket_start(QUARTER_HOUR, F.col("window")))
+    )
+
+
+def _with_presence(stored: DataFrame, readings: DataFrame) -> DataFrame:
+    quarter = bucket_number(QUARTER_HOUR, "ts")
+    windows = F.array(*[quarter - back for back in range(_QUARTERS_PER_WINDOW)])
+    position = F.pmod("window", F.lit(_WINDOWS_PER_MASK))
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), position.cast("int"))
+    seen = readings.withColumn("window", F.explode(windows)).select(
         "meter_id",
-        time_bucket(_WINDOWS_PER_MASK * QUARTER_HOUR, "window_start").alias("first_window"),
-        F.call_function("shiftleft", F.lit(1).cast("bigint"), position.cast("int")).alias("windows"),
+        bucket_start(QUARTER_HOUR, F.col("window") - position).alias("first_window"),
+        bit.alias("windows"),
     )
     return (
         stack([stored, seen])
@@ -93,14 +113,7 @@ def _active_meters(presence: DataFrame) -> DataFrame:
     )
 
 
-def _with_totals(stored: DataFrame, windowed: DataFrame, active: DataFrame) -> DataFrame:
-    added = windowed.select(
-        "window_start",
-        F.lit(1).alias("reading_count"),
-        F.col("power").isNotNull().cast("int").alias("power_count"),
-        F.col("power").alias("power_sum"),
-        F.col("power").alias("peak_power"),
-    )
+def _added_up(stored: DataFrame, added: DataFrame, active: DataFrame) -> DataFrame:
     summed = ("reading_count", "active_meters", "power_count", "power_sum")
     return (
         stack([stored.drop("active_meters"), added, active])

@@ -36,7 +36,9 @@ class LiveRegisters(StreamJob):
         self.samples = TimeTable(
             self.spark,
             f"{folder}/samples",
-            schema="sample_id bigint, meter_id string, ts timestamp, is_late boolean, energy double",
+            schema=(
+                "sample_id bigint, meter_id string, ts timestamp, is_late boolean, energy double"
+            ),
             key=("sample_id", "ts"),
             time_column="ts",
             chunk_width=DAY,

@@ -1,7 +1,9 @@
 """The three rollups, kept current straight from the message feed."""
 
+import math
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from wattline import schemas
 from wattline.functions.timestamps import micros, micros_between, time_bucket
@@ -10,14 +12,14 @@ from wattline.operators.messages import decode_messages, subscribed, well_formed
 from wattline.operators.rollups import rollup
 from wattline.periods import DAY
 from wattline.plans.keys import first_per_key
-from wattline.plans.parallel import cached, run_for_each
+from wattline.plans.parallel import run_for_each
 from wattline.policies import RESOLUTIONS, Resolution
 from wattline.sources.time_table import TimeTable
 from wattline.streaming.job import StreamJob
 
 
 class LiveRollups(StreamJob):
-    """Keeps each reading's first delivery, and recomputes the days of the meters it touches.
+    """Keeps each reading's first delivery, and recomputes the buckets that a batch touches.
 
     A rollup takes a reading if its bucket lay inside the rollup's refresh window when the message
     arrived. A watermark would instead let one meter with a wrong clock make all others late.
@@ -28,7 +30,9 @@ class LiveRollups(StreamJob):
         self.accepted = TimeTable(
             spark,
             f"{folder}/accepted",
-            schema="meter_id string, ts timestamp, power double, energy double, received_at timestamp",
+            schema=(
+                "meter_id string, ts timestamp, power double, energy double, received_at timestamp"
+            ),
             key=schemas.READING_KEY,
             time_column="ts",
             chunk_width=DAY,
@@ -45,17 +49,32 @@ class LiveRollups(StreamJob):
     def store(self, batch: DataFrame, batch_id: int) -> None:
         footprint = self.accepted.footprint(batch)
         self.accepted.append_new(first_per_key(batch, schemas.READING_KEY, "message_id"), footprint)
-
-        day = time_bucket(DAY, "ts").alias("day")
-        touched = footprint.broadcast_if_small(batch.select("meter_id", day).distinct())
-        stored = self.accepted.read_chunks(footprint.chunks).select("*", day)
-        with cached(stored.join(touched, ["meter_id", "day"], "left_semi")) as readings:
-            run_for_each(self.spark, lambda width: self._recompute(readings, width), RESOLUTIONS)
+        recompute = partial(self._recompute, batch, footprint.chunks)
+        run_for_each(self.spark, recompute, RESOLUTIONS)
 
     def result(self) -> DataFrame:
         return read_rollups(self.rollups)
 
-    def _recompute(self, readings: DataFrame, resolution: Resolution) -> None:
-        age = micros_between(time_bucket(resolution.width, "ts"), F.col("received_at"))
-        in_time = readings.where(age <= micros(resolution.refresh.start_offset))
-        self.rollups[resolution.name].upsert(rollup(in_time, resolution.width))
+    def _recompute(self, batch: DataFrame, days: list[int], resolution: Resolution) -> None:
+        """Replace the buckets that a batch touches by their values over all accepted readings."""
+        table = self.rollups[resolution.name]
+        key = list(table.key)
+        offered = _in_time(batch, resolution).select(*key)
+        footprint = table.footprint(offered)
+        touched = footprint.broadcast_if_small(offered.distinct())
+
+        first_chunk = min(footprint.chunks, default=math.inf)
+        accepted = self.accepted.read_chunks([day for day in days if day >= first_chunk])
+        readings = _in_time(accepted, resolution).join(touched, key, "left_semi")
+        fresh = rollup(readings, resolution.width)
+        table.rewrite(
+            footprint.chunks,
+            lambda stored: stored.join(touched, key, "left_anti").unionByName(fresh),
+        )
+
+
+def _in_time(readings: DataFrame, resolution: Resolution) -> DataFrame:
+    """The readings that arrived soon enough for a rollup, each with its `bucket`."""
+    bucketed = readings.withColumn("bucket", time_bucket(resolution.width, "ts"))
+    age = micros_between("bucket", "received_at")
+    return bucketed.where(age <= micros(resolution.refresh.start_offset))

@@ -21,6 +21,8 @@ class MeterSessions(StreamJob):
     the days that it can still reach, so old history is left alone.
     """
 
+    caches_batches = False
+
     def __init__(self, spark: SparkSession, folder: str, gap: timedelta = 2 * HOUR):
         super().__init__(spark, folder)
         self.gap = gap
