@@ -1,11 +1,10 @@
-"""Comparing a DataFrame with the result of DuckDB SQL over the same files."""
+"""Comparing a result with that of DuckDB SQL over the same files."""
 
 import re
 
 import duckdb
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
 
 from wattline.sources.dataset import TABLE_SCHEMAS
 
@@ -22,10 +21,10 @@ def run_sql(statement: str, data_dir: str) -> pa.Table:
         return pa.table(connection.sql(statement))
 
 
-def assert_matches_sql(result: DataFrame, statement: str, data_dir: str) -> None:
+def assert_matches_sql(result: pa.Table, statement: str, data_dir: str) -> None:
     """Same names, types and rows; in the same order too if the statement ends by sorting."""
     is_ordered = bool(re.search(r"^ORDER BY .*\Z", statement.strip(), re.MULTILINE))
-    assert_same_table(result.toArrow(), run_sql(statement, data_dir), is_ordered)
+    assert_same_table(result, run_sql(statement, data_dir), is_ordered)
 
 
 def assert_same_table(actual: pa.Table, expected: pa.Table, is_ordered: bool = False) -> None:

@@ -6,8 +6,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests.builders import settings
-from tests.odd_tables import write_odd_tables
-from wattline.plans.series import GROUP_ROWS_SETTING
+from tests.odd_tables import TINY_GROUPS, write_odd_tables
 from wattline.session import build_session
 
 
@@ -45,5 +44,5 @@ def odd_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
 @pytest.fixture
 def tiny_groups(spark: SparkSession) -> Iterator[None]:
     """Treat a handful of rows as a crowd, so that the plans for hot keys run."""
-    with settings(spark, {GROUP_ROWS_SETTING: "7"}):
+    with settings(spark, TINY_GROUPS):
         yield

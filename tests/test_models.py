@@ -208,7 +208,7 @@ def test_only_lasting_changes_of_a_single_meter_are_regime_changes(spark):
 def test_phase_groups_do_not_depend_on_the_block_size(spark, sample_dir):
     data = Dataset(spark, sample_dir)
     groups = voltage.voltage_phase_groups(data["meter_readings"], data["meters"], block_size=2)
-    assert_matches_sql(groups, plain_sql("voltage_phase_groups"), sample_dir)
+    assert_matches_sql(groups.toArrow(), plain_sql("voltage_phase_groups"), sample_dir)
 
 
 def test_links_need_shared_hours_in_which_both_voltages_move(spark):

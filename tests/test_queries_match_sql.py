@@ -1,15 +1,17 @@
 """Every ready-made query against the plain SQL that states its result."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
-from tests.builders import write_parquet
+from tests.builders import settings, write_parquet
 from tests.comparison import assert_matches_sql
+from tests.odd_tables import TINY_GROUPS
 from wattline.queries.catalogue import ready_made_queries
 from wattline.queries.plain_sql import plain_sql, stated_queries
 from wattline.sources.dataset import TABLE_SCHEMAS
 
 QUERIES = ready_made_queries()
-UNSTATED = sorted(set(QUERIES) - set(stated_queries()))
 
 
 @pytest.fixture(scope="module")
@@ -20,23 +22,35 @@ def empty_dir(tmp_path_factory):
     return str(folder)
 
 
-@pytest.mark.parametrize("name", stated_queries())
-def test_on_sample_tables(spark, data_root, name):
-    data_dir = str(data_root / "sf0.001")
-    assert_matches_sql(QUERIES[name](spark, data_dir), plain_sql(name), data_dir)
+@pytest.fixture(scope="module", params=["sample", "odd", "empty"])
+def data_dir(request, data_root, odd_dir, empty_dir):
+    return {"sample": str(data_root / "sf0.01"), "odd": odd_dir, "empty": empty_dir}[request.param]
 
 
-@pytest.mark.usefixtures("tiny_groups")
-@pytest.mark.parametrize("name", stated_queries())
-def test_on_odd_tables_with_hot_key_plans(spark, odd_dir, name):
-    assert_matches_sql(QUERIES[name](spark, odd_dir), plain_sql(name), odd_dir)
+@pytest.fixture(scope="module")
+def answers(request, spark, data_dir, odd_dir):
+    """The selected queries' results. Small jobs mostly wait, so several run at a time.
+
+    On the odd tables a handful of rows counts as a crowd, so the plans for hot keys run too.
+    """
+    selected = {
+        item.callspec.params["name"]
+        for item in request.session.items
+        if "answers" in item.fixturenames
+    }
+
+    def answer(name):
+        return QUERIES[name](spark, data_dir).toArrow()
+
+    with settings(spark, TINY_GROUPS if data_dir == odd_dir else {}), ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(answer, name) for name in sorted(selected)}
 
 
 @pytest.mark.parametrize("name", stated_queries())
-def test_on_empty_tables(spark, empty_dir, name):
-    assert_matches_sql(QUERIES[name](spark, empty_dir), plain_sql(name), empty_dir)
+def test_the_result_is_as_stated(answers, data_dir, name):
+    assert_matches_sql(answers[name].result(), plain_sql(name), data_dir)
 
 
-@pytest.mark.parametrize("name", UNSTATED)
+@pytest.mark.parametrize("name", sorted(set(QUERIES) - set(stated_queries())))
 def test_the_other_queries_return_nothing_for_empty_tables(spark, empty_dir, name):
     assert QUERIES[name](spark, empty_dir).collect() == []

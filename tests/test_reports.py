@@ -3,6 +3,7 @@
 from tests.builders import at, csv_lines, frame, rows_of, sorted_rows
 from wattline import schemas
 from wattline.jobs import reports
+from wattline.policies import LAYOUTS
 from wattline.sources.csv_files import read_csv
 
 DAILY, WEEKLY = "1-day chunks", "1-week chunks"
@@ -39,11 +40,13 @@ def test_times_have_two_decimals_and_missing_layouts_are_listed(spark, tmp_path,
         ("before", DAILY, "Query 10", 1234.5),
         ("before", DAILY, "Query 9", 3.0),
         ("before", WEEKLY, "Query 9", 0.0),
+        *[("after", layout.label, "Query 9", 0.1) for layout in LAYOUTS],
     )
     reports.report_timings(lines, str(tmp_path))
-    header = "run_id,query_no,ms_3h,ms_1day,ms_1week"
-    assert csv_lines(tmp_path / "timings_before") == [header, "1,9,,3.00,", "1,10,,1234.50,"]
-    assert csv_lines(tmp_path / "timings_after") == [header]
+    header, *before = csv_lines(tmp_path / "query_times/phase=before")
+    assert header == "run_id,query_no,ms_3h,ms_1day,ms_1week"
+    assert before == ["1,9,,3.00,", "1,10,,1234.50,"]
+    assert csv_lines(tmp_path / "query_times/phase=after") == [header, "1,9,0.10,0.10,0.10"]
     assert csv_lines(tmp_path / "missing_layouts")[1:] == ["1,before,3-hour chunks"]
     assert "missing layouts" in caplog.text
 

@@ -80,7 +80,8 @@ def test_stops_inside_and_after_a_batch_change_nothing(spark, odd_dir, tmp_path,
     appends = overwritten is None
     with stop_after(KeyedTable, "append_new") if appends else stop_during_overwrite(overwritten):
         restarted().drain(feed.stream)
-    assert_matches_sql(restarted().drain(feed.stream).result(), plain_sql(name), odd_dir)
+    result = restarted().drain(feed.stream).result()
+    assert_matches_sql(result.toArrow(), plain_sql(name), odd_dir)
 
 
 def test_ingest_stores_each_reading_and_each_bad_message_once(spark, tmp_path):

@@ -6,7 +6,16 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import at, csv_lines, frame, readings, rows_of, settings, sorted_rows
+from tests.builders import (
+    at,
+    csv_lines,
+    frame,
+    readings,
+    rows_of,
+    settings,
+    sorted_rows,
+    write_parquet,
+)
 from tests.interruptions import stop_during_overwrite
 from wattline import schemas
 from wattline.jobs import compaction
@@ -83,6 +92,14 @@ def test_a_backfill_sets_bad_rows_aside_and_touches_no_stored_file(spark, table)
         ]
 
 
+def test_a_load_does_not_adopt_what_a_killed_load_left_behind(spark, table):
+    new_row = readings(spark, [("c", START, 1.0)])
+    finished_task = Path(table.path, "_temporary/0/task_killed", f"chunk={DAYS[0]}")
+    write_parquet(finished_task / "part-0.parquet", schemas.READINGS, rows_of(new_row))
+    table.append_new(new_row)
+    assert stored(table) == [*ROWS, ("c", START, 1.0)]
+
+
 def test_a_large_chunk_is_written_by_several_tasks(spark, tmp_path):
     one_day = spark.range(50_000, numPartitions=8).select(
         F.lit("hot").alias("meter_id"),
@@ -164,6 +181,13 @@ def test_an_export_is_in_order_across_its_files(spark, tmp_path):
     assert [int(record.split(",")[0]) for record in records] == list(range(1, len(ROWS) + 1))
 
 
+def test_an_export_does_not_clear_a_folder_of_other_files(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("keep")
+    with pytest.raises(FileExistsError, match="notes.txt"):
+        export_readings(readings(spark, ROWS), str(tmp_path))
+    assert (tmp_path / "notes.txt").read_text() == "keep"
+
+
 def test_scratch_lies_in_the_shared_folder(spark):
     assert Workspace(spark, "test").path.startswith(spark.conf.get("spark.checkpoint.dir"))
 

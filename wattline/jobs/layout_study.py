@@ -20,6 +20,8 @@ from wattline.policies import RESOLUTIONS, TIMING_FILE_PREFIXES
 from wattline.schemas import TIMING_LINE
 from wattline.sources.csv_files import write_csv
 from wattline.sources.dataset import read_parquet
+from wattline.sources.filesystem import Folder
+from wattline.sources.writing import overwrite, quick_writer
 
 # The queries by which layouts are compared, as functions of the readings and "now".
 STANDARD_QUERIES = {
@@ -84,8 +86,9 @@ def _time(queries: Mapping[str, DataFrame], answer_folder: str) -> list[tuple[st
     """Store each query's whole answer, one query at a time, and tell the milliseconds it took."""
     timings = []
     for query_no, (name, answer) in enumerate(queries.items(), start=1):
+        destination = Folder(answer.sparkSession, f"{answer_folder}/query_no={query_no}")
         started = time.perf_counter()
-        answer.write.mode("overwrite").parquet(f"{answer_folder}/query_no={query_no}")
+        overwrite(quick_writer(answer), destination)
         timings.append((name, round(1000 * (time.perf_counter() - started), 2)))
     return timings
 

@@ -15,6 +15,7 @@ from wattline.plans.parallel import run_for_each, run_together
 from wattline.policies import LAYOUTS
 from wattline.schemas import MEASURES, READING_KEY
 from wattline.sources.time_table import TimeTable
+from wattline.sources.writing import overwrite_partitions, quick_writer, store
 
 # Spark skips folders with a leading underscore, so rejected rows can lie inside their table.
 REJECTED_FOLDER = "_rejected/backfill"
@@ -85,8 +86,7 @@ def decode_archive(messages: DataFrame, path: str) -> DataFrame:
     """
     kept_payload = F.when(F.col("status") != OK, F.col("payload"))
     decoded = decode_messages(messages).withColumn("payload", kept_payload)
-    decoded.write.mode("overwrite").partitionBy("status").parquet(path)
-    return messages.sparkSession.read.schema(decoded.schema).parquet(path)
+    return store(decoded, path, partition_by=["status"])
 
 
 def _quarantine(backfill: DataFrame, path: str) -> None:
@@ -96,5 +96,5 @@ def _quarantine(backfill: DataFrame, path: str) -> None:
         .when(F.col("ts").isNull(), "missing ts")
         .alias("reason")
     )
-    writer = having(backfill.select("*", reason), "reason").write.partitionBy("batch_id")
-    writer.option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(path)
+    rejects = having(backfill.select("*", reason), "reason")
+    overwrite_partitions(quick_writer(rejects).partitionBy("batch_id"), path)

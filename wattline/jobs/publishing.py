@@ -11,13 +11,17 @@ from wattline.operators.messages import encode_messages
 from wattline.plans.ranks import sort_and_number
 from wattline.sources.csv_files import read_csv, write_csv
 from wattline.sources.workspace import materialize
+from wattline.sources.writing import append, quick_writer
 
 
 def publish(readings: DataFrame, folder: str) -> DataFrame:
-    """Write one (topic, UTF-8 payload) message per reading, and return them as encoded."""
+    """Add one (topic, UTF-8 payload) message per reading to a folder, and return them as encoded.
+
+    Publishing again is a redelivery, which subscribers pass over.
+    """
     messages = encode_messages(readings)
     outgoing = messages.select("topic", F.col("payload").cast("binary"))
-    outgoing.write.mode("overwrite").parquet(folder)
+    append(quick_writer(outgoing), folder)
     return messages
 
 

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from wattline.operators import catalog, measurements
 from wattline.operators.timing_files import skipped_files, timing_lines
 from wattline.plans.keys import stack
-from wattline.plans.parallel import cached, run_for_each, run_together
-from wattline.policies import LAYOUTS, TIMING_FILE_PREFIXES
+from wattline.plans.parallel import run_together
+from wattline.policies import LAYOUTS
 from wattline.sources.csv_files import read_csv, write_csv
+from wattline.sources.writing import store
 
 log = logging.getLogger(__name__)
 
@@ -38,14 +39,11 @@ def report_timings(timings: DataFrame, folder: str) -> DataFrame:
     """Report query times with the layouts side by side, in one file set per phase."""
     report = measurements.timing_pivot(timings)
     times = [_two_decimals(f"ms_{layout.name}") for layout in LAYOUTS]
-
-    def write_phase(phase: str) -> None:
-        rows = report.where(F.col("phase") == phase).select("run_id", "query_no", *times)
-        write_csv(rows, f"{folder}/timings_{phase}")
-
+    key = ["phase", "run_id", "query_no"]
+    lines = report.select(*key, *times).orderBy(*key)
     run_together(
         timings.sparkSession,
-        lambda: run_for_each(timings.sparkSession, write_phase, TIMING_FILE_PREFIXES),
+        lambda: write_csv(lines, f"{folder}/query_times", partition_by=["phase"]),
         lambda: _list_omissions(measurements.missing_layouts(timings), folder, "missing_layouts"),
     )
     return report
@@ -84,22 +82,15 @@ def import_timing_files(files: DataFrame, folder: str) -> DataFrame:
 
     Returns the lines of both tables.
     """
-    spark = files.sparkSession
-    with cached(timing_lines(files)) as lines:
-        tables = {
-            f"{folder}/timings": lines.where("is_valid").drop("line"),
-            f"{folder}/quarantine": lines.where("NOT is_valid").drop(
-                "query_name", "execution_time_ms"
-            ),
-        }
-        run_together(
-            spark,
-            lambda: run_for_each(
-                spark, lambda path: tables[path].write.mode("overwrite").parquet(path), tables
-            ),
-            lambda: _list_omissions(skipped_files(files), folder, "skipped_files"),
-        )
-    stored = [spark.read.schema(rows.schema).parquet(path) for path, rows in tables.items()]
+    lines = timing_lines(files)
+    valid = lines.where("is_valid").drop("line")
+    damaged = lines.where(~F.col("is_valid")).drop("query_name", "execution_time_ms")
+    *stored, _ = run_together(
+        files.sparkSession,
+        lambda: store(valid, f"{folder}/timings"),
+        lambda: store(damaged, f"{folder}/quarantine"),
+        lambda: _list_omissions(skipped_files(files), folder, "skipped_files"),
+    )
     return stack(stored).drop("line")
 
 

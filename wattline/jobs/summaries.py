@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame
 
-from wattline.models.profiles import cluster_distances, segment_fleet
+from wattline.models.profiles import cluster_distances, cluster_means, segment_fleet
 from wattline.operators.fleet import daily_meter_sketches
+from wattline.sources.writing import overwrite_partitions, quick_writer, store
 
 
 def store_meter_sketches(readings: DataFrame, path: str) -> DataFrame:
@@ -12,14 +13,12 @@ def store_meter_sketches(readings: DataFrame, path: str) -> DataFrame:
     Pass whole days. The sketches of other days stay, so a daily run reads only the new day.
     """
     sketches = daily_meter_sketches(readings)
-    writer = sketches.hint("rebalance", "utc_date").write.partitionBy("utc_date")
-    writer.option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(path)
+    writer = quick_writer(sketches.hint("rebalance", "utc_date")).partitionBy("utc_date")
+    overwrite_partitions(writer, path)
     return readings.sparkSession.read.schema(sketches.schema).parquet(path)
 
 
 def store_load_clusters(readings: DataFrame, path: str, segments: int = 5) -> DataFrame:
     """Store the mean profile of each consumer segment, and return every meter's place in them."""
-    segmentation = segment_fleet(readings, segments)
-    segmentation.clusters.write.mode("overwrite").parquet(path)
-    stored = readings.sparkSession.read.schema(segmentation.clusters.schema).parquet(path)
-    return cluster_distances(segmentation._replace(clusters=stored))
+    members = segment_fleet(readings, segments)
+    return cluster_distances(members, store(cluster_means(members), path))

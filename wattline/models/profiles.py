@@ -1,7 +1,5 @@
 """Daily load shapes, and the peers and consumer segments that follow from them."""
 
-from typing import NamedTuple
-
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
@@ -16,13 +14,6 @@ from wattline.sources.workspace import materialize
 HOURS = range(24)
 
 
-class Segmentation(NamedTuple):
-    """Profiles with their `cluster_id`, and each cluster's `meter_count` and `mean_profile`."""
-
-    members: DataFrame
-    clusters: DataFrame
-
-
 def load_profiles(readings: DataFrame) -> DataFrame:
     """Per meter: its mean power for each UTC hour of day, scaled to length 1, and its `peak_hour`.
 
@@ -58,24 +49,25 @@ def similar_meters(readings: DataFrame, peers: int = 5) -> DataFrame:
     )
 
 
-def segment_fleet(readings: DataFrame, segments: int = 5, starts: int = 3) -> Segmentation:
-    """Cluster the load profiles with k-means, keeping the tightest of several random starts."""
+def segment_fleet(readings: DataFrame, segments: int = 5, starts: int = 3) -> DataFrame:
+    """The load profiles with a `cluster_id`, from the tightest of several k-means runs."""
     profiles = materialize(load_profiles(readings), "profiles")
-    profiles = profiles.withColumn("features", array_to_vector(F.col("profile")))
     if profiles.isEmpty():
-        members = profiles.withColumn("cluster_id", F.lit(0))
-    else:
-        members = _tightest_kmeans(profiles, segments, starts).transform(profiles)
-    clusters = members.groupBy("cluster_id").agg(
+        return profiles.withColumn("cluster_id", F.lit(0))
+    points = profiles.withColumn("features", array_to_vector(F.col("profile")))
+    return _tightest_kmeans(points, segments, starts).transform(points).drop("features")
+
+
+def cluster_means(members: DataFrame) -> DataFrame:
+    """One row per cluster: its `meter_count` and `mean_profile`."""
+    return members.groupBy("cluster_id").agg(
         F.count("*").alias("meter_count"),
         F.array(*[F.avg(F.col("profile")[hour]) for hour in HOURS]).alias("mean_profile"),
     )
-    return Segmentation(members, clusters)
 
 
-def cluster_distances(segmentation: Segmentation) -> DataFrame:
+def cluster_distances(members: DataFrame, clusters: DataFrame) -> DataFrame:
     """Per meter: its cluster, its peak hour and how far it lies from its cluster's mean profile."""
-    members, clusters = segmentation
     return members.join(F.broadcast(clusters), "cluster_id").select(
         "meter_id",
         "cluster_id",

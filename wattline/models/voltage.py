@@ -1,7 +1,5 @@
 """What voltage says about the wiring: weak connections, and meters that share a phase."""
 
-from functools import partial
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -11,6 +9,7 @@ from wattline.functions.timestamps import bucket_number
 from wattline.operators.filters import having
 from wattline.periods import HOUR
 from wattline.plans.components import connected_components
+from wattline.plans.keys import group_lookup
 from wattline.plans.parallel import ship_with_tasks
 from wattline.sources.workspace import materialize
 
@@ -58,11 +57,13 @@ def voltage_phase_groups(
     local group, so pairs of meters never become rows. Local groups are then joined up.
     """
     fed = having(meters, "substation_id").select("meter_id", "substation_id")
-    link = partial(_link_tile, min_correlation=min_correlation, min_hours=min_hours)
     linked = materialize(
         _tiles(_hourly_voltage(readings), fed, block_size)
         .groupBy("substation_id", "first_block", "second_block")
-        .applyInPandas(lambda tile: link(tile), "meter_id string, local_root string, links bigint"),
+        .applyInPandas(
+            lambda tile: _link_tile(tile, min_correlation, min_hours),
+            "meter_id string, local_root string, links bigint",
+        ),
         "voltage-links",
     )
     roots = connected_components(linked.select("meter_id", "local_root")).toDF("meter_id", "root")
@@ -71,7 +72,7 @@ def voltage_phase_groups(
     grouped = fed.join(roots, "meter_id", "left").withColumn(
         "group_id", F.coalesce("root", "meter_id")
     )
-    sizes = grouped.groupBy("group_id").agg(F.count("*").alias("group_size"))
+    sizes = group_lookup(grouped, "group_id", F.count("*").alias("group_size"))
     return (
         grouped.join(link_counts, "meter_id", "left")
         .fillna({"link_count": 0})

@@ -81,17 +81,15 @@ def message_outcome_audit(messages: DataFrame, readings: DataFrame) -> DataFrame
         "decoded-keys",
     )
     offered = decoded.where(F.col("outcome").isNull()).drop("outcome")
-    offered_keys = (
-        offered.groupBy(*key)
-        .agg(F.min("message_id").alias("winner"))
-        .join(readings.select(*key, F.lit(True).alias("is_stored")), key, "left")
+    stored = readings.select(*key, F.lit(True).alias("is_stored"))
+    # Winners are matched by their unique id, so the copies of one reading need not meet.
+    winners = offered.groupBy(*key).agg(F.min("message_id").alias("message_id"))
+    fate = F.when(F.col("is_stored"), "already_stored").when(F.col("is_first"), "added")
+    judged = (
+        offered.join(stored, key, "left")
+        .join(winners.select("message_id", F.lit(True).alias("is_first")), "message_id", "left")
+        .withColumn("outcome", fate.otherwise("repeated"))
     )
-    fate = (
-        F.when(F.col("is_stored"), "already_stored")
-        .when(F.col("message_id") > F.col("winner"), "repeated")
-        .otherwise("added")
-    )
-    judged = offered.join(offered_keys, key).withColumn("outcome", fate)
     return (
         stack([having(decoded, "outcome"), judged])
         .groupBy("arrival_hour", "outcome")

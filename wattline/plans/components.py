@@ -8,6 +8,7 @@ node's neighbours with an aggregate and a join, so no neighbourhood is gathered
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wattline.plans.keys import group_lookup
 from wattline.sources.workspace import materialize
 
 
@@ -38,7 +39,7 @@ def _are_stars(links: DataFrame) -> bool:
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Attach each node's larger neighbours to the smallest node of its neighbourhood."""
-    smallest = links.groupBy(F.col("node").alias("centre")).agg(F.min("root").alias("smallest"))
+    smallest = group_lookup(links, "node", F.min("root")).toDF("centre", "smallest")
     return (
         links.withColumnRenamed("root", "centre")
         .join(smallest, "centre", "left")
@@ -48,6 +49,6 @@ def _large_star(links: DataFrame) -> DataFrame:
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Attach each node and its smaller neighbours to the smallest of them."""
-    smallest = links.groupBy("node").agg(F.min("root").alias("smallest"))
+    smallest = group_lookup(links, "node", F.min("root").alias("smallest"))
     neighbours = links.join(smallest, "node").select("root", "smallest")
     return neighbours.union(smallest).toDF("node", "root")

@@ -3,9 +3,11 @@
 from collections.abc import Iterable, Mapping, Sequence
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wattline.sources.workspace import materialize
+
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, matched by column name. Columns that a frame lacks are null."""
@@ -28,6 +30,15 @@ def first_per_key(rows: DataFrame, key: Sequence[str], sequence: str) -> DataFra
     return rows.groupBy(*key).agg(*[F.min_by(name, sequence).alias(name) for name in others])
 
 
+def group_lookup(rows: DataFrame, key: str, *aggregates: Column) -> DataFrame:
+    """Aggregates per key, for joining back to rows among which one key may be very common.
+
+    They are written out first. Adaptive execution cannot split a hot key in a join that reads
+    straight from an aggregation, but it can in a join with a table.
+    """
+    return materialize(rows.groupBy(key).agg(*aggregates), "lookup")
+
+
 def key_presence(tables: Mapping[str, DataFrame], key: str) -> DataFrame:
     """Every non-null key of several tables, with one flag per table that tells if it occurs."""
     sightings = stack_labelled({name: rows.select(key) for name, rows in tables.items()}, "table")

@@ -10,13 +10,14 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # A JSON payload may repeat a key; the last value counts.
     "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
 # One machine has cheap tasks and a quick file system: smaller partitions keep its cores busy,
 # and listing a few hundred chunk folders is quicker than starting a job for it.
-LOCAL_SETTINGS = {
+LOCAL_DEFAULTS = {
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "2048",
@@ -38,9 +39,15 @@ def is_local(spark: SparkSession) -> bool:
 
 
 def configure(spark: SparkSession) -> SparkSession:
-    """Apply the library's settings to an existing session."""
-    for name, value in (SETTINGS | LOCAL_SETTINGS if is_local(spark) else SETTINGS).items():
+    """Apply the library's settings to a session. Local defaults yield to the user's choices."""
+    for name, value in SETTINGS.items():
         spark.conf.set(name, value)
+    if is_local(spark):
+        cores = spark.sparkContext.defaultParallelism
+        partitions = {"spark.sql.shuffle.partitions": str(2 * cores)}
+        for name, value in (LOCAL_DEFAULTS | partitions).items():
+            if spark.conf.get(name, None) is None:
+                spark.conf.set(name, value)
     return spark
 
 

@@ -1,8 +1,13 @@
 """Headed UTF-8 CSV that reads back exactly as it was written."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from wattline.sources.filesystem import Folder
+from wattline.sources.writing import overwrite
+
 # RFC 4180 quoting, untrimmed text, UTC microseconds and nulls as empty fields.
 _DIALECT = {
     "header": "true",
@@ -15,10 +20,11 @@ _DIALECT = {
 _TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 
-def write_csv(rows: DataFrame, path: str) -> None:
+def write_csv(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Overwrite a folder of CSV files. Sorted rows stay sorted across the files, by name."""
-    writer = rows.write.options(**_DIALECT, timestampFormat=_TIMESTAMP_FORMAT, lineSep="\n")
-    writer.mode("overwrite").csv(path)
+    writer = rows.write.format("csv").partitionBy(*partition_by)
+    writer = writer.options(**_DIALECT, timestampFormat=_TIMESTAMP_FORMAT, lineSep="\n")
+    overwrite(writer, Folder(rows.sparkSession, path))
 
 
 def read_csv(

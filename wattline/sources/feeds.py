@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from wattline.sources.workspace import Workspace, quick_writer
+from wattline.sources.workspace import Workspace
+from wattline.sources.writing import quick_writer
 
 _CUT_TOLERANCE = 0.01
 
@@ -49,3 +50,7 @@ class Replay:
             self._feed.rename(waiting, f"arrived/{self._delivered}")
         self._delivered += 1
         return self
+
+    def close(self) -> None:
+        """Remove the feed's files."""
+        self._feed.remove()

@@ -18,9 +18,10 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from wattline.sources import writing
 from wattline.sources.filesystem import Folder
 from wattline.sources.staging import STAGING_FOLDER, StagedChange
-from wattline.sources.workspace import Workspace, quick_writer
+from wattline.sources.workspace import Workspace
 
 log = logging.getLogger(__name__)
 
@@ -28,7 +29,7 @@ DESCRIPTION_FILE = "_table.json"
 _LAST_BATCH_FILE = "_last_batch"
 
 # Keys are broadcast up to this size. A key takes its text and about this much more.
-_BROADCAST_BYTES = 64 * 1024 * 1024
+_BROADCAST_BYTES = 32 * 1024 * 1024
 _BYTES_PER_KEY = 48
 
 # With this many shuffle partitions chunks rarely share one, so they can be packed evenly.
@@ -131,7 +132,11 @@ class KeyedTable(ABC):
         self.recover()
         if self._folder.any_match("chunk=*"):
             rows = self.absent(rows, footprint)
-        self._writer(rows).mode("append").save(self.path)
+        self.append(rows)
+
+    def append(self, rows: DataFrame) -> None:
+        """Add rows whose keys are known to be `absent`."""
+        writing.append(self._writer(rows), self.path)
 
     def upsert(self, rows: DataFrame) -> None:
         """Add rows with unique, non-null keys, replacing stored rows that have the same key."""
@@ -146,8 +151,7 @@ class KeyedTable(ABC):
 
     def overwrite(self, rows: DataFrame) -> Self:
         """Replace the whole table. It cannot be opened again until the new one is complete."""
-        writer = self._writer(rows).option("partitionOverwriteMode", "static")
-        writer.mode("overwrite").save(self.path)
+        writing.overwrite(self._writer(rows), self._folder)
         self._record_description()
         return self
 
@@ -192,7 +196,7 @@ class KeyedTable(ABC):
     ) -> None:
         stage = Workspace(self.spark, "change", parent=self._folder.child(STAGING_FOLDER))
         change = StagedChange(stage, sorted(chunks), emptied=[], batch_id=batch_id)
-        quick_writer(rows.select(*self.columns)).save(change.rows_path)
+        writing.quick_writer(rows.select(*self.columns)).save(change.rows_path)
         if may_empty:
             filled = self.footprint(self._read_paths([change.rows_path])).chunks
             change = replace(change, emptied=sorted(set(chunks) - set(filled)))
@@ -201,17 +205,16 @@ class KeyedTable(ABC):
         stage.remove()
 
     def _apply(self, change: StagedChange, writer: Callable[[DataFrame], DataFrameWriter]) -> None:
-        staged = writer(self._read_paths([change.rows_path]))
-        staged.option("partitionOverwriteMode", "dynamic").mode("overwrite").save(self.path)
+        writing.overwrite_partitions(writer(self._read_paths([change.rows_path])), self.path)
         for path in self._chunk_paths(change.emptied):
-            self._read_paths([]).write.mode("overwrite").parquet(path)
+            writing.overwrite(writing.quick_writer(self._read_paths([])), Folder(self.spark, path))
         if change.batch_id is not None:
             self._folder.write_text(_LAST_BATCH_FILE, str(change.batch_id))
         change.mark_applied()
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         """Rows in key order let a filter on one meter skip most pages of a file."""
-        return quick_writer(self._arranged(rows, self.key)).partitionBy("chunk")
+        return writing.quick_writer(self._arranged(rows, self.key)).partitionBy("chunk")
 
     def _arranged(self, rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
         """Rebalancing gathers a small chunk in one file and splits a large one over many tasks."""

@@ -1,26 +1,33 @@
 """Scratch folders on shared storage. They are the only paths that the library removes."""
 
+import atexit
 import functools
 import tempfile
 import uuid
+from contextlib import suppress
 from pathlib import Path, PurePosixPath
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from py4j.protocol import Py4JError
+from pyspark.sql import DataFrame, SparkSession
 
 from wattline.session import is_local
 from wattline.sources.filesystem import Folder
+from wattline.sources.writing import quick_writer
 
 
 class Workspace(Folder):
     """A new, uniquely named folder that belongs to the code that made it.
 
-    It lies under `parent`, or by default in the cluster's shared checkpoint folder, so whatever
-    is written to it survives the loss of any executor.
+    By default it lies in the cluster's shared checkpoint folder, so whatever is written to it
+    survives the loss of any executor, and it lasts until this process ends. One that is made
+    under a given `parent` lasts until it is removed.
     """
 
     def __init__(self, spark: SparkSession, purpose: str, parent: str | None = None):
-        self.name = f"{purpose}-{uuid.uuid4().hex}"
-        super().__init__(spark, f"{parent or scratch_root(spark)}/{self.name}")
+        name = f"wattline-{purpose}-{uuid.uuid4().hex}"
+        super().__init__(spark, f"{parent or scratch_root(spark)}/{name}")
+        if parent is None:
+            atexit.register(self._remove_at_exit)
 
     def remove(self, name: str = "") -> None:
         """Remove one entry of the workspace, or all of it."""
@@ -28,27 +35,24 @@ class Workspace(Folder):
             raise ValueError(f"{name!r} lies outside the workspace")
         self._fs.delete(self._resolve(name), True)
 
+    def _remove_at_exit(self) -> None:
+        # The JVM may have gone already.
+        with suppress(Py4JError, ConnectionError):
+            self.remove()
+
 
 def scratch_root(spark: SparkSession) -> str:
-    """This application's folder under `spark.checkpoint.dir`.
+    """The folder that the session names in `spark.checkpoint.dir`.
 
-    Only a single-machine session may leave that unset; it then gets a temporary folder that
-    goes away with the process.
+    Only a single-machine session may leave that unset, and then gets a temporary folder.
     """
     if shared := _shared_folder(spark):
-        return f"{shared.rstrip('/')}/wattline-{spark.sparkContext.applicationId}"
+        return shared.rstrip("/")
     if not is_local(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
     return Path(_local_scratch().name).as_uri()
 
 
-def quick_writer(rows: DataFrame) -> DataFrameWriter:
-    """A Parquet writer that favours speed: light compression, and no dictionaries of doubles."""
-    doubles = [name for name, kind in rows.dtypes if kind == "double"]
-    plain = {f"parquet.enable.dictionary#{name}": "false" for name in doubles}
-    return rows.write.format("parquet").options(compression="snappy", **plain)
-
-
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute the rows once into a scratch table and continue from there, with lineage cut."""
     spark = rows.sparkSession

@@ -55,7 +55,7 @@ class LoadAlerts(StreamJob):
         with cached(self.judged.absent(first_copies, footprint)) as unseen:
             # Alerts go first: a sample marked as judged is never looked at again.
             self.alerts.append_new(unusual_samples(unseen, self.baselines.read(), self.threshold))
-            self.judged.append_new(unseen, footprint)
+            self.judged.append(unseen)
 
     def result(self) -> DataFrame:
         return self.alerts.read().select(*self.alerts.columns)

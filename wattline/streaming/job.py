@@ -2,6 +2,7 @@
 
 import threading
 from abc import ABC, abstractmethod
+from contextlib import closing
 from datetime import timedelta
 from typing import Self
 
@@ -66,11 +67,11 @@ class StreamJob(ABC):
 
     def replay(self, rows: DataFrame, arrival: Column, deliveries: int = 3) -> Self:
         """Stream stored rows through the job in `arrival` order, resuming for each delivery."""
-        feed = Replay(rows, arrival, deliveries)
-        writer = self._writer(feed.stream)
-        for _ in range(deliveries):
-            feed.deliver()
-            writer.start().awaitTermination()
+        with closing(Replay(rows, arrival, deliveries)) as feed:
+            writer = self._writer(feed.stream)
+            for _ in range(deliveries):
+                feed.deliver()
+                writer.start().awaitTermination()
         return self
 
     def _writer(self, stream: DataFrame, every: timedelta | None = None) -> DataStreamWriter:
