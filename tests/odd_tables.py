@@ -31,7 +31,7 @@ ODD_IDS = [
     "\U0001f50c1",
     "é",
     "é",
-    "null",
+    '\0"',
 ]
 METER_IDS = [CHARTED_METER, *ODD_IDS]
 
@@ -79,6 +79,7 @@ SIZES = [
 CSV_LINES = [
     *("a,1.5", ",", '"",""', '"a,""b""","2"', " a ,007", "#a,1", "a\\,2", "a\rb,3", '"a\\",4', ""),
     *("a", "a,1,2", "a, 1", "a,1.", "a,-1", "a,1e3", 'a"b,1', '"a"b,1', '"open,1', " ", "a,٣"),
+    '"\0""",5',
 ]
 
 

@@ -78,7 +78,8 @@ def test_the_daily_panel(raw):
         (11, 3016.4, 0),
         (12, 1009.9, 2000),
     ]
-    assert rounded(rows_of(panels.day_over_day(hours))) == [(5.0292, 3.0, 67.64)]
+    headline = panels.day_over_day(rollup(raw, HOUR), AS_OF)
+    assert rounded(rows_of(headline)) == [(5.0292, 3.0, 67.64)]
 
 
 def test_the_regional_panel(raw):
@@ -90,8 +91,9 @@ def test_the_regional_panel(raw):
 
 
 def test_the_lower_region_wins_a_tie(spark):
-    regions = frame(spark, "region string, total_kwh double", [("3", 5), ("2", 5), ("1", None)])
-    assert rows_of(panels.region_summary(regions)) == [(3, 0.01, "Region 2", 5)]
+    totals = {"3": 5000, "2": 5000, "1": None}
+    daily = frame(spark, schemas.ROLLUP, [(id_, AS_OF, 1, 0, 0, totals[id_]) for id_ in totals])
+    assert rows_of(panels.region_summary(daily, AS_OF)) == [(3, 0.01, "Region 2", 5)]
 
 
 def test_freshness(raw):

@@ -27,9 +27,11 @@ _PANELS = {
     "live-traces": (panels.live_traces, _READINGS),
     "live-snapshot": (panels.live_snapshot, _READINGS),
     "today-vs-yesterday": (panels.today_vs_yesterday, HOURLY.name),
+    "day-over-day": (panels.day_over_day, HOURLY.name),
     "daily-energy": (analytics.daily_energy_rollup, HOURLY.name),
     "weekly-trend": (panels.weekly_trend, DAILY.name),
     "regions": (panels.region_monthly, DAILY.name),
+    "region-summary": (panels.region_summary, DAILY.name),
 }
 
 # Each report's job, with the tables that it reads.

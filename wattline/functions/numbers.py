@@ -1,4 +1,4 @@
-"""Integer division and decimal rounding that does not depend on binary representation."""
+"""Integer arithmetic, and decimal rounding that does not depend on binary representation."""
 
 from decimal import Decimal
 
@@ -30,6 +30,11 @@ def ceil_div(dividend: Column, divisor: Column | int) -> Column:
     return -floor_div(-dividend, divisor)
 
 
+def single_bit(position: Column) -> Column:
+    """The bigint in which only the bit at that position, 0 to 63, is set."""
+    return F.call_function("shiftleft", F.lit(1).cast("bigint"), position.cast("int"))
+
+
 def percent_of(part: ColumnOrName, whole: ColumnOrName) -> Column:
     """100 * part / whole, unrounded; null if the whole is 0."""
     return F.try_divide(100.0 * column(part), whole)

@@ -14,15 +14,9 @@ from wattline.sources.workspace import materialize
 from wattline.sources.writing import append, quick_writer
 
 
-def publish(readings: DataFrame, folder: str) -> DataFrame:
-    """Add one (topic, UTF-8 payload) message per reading to a folder, and return them as encoded.
-
-    Publishing again is a redelivery, which subscribers pass over.
-    """
-    messages = encode_messages(readings)
-    outgoing = messages.select("topic", F.col("payload").cast("binary"))
-    append(quick_writer(outgoing), folder)
-    return messages
+def publish(readings: DataFrame, folder: str) -> None:
+    """Add one message per reading to a folder. Subscribers take a repeat for a redelivery."""
+    append(quick_writer(encode_messages(readings)), folder)
 
 
 def resume_publisher(

@@ -1,27 +1,19 @@
-"""The fleet list against what arrived: expected readings, gaps, silence and unknown meters."""
+"""Which meters there are and whether they report: gaps, silence and active counts."""
 
 from collections.abc import Mapping
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattline.functions.labels import lag_status, region_of
-from wattline.functions.numbers import ceil_div, div, floor_div, percent_of
-from wattline.functions.timestamps import (
-    date_of,
-    hours_between,
-    micros,
-    micros_between,
-    seconds_between,
-    start_of_date,
-)
-from wattline.operators.filters import having, within
-from wattline.periods import MICROSECOND, SECOND, Period
+from wattline.functions.numbers import div
+from wattline.functions.timestamps import date_of, hours_between, micros_between, seconds_between
+from wattline.operators.filters import within
+from wattline.operators.schedule import step_micros
+from wattline.periods import MICROSECOND, Period
 from wattline.plans.keys import key_presence
-from wattline.plans.parallel import spread
 from wattline.plans.series import Series
-from wattline.policies import DEFAULT_INTERVAL_S
 
 # Sketches have 2**14 registers: at most 16 kB each, for a standard error under 1%.
 SKETCH_BITS = 14
@@ -32,51 +24,11 @@ def known_meters(tables: Mapping[str, DataFrame]) -> DataFrame:
     return key_presence(tables, "meter_id").orderBy("meter_id")
 
 
-def reading_grid(meters: DataFrame, period: Period) -> DataFrame:
-    """Every reading due in a period: one per step of each meter while it is in service."""
-    ticks = _ticks_per_day(spread(meters, "meter_id"), period).withColumn(
-        "tick", F.explode(F.sequence("first_tick", "last_tick"))
-    )
-    return ticks.select(
-        "meter_id", _tick_time(period).alias("ts"), F.col("tick").cast("int").alias("tick_no")
-    )
-
-
-def daily_completeness(meters: DataFrame, readings: DataFrame, period: Period) -> DataFrame:
-    """Per listed meter and UTC day: how many of its expected slots hold a power reading.
-
-    A slot lasts from one tick of `reading_grid` to the next. Expected slots are counted by
-    arithmetic, so the grid is never built.
-    """
-    expected = _ticks_per_day(meters, period).select(
-        "meter_id",
-        "utc_date",
-        (F.col("last_tick") - F.col("first_tick") + 1).alias("expected_slots"),
-    )
-    filled = (
-        _filled_ticks(meters, readings, period)
-        .groupBy("meter_id", date_of(_tick_time(period)).alias("utc_date"))
-        .agg(F.count_distinct("tick").alias("filled_slots"))
-    )
-    return (
-        expected.join(filled, ["meter_id", "utc_date"], "left")
-        .fillna({"filled_slots": 0})
-        .withColumn("completeness_pct", percent_of("filled_slots", "expected_slots"))
-    )
-
-
-def missing_readings(meters: DataFrame, readings: DataFrame, period: Period) -> DataFrame:
-    """The rows of `reading_grid` whose slot holds no power reading: what a backfill must fetch."""
-    filled = _filled_ticks(meters, readings, period).withColumnRenamed("tick", "tick_no")
-    grid = reading_grid(meters, period)
-    return grid.join(filled.distinct(), ["meter_id", "tick_no"], "left_anti").select(*grid.columns)
-
-
 def reading_gaps(readings: DataFrame, meters: DataFrame) -> DataFrame:
     """Every two consecutive readings of a meter that lie more than one and a half steps apart."""
     series = Series.by_time(readings.select("meter_id", "ts", "energy"))
     paired = series.with_previous("ts", "energy", lookup=meters.select("meter_id", "interval_s"))
-    gap, step = micros_between("previous.ts", "ts"), _step_micros()
+    gap, step = micros_between("previous.ts", "ts"), step_micros()
     return paired.rows.where(2 * gap > 3 * step).select(
         "meter_id",
         F.col("previous.ts").alias("gap_start"),
@@ -127,55 +79,3 @@ def approx_active_meters(sketches: DataFrame) -> DataFrame:
         F.hll_sketch_estimate("sketch").alias("day_meters"),
         F.hll_sketch_estimate(F.hll_union_agg("sketch").over(week)).alias("week_meters"),
     )
-
-
-def _step_micros() -> Column:
-    seconds = F.when(F.col("interval_s") > 0, F.col("interval_s")).otherwise(DEFAULT_INTERVAL_S)
-    return seconds.cast("bigint") * micros(SECOND)
-
-
-def _service_spans(meters: DataFrame, period: Period) -> DataFrame:
-    """Per meter that is in service during the period: its `step`, and `since` and `until` when."""
-    spans = meters.select(
-        "meter_id",
-        _step_micros().alias("step"),
-        F.greatest("installed_at", F.lit(period.start)).alias("since"),
-        F.least("removed_at", F.lit(period.end)).alias("until"),
-    )
-    return spans.where(F.col("since") < F.col("until"))
-
-
-def _ticks_per_day(meters: DataFrame, period: Period) -> DataFrame:
-    """Per meter and `utc_date` with a tick: the numbers of its first and last tick that day."""
-
-    def first_tick_from(instant: Column) -> Column:
-        return ceil_div(micros_between(F.lit(period.start), instant), F.col("step"))
-
-    days = _service_spans(meters, period).withColumn(
-        "utc_date", F.explode(F.sequence(date_of("since"), date_of("until")))
-    )
-    day_start, day_end = start_of_date("utc_date"), start_of_date(F.date_add("utc_date", 1))
-    return days.select(
-        "meter_id",
-        "step",
-        "utc_date",
-        first_tick_from(F.greatest("since", day_start)).alias("first_tick"),
-        (first_tick_from(F.least("until", day_end)) - 1).alias("last_tick"),
-    ).where(F.col("first_tick") <= F.col("last_tick"))
-
-
-def _filled_ticks(meters: DataFrame, readings: DataFrame, period: Period) -> DataFrame:
-    """Per power reading that lies in an expected slot: the `tick` at which the slot starts."""
-    tick = floor_div(micros_between(F.lit(period.start), "ts"), F.col("step"))
-    slot_start = _tick_time(period)
-    return (
-        within(having(readings, "power"), Period(period.start))
-        .join(_service_spans(meters, period), "meter_id")
-        .withColumn("tick", tick)
-        .where((slot_start >= F.col("since")) & (slot_start < F.col("until")))
-        .select("meter_id", "step", "tick")
-    )
-
-
-def _tick_time(period: Period) -> Column:
-    return F.timestamp_micros(F.unix_micros(F.lit(period.start)) + F.col("tick") * F.col("step"))

@@ -6,20 +6,32 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattline.functions.columns import computed_once
-from wattline.functions.payloads import OK, decode_payload, encode_payload
-from wattline.functions.timestamps import iso_timestamp
-from wattline.functions.topics import METER_SUBSCRIPTION, meter_topic, topic_matches
+from wattline.functions.payloads import OK, WIRE_KEYS, decode_payload, encode_payload
+from wattline.functions.topics import (
+    METER_SUBSCRIPTION,
+    METER_TOPIC_PREFIX,
+    meter_topic,
+    topic_matches,
+)
 from wattline.schemas import READING_COLUMNS
 
 
 def encode_messages(readings: DataFrame) -> DataFrame:
-    """Per reading: its key, its `topic`, its time as `wire_time` and its JSON `payload` text."""
+    """One message per reading: its meter's `topic` and its binary JSON `payload`."""
     return readings.select(
-        "meter_id",
-        "ts",
-        meter_topic("meter_id").alias("topic"),
-        iso_timestamp("ts").alias("wire_time"),
-        encode_payload().alias("payload"),
+        meter_topic("meter_id").alias("topic"), encode_payload().cast("binary").alias("payload")
+    )
+
+
+def readable_messages(encoded: DataFrame) -> DataFrame:
+    """Messages from `encode_messages` as text, with the meter and time that each one names."""
+    text = F.col("payload").cast("string")
+    return encoded.withColumn("wire_time", F.get_json_object(text, f"$.{WIRE_KEYS['ts']}")).select(
+        F.substr("topic", F.lit(len(METER_TOPIC_PREFIX) + 1)).alias("meter_id"),
+        F.col("wire_time").cast("timestamp").alias("ts"),
+        "topic",
+        "wire_time",
+        text.alias("payload"),
     )
 
 

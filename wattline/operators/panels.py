@@ -36,12 +36,7 @@ def first_meters(readings: DataFrame, count: int) -> DataFrame:
 
 def live_traces(readings: DataFrame, as_of: datetime, meters: int = 5) -> DataFrame:
     """Every reading of the last hour from the first few active meters, oldest first."""
-    recent = within(readings, trailing(as_of, HOUR))
-    return (
-        recent.join(F.broadcast(first_meters(recent, meters)), "meter_id", "left_semi")
-        .select("ts", "meter_id", *_TRACED)
-        .orderBy("ts", "meter_id")
-    )
+    return _traced(readings, as_of, meters).orderBy("ts", "meter_id")
 
 
 def latest_values(readings: DataFrame) -> DataFrame:
@@ -58,31 +53,33 @@ def latest_values(readings: DataFrame) -> DataFrame:
 
 def live_snapshot(readings: DataFrame, as_of: datetime, meters: int = 5) -> DataFrame:
     """The latest values that the traced meters reported in the last hour."""
-    return latest_values(live_traces(readings, as_of, meters)).drop("reading_count")
+    return latest_values(_traced(readings, as_of, meters)).drop("reading_count")
 
 
 def today_vs_yesterday(hourly: DataFrame, as_of: datetime, zone: str = LOCAL_ZONE) -> DataFrame:
     """Summed energy per local hour, today beside yesterday. A day without a value has 0."""
-    both_days = Period(local_day(as_of, zone, days_back=1).start, as_of + MICROSECOND)
-    is_today = F.col("bucket") >= local_day(as_of, zone).start
     return (
-        within(hourly, both_days, "bucket")
+        _last_two_days(hourly, as_of, zone)
         .groupBy(hour_of_day("bucket", zone).alias("local_hour"))
         .agg(
-            _sum_or_zero(F.when(is_today, F.col("total_energy"))).alias("today_energy"),
-            _sum_or_zero(F.when(~is_today, F.col("total_energy"))).alias("yesterday_energy"),
+            _sum_or_zero("today").alias("today_energy"),
+            _sum_or_zero("yesterday").alias("yesterday_energy"),
         )
         .orderBy("local_hour")
     )
 
 
-def day_over_day(hours: DataFrame) -> DataFrame:
-    """One row from `today_vs_yesterday`: today so far against all of yesterday."""
+def day_over_day(hourly: DataFrame, as_of: datetime, zone: str = LOCAL_ZONE) -> DataFrame:
+    """One row: today's total so far against all of yesterday."""
     change = percent_of(F.col("today_kwh") - F.col("yesterday_kwh"), "yesterday_kwh")
-    return hours.agg(
-        (_sum_or_zero(F.col("today_energy")) / 1000).alias("today_kwh"),
-        (_sum_or_zero(F.col("yesterday_energy")) / 1000).alias("yesterday_kwh"),
-    ).withColumn("delta_pct", F.coalesce(change, F.lit(0.0)))
+    return (
+        _last_two_days(hourly, as_of, zone)
+        .agg(
+            (_sum_or_zero("today") / 1000).alias("today_kwh"),
+            (_sum_or_zero("yesterday") / 1000).alias("yesterday_kwh"),
+        )
+        .withColumn("delta_pct", F.coalesce(change, F.lit(0.0)))
+    )
 
 
 def weekly_trend(daily: DataFrame, as_of: datetime, zone: str = LOCAL_ZONE) -> DataFrame:
@@ -112,13 +109,18 @@ def region_monthly(daily: DataFrame, as_of: datetime, zone: str = LOCAL_ZONE) ->
     ).orderBy("region")
 
 
-def region_summary(regions: DataFrame) -> DataFrame:
-    """One row from `region_monthly`: how many regions, their total and the largest consumer."""
+def region_summary(daily: DataFrame, as_of: datetime, zone: str = LOCAL_ZONE) -> DataFrame:
+    """One row: this month's regions, their total and the largest consumer, the lowest of a tie."""
+    regions = (
+        within(daily, local_month(as_of, zone), "bucket")
+        .groupBy(region_of())
+        .agg(*_load_figures())
+    )
     kwh = F.col("total_kwh")
     top_region = F.min_by("region", F.when(kwh.isNotNull(), F.struct(-kwh, "region")))
     return regions.agg(
         F.count("*").alias("region_count"),
-        (_sum_or_zero(kwh) / 1000).alias("total_mwh"),
+        (_sum_or_zero("total_kwh") / 1000).alias("total_mwh"),
         region_label(top_region).alias("top_region"),
         F.max(kwh).alias("top_region_kwh"),
     )
@@ -137,6 +139,23 @@ def region_daily(daily: DataFrame, as_of: datetime, zone: str = LOCAL_ZONE) -> D
     )
 
 
+def _traced(readings: DataFrame, as_of: datetime, meters: int) -> DataFrame:
+    recent = within(readings, trailing(as_of, HOUR))
+    chosen = recent.join(F.broadcast(first_meters(recent, meters)), "meter_id", "left_semi")
+    return chosen.select("ts", "meter_id", *_TRACED)
+
+
+def _last_two_days(hourly: DataFrame, as_of: datetime, zone: str) -> DataFrame:
+    """The buckets begun since yesterday's midnight, with their energy as `today` or `yesterday`."""
+    both_days = Period(local_day(as_of, zone, days_back=1).start, as_of + MICROSECOND)
+    is_today = F.col("bucket") >= local_day(as_of, zone).start
+    return within(hourly, both_days, "bucket").select(
+        "bucket",
+        F.when(is_today, F.col("total_energy")).alias("today"),
+        F.when(~is_today, F.col("total_energy")).alias("yesterday"),
+    )
+
+
 def _load_figures() -> list[Column]:
     """The mean is one of daily means, so a meter that reports often still counts once a day."""
     return [
@@ -146,5 +165,5 @@ def _load_figures() -> list[Column]:
     ]
 
 
-def _sum_or_zero(value: Column) -> Column:
+def _sum_or_zero(value: str) -> Column:
     return F.coalesce(F.sum(value), F.lit(0.0))

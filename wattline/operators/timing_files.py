@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from wattline.functions.columns import computed_once, translate_values
 from wattline.policies import LAYOUTS, TIMING_FILE_PREFIXES
 from wattline.schemas import TIMING_LINE
+from wattline.sources.csv_files import QUOTING
 
 # The phase and layout behind each known file name.
 _ORIGINS = {
@@ -19,7 +20,7 @@ _NAME = r'"(?:[^"]++|"")*+"|[^",]*+'
 _TIME = r"(?:[0-9]++(?:\.[0-9]++)?)?"
 _VALID_LINE = rf'\A(?:{_NAME}),(?:{_TIME}|"{_TIME}")\z'
 
-_DIALECT = {"escape": '"', "lineSep": "\n"}
+_DIALECT = {**QUOTING, "lineSep": "\n"}
 
 
 def timing_lines(files: DataFrame) -> DataFrame:

@@ -86,7 +86,8 @@ def today_vs_yesterday(spark: SparkSession, data_dir: str, as_of: datetime = AS_
 
 def day_over_day(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Today's total so far against all of yesterday."""
-    return panels.day_over_day(today_vs_yesterday(spark, data_dir, as_of))
+    since = local_day(as_of, LOCAL_ZONE, days_back=1).start
+    return panels.day_over_day(_rollup(_readings(spark, data_dir), HOURLY, since), as_of)
 
 
 def weekly_trend(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
@@ -102,7 +103,8 @@ def region_monthly(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF)
 
 def region_summary(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """The number of active regions, this month's total and the highest-consuming region."""
-    return panels.region_summary(region_monthly(spark, data_dir, as_of))
+    since = local_month(as_of, LOCAL_ZONE).start
+    return panels.region_summary(_rollup(_readings(spark, data_dir), DAILY, since), as_of)
 
 
 def _readings(spark: SparkSession, data_dir: str) -> DataFrame:

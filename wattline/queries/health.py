@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from wattline.jobs.summaries import store_meter_sketches
-from wattline.operators import fleet, grid_events, quality
+from wattline.operators import fleet, grid_events, quality, schedule
 from wattline.periods import whole_days_before
 from wattline.queries.snapshot import AS_OF
 from wattline.sources.dataset import Dataset
@@ -30,21 +30,21 @@ def known_meters(spark: SparkSession, data_dir: str) -> DataFrame:
 def reading_grid(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Every reading that the fleet should have sent in the four weeks ending yesterday."""
     period = whole_days_before(as_of, HISTORY_DAYS)
-    return fleet.reading_grid(Dataset(spark, data_dir)["meters"], period)
+    return schedule.reading_grid(Dataset(spark, data_dir)["meters"], period)
 
 
 def daily_completeness(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """For each listed meter and day of those weeks, the share of expected readings that came."""
     data = Dataset(spark, data_dir)
     period = whole_days_before(as_of, HISTORY_DAYS)
-    return fleet.daily_completeness(data["meters"], data["meter_readings"], period)
+    return schedule.daily_completeness(data["meters"], data["meter_readings"], period)
 
 
 def missing_readings(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """The expected readings of those weeks that never came, as the request for a backfill."""
     data = Dataset(spark, data_dir)
     period = whole_days_before(as_of, HISTORY_DAYS)
-    return fleet.missing_readings(data["meters"], data["meter_readings"], period)
+    return schedule.missing_readings(data["meters"], data["meter_readings"], period)
 
 
 def reading_gaps(spark: SparkSession, data_dir: str) -> DataFrame:

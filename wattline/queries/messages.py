@@ -11,8 +11,8 @@ from wattline.jobs.publishing import publish, resume_publisher
 from wattline.operators import messages, quality
 from wattline.plans.parallel import spread
 from wattline.queries.snapshot import RESTART_AT
-from wattline.schemas import READING_COLUMNS, READING_KEY
-from wattline.sources.dataset import Dataset
+from wattline.schemas import OUTGOING_MESSAGES, READING_COLUMNS, READING_KEY
+from wattline.sources.dataset import Dataset, read_parquet
 from wattline.sources.workspace import Workspace
 
 SUBSCRIPTIONS = (METER_SUBSCRIPTION, "energy/meters/+", "energy/+/+/status", "+/meters/#", "#")
@@ -21,7 +21,9 @@ SUBSCRIPTIONS = (METER_SUBSCRIPTION, "energy/meters/+", "energy/+/+/status", "+/
 def encode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn all readings back into broker messages, so that history can be replayed."""
     readings = Dataset(spark, data_dir)["meter_readings"]
-    return publish(spread(readings, *READING_KEY), Workspace(spark, "outbox").path)
+    outbox = Workspace(spark, "outbox").path
+    publish(spread(readings, *READING_KEY), outbox)
+    return messages.readable_messages(read_parquet(spark, outbox, OUTGOING_MESSAGES))
 
 
 def publisher_resume(

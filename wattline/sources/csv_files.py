@@ -8,11 +8,14 @@ from pyspark.sql.types import StructType
 from wattline.sources.filesystem import Folder
 from wattline.sources.writing import overwrite
 
-# RFC 4180 quoting, untrimmed text, UTC microseconds and nulls as empty fields.
+# Quotes are doubled as in RFC 4180, and no other character is special.
+QUOTING = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
+
+# Untrimmed text, UTC microseconds and nulls as empty fields.
 _DIALECT = {
     "header": "true",
     "encoding": "UTF-8",
-    "escape": '"',
+    **QUOTING,
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "timeZone": "UTC",

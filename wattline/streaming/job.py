@@ -1,6 +1,7 @@
 """What all streaming jobs share: a checkpoint, triggers and an orderly shutdown."""
 
 import threading
+import time
 from abc import ABC, abstractmethod
 from contextlib import closing
 from datetime import timedelta
@@ -61,6 +62,7 @@ class StreamJob(ABC):
         try:
             while not shutdown.is_set() and not query.awaitTermination(timeout=1):
                 continue
+            _await_current_batch(query)
         finally:
             query.stop()
         return self.drain(stream)
@@ -88,3 +90,15 @@ class StreamJob(ABC):
     def _store_cached(self, batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
             self.store(batch, batch_id)
+
+
+def _await_current_batch(query: StreamingQuery) -> None:
+    """Let a batch that is under way finish, so that stopping does not throw its work away."""
+
+    def last_finished() -> str | None:
+        progress = query.lastProgress
+        return None if progress is None else progress["timestamp"]
+
+    earlier = last_finished()
+    while query.isActive and query.status["isTriggerActive"] and last_finished() == earlier:
+        time.sleep(0.1)

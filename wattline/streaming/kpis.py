@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wattline.functions.numbers import single_bit
 from wattline.functions.timestamps import bucket_number, bucket_start
 from wattline.periods import DAY, QUARTER_HOUR
 from wattline.plans.keys import stack
@@ -87,11 +88,10 @@ def _with_presence(stored: DataFrame, readings: DataFrame) -> DataFrame:
     quarter = bucket_number(QUARTER_HOUR, "ts")
     windows = F.array(*[quarter - back for back in range(_QUARTERS_PER_WINDOW)])
     position = F.pmod("window", F.lit(_WINDOWS_PER_MASK))
-    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), position.cast("int"))
     seen = readings.withColumn("window", F.explode(windows)).select(
         "meter_id",
         bucket_start(QUARTER_HOUR, F.col("window") - position).alias("first_window"),
-        bit.alias("windows"),
+        single_bit(position).alias("windows"),
     )
     return (
         stack([stored, seen])
