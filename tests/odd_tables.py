@@ -9,7 +9,7 @@ from pathlib import Path
 
 from tests.builders import at, payload, write_parquet
 from wattline.periods import DAY, HOUR, MICROSECOND, MINUTE, WEEK
-from wattline.plans.series import GROUP_ROWS_SETTING
+from wattline.plans.crowds import GROUP_ROWS_SETTING
 from wattline.policies import LAYOUTS
 from wattline.queries.snapshot import AS_OF, CHARTED_METER, RESTART_AT
 from wattline.sources.dataset import TABLE_SCHEMAS

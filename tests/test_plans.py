@@ -10,7 +10,8 @@ from wattline.jobs.loading import copy_readings
 from wattline.operators import analytics
 from wattline.operators.messages import decode_messages, well_formed
 from wattline.periods import DAY, Period
-from wattline.plans.series import GROUP_ROWS_SETTING, Series
+from wattline.plans.crowds import GROUP_ROWS_SETTING
+from wattline.plans.series import Series
 from wattline.queries.catalogue import ready_made_queries
 from wattline.sources.dataset import Dataset
 
@@ -69,6 +70,7 @@ def test_rankings_are_limited_before_they_are_shuffled(spark, odd_dir, explain):
     assert re.search(r"WindowGroupLimit .*Partial", top_meters)
 
 
+@pytest.mark.usefixtures("tiny_groups")
 @pytest.mark.parametrize("name", ORDERED_BY_METER)
 def test_readings_are_ordered_in_slices_and_without_python(spark, odd_dir, explain, name):
     plan = explain(QUERIES[name](spark, odd_dir))
@@ -78,17 +80,19 @@ def test_readings_are_ordered_in_slices_and_without_python(spark, odd_dir, expla
     assert not re.search("Python|Pandas|Cartesian|NestedLoop", plan)
 
 
-def test_a_hot_meter_is_cut_into_small_slices_even_within_one_minute(spark):
-    burst = spark.range(100_000).select(
-        F.lit("hot").alias("meter_id"), F.timestamp_micros(F.col("id") * 500).alias("ts")
+def test_a_burst_in_a_quiet_day_is_cut_into_small_slices(spark):
+    micros = F.when(F.col("id") < 100_000, F.col("id") * 500).otherwise(80_000_000_000)
+    burst = spark.range(100_001).withColumns(
+        {"meter_id": F.lit("hot"), "ts": F.timestamp_micros(micros)}
     )
     with settings(spark, {GROUP_ROWS_SETTING: "1000"}):
         series = Series.by_time(burst)
     sizes = rows_of(series.rows.groupBy(*series.slice_key).count(), "count")
     assert max(sizes) <= (1001,)
 
-    numbered = series.with_running_sum("place", F.lit(1)).rows
-    assert numbered.where(F.unix_micros("ts") != (F.col("place") - 1) * 500).isEmpty()
+    counted = series.with_running(sums={"earlier": F.lit(1)}, own_row=False)
+    rows = counted.descending().with_previous("id").rows
+    assert rows.where("earlier = id AND coalesce(previous.id, 100001) = id + 1").count() == 100_001
 
 
 def test_filtering_on_the_status_does_not_repeat_the_decoding(spark, odd_dir, explain):

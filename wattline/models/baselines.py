@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from wattline.functions.columns import with_value
 from wattline.functions.timestamps import hour_of_day
 from wattline.operators.filters import having
-from wattline.plans.series import rows_per_group
+from wattline.plans.crowds import find_crowds
 from wattline.sources.workspace import materialize
 
 GROUP = ["meter_id", "hour_of_day"]
@@ -48,15 +48,15 @@ def clipped_baseline(readings: DataFrame, sigmas: float = 3.0, max_passes: int =
     its passes on an array, after a single shuffle. Larger ones are aggregated anew for each pass.
     """
     values = _powers_by_hour(readings)
-    sizes = values.groupBy(*GROUP).agg(F.count("*").alias("value_count"))
-    is_crowded = F.col("value_count") > rows_per_group(readings.sparkSession)
-    crowded = materialize(sizes.where(is_crowded), "crowded-groups")
-    if crowded.isEmpty():
+    crowds = find_crowds(values, GROUP)
+    if crowds is None:
         return _clip_in_arrays(values, sigmas, max_passes)
 
-    small = _clip_in_arrays(values.join(crowded, GROUP, "left_anti"), sigmas, max_passes)
-    large = materialize(values.join(crowded, GROUP, "left_semi"), "crowded-values")
-    return small.unionByName(_clip_by_aggregation(large, crowded, sigmas, max_passes))
+    small = values.join(F.broadcast(crowds), GROUP, "left_anti")
+    large = materialize(values.join(F.broadcast(crowds), GROUP, "left_semi"), "crowded-values")
+    return _clip_in_arrays(small, sigmas, max_passes).unionByName(
+        _clip_by_aggregation(large, crowds, sigmas, max_passes)
+    )
 
 
 def _powers_by_hour(readings: DataFrame) -> DataFrame:
@@ -108,7 +108,7 @@ def _inliers(numbers: Column, sigmas: float) -> Column:
 
 
 def _clip_by_aggregation(
-    values: DataFrame, groups: DataFrame, sigmas: float, max_passes: int
+    values: DataFrame, crowds: DataFrame, sigmas: float, max_passes: int
 ) -> DataFrame:
     """The kept values of a group always form a range, so a pass only has to narrow that range."""
     reach = sigmas * F.col("deviation")
@@ -117,12 +117,12 @@ def _clip_by_aggregation(
         (F.col("min_kept") < low) | (F.col("max_kept") > high)
     )
 
-    ranges = groups.withColumns(
+    ranges = crowds.withColumnRenamed("row_count", "value_count").withColumns(
         {"rounds": F.lit(0), "low": F.lit(float("-inf")), "high": F.lit(float("inf"))}
     )
     for _ in range(max_passes + 1):
         figures = materialize(
-            values.join(ranges, GROUP)
+            values.join(F.broadcast(ranges), GROUP)
             .where(F.col("power").between(F.col("low"), F.col("high")))
             .groupBy(*GROUP, "value_count", "rounds")
             .agg(

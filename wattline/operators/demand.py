@@ -1,13 +1,13 @@
-"""Load studies for network planning: rolling figures, peaks and duration curves."""
+"""Load studies for network planning: hourly series, peaks and duration curves."""
 
-from datetime import datetime, timedelta
+from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattline.functions.labels import region_of
 from wattline.functions.numbers import percent_of
-from wattline.functions.timestamps import bucket_number, bucket_start, date_of, micros
+from wattline.functions.timestamps import bucket_number, bucket_start, date_of
 from wattline.operators.filters import having, within
 from wattline.operators.rollups import hourly_power
 from wattline.periods import HOUR, local_month
@@ -18,51 +18,6 @@ from wattline.policies import LOCAL_ZONE
 PEAK_TIE_W = 1e-6
 
 
-def rolling_power(readings: DataFrame, span: timedelta = HOUR) -> DataFrame:
-    """At each reading: count, mean and peak of the meter's power over the span up to it.
-
-    A sliding frame would aggregate its whole content anew for every row, which is quadratic for
-    a busy meter. Instead time is cut into blocks one span wide. A reading's window is then a
-    head of its own block plus a tail of the block before, and both are running aggregates.
-    """
-    own_block = bucket_number(span, "ts")
-    placed = readings.select(
-        "meter_id",
-        "power",
-        F.pmod(F.unix_micros("ts"), F.lit(micros(span))).alias("offset"),
-        F.posexplode(F.array(own_block, own_block + 1)).alias("blocks_ago", "block"),
-    )
-    is_own = F.col("blocks_ago") == 0
-
-    block = Window.partitionBy("meter_id", "block").rowsBetween(Window.unboundedPreceding, 0)
-    head = block.orderBy("offset", "blocks_ago")
-    tail = block.orderBy(F.desc("offset"), F.desc("blocks_ago"))
-
-    def both_parts(aggregate) -> tuple[Column, Column]:
-        return (
-            aggregate(F.when(is_own, F.col("power"))).over(head),
-            aggregate(F.when(~is_own, F.col("power"))).over(tail),
-        )
-
-    def total(parts: tuple[Column, Column]) -> Column:
-        return F.coalesce(parts[0], F.lit(0)) + F.coalesce(parts[1], F.lit(0))
-
-    figures = placed.withColumns(
-        {
-            "power_count": total(both_parts(F.count)),
-            "power_sum": total(both_parts(F.sum)),
-            "peak_power": F.greatest(*both_parts(F.max)),
-        }
-    )
-    return figures.where(is_own).select(
-        "meter_id",
-        F.timestamp_micros(F.col("block") * micros(span) + F.col("offset")).alias("ts"),
-        "power_count",
-        F.try_divide("power_sum", "power_count").alias("avg_power"),
-        "peak_power",
-    )
-
-
 def hourly_gap_fill(readings: DataFrame) -> DataFrame:
     """An unbroken hourly power series per meter, with missing hours on a straight line."""
     by_hour = Window.partitionBy("meter_id").orderBy("hour")

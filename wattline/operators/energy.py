@@ -62,13 +62,12 @@ def advance_registers(
     clock is earlier than `not_before`; without any clock, a meter's first sample only sets it.
     """
     floor = F.lit(not_before).cast("timestamp")
-    clock = F.greatest("_latest_earlier", "clock", floor)
+    clock = F.greatest("_latest", "clock", floor)
     is_late = F.coalesce(F.col("ts") <= clock, F.lit(False))
     step = F.when(~is_late, kilowatt_hours("power", hours_between(clock, "ts")))
 
-    counted = samples.with_earlier_max("_latest_earlier", "ts", lookup=state).with_running_sum(
-        "_counted", F.coalesce(step, F.lit(0.0))
-    )
+    clocked = samples.with_running(maxima={"_latest": F.col("ts")}, own_row=False, lookup=state)
+    counted = clocked.with_running(sums={"_counted": step})
     energy = F.coalesce("register", F.lit(0.0)) + F.col("_counted")
     return counted.rows.select(*samples.columns, is_late.alias("is_late"), energy.alias("energy"))
 

@@ -11,7 +11,7 @@ from wattline.operators.fleet import reading_gaps
 from wattline.periods import HOUR, MINUTE
 from wattline.plans.ranks import exact_percentiles
 from wattline.plans.runs import find_runs
-from wattline.plans.series import Series, are_few
+from wattline.plans.series import Series
 from wattline.sources.workspace import materialize
 
 # The normal ranges, in volts and hertz. Values on a limit are normal.
@@ -115,12 +115,11 @@ def _crowded_silences(silences: DataFrame, thresholds: DataFrame) -> DataFrame:
     )
     is_out = F.col("silent") >= F.col("needed")
     was_out = F.col("silent") - F.col("change") >= F.col("needed")
-    in_order = Series.unsliced if are_few(silences) else Series.by_time
     swept = (
-        in_order(changes, ["substation_id"], "ts")
-        .with_running_sum("silent", F.col("change"), lookup=thresholds)
+        Series.by_number(changes, ["substation_id"], "ts")
+        .with_running(sums={"silent": F.col("change")}, lookup=thresholds)
         .transform(lambda rows: rows.where(is_out | was_out))
-        .with_running_sum("outage_no", (~was_out).cast("int"))
+        .with_running(sums={"outage_no": (~was_out).cast("int")})
     )
     return (
         swept.rows.groupBy("substation_id", "outage_no")

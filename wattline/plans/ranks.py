@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattline.functions.numbers import div
-from wattline.plans.series import Series, are_few
+from wattline.plans.series import Series
 from wattline.sources.workspace import checkpoint, materialize
 
 # `monotonically_increasing_id` counts the rows of a partition in its lower 33 bits.
@@ -29,8 +29,8 @@ def exact_percentiles(
         rows.where(value.isNotNull()).groupBy(*keys, value.alias("value")).count(), "value-counts"
     )
     totals = counts.groupBy(*keys).agg(F.sum("count").alias("value_count"))
-    series = (Series.unsliced if are_few(counts) else Series.by_number)(counts, keys, "value")
-    ranked = series.with_running_sum("reached", F.col("count"), lookup=totals).rows
+    series = Series.by_number(counts, keys, "value")
+    ranked = series.with_running(sums={"reached": F.col("count")}, lookup=totals).rows
 
     below, total = F.col("reached") - F.col("count"), F.col("value_count")
     first = F.when(below == 0, 0).otherwise(div(100 * below, total) + 1)

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from wattline.functions.timestamps import micros, micros_between
-from wattline.plans.series import SLICE_COLUMNS, Series
+from wattline.plans.series import Series
 
 Combiners = Mapping[str, Callable[[str], Column]]
 
@@ -55,9 +55,9 @@ def find_runs(
     )
 
     # Inner fragments are finished runs, and pass through in a group of their own slice.
-    home = F.when(~F.col("_at_edge"), F.struct(*SLICE_COLUMNS))
+    own_slice = F.struct(*series.slice_key)
+    home = F.when(~F.col("_at_edge"), own_slice)
     across = Window.partitionBy(*series.keys, "_home").orderBy("run_start")
-    own_slice = F.struct(*SLICE_COLUMNS)
     crosses_slices = own_slice != F.lag(own_slice).over(across)
     fragments = fragments.withColumn("_home", home).withColumn(
         "_continues", crosses_slices & continues(across)

@@ -1,182 +1,191 @@
-"""Ordered per-key computations that never put a whole key into one task.
+"""Ordered per-key computations that never put a large key into one task.
 
 A window partitioned by meter would send the busiest meter's entire history through one task.
 A `Series` cuts each key's rows into consecutive *slices* instead. Windows run inside a slice,
 and what a row needs from earlier slices comes from a summary with one row per slice.
 
 A slice is a fixed block, such as a day. A block with too many rows is cut again into equal
-pieces, as many as its row count calls for, so slices stay small as the data grows.
+pieces, narrow enough for its densest stretch, so slices stay small as the data grows.
 """
 
-from collections.abc import Callable, Sequence
+import operator
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
-from typing import Self
+from typing import NamedTuple, Self
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from wattline.functions.timestamps import bucket_number
 from wattline.periods import DAY
+from wattline.plans.crowds import find_crowds, rows_per_group
+from wattline.sources.workspace import materialize
 
-SLICE_COLUMNS = ("_block", "_piece")
+# A crowded block's density is measured in this many equal stretches.
+_STRETCHES = 4096
 
-GROUP_ROWS_SETTING = "spark.wattline.rowsPerGroup"
-DEFAULT_GROUP_ROWS = 100_000
 
-# Only this many of the fullest blocks are cut, which bounds the broadcast. Any other block
-# stays one slice; it cannot hold more than a ten-thousandth of the rows.
-MOST_CROWDED_GROUPS = 10_000
+class _Carry(NamedTuple):
+    """How a column is made of a value from inside its slice and one from the slices before."""
 
-
-def rows_per_group(spark: SparkSession) -> int:
-    """How many rows of one key a single task should handle."""
-    return int(spark.conf.get(GROUP_ROWS_SETTING, str(DEFAULT_GROUP_ROWS)))
-
-
-def are_few(stored: DataFrame) -> bool:
-    """Whether cached or written rows, which are cheap to count, could all go through one task."""
-    return stored.count() <= rows_per_group(stored.sparkSession)
+    inside: Column
+    summary: Column
+    carried: Callable[[str], Column]
+    merge: Callable[[Column, Column], Column]
 
 
 @dataclass(frozen=True)
 class Series:
-    """Rows with non-null `keys`, a non-null `order` that is unique per key, and their slices."""
+    """Rows with non-null `keys`, a non-null `order` that is unique per key, and their slices.
+
+    The `slices` columns rise with the order. Without any, each key is a single slice.
+    """
 
     rows: DataFrame
     keys: tuple[str, ...]
     order: str
-    is_sliced: bool = True
+    slices: tuple[str, ...] = ()
+    direction: Callable[[str], Column] = F.asc
 
     @classmethod
     def by_time(cls, rows: DataFrame, keys: Sequence[str] = ("meter_id",), ts: str = "ts") -> Self:
         """A series in timestamp order, with one block per UTC day."""
-        return cls._cut(rows, keys, ts, F.unix_micros(ts), bucket_number(DAY, ts))
+        blocked = rows.withColumn("_block", bucket_number(DAY, ts))
+        return cls(blocked, tuple(keys), ts, ("_block",))._cut_crowds(F.unix_micros(ts))
 
     @classmethod
-    def by_number(cls, rows: DataFrame, keys: Sequence[str], number: str) -> Self:
-        """A series in numeric order, with blocks that double in width away from zero."""
-        value = F.col(number).cast("double")
-        block = F.floor(F.signum(value) * F.log2(1 + F.abs(value)))
-        return cls._cut(rows, keys, number, value, block)
+    def by_number(cls, rows: DataFrame, keys: Sequence[str], order: str) -> Self:
+        """A series in numeric order, for rows that are cheap to read and often few per key.
 
-    @classmethod
-    def unsliced(cls, rows: DataFrame, keys: Sequence[str], order: str) -> Self:
-        """A series with one slice per key, for rows that are known to be few."""
-        single_slice = dict.fromkeys(SLICE_COLUMNS, F.lit(0))
-        return cls(rows.withColumns(single_slice), tuple(keys), order, is_sliced=False)
+        It is sliced only if some key is crowded, in blocks that double in width away from zero.
+        """
+        if find_crowds(rows, keys) is None:
+            return cls.unsliced(rows, keys, order)
+        value = F.col(order).cast("double")
+        blocked = rows.withColumn("_block", F.floor(F.signum(value) * F.log2(1 + F.abs(value))))
+        return cls(blocked, tuple(keys), order, ("_block",))._cut_crowds(value)
 
     @classmethod
-    def _cut(
-        cls, rows: DataFrame, keys: Sequence[str], order: str, position: Column, block: Column
-    ) -> Self:
-        blocked = rows.withColumn("_block", block)
-        crowded = (
-            blocked.groupBy(*keys, "_block")
-            .agg(
-                F.ceil(F.count("*") / rows_per_group(rows.sparkSession)).alias("_pieces"),
-                F.min(position).alias("_low"),
-                F.max(position).alias("_high"),
-            )
-            .where(F.col("_pieces") > 1)
-            .orderBy(F.desc("_pieces"), *keys, "_block")
-            .limit(MOST_CROWDED_GROUPS)
-        )
-        piece = F.coalesce(F.width_bucket(position, "_low", "_high", "_pieces"), F.lit(0))
-        sliced = blocked.join(F.broadcast(crowded), [*keys, "_block"], "left").select(
-            *blocked.columns, piece.alias("_piece")
-        )
-        return cls(sliced, tuple(keys), order)
+    def unsliced(cls, rows: DataFrame, keys: Sequence[str], order: str) -> Self:
+        """A series with one slice per key, for keys that are known to have few rows."""
+        return cls(rows, tuple(keys), order)
 
     @property
     def columns(self) -> list[str]:
         """The rows' own columns."""
-        return [name for name in self.rows.columns if name not in SLICE_COLUMNS]
+        return [name for name in self.rows.columns if name not in self.slices]
 
     @property
     def slice_key(self) -> list[str]:
         """The columns that identify a slice."""
-        return [*self.keys, *SLICE_COLUMNS]
+        return [*self.keys, *self.slices]
 
     @property
     def within_slice(self) -> WindowSpec:
         """The ordered window over the rows of one slice."""
-        return Window.partitionBy(*self.slice_key).orderBy(self.order)
+        return Window.partitionBy(*self.slice_key).orderBy(self.direction(self.order))
 
     def transform(self, change: Callable[[DataFrame], DataFrame]) -> Self:
         """Filter the rows or add columns, keeping the slices."""
         return replace(self, rows=change(self.rows))
 
+    def descending(self) -> Self:
+        """The same series from its greatest `order` down."""
+        return replace(self, direction=F.desc)
+
     def with_previous(self, *columns: str, lookup: DataFrame | None = None) -> Self:
         """Add `previous`: a struct of the preceding row's columns, null in a key's first row.
 
         `lookup`, here and below, has at most one row per key. Its columns are added by way of
         the slice summary, which spares the rows a skewed join of their own.
         """
-        last_row = F.struct(*[F.max_by(name, self.order).alias(name) for name in columns])
-        return self._combine(
-            "previous",
+        of_last_row = F.max_by if self.direction is F.asc else F.min_by
+        carry = _Carry(
             inside=F.lag(F.struct(*columns)).over(self.within_slice),
-            summary=last_row,
-            carried=F.lag("_summary").over(self._across_slices),
+            summary=F.struct(*[of_last_row(name, self.order).alias(name) for name in columns]),
+            carried=lambda summary: F.lag(summary).over(self._across_slices),
             merge=F.coalesce,
-            lookup=lookup,
         )
+        return self._with_carries({"previous": carry}, lookup)
 
-    def with_earlier_max(self, name: str, value: str, lookup: DataFrame | None = None) -> Self:
-        """Add the greatest value among all preceding rows, null in a key's first row."""
-        return self._combine(
-            name,
-            inside=F.max(value).over(_up_to(self.within_slice, -1)),
-            summary=F.max(value),
-            carried=F.max("_summary").over(_up_to(self._across_slices, -1)),
-            merge=F.greatest,
-            lookup=lookup,
-        )
+    def with_running(
+        self,
+        sums: Mapping[str, Column] | None = None,
+        maxima: Mapping[str, Column] | None = None,
+        own_row: bool = True,
+        lookup: DataFrame | None = None,
+    ) -> Self:
+        """Add sums and maxima over all preceding rows, and by default the row itself.
 
-    def with_running_sum(self, name: str, value: Column, lookup: DataFrame | None = None) -> Self:
-        """Add the sum of a non-null value over all rows up to and including each row."""
-        return self._combine(
-            name,
-            inside=F.sum(value).over(_up_to(self.within_slice, Window.currentRow)),
-            summary=F.sum(value),
-            carried=F.sum("_summary").over(_up_to(self._across_slices, -1)),
-            merge=lambda inside, carried: inside + F.coalesce(carried, F.lit(0)),
-            lookup=lookup,
-        )
+        Nulls are skipped. Without any value a sum is 0 and a maximum is null.
+        """
+        so_far = self.within_slice.rowsBetween(Window.unboundedPreceding, 0 if own_row else -1)
+        earlier_slices = self._across_slices.rowsBetween(Window.unboundedPreceding, -1)
+
+        def summed(value: Column) -> _Carry:
+            return _Carry(
+                inside=F.coalesce(F.sum(value).over(so_far), F.lit(0)),
+                summary=F.sum(value),
+                carried=lambda summary: F.coalesce(F.sum(summary).over(earlier_slices), F.lit(0)),
+                merge=operator.add,
+            )
+
+        def greatest(value: Column) -> _Carry:
+            return _Carry(
+                inside=F.max(value).over(so_far),
+                summary=F.max(value),
+                carried=lambda summary: F.max(summary).over(earlier_slices),
+                merge=F.greatest,
+            )
+
+        carries = {name: summed(value) for name, value in (sums or {}).items()}
+        carries |= {name: greatest(value) for name, value in (maxima or {}).items()}
+        return self._with_carries(carries, lookup)
 
     @property
     def _across_slices(self) -> WindowSpec:
-        return Window.partitionBy(*self.keys).orderBy(*SLICE_COLUMNS)
+        return Window.partitionBy(*self.keys).orderBy(*map(self.direction, self.slices))
 
-    def _combine(
-        self,
-        name: str,
-        inside: Column,
-        summary: Column,
-        carried: Column,
-        merge: Callable[[Column, Column], Column],
-        lookup: DataFrame | None,
-    ) -> Self:
-        """Merge a value from inside each slice with one carried over from the slices before."""
-        if not self.is_sliced:
-            rows = self.rows if lookup is None else self.rows.join(lookup, list(self.keys), "left")
-            return replace(self, rows=rows.withColumn(name, inside))
-
-        carries = (
-            self.rows.groupBy(*self.slice_key)
-            .agg(summary.alias("_summary"))
-            .select(*self.slice_key, carried.alias("_carried"))
-        )
-        if lookup is not None:
-            carries = carries.join(lookup, list(self.keys), "left")
-        rows = (
-            self.rows.withColumn(name, inside)
-            .join(carries, self.slice_key)
-            .withColumn(name, merge(F.col(name), F.col("_carried")))
-            .drop("_carried")
-        )
-        return replace(self, rows=rows)
+    def _with_carries(self, carries: Mapping[str, _Carry], lookup: DataFrame | None) -> Self:
+        def looked_up(rows: DataFrame) -> DataFrame:
+            return rows if lookup is None else rows.join(lookup, list(self.keys), "left")
 
+        inside = {name: carry.inside for name, carry in carries.items()}
+        if not self.slices:
+            return replace(self, rows=looked_up(self.rows).withColumns(inside))
 
-def _up_to(window: WindowSpec, offset: int) -> WindowSpec:
-    return window.rowsBetween(Window.unboundedPreceding, offset)
+        summaries = self.rows.groupBy(*self.slice_key).agg(
+            *[carry.summary.alias(name) for name, carry in carries.items()]
+        )
+        carried = F.struct(*[carry.carried(name).alias(name) for name, carry in carries.items()])
+        incoming = looked_up(summaries.select(*self.slice_key, carried.alias("_carried")))
+        merged = {
+            name: carry.merge(F.col(name), F.col("_carried")[name])
+            for name, carry in carries.items()
+        }
+        # The window leaves the rows partitioned and sorted just as a merge join needs them.
+        rows = self.rows.withColumns(inside).join(incoming.hint("merge"), self.slice_key)
+        return replace(self, rows=rows.withColumns(merged).drop("_carried"))
+
+    def _cut_crowds(self, position: Column) -> Self:
+        """Cut crowded slices into pieces by `position`, the order as a number."""
+        key = self.slice_key
+        extent = F.min(position).alias("_low"), F.max(position).alias("_high")
+        if (crowds := find_crowds(self.rows, key, *extent)) is None:
+            return self
+
+        def piece_among(pieces: Column | int) -> Column:
+            return F.width_bucket(position, "_low", "_high", pieces)
+
+        pieces_needed = F.max("_rows") * _STRETCHES / rows_per_group(self.rows.sparkSession)
+        cuts = materialize(
+            self.rows.join(F.broadcast(crowds), key)
+            .groupBy(*key, "_low", "_high", piece_among(_STRETCHES))
+            .agg(F.count("*").alias("_rows"))
+            .groupBy(*key, "_low", "_high")
+            .agg(F.ceil(pieces_needed).alias("_pieces")),
+            "cuts",
+        )
+        piece = F.coalesce(piece_among(F.col("_pieces")), F.lit(0)).alias("_piece")
+        rows = self.rows.join(F.broadcast(cuts), key, "left").select(*self.rows.columns, piece)
+        return replace(self, rows=rows, slices=(*self.slices, "_piece"))

@@ -4,7 +4,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wattline.operators import consumption, demand, energy, load_bands
+from wattline.operators import consumption, demand, energy, load_bands, rolling
 from wattline.periods import local_date
 from wattline.policies import LOCAL_ZONE
 from wattline.queries.snapshot import AS_OF
@@ -51,7 +51,7 @@ def band_consumption(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rolling_power(spark: SparkSession, data_dir: str) -> DataFrame:
     """A meter's last-hour figures as they stood at each of its readings."""
-    return demand.rolling_power(Dataset(spark, data_dir)["meter_readings"])
+    return rolling.rolling_power(Dataset(spark, data_dir)["meter_readings"])
 
 
 def hourly_gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:
