@@ -115,7 +115,7 @@ def _examine(members: Column) -> Column:
     )
     has_members = reduce(and_, [members[key].isNotNull() for key in WIRE_KEYS.values()])
 
-    def judge(reading: Column) -> Column:
+    def conclude(reading: Column) -> Column:
         fits = [
             reading[name].isNotNull() | F.is_variant_null(measure)
             for name, measure in zip(MEASURES, measures, strict=True)
@@ -130,7 +130,7 @@ def _examine(members: Column) -> Column:
         ).otherwise(OK)
         return with_value(status, lambda found: _outcome(found, F.when(found == OK, reading)))
 
-    return with_value(values.cast(_READING), judge)
+    return with_value(values.cast(_READING), conclude)
 
 
 def _members(key_type: str, measure_type: str) -> str:

@@ -37,7 +37,7 @@ def shifted(ts: ColumnOrName, span: timedelta) -> Column:
 
 
 def micros_between(earlier: ColumnOrName, later: ColumnOrName) -> Column:
-    """Elapsed microseconds; negative if the instants are the other way round."""
+    """Elapsed microseconds; negative if `later` comes first."""
     return F.unix_micros(later) - F.unix_micros(earlier)
 
 

@@ -55,6 +55,8 @@ def compact_table(
     """
     table.recover()
     due = table.chunk_sizes().where(~F.col("is_compressed"))
+    if horizon := table.horizon():
+        due = due.where(F.col("chunk_start") >= horizon)
     if as_of is not None:
         due = older_than(due, as_of, age)
     chunks = sorted(due.select("chunk", "size_bytes").collect())

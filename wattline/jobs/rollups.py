@@ -93,11 +93,9 @@ def refresh_rollup(
     Only the raw chunks and rollup chunks that the window touches are read. Other buckets stay as
     they are, and so do those whose raw readings have expired.
     """
-    readings.recover()
     width = bucket_width(table)
-    period = (window or refresh_window(table)).whole_buckets(as_of, width)
-    if horizon := readings.horizon():
-        period = Period(max(period.start, ceil_to(horizon, width)), period.end)
+    wanted = (window or refresh_window(table)).whole_buckets(as_of, width)
+    period = _unexpired(wanted, readings, width)
     if period.start >= period.end:
         return
 
@@ -114,10 +112,8 @@ def repair_rollup(readings: TimeTable, table: TimeTable, before: datetime) -> Da
     A bucket is stale if it counts fewer readings than the raw table holds. Returns the repaired
     buckets with `late_rows`, `was_missing` and `old_avg_power`.
     """
-    readings.recover()
-    table.recover()
     width = bucket_width(table)
-    period = Period(end=ceil_to(before, width))
+    period = _unexpired(Period(end=ceil_to(before, width)), readings, width)
     current = rollup(within(readings.read(), period), width)
     stale = stale_buckets(within(table.read(), period, "bucket"), current)
     repairs = materialize(stale, "repairs")
@@ -143,3 +139,11 @@ def expire_readings(
     for table in rollups:
         repair_rollup(readings, table, horizon)
     return readings.expire(horizon)
+
+
+def _unexpired(period: Period, readings: TimeTable, width: timedelta) -> Period:
+    """The part of a period whose buckets still have all their raw readings."""
+    if not (horizon := readings.horizon()):
+        return period
+    first_whole = ceil_to(horizon, width)
+    return Period(max(period.start or first_whole, first_whole), period.end)

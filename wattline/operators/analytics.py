@@ -9,6 +9,7 @@ from wattline.functions.timestamps import date_of, start_of_month, time_bucket,
 from wattline.operators.filters import of_meter, within
 from wattline.operators.rollups import rollup
 from wattline.periods import HOUR, QUARTER_HOUR, WEEK, Period, since_midnight, trailing
+from wattline.plans.ranks import in_time_order
 from wattline.policies import LOCAL_ZONE
 
 
@@ -18,7 +19,7 @@ def hourly_avg_today(readings: DataFrame, as_of: datetime, zone: str = "UTC") ->
         within(readings, since_midnight(as_of, zone))
         .groupBy(time_bucket(HOUR, "ts").alias("hour_start"))
         .agg(F.avg("power").alias("avg_power"))
-        .orderBy("hour_start")
+        .transform(in_time_order, "hour_start")
     )
 
 
@@ -64,7 +65,7 @@ def meter_series_raw(
 ) -> DataFrame:
     """One meter's mean power per bucket. The first bucket counts only readings inside the span."""
     recent = within(of_meter(readings, meter_id), trailing(as_of, span))
-    return rollup(recent, width).select("meter_id", "bucket", "avg_power").orderBy("bucket")
+    return in_time_order(rollup(recent, width).select("meter_id", "bucket", "avg_power"), "bucket")
 
 
 def meter_series_rollup(
@@ -72,7 +73,8 @@ def meter_series_rollup(
 ) -> DataFrame:
     """The same series from a rollup. It lacks the bucket that the span's start cuts through."""
     recent = within(of_meter(rolled_up, meter_id), trailing(as_of, span), "bucket")
-    return recent.select("meter_id", "bucket", "avg_power").orderBy("bucket")
+    series = recent.select("meter_id", "bucket", "avg_power")
+    return series.repartition("meter_id").sortWithinPartitions("bucket")
 
 
 def daily_energy_raw(readings: DataFrame, as_of: datetime, zone: str = LOCAL_ZONE) -> DataFrame:
@@ -82,7 +84,7 @@ def daily_energy_raw(readings: DataFrame, as_of: datetime, zone: str = LOCAL_ZON
         .groupBy(date_of("ts", zone).alias("local_date"))
         .agg(F.sum("energy").alias("total_energy"))
         .select(F.col("local_date").cast("timestamp_ntz").alias("day_start"), "total_energy")
-        .orderBy("day_start")
+        .transform(in_time_order, "day_start")
     )
 
 
@@ -92,7 +94,7 @@ def daily_energy_rollup(rolled_up: DataFrame, as_of: datetime, zone: str = LOCAL
         within(rolled_up, trailing(as_of, WEEK), "bucket")
         .groupBy(date_of("bucket", zone).alias("local_date"))
         .agg(F.sum("total_energy").alias("total_energy"))
-        .orderBy("local_date")
+        .transform(in_time_order, "local_date")
     )
 
 

@@ -15,6 +15,7 @@ from wattline.functions.numbers import percent_of, rounded_mean
 from wattline.functions.timestamps import date_of, hour_of_day
 from wattline.operators.filters import within
 from wattline.periods import HOUR, MICROSECOND, WEEK, Period, local_day, local_month, trailing
+from wattline.plans.ranks import in_time_order
 from wattline.policies import LOCAL_ZONE
 
 _TRACED = ("power", "voltage", "energy")
@@ -65,7 +66,7 @@ def today_vs_yesterday(hourly: DataFrame, as_of: datetime, zone: str = LOCAL_ZON
             _sum_or_zero("today").alias("today_energy"),
             _sum_or_zero("yesterday").alias("yesterday_energy"),
         )
-        .orderBy("local_hour")
+        .transform(in_time_order, "local_hour")
     )
 
 
@@ -88,7 +89,7 @@ def weekly_trend(daily: DataFrame, as_of: datetime, zone: str = LOCAL_ZONE) -> D
         within(daily, trailing(as_of, WEEK), "bucket")
         .groupBy(date_of("bucket", zone).alias("local_date"))
         .agg(*_load_figures())
-        .orderBy("local_date")
+        .transform(in_time_order, "local_date")
     )
 
 

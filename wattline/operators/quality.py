@@ -85,13 +85,13 @@ def message_outcome_audit(messages: DataFrame, readings: DataFrame) -> DataFrame
     # Winners are matched by their unique id, so the copies of one reading need not meet.
     winners = offered.groupBy(*key).agg(F.min("message_id").alias("message_id"))
     fate = F.when(F.col("is_stored"), "already_stored").when(F.col("is_first"), "added")
-    judged = (
+    settled = (
         offered.join(stored, key, "left")
         .join(winners.select("message_id", F.lit(True).alias("is_first")), "message_id", "left")
         .withColumn("outcome", fate.otherwise("repeated"))
     )
     return (
-        stack([having(decoded, "outcome"), judged])
+        stack([having(decoded, "outcome"), settled])
         .groupBy("arrival_hour", "outcome")
         .agg(F.count("*").alias("message_count"), F.min("message_id").alias("first_message_id"))
     )

@@ -1,4 +1,4 @@
-"""Exact positions in sorted order, without sorting any group in a single task."""
+"""Sorted order and exact positions in it, without sorting any large group in a single task."""
 
 from collections.abc import Sequence
 from itertools import accumulate
@@ -41,6 +41,15 @@ def exact_percentiles(
     )
 
 
+def in_time_order(per_bucket: DataFrame, time_column: str) -> DataFrame:
+    """Sort an aggregate that has one row per time bucket.
+
+    The calendar, not the fleet, decides how many rows that is. Sorting them where they are merged
+    saves the sampling job and the further shuffle of a distributed sort.
+    """
+    return per_bucket.coalesce(1).sortWithinPartitions(time_column)
+
+
 def sort_and_number(rows: DataFrame, order: Sequence[Column], name: str) -> DataFrame:
     """Sort the rows and put each one's place, counted from 1, in a leading column.
 

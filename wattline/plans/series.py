@@ -55,7 +55,7 @@ class Series:
 
     @classmethod
     def by_number(cls, rows: DataFrame, keys: Sequence[str], order: str) -> Self:
-        """A series in numeric order, for rows that are cheap to read and often few per key.
+        """A series in the order of a number or time, for rows that are often few per key.
 
         It is sliced only if some key is crowded, in blocks that double in width away from zero.
         """

@@ -5,14 +5,14 @@ WITH silences AS {{gaps}}, instants AS (
   FROM instants LEFT JOIN silences
     ON instants.substation_id = silences.substation_id AND gap_start <= instant AND instant < gap_end
   GROUP BY ALL
-), judged AS (
+), rated AS (
   SELECT *, silent >= 3 AND 4 * silent >= listed AS is_out
   FROM levels
   JOIN (SELECT substation_id, count(*) AS listed FROM meters GROUP BY ALL) USING (substation_id)
 ), runs AS (
   SELECT *, lead(instant) OVER history AS next_instant,
          count(*) FILTER (NOT is_out) OVER history AS run
-  FROM judged
+  FROM rated
   WINDOW history AS (PARTITION BY substation_id ORDER BY instant)
 )
 SELECT substation_id, min(instant) AS outage_start, max(next_instant) AS outage_end,

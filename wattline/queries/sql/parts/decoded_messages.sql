@@ -33,7 +33,7 @@ WITH texts AS (
          bool_and(key IN ('meter_id', 'timestamp') OR type = 'NULL' OR number IS NOT NULL) AS fits
   FROM typed
   GROUP BY message_id
-), judged AS (
+), rated AS (
   SELECT message_id, received_at,
          topic = 'energy/meters' OR starts_with(topic, 'energy/meters/') AS on_topic,
          CASE WHEN payload IS NOT NULL AND text IS NULL THEN 'bad_encoding'
@@ -44,5 +44,5 @@ WITH texts AS (
               ELSE 'ok' END AS status
   FROM objects LEFT JOIN fields USING (message_id)
 )
-SELECT judged.*, meter_id, ts, power, voltage, amperage, frequency, energy
-FROM judged LEFT JOIN fields ON judged.message_id = fields.message_id AND status = 'ok'
+SELECT rated.*, meter_id, ts, power, voltage, amperage, frequency, energy
+FROM rated LEFT JOIN fields ON rated.message_id = fields.message_id AND status = 'ok'

@@ -136,7 +136,7 @@ class KeyedTable(ABC):
 
     def append(self, rows: DataFrame) -> None:
         """Add rows whose keys are known to be `absent`."""
-        writing.append(self._writer(rows), self.path)
+        writing.append(self._writer(self._gathered(rows)), self.path)
 
     def upsert(self, rows: DataFrame) -> None:
         """Add rows with unique, non-null keys, replacing stored rows that have the same key."""
@@ -151,7 +151,7 @@ class KeyedTable(ABC):
 
     def overwrite(self, rows: DataFrame) -> Self:
         """Replace the whole table. It cannot be opened again until the new one is complete."""
-        writing.overwrite(self._writer(rows), self._folder)
+        writing.overwrite(self._writer(self._gathered(rows)), self._folder)
         self._record_description()
         return self
 
@@ -196,7 +196,7 @@ class KeyedTable(ABC):
     ) -> None:
         stage = Workspace(self.spark, "change", parent=self._folder.child(STAGING_FOLDER))
         change = StagedChange(stage, sorted(chunks), emptied=[], batch_id=batch_id)
-        writing.quick_writer(rows.select(*self.columns)).save(change.rows_path)
+        writing.quick_writer(self._gathered(rows)).save(change.rows_path)
         if may_empty:
             filled = self.footprint(self._read_paths([change.rows_path])).chunks
             change = replace(change, emptied=sorted(set(chunks) - set(filled)))
@@ -214,18 +214,23 @@ class KeyedTable(ABC):
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         """Rows in key order let a filter on one meter skip most pages of a file."""
-        return writing.quick_writer(self._arranged(rows, self.key)).partitionBy("chunk")
+        return writing.quick_writer(self._sorted(rows, self.key)).partitionBy("chunk")
 
-    def _arranged(self, rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
-        """Rebalancing gathers a small chunk in one file and splits a large one over many tasks."""
-        chunked = rows.select(*self.columns, self.chunk_of_row().alias("chunk"))
+    def _gathered(self, rows: DataFrame) -> DataFrame:
+        """Rebalancing gathers a small chunk in one task and splits a large one over many."""
         slots = max(int(self.spark.conf.get("spark.sql.shuffle.partitions")), _MIN_WRITE_SLOTS)
-        return chunked.hint("rebalance", slots, "chunk").sortWithinPartitions("chunk", *order)
+        return self._with_chunk(rows).hint("rebalance", slots, "chunk").drop("chunk")
+
+    def _sorted(self, rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+        return self._with_chunk(rows).sortWithinPartitions("chunk", *order)
+
+    def _with_chunk(self, rows: DataFrame) -> DataFrame:
+        return rows.select(*self.columns, self.chunk_of_row().alias("chunk"))
 
     def _scan(self) -> DataFrame:
         rows = self.spark.read.schema(f"{self.schema}, chunk bigint").parquet(self.path)
         for change in StagedChange.pending_in(self._folder):
-            staged = self._read_paths([change.rows_path]).withColumn("chunk", self.chunk_of_row())
+            staged = self._with_chunk(self._read_paths([change.rows_path]))
             rows = rows.where(~F.col("chunk").isin(change.chunks)).unionByName(staged)
         return rows
 

@@ -114,7 +114,7 @@ class TimeTable(KeyedTable):
 
     def _compacting_writer(self, rows: DataFrame) -> DataFrameWriter:
         others = [name for name in self.key if name != self.time_column]
-        newest_first = self._arranged(rows, [F.desc(self.time_column), *others])
+        newest_first = self._sorted(rows, [F.desc(self.time_column), *others])
         writer = newest_first.write.format("parquet").option("compression", _COMPACT_CODEC)
         return writer.partitionBy("chunk")
 

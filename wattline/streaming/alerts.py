@@ -13,7 +13,7 @@ from wattline.streaming.job import StreamJob
 
 
 class LoadAlerts(StreamJob):
-    """Judges the first sample for each meter and time, however late, against stored baselines.
+    """Checks the first sample for each meter and time, however late, against stored baselines.
 
     The baselines are learned from `history` when the job first starts, and then stay fixed.
     """
@@ -26,9 +26,9 @@ class LoadAlerts(StreamJob):
         self.baselines = ShardedTable(self.spark, f"{folder}/baselines", USUAL_LOAD, GROUP)
         if not self.baselines.exists():
             self.baselines.overwrite(usual_load(history))
-        self.judged = TimeTable(
+        self.seen = TimeTable(
             self.spark,
-            f"{folder}/judged",
+            f"{folder}/seen",
             schema="meter_id string, ts timestamp",
             key=READING_KEY,
             time_column="ts",
@@ -50,12 +50,12 @@ class LoadAlerts(StreamJob):
         return stream.select("sample_id", "meter_id", "ts", "power")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        footprint = self.judged.footprint(batch)
+        footprint = self.seen.footprint(batch)
         first_copies = first_per_key(batch, READING_KEY, "sample_id")
-        with cached(self.judged.absent(first_copies, footprint)) as unseen:
-            # Alerts go first: a sample marked as judged is never looked at again.
+        with cached(self.seen.absent(first_copies, footprint)) as unseen:
+            # Alerts go first: a sample marked as seen is never looked at again.
             self.alerts.append_new(unusual_samples(unseen, self.baselines.read(), self.threshold))
-            self.judged.append(unseen)
+            self.seen.append(unseen)
 
     def result(self) -> DataFrame:
         return self.alerts.read().select(*self.alerts.columns)
