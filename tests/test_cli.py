@@ -85,6 +85,15 @@ def test_reports_and_ready_made_queries(run, odd_dir, tmp_path):
     assert first.startswith("15min - raw,")
 
 
+def test_a_layout_study_ends_in_reports_on_its_own_measurements(run, tmp_path):
+    sections = run(f"compare-layouts @history @study {AS_OF}", "section")
+    assert sorted(sections) == ["compression_ratio"] * 3 + ["performance"] * 12
+    header, *_ = csv_lines(tmp_path / "study/timings/compressed_3h.csv")
+    assert header == "query_name,execution_time_ms"
+    changes = csv_lines(tmp_path / "study/reports/query_changes")[1:]
+    assert [line.split(",")[1] for line in changes] == ["Q1", "Q2", "Q3", "Q4"]
+
+
 def test_a_bad_duration_is_refused(capsys):
     with pytest.raises(SystemExit):
         main(["setup", "source", "table", "--chunk-width", "soon"])

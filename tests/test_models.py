@@ -36,8 +36,14 @@ def data_dir(request, sample_dir, odd_dir):
     return sample_dir if request.param == "sample" else odd_dir
 
 
-def true_profiles(data_dir):
+def read_in_pandas(data_dir):
+    """Ids are kept as Arrow strings, as pandas would group its own only up to a NUL character."""
     rows = pd.read_parquet(f"{data_dir}/meter_readings.parquet")
+    return rows.astype({"meter_id": "string[pyarrow]"})
+
+
+def true_profiles(data_dir):
+    rows = read_in_pandas(data_dir)
     means = rows.groupby(["meter_id", rows["ts"].dt.hour])["power"].mean().unstack().dropna()
     return means.div(np.linalg.norm(means, axis=1), axis=0).dropna()
 
@@ -91,7 +97,7 @@ def test_clusters_are_tight_and_their_means_are_stored(spark, sample_dir, tmp_pa
     means = points.groupby(members["cluster_id"]).mean()
     to_means = np.linalg.norm(points.to_numpy()[:, None] - means.to_numpy(), axis=2)
 
-    assert members.index.equals(points.index)
+    assert list(members.index) == list(points.index)
     assert list(means.index) == [0, 1, 2, 3, 4]
     assert (members["peak_hour"] == points.idxmax(axis=1)).all()
     assert np.allclose(members["distance"], to_means.min(axis=1))
@@ -245,7 +251,7 @@ def test_clipping_stops_after_its_last_pass(spark, request, is_crowded):
 
 
 def test_active_meter_estimates_are_close(spark, data_dir):
-    rows = pd.read_parquet(f"{data_dir}/meter_readings.parquet")
+    rows = read_in_pandas(data_dir)
     days = dict(list(rows.groupby([rows["meter_id"].str[:1], rows["ts"].dt.date])["meter_id"]))
     estimates = rows_of(health.approx_active_meters(spark, data_dir))
     assert sorted(row[:2] for row in estimates) == sorted(days)
@@ -267,7 +273,7 @@ def test_sketches_of_a_large_fleet_stay_small_and_accumulate_by_day(spark, tmp_p
 
 
 def test_percentile_estimates_are_close_in_rank(spark, data_dir):
-    rows = pd.read_parquet(f"{data_dir}/meter_readings.parquet").dropna(subset="power")
+    rows = read_in_pandas(data_dir).dropna(subset="power")
     days = dict(list(rows.groupby([rows["meter_id"].str[:1], rows["ts"].dt.date])["power"]))
     estimates = rows_of(demand.approx_power_percentiles(Dataset(spark, data_dir)["meter_readings"]))
     assert sorted(row[:2] for row in estimates) == sorted(days)

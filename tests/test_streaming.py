@@ -5,6 +5,7 @@ import threading
 import time
 from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
+from datetime import UTC, datetime
 
 import pytest
 from pyspark.sql import functions as F
@@ -122,6 +123,17 @@ def test_pending_messages_are_stored_on_shutdown(spark, tmp_path):
     assert sorted_rows(running.result().result(), "meter_id") == [("a",), ("b",)]
 
 
+def test_ingest_can_compact_old_chunks_between_batches(spark, tmp_path):
+    times = [NOON, datetime.now(UTC)]
+    rows = [(number, NOON, TOPIC, payload("a", ts)) for number, ts in enumerate(times)]
+    write_parquet(tmp_path / "feed/messages", schemas.MESSAGES, rows)
+    table = readings_table(spark, str(tmp_path / "readings"))
+    job = Ingest(table, str(tmp_path / "ingest"), compact_after=24 * HOUR)
+    job.drain(read_feed(spark, str(tmp_path / "feed"), schemas.MESSAGES))
+    assert [row[-1] for row in sorted_rows(table.chunk_sizes())] == [True, False]
+    assert sorted_rows(job.result(), "ts") == list(zip(times))
+
+
 def test_a_session_moves_on_to_the_next_day_and_a_late_message_joins_two(spark, tmp_path):
     evening = at("2024-01-30 23:00")
     arrivals = [evening, evening + 2 * HOUR, evening + 6 * HOUR, evening + 4 * HOUR]

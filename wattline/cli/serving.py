@@ -56,8 +56,8 @@ def scan(
     zone: str = LOCAL_ZONE,
 ) -> DataFrame:
     """Show the readings of a time range, reading only the chunks that overlap it."""
-    rows = read_readings(spark, readings)
-    return analytics.readings_in_period(rows, Period(start, end), meter, zone)
+    period = Period(start, end)
+    return analytics.readings_in_period(read_readings(spark, readings, period), period, meter, zone)
 
 
 def panel(

@@ -46,9 +46,11 @@ def ingest(
     drain: bool = False,
     every: timedelta = TRIGGER_INTERVAL,
     files_per_batch: int | None = None,
+    compact_after: timedelta | None = None,
 ) -> None:
     """Store the readings in a message feed; the folder gets the checkpoint and bad messages."""
-    job = Ingest(TimeTable.find(spark, table) or readings_table(spark, table), folder)
+    readings = TimeTable.find(spark, table) or readings_table(spark, table)
+    job = Ingest(readings, folder, compact_after)
     _run(job, read_feed(spark, feed, schemas.MESSAGES, files_per_batch), drain, every)
 
 

@@ -111,8 +111,9 @@ def expire(
 def compare_layouts(
     spark: SparkSession, readings: str, folder: str, *, as_of: datetime | None = None
 ) -> DataFrame:
-    """Time the standard queries on three chunk layouts, before and after compaction."""
-    return layout_study.compare_layouts(read_readings(spark, readings), folder, or_now(as_of))
+    """Time the standard queries on three layouts before and after compaction, and report on it."""
+    layout_study.compare_layouts(read_readings(spark, readings), folder, or_now(as_of))
+    return layout_study.report_on_layouts(spark, folder)
 
 
 def compare_rollups(

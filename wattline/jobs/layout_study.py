@@ -1,7 +1,4 @@
-"""Measuring what chunk layouts, compaction and rollups do for the standard queries.
-
-The timing and size files that these jobs write are what `jobs.reports` compares.
-"""
+"""Measuring what chunk layouts, compaction and rollups do for the standard queries."""
 
 import time
 from collections.abc import Iterable, Mapping, Sequence
@@ -11,14 +8,15 @@ from itertools import product
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattline.jobs.compaction import compact_tables
+from wattline.jobs import reports
+from wattline.jobs.compaction import compact_tables, recorded_sizes
 from wattline.jobs.loading import copy_to_layouts
 from wattline.jobs.rollups import store_with_rollups
 from wattline.operators import analytics
 from wattline.operators.measurements import RAW_SUFFIX, ROLLUP_SUFFIX
 from wattline.policies import RESOLUTIONS, TIMING_FILE_PREFIXES
 from wattline.schemas import TIMING_LINE
-from wattline.sources.csv_files import write_csv
+from wattline.sources.csv_files import read_timing_files, write_csv
 from wattline.sources.dataset import read_parquet
 from wattline.sources.filesystem import Folder
 from wattline.sources.writing import overwrite, quick_writer
@@ -56,6 +54,22 @@ def compare_layouts(readings: DataFrame, folder: str, as_of: datetime) -> DataFr
     return _digests(spark, f"{folder}/answers", "layout string, phase string, query_no int", asked)
 
 
+def report_on_layouts(spark: SparkSession, folder: str, run_id: int = 0) -> DataFrame:
+    """Write all reports on the timing and size files that `compare_layouts` left in a folder.
+
+    Returns the detailed report on what compaction did to times and sizes.
+    """
+    destination = f"{folder}/reports"
+    files = read_timing_files(spark, f"{folder}/timings", run_id)
+    lines = reports.import_timing_files(files, destination)
+    timings = lines.where("is_valid").withColumnRenamed("line_no", "seq")
+    sizes = recorded_sizes(spark, folder, run_id)
+    reports.report_timings(timings, destination)
+    reports.report_query_changes(timings, destination)
+    reports.report_storage_efficiency(sizes, destination)
+    return reports.report_compression_impact(timings, sizes, destination)
+
+
 def compare_rollups(readings: DataFrame, folder: str, meter_id: str, as_of: datetime) -> DataFrame:
     """Store the readings and their rollups, and time one meter's three series from both.
 

@@ -99,7 +99,7 @@ def refresh_rollup(
     if period.start >= period.end:
         return
 
-    fresh = rollup(within(readings.read(), period), width)
+    fresh = rollup(within(readings.read(period), period), width)
     outside = (F.col("bucket") < period.start) | (F.col("bucket") >= period.end)
     table.rewrite(
         table.chunks_overlapping(period), lambda stored: stored.where(outside).unionByName(fresh)
@@ -114,8 +114,8 @@ def repair_rollup(readings: TimeTable, table: TimeTable, before: datetime) -> Da
     """
     width = bucket_width(table)
     period = _unexpired(Period(end=ceil_to(before, width)), readings, width)
-    current = rollup(within(readings.read(), period), width)
-    stale = stale_buckets(within(table.read(), period, "bucket"), current)
+    current = rollup(within(readings.read(period), period), width)
+    stale = stale_buckets(within(table.read(period), period, "bucket"), current)
     repairs = materialize(stale, "repairs")
     table.upsert(repairs)
     return repairs

@@ -1 +1,5 @@
-"""Analytics as functions from DataFrames to DataFrames."""
+"""Analytics as functions from DataFrames to DataFrames.
+
+Most only build a plan. Those that order a meter's readings first run one counting job to find
+the hot meters, and a few keep an intermediate result in scratch space.
+"""

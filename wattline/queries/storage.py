@@ -138,7 +138,9 @@ def scan_time_range(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF)
     readings = Dataset(spark, data_dir)["meter_readings"]
     tables = copy_to_layouts(readings, Workspace(spark, "layouts").path)
     yesterday = local_day(as_of, LOCAL_ZONE, days_back=1)
-    scans = {name: readings_in_period(table.read(), yesterday) for name, table in tables.items()}
+    scans = {
+        name: readings_in_period(table.read(yesterday), yesterday) for name, table in tables.items()
+    }
     return stack_labelled(scans, "layout")
 
 

@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wattline.sources.filesystem import Folder
@@ -36,3 +37,18 @@ def read_csv(
     """Read CSV files under a declared schema. A wrong header or a damaged record is an error."""
     reader = spark.read.schema(schema).options(**_DIALECT, lineSep=line_end)
     return reader.csv(path, multiLine=True, enforceSchema=False, mode="FAILFAST")
+
+
+def read_timing_files(spark: SparkSession, folder: str, run_id: int) -> DataFrame:
+    """The CSV files under a folder, each whole, as rows for `operators.timing_files`.
+
+    A part file that Spark wrote goes by the name of its folder.
+    """
+    reader = spark.read.options(recursiveFileLookup=True, pathGlobFilter="*.csv")
+    path = F.col("_metadata.file_path")
+    return reader.text(folder, wholetext=True).select(
+        F.xxhash64(path).alias("file_id"),
+        F.lit(run_id).cast("bigint").alias("run_id"),
+        F.regexp_extract(path, r"([^/]+)(?:/part-[^/]+)?$", 1).alias("file_name"),
+        F.col("value").alias("file_text"),
+    )

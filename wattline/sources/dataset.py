@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from wattline import schemas
+from wattline.periods import Period
 from wattline.session import configure
 from wattline.sources.time_table import TimeTable
 
@@ -26,10 +27,10 @@ def read_parquet(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
 
 
-def read_readings(spark: SparkSession, path: str) -> DataFrame:
-    """The readings in a time-chunked table, or in a plain Parquet file or folder."""
+def read_readings(spark: SparkSession, path: str, around: Period | None = None) -> DataFrame:
+    """The readings in a table or in plain Parquet; at least those `around` a period."""
     table = TimeTable.find(spark, path)
-    return table.read() if table else read_parquet(spark, path, schemas.READINGS)
+    return table.read(around) if table else read_parquet(spark, path, schemas.READINGS)
 
 
 class Dataset:

@@ -227,8 +227,12 @@ class KeyedTable(ABC):
     def _with_chunk(self, rows: DataFrame) -> DataFrame:
         return rows.select(*self.columns, self.chunk_of_row().alias("chunk"))
 
-    def _scan(self) -> DataFrame:
-        rows = self.spark.read.schema(f"{self.schema}, chunk bigint").parquet(self.path)
+    def _scan(self, chunks: Collection[int] | None = None) -> DataFrame:
+        """The rows, each with its `chunk`, of at least the given chunks."""
+        paths = [self.path] if chunks is None else self._chunk_paths(chunks)
+        schema = f"{self.schema}, chunk bigint"
+        reader = self.spark.read.schema(schema).option("basePath", self.path)
+        rows = reader.parquet(*paths) if paths else self._with_chunk(self._read_paths([]))
         for change in StagedChange.pending_in(self._folder):
             staged = self._with_chunk(self._read_paths([change.rows_path]))
             rows = rows.where(~F.col("chunk").isin(change.chunks)).unionByName(staged)

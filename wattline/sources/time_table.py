@@ -4,6 +4,7 @@ import json
 from collections.abc import Collection
 from dataclasses import dataclass, field
 from datetime import datetime, timedelta
+from math import inf
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
@@ -59,19 +60,24 @@ class TimeTable(KeyedTable):
     def chunk_of_row(self) -> Column:
         return bucket_number(self.chunk_width, self.time_column) * self._chunk_seconds
 
-    def read(self) -> DataFrame:
+    def read(self, around: Period | None = None) -> DataFrame:
         """The rows that have not expired, each with its `chunk_start` and `chunk_end`.
 
-        `operators.filters.within` uses those two columns to skip whole chunks.
+        `operators.filters.within` uses those two columns to skip whole chunks. If only the chunks
+        `around` a period are asked for, the files of the others are not even listed.
         """
-        rows = self._scan().select(*self.columns, *self._chunk_bounds())
+        chunks = None if around is None else self.chunks_overlapping(around)
+        rows = self._scan(chunks).select(*self.columns, *self._chunk_bounds())
         horizon = self.horizon()
         return rows.where(F.col("chunk_start") >= horizon) if horizon else rows
 
-    def chunks_overlapping(self, period: Period) -> range:
-        """The numbers of all chunks, stored or not, that a bounded period touches."""
-        start, end = floor_to(period.start, self.chunk_width), ceil_to(period.end, self.chunk_width)
-        return range(_epoch_seconds(start), _epoch_seconds(end), self._chunk_seconds)
+    def chunks_overlapping(self, period: Period) -> Collection[int]:
+        """The numbers of the chunks that a period touches; the stored ones if it is unbounded."""
+        first = _epoch_seconds(floor_to(period.start, self.chunk_width)) if period.start else -inf
+        end = _epoch_seconds(ceil_to(period.end, self.chunk_width)) if period.end else inf
+        if period.start and period.end:
+            return range(first, end, self._chunk_seconds)
+        return [chunk for chunk in self.stored_chunks() if first <= chunk < end]
 
     def stored_chunks(self) -> list[int]:
         """The numbers of the chunks that have a folder, expired ones included."""

@@ -1,10 +1,13 @@
 """The subscriber: from the message feed to stored readings."""
 
+from datetime import UTC, datetime, timedelta
+
 from pyspark.sql import DataFrame
 
 from wattline import schemas
+from wattline.jobs.compaction import compact_table
 from wattline.operators.messages import decode_messages, rejected, subscribed, well_formed
-from wattline.periods import DAY
+from wattline.periods import DAY, floor_to
 from wattline.plans.keys import first_per_key
 from wattline.plans.parallel import run_together
 from wattline.sources.time_table import TimeTable
@@ -16,11 +19,16 @@ class Ingest(StreamJob):
 
     The table itself is the memory of which keys were seen. So the job needs no watermark and no
     growing state, and a reading is stored once however late it or its copies arrive.
+
+    A table takes one writer at a time. With `compact_after`, this job therefore also applies the
+    compaction policy between batches, whenever another chunk has reached that age.
     """
 
-    def __init__(self, readings: TimeTable, folder: str):
+    def __init__(self, readings: TimeTable, folder: str, compact_after: timedelta | None = None):
         super().__init__(readings.spark, folder)
         self.readings = readings
+        self.compact_after = compact_after
+        self._compacted_up_to: datetime | None = None
         self.quarantine = TimeTable(
             self.spark,
             f"{folder}/quarantine",
@@ -42,6 +50,14 @@ class Ingest(StreamJob):
             lambda: self.readings.append_new(first_copies, footprint),
             lambda: self.quarantine.append_new(rejected(batch)),
         )
+        if self.compact_after is not None:
+            self._compact_if_due(datetime.now(UTC))
 
     def result(self) -> DataFrame:
         return self.readings.read().select(*schemas.READING_COLUMNS)
+
+    def _compact_if_due(self, now: datetime) -> None:
+        aged_up_to = floor_to(now - self.compact_after, self.readings.chunk_width)
+        if aged_up_to != self._compacted_up_to:
+            compact_table(self.readings, now, self.compact_after)
+            self._compacted_up_to = aged_up_to
