@@ -45,6 +45,7 @@ def read_in_pandas(data_dir):
 def true_profiles(data_dir):
     rows = read_in_pandas(data_dir)
     means = rows.groupby(["meter_id", rows["ts"].dt.hour])["power"].mean().unstack().dropna()
+    means.index = means.index.astype(object)
     return means.div(np.linalg.norm(means, axis=1), axis=0).dropna()
 
 
@@ -97,7 +98,7 @@ def test_clusters_are_tight_and_their_means_are_stored(spark, sample_dir, tmp_pa
     means = points.groupby(members["cluster_id"]).mean()
     to_means = np.linalg.norm(points.to_numpy()[:, None] - means.to_numpy(), axis=2)
 
-    assert list(members.index) == list(points.index)
+    assert members.index.equals(points.index)
     assert list(means.index) == [0, 1, 2, 3, 4]
     assert (members["peak_hour"] == points.idxmax(axis=1)).all()
     assert np.allclose(members["distance"], to_means.min(axis=1))

@@ -62,6 +62,23 @@ def test_a_table_is_plain_parquet(spark, table):
     assert sorted_rows(spark.read.parquet(table.path), "meter_id", "ts", "power") == ROWS
 
 
+def test_a_table_is_not_created_among_other_files(spark, tmp_path):
+    write_parquet(tmp_path / "source.parquet", schemas.READINGS, ROWS)
+    with pytest.raises(FileExistsError, match="other files"):
+        copy_readings(readings(spark, ROWS), str(tmp_path))
+
+
+def test_a_stream_batch_is_applied_once_and_an_older_one_is_refused(table):
+    def add_one(batch_id):
+        table.rewrite(DAYS, lambda rows: rows.withColumn("power", F.col("power") + 1), batch_id)
+
+    add_one(batch_id=5)
+    add_one(batch_id=5)
+    with pytest.raises(ValueError, match="checkpoint"):
+        add_one(batch_id=0)
+    assert stored(table) == [(meter, ts, power + 1) for meter, ts, power in ROWS]
+
+
 def test_a_table_keeps_its_chunk_width(spark, table):
     assert TimeTable.open(spark, table.path).chunk_width == DAY
     with pytest.raises(ValueError, match="different table"):

@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattline import schemas
-from wattline.functions.payloads import OK
 from wattline.operators.filters import having
-from wattline.operators.messages import decode_messages
+from wattline.operators.messages import decode_messages, without_decoded_payloads
 from wattline.periods import DAY
 from wattline.plans.keys import smallest_per_key
 from wattline.plans.parallel import run_for_each, run_together
@@ -32,13 +31,7 @@ def set_up_readings(source: DataFrame, path: str, chunk_width: timedelta = DAY)
     Rows that share a key are taken for copies, and a null key is an error. `load_backfill` is for
     sources whose copies disagree or whose keys may be missing.
     """
-    checked = source.withColumns(
-        {
-            name: F.coalesce(name, F.raise_error(f"a reading for {path} has no {name}"))
-            for name in READING_KEY
-        }
-    )
-    return copy_readings(checked.dropDuplicates(list(READING_KEY)), path, chunk_width)
+    return copy_readings(source.dropDuplicates(list(READING_KEY)), path, chunk_width)
 
 
 def copy_readings(readings: DataFrame, path: str, chunk_width: timedelta = DAY) -> TimeTable:
@@ -84,8 +77,7 @@ def decode_archive(messages: DataFrame, path: str) -> DataFrame:
 
     Rejected messages keep their topic and payload there, so they can be examined and sent again.
     """
-    kept_payload = F.when(F.col("status") != OK, F.col("payload"))
-    decoded = decode_messages(messages).withColumn("payload", kept_payload)
+    decoded = without_decoded_payloads(decode_messages(messages))
     return store(decoded, path, partition_by=["status"])
 
 

@@ -46,6 +46,11 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     return decoded.select(*messages.columns, "_decoded.status", "_decoded.reading.*")
 
 
+def without_decoded_payloads(decoded: DataFrame) -> DataFrame:
+    """Decoded messages in which only the rejected ones still carry their payload."""
+    return decoded.withColumn("payload", F.when(F.col("status") != OK, F.col("payload")))
+
+
 def well_formed(decoded: DataFrame) -> DataFrame:
     """The readings among decoded messages, with the id and arrival time of their message."""
     accepted = decoded.where(F.col("status") == OK)

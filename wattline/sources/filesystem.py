@@ -42,7 +42,7 @@ class Folder:
 
     def read_text(self, name: str) -> str:
         """A small UTF-8 file's content; empty if the file does not exist."""
-        if not self.exists(name):
+        if not (self._fs.isDirectory(self._resolve("")) and self.exists(name)):
             return ""
         stream = self._fs.open(self._resolve(name))
         try:

@@ -83,6 +83,8 @@ class KeyedTable(ABC):
         """Create the table if it is missing. An existing one must match, and keeps its rows."""
         recorded = self._folder.read_text(DESCRIPTION_FILE)
         if not recorded:
+            if self._folder.any_match("[!_.]*"):
+                raise FileExistsError(f"{self.path} holds other files, so no table was created")
             self._record_description()
         elif json.loads(recorded) != self.description():
             raise ValueError(f"{self.path} already holds a different table: {recorded}")
@@ -111,7 +113,7 @@ class KeyedTable(ABC):
         key_bytes = sum(map(F.octet_length, text_keys), F.lit(_BYTES_PER_KEY))
         sizes = dict(rows.groupBy(self.chunk_of_row()).agg(F.sum(key_bytes)).collect())
         if None in sizes or None in sizes.values():
-            raise ValueError(f"rows for {self.path} must have a non-null key")
+            raise ValueError(self._null_key_message)
         return Footprint(sorted(sizes), sum(sizes.values()))
 
     def absent(self, rows: DataFrame, footprint: Footprint | None = None) -> DataFrame:
@@ -174,7 +176,10 @@ class KeyedTable(ABC):
     def has_applied(self, batch_id: int) -> bool:
         """For the table's writer: whether this stream batch was the last that `rewrite` took."""
         self.recover()
-        return self._folder.read_text(_LAST_BATCH_FILE) == str(batch_id)
+        last = int(self._folder.read_text(_LAST_BATCH_FILE) or -1)
+        if last > batch_id:
+            raise ValueError(f"{self.path} is ahead of its stream; was the checkpoint reset?")
+        return last == batch_id
 
     def recover(self) -> None:
         """For the table's writer: finish a replacement that an earlier run left incomplete."""
@@ -186,6 +191,10 @@ class KeyedTable(ABC):
     def _folder(self) -> Folder:
         return Folder(self.spark, self.path)
 
+    @property
+    def _null_key_message(self) -> str:
+        return f"a row for {self.path} has no {' or no '.join(self.key)}"
+
     def _replace(
         self,
         chunks: Collection[int],
@@ -219,7 +228,9 @@ class KeyedTable(ABC):
     def _gathered(self, rows: DataFrame) -> DataFrame:
         """Rebalancing gathers a small chunk in one task and splits a large one over many."""
         slots = max(int(self.spark.conf.get("spark.sql.shuffle.partitions")), _MIN_WRITE_SLOTS)
-        return self._with_chunk(rows).hint("rebalance", slots, "chunk").drop("chunk")
+        refusal = F.raise_error(self._null_key_message)
+        keyed = rows.withColumns({name: F.coalesce(name, refusal) for name in self.key})
+        return self._with_chunk(keyed).hint("rebalance", slots, "chunk").drop("chunk")
 
     def _sorted(self, rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
         return self._with_chunk(rows).sortWithinPartitions("chunk", *order)

@@ -6,7 +6,13 @@ from pyspark.sql import DataFrame
 
 from wattline import schemas
 from wattline.jobs.compaction import compact_table
-from wattline.operators.messages import decode_messages, rejected, subscribed, well_formed
+from wattline.operators.messages import (
+    decode_messages,
+    rejected,
+    subscribed,
+    well_formed,
+    without_decoded_payloads,
+)
 from wattline.periods import DAY, floor_to
 from wattline.plans.keys import first_per_key
 from wattline.plans.parallel import run_together
@@ -39,7 +45,7 @@ class Ingest(StreamJob):
         ).create()
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return decode_messages(subscribed(stream))
+        return without_decoded_payloads(decode_messages(subscribed(stream)))
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         accepted = well_formed(batch)
