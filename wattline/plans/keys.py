@@ -8,6 +8,13 @@ from pyspark.sql import functions as F
 
 from wattline.sources.workspace import materialize
 
+_MOST_BROADCAST_ROWS = 1_000_000
+
+
+def broadcast_if_few(rows: DataFrame) -> DataFrame:
+    """Narrow stored rows, marked for broadcast if they count few enough; else they are shuffled."""
+    return F.broadcast(rows) if rows.count() <= _MOST_BROADCAST_ROWS else rows
+
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, matched by column name. Columns that a frame lacks are null."""

@@ -17,6 +17,10 @@ class Folder:
         """The full path of an entry."""
         return f"{self.path}/{name}"
 
+    def uri(self, name: str) -> str:
+        """The full path of an entry, with the scheme of its file system."""
+        return self._fs.makeQualified(self._resolve(name)).toString()
+
     def subfolder(self, name: str) -> "Folder":
         """A folder inside this one."""
         return Folder(self._spark, self.child(name))
@@ -52,9 +56,13 @@ class Folder:
 
     def write_text(self, name: str, text: str) -> None:
         """Write a small UTF-8 file."""
+        self.write_bytes(name, text.encode())
+
+    def write_bytes(self, name: str, content: bytes) -> None:
+        """Write a small file."""
         stream = self._fs.create(self._resolve(name), True)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
 
