@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from wattline import schemas
 from wattline.operators.energy import displayed_energy, resume_readings, starting_registers
 from wattline.operators.messages import encode_messages
+from wattline.plans.parallel import spread
 from wattline.plans.ranks import sort_and_number
 from wattline.sources.csv_files import read_csv, write_csv
-from wattline.sources.workspace import materialize
+from wattline.sources.workspace import freeing_intermediates, materialize
 from wattline.sources.writing import append, quick_writer
 
 
@@ -29,14 +30,17 @@ def resume_publisher(
     """
     state = starting_registers(readings, meters)
     resumed = materialize(resume_readings(samples, state, restart_at), "resumed-readings")
-    publish(resumed.withColumn("energy", displayed_energy("energy")), folder)
+    displayed = resumed.withColumn("energy", displayed_energy("energy"))
+    publish(spread(displayed, *schemas.READING_KEY), folder)
     return resumed
 
 
 def export_readings(readings: DataFrame, folder: str) -> None:
     """Write numbered CSV records, ordered by meter and then newest first, across all files."""
     order = [F.asc("meter_id"), F.desc("ts")]
-    write_csv(sort_and_number(readings.select(*schemas.READING_COLUMNS), order, "line_no"), folder)
+    with freeing_intermediates():
+        records = sort_and_number(readings.select(*schemas.READING_COLUMNS), order, "line_no")
+        write_csv(records, folder)
 
 
 def read_export(spark: SparkSession, folder: str) -> DataFrame:

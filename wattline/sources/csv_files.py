@@ -28,7 +28,7 @@ def write_csv(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> N
     """Overwrite a folder of CSV files. Sorted rows stay sorted across the files, by name."""
     writer = rows.write.format("csv").partitionBy(*partition_by)
     writer = writer.options(**_DIALECT, timestampFormat=_TIMESTAMP_FORMAT, lineSep="\n")
-    overwrite(writer, Folder(rows.sparkSession, path))
+    overwrite(writer, Folder(rows.sparkSession, path), "csv")
 
 
 def read_csv(

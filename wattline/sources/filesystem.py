@@ -1,5 +1,6 @@
 """Small-file and folder operations on any file system that Spark can reach."""
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -8,7 +9,7 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path.rstrip("/")
-        self._spark = spark
+        self.spark = spark
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
         settings = spark._jsparkSession.sessionState().newHadoopConf()
         self._fs = self._hadoop_path(self.path).getFileSystem(settings)
@@ -23,12 +24,16 @@ class Folder:
 
     def subfolder(self, name: str) -> "Folder":
         """A folder inside this one."""
-        return Folder(self._spark, self.child(name))
+        return Folder(self.spark, self.child(name))
 
     def exists(self, name: str) -> bool:
         """Whether there is a file or folder of that name."""
         return self._fs.exists(self._resolve(name))
 
+    def is_folder(self, name: str) -> bool:
+        """Whether there is a folder of that name."""
+        return self._fs.isDirectory(self._resolve(name))
+
     def any_match(self, pattern: str) -> bool:
         """Whether any entry matches a glob pattern."""
         return bool(self._fs.globStatus(self._resolve(pattern)))
@@ -40,13 +45,18 @@ class Folder:
         entries = self._fs.listStatus(self._resolve(name))
         return sorted(entry.getPath().getName() for entry in entries)
 
+    def contents(self, name: str) -> tuple[int, int]:
+        """The number of files in and below a subfolder, and their bytes."""
+        summary = self._fs.getContentSummary(self._resolve(name))
+        return summary.getFileCount(), summary.getLength()
+
     def make_folder(self, name: str) -> None:
         """Create a subfolder and its parents, if missing."""
         self._fs.mkdirs(self._resolve(name))
 
     def read_text(self, name: str) -> str:
         """A small UTF-8 file's content; empty if the file does not exist."""
-        if not (self._fs.isDirectory(self._resolve("")) and self.exists(name)):
+        if not (self.is_folder("") and self.exists(name)):
             return ""
         stream = self._fs.open(self._resolve(name))
         try:
@@ -71,5 +81,12 @@ class Folder:
         if not self._fs.rename(self._resolve(name), self._resolve(new_name)):
             raise OSError(f"could not rename {self.child(name)} to {self.child(new_name)}")
 
+    def try_rename(self, name: str, new_name: str) -> bool:
+        """Like `rename`, but tells whether it worked. Another process may have been quicker."""
+        try:
+            return self._fs.rename(self._resolve(name), self._resolve(new_name))
+        except Py4JJavaError:
+            return False
+
     def _resolve(self, name: str):
         return self._hadoop_path(self.child(name))

@@ -4,7 +4,9 @@ import atexit
 import functools
 import tempfile
 import uuid
-from contextlib import suppress
+from collections.abc import Iterator
+from contextlib import contextmanager, suppress
+from contextvars import ContextVar
 from pathlib import Path, PurePosixPath
 
 from py4j.protocol import Py4JError
@@ -14,8 +16,25 @@ from wattline.session import is_local
 from wattline.sources.filesystem import Folder
 from wattline.sources.writing import quick_writer
 
+_intermediates: ContextVar[list["_OwnFolder"]] = ContextVar("intermediates")
 
-class Workspace(Folder):
+
+class _OwnFolder(Folder):
+    """A folder that this run has made, and may therefore remove."""
+
+    def remove(self, name: str = "") -> None:
+        """Remove one entry, or the whole folder."""
+        if ".." in PurePosixPath(name).parts:
+            raise ValueError(f"{name!r} lies outside the workspace")
+        self._fs.delete(self._resolve(name), True)
+        if not name:
+            _removed_at_exit.discard(self)
+
+
+_removed_at_exit: set[_OwnFolder] = set()
+
+
+class Workspace(_OwnFolder):
     """A new, uniquely named folder that belongs to the code that made it.
 
     By default it lies in the cluster's shared checkpoint folder, so whatever is written to it
@@ -27,18 +46,7 @@ class Workspace(Folder):
         name = f"wattline-{purpose}-{uuid.uuid4().hex}"
         super().__init__(spark, f"{parent or scratch_root(spark)}/{name}")
         if parent is None:
-            atexit.register(self._remove_at_exit)
-
-    def remove(self, name: str = "") -> None:
-        """Remove one entry of the workspace, or all of it."""
-        if ".." in PurePosixPath(name).parts:
-            raise ValueError(f"{name!r} lies outside the workspace")
-        self._fs.delete(self._resolve(name), True)
-
-    def _remove_at_exit(self) -> None:
-        # The JVM may have gone already.
-        with suppress(Py4JError, ConnectionError):
-            self.remove()
+            _removed_at_exit.add(self)
 
 
 def scratch_root(spark: SparkSession) -> str:
@@ -56,7 +64,7 @@ def scratch_root(spark: SparkSession) -> str:
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute the rows once into a scratch table and continue from there, with lineage cut."""
     spark = rows.sparkSession
-    path = Workspace(spark, purpose).path
+    path = _intermediate(Workspace(spark, purpose)).path
     quick_writer(rows).save(path)
     return spark.read.schema(rows.schema).parquet(path)
 
@@ -66,7 +74,37 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     context = rows.sparkSession.sparkContext
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(scratch_root(rows.sparkSession))
-    return rows.checkpoint()
+    stored = rows.checkpoint()
+    made_by_spark = stored._jdf.queryExecution().logical().rdd().getCheckpointFile().get()
+    _intermediate(_OwnFolder(rows.sparkSession, made_by_spark))
+    return stored
+
+
+@contextmanager
+def freeing_intermediates() -> Iterator[None]:
+    """Afterwards remove what this thread has materialized or checkpointed in the block."""
+    made: list[_OwnFolder] = []
+    outer = _intermediates.set(made)
+    try:
+        yield
+    finally:
+        _intermediates.reset(outer)
+        for folder in made:
+            folder.remove()
+
+
+def _intermediate(folder: _OwnFolder) -> _OwnFolder:
+    _removed_at_exit.add(folder)
+    _intermediates.get([]).append(folder)
+    return folder
+
+
+@atexit.register
+def _remove_remaining() -> None:
+    # The JVM may have gone already.
+    with suppress(Py4JError, ConnectionError):
+        for folder in list(_removed_at_exit):
+            folder.remove()
 
 
 def _shared_folder(spark: SparkSession) -> str | None:

@@ -2,14 +2,16 @@
 
 import re
 import secrets
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import DataFrame, DataFrameWriter
 
 from wattline.sources.filesystem import Folder
 
-# Data files, partition folders, and the markers and staging folders beside them.
-_SPARK_OUTPUT = re.compile(r"part-|\w+=|_|\.spark-staging-|\..*\.crc$")
+_PARTITION = re.compile(r"\w+=")
+
+# The markers and staging folders that Spark leaves beside data files.
+_BY_PRODUCT = re.compile(r"_SUCCESS$|_temporary$|\.spark-staging-|\..*\.crc$")
 
 
 def quick_writer(rows: DataFrame) -> DataFrameWriter:
@@ -34,10 +36,13 @@ def overwrite_partitions(writer: DataFrameWriter, path: str) -> None:
     writer.option("partitionOverwriteMode", "dynamic").mode("overwrite").save(path)
 
 
-def overwrite(writer: DataFrameWriter, folder: Folder) -> None:
-    """Replace an earlier output. A folder that holds anything else is refused, not cleared."""
-    if foreign := [name for name in folder.names_in("") if not _SPARK_OUTPUT.match(name)]:
-        raise FileExistsError(f"{folder.path} is not an earlier output: it holds {foreign[0]}")
+def overwrite(writer: DataFrameWriter, folder: Folder, extension: str = "parquet") -> None:
+    """Replace an earlier output of the same format.
+
+    A folder that holds anything else, such as a table's description, is refused, not cleared.
+    """
+    if foreign := next(_foreign_entries(folder, extension), None):
+        raise FileExistsError(f"{folder.path} is not an earlier output: it holds {foreign}")
     writer.option("partitionOverwriteMode", "static").mode("overwrite").save(folder.path)
 
 
@@ -46,3 +51,12 @@ def store(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataF
     spark = rows.sparkSession
     overwrite(quick_writer(rows).partitionBy(*partition_by), Folder(spark, path))
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def _foreign_entries(folder: Folder, extension: str, below: str = "") -> Iterator[str]:
+    for name in folder.names_in(below):
+        is_data = name.startswith("part-") and name.endswith(f".{extension}")
+        if _PARTITION.match(name) and folder.is_folder(below + name):
+            yield from _foreign_entries(folder, extension, f"{below}{name}/")
+        elif not (is_data or _BY_PRODUCT.match(name)):
+            yield below + name
