@@ -1,19 +1,25 @@
 """What voltage says about the wiring: weak connections, and meters that share a phase."""
 
+from collections.abc import Iterable, Iterator
+from functools import partial
+from itertools import groupby
+from operator import attrgetter
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wattline.functions.numbers import floor_div
 from wattline.functions.timestamps import bucket_number
 from wattline.operators.filters import having
 from wattline.periods import HOUR
 from wattline.plans.components import connected_components
 from wattline.plans.keys import group_lookup
-from wattline.plans.parallel import ship_with_tasks
+from wattline.plans.parallel import ship_library
 from wattline.sources.workspace import materialize
 
-ship_with_tasks(__name__)
+_TILE = ("substation_id", "first_block", "second_block")
 
 # A series counts as constant if its variance is no more than the rounding error of the sums
 # behind it, or of an hourly mean of equal voltages (in square volts).
@@ -49,19 +55,23 @@ def voltage_phase_groups(
     min_correlation: float = 0.9,
     min_hours: int = 24,
     block_size: int = 512,
+    period_hours: int = 2048,
 ) -> DataFrame:
     """Group each substation's meters by chains of strongly correlated hourly voltage.
 
     A substation's meters are dealt into blocks, and each tile of two blocks is correlated by
-    matrix products in a task of its own. A tile returns one row per meter, its link count and
-    local group, so pairs of meters never become rows. Local groups are then joined up.
+    matrix products. Their sums are added up one period at a time, so a task's memory depends on
+    neither the fleet nor the history. A tile returns one row per meter, its link count and local
+    group, so pairs of meters never become rows. Local groups are then joined up.
     """
+    ship_library(readings.sparkSession)
     fed = having(meters, "substation_id").select("meter_id", "substation_id")
     linked = materialize(
-        _tiles(_hourly_voltage(readings), fed, block_size)
-        .groupBy("substation_id", "first_block", "second_block")
-        .applyInPandas(
-            lambda tile: _link_tile(tile, min_correlation, min_hours),
+        _tiles(_hourly_voltage(readings, period_hours), fed, block_size)
+        .repartition(*_TILE)
+        .sortWithinPartitions(*_TILE, "period")
+        .mapInPandas(
+            partial(_link_tiles, min_correlation=min_correlation, min_hours=min_hours),
             "meter_id string, local_root string, links bigint",
         ),
         "voltage-links",
@@ -81,14 +91,14 @@ def voltage_phase_groups(
     )
 
 
-def _hourly_voltage(readings: DataFrame) -> DataFrame:
-    """Per meter: its `hours` with a voltage, and the mean `volts` in each."""
+def _hourly_voltage(readings: DataFrame, period_hours: int) -> DataFrame:
+    """Per meter and `period`: its `hours` with a voltage, and the mean `volts` in each."""
     series = F.collect_list(F.struct("hour", "volts"))
     return (
         readings.where(F.col("voltage") > 0)
         .groupBy("meter_id", bucket_number(HOUR, "ts").alias("hour"))
         .agg(F.avg("voltage").alias("volts"))
-        .groupBy("meter_id")
+        .groupBy("meter_id", floor_div(F.col("hour"), period_hours).alias("period"))
         .agg(series["hour"].alias("hours"), series["volts"].alias("volts"))
     )
 
@@ -107,46 +117,73 @@ def _tiles(series: DataFrame, fed: DataFrame, block_size: int) -> DataFrame:
     )
 
 
-def _link_tile(tile: pd.DataFrame, min_correlation: float, min_hours: int) -> pd.DataFrame:
-    """The linked meters of one tile, each with its link count and the smallest id it reaches."""
-    tile = tile.sort_values("meter_id")
-    hours, columns = np.unique(np.concatenate(tile["hours"].tolist()), return_inverse=True)
-    rows = np.arange(len(tile)).repeat(tile["hours"].map(len))
-    volts = np.full((len(tile), len(hours)), np.nan)
-    volts[rows, columns] = np.concatenate(tile["volts"].tolist())
-    volts -= np.nanmean(volts, axis=1, keepdims=True)
-
-    first = (tile["block"] == tile["first_block"]).to_numpy()
-    second = (tile["block"] == tile["second_block"]).to_numpy()
-    links = np.zeros((len(tile), len(tile)), dtype=bool)
-    links[np.ix_(first, second)] = _correlated(
-        volts[first], volts[second], min_correlation, min_hours
-    )
-    links |= links.T
-    np.fill_diagonal(links, False)
-
-    ids = tile["meter_id"].to_numpy()
-    result = {"meter_id": ids, "local_root": ids[_first_reached(links)], "links": links.sum(axis=1)}
-    return pd.DataFrame(result)[links.any(axis=1)]
-
-
-def _correlated(x: np.ndarray, y: np.ndarray, min_correlation: float, min_hours: int) -> np.ndarray:
-    """Whether each row of x and each row of y correlate enough over the hours that both have."""
+def _link_tiles(
+    batches: Iterator[pd.DataFrame], min_correlation: float, min_hours: int
+) -> Iterator[pd.DataFrame]:
+    """The linked meters of each tile, each with its link count and the smallest id it reaches."""
+    rows = (row for batch in batches for row in batch.itertuples())
+    for (_, *blocks), tile in groupby(rows, attrgetter(*_TILE)):
+        first, second = map(_Block, blocks)
+        sums = np.zeros((6, 0, 0))
+        for _, period in groupby(tile, attrgetter("period")):
+            series = list(period)
+            hours = np.unique(np.concatenate([row.hours for row in series]))
+            earlier, sums = sums, _pair_sums(first.volts(series, hours), second.volts(series, hours))
+            sums[:, : earlier.shape[1], : earlier.shape[2]] += earlier
+
+        ids = np.array(sorted({*first.places, *second.places}), dtype=object)
+        sides = (np.searchsorted(ids, np.array([*b.places], dtype=object)) for b in (first, second))
+        links = np.zeros((len(ids), len(ids)), dtype=bool)
+        links[np.ix_(*sides)] = _correlated(sums, min_correlation, min_hours)
+        links |= links.T
+        np.fill_diagonal(links, False)
+        if links.any():
+            result = {"meter_id": ids, "local_root": ids[_first_reached(links)], "links": sum(links)}
+            yield pd.DataFrame(result)[links.any(axis=1)]
+
+
+class _Block:
+    """The meters of one block that a tile has met so far, in that order."""
+
+    def __init__(self, number: int):
+        self._number = number
+        self._centres: dict[str, float] = {}
+        self.places: dict[str, int] = {}
+
+    def volts(self, series: Iterable, hours: np.ndarray) -> np.ndarray:
+        """A row per meter and a column per hour, NaN where it has no value.
+
+        Each meter's first mean is taken off, which keeps sums of squares precise.
+        """
+        own = [row for row in series if row.block == self._number]
+        places = [self.places.setdefault(row.meter_id, len(self.places)) for row in own]
+        volts = np.full((len(self.places), len(hours)), np.nan)
+        for place, row in zip(places, own, strict=True):
+            centre = self._centres.setdefault(row.meter_id, row.volts.mean())
+            volts[place, np.searchsorted(hours, row.hours)] = row.volts - centre
+        return volts
+
+
+def _pair_sums(x: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """For each row of x and of y, over the hours that both have: the sums of 1, x, y, x², y², xy."""
     has_x, has_y = np.isfinite(x).astype(float), np.isfinite(y).astype(float)
     x, y = np.nan_to_num(x), np.nan_to_num(y)
-    shared = has_x @ has_y.T
+    factors = (has_x, has_y), (x, has_y), (has_x, y), (x**2, has_y), (has_x, y**2), (x, y)
+    return np.stack([left @ right.T for left, right in factors])
+
 
-    def mean(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        return left @ right.T / np.maximum(shared, 1)
+def _correlated(sums: np.ndarray, min_correlation: float, min_hours: int) -> np.ndarray:
+    """Whether each pair behind some `_pair_sums` correlates enough."""
+    shared = sums[0]
+    mean_x, mean_y, mean_xx, mean_yy, mean_xy = sums[1:] / np.maximum(shared, 1)
 
     def deviation(mean_square: np.ndarray, average: np.ndarray) -> np.ndarray:
         variance = mean_square - average**2
         is_real = variance > _RELATIVE_NOISE * mean_square + _ABSOLUTE_NOISE
         return np.sqrt(np.where(is_real, variance, 0))
 
-    mean_x, mean_y = mean(x, has_y), mean(has_x, y)
-    scale = deviation(mean(x**2, has_y), mean_x) * deviation(mean(has_x, y**2), mean_y)
-    covariance = mean(x, y) - mean_x * mean_y
+    scale = deviation(mean_xx, mean_x) * deviation(mean_yy, mean_y)
+    covariance = mean_xy - mean_x * mean_y
     return (shared >= min_hours) & (scale > 0) & (covariance >= min_correlation * scale)
 
 

@@ -6,6 +6,7 @@ point is fixed however dense its surroundings are, even among millions of identi
 Orders under fresh pivots are added until a probe sample, searched exactly, is answered well.
 """
 
+import itertools
 import logging
 import math
 from collections.abc import Iterator
@@ -16,49 +17,56 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wattline.plans.parallel import ship_with_tasks
+from wattline.plans.parallel import ship_library
 from wattline.sources.workspace import materialize
 
-ship_with_tasks(__name__)
 log = logging.getLogger(__name__)
 
 _CANDIDATES = "id string, peer string, distance double"
 
 _ORDERS_PER_PASS = 4
-_MOST_PASSES = 100
 _MOST_PIVOTS = 1024
 _PREFIX_LENGTH = 6
 _BLOCKS_PER_TASK = 32
 _PROBES = 400
 _SAME_DISTANCE = 1e-9
 
+# The search has stalled if so many passes together gain less than this.
+_PATIENCE = 5
+_LEAST_GAIN = 0.002
+
 
 def nearest_neighbours(
-    points: DataFrame, count: int, accuracy: float = 0.97, block_size: int = 512
+    points: DataFrame,
+    count: int,
+    wanted_accuracy: float = 0.97,
+    least_accuracy: float = 0.9,
+    block_size: int = 256,
 ) -> DataFrame:
     """For each point's `id`: `count` other points as `peer`, with true `distance` and `rank`.
 
-    `points` has a unique string `id` and an array `vector`, and is read several times.
-    `accuracy` is the share of peers that should be no farther than the true last neighbour.
+    `points` has a unique string `id` and an array `vector`, and is read several times. Accuracy is
+    the share of peers that are no farther than the true last neighbour. Passes go on until it is
+    as wanted or stops rising; only stalling below `least_accuracy` is an error.
     """
-    size = points.count()
-    if size <= block_size:
-        # One block: its search is exhaustive, so it needs neither pivots nor probes.
-        placed = points.withColumn("order", F.lit(0)).repartition(1)
-        return _closest(_search(placed, count, block_size), count)
-
+    if (size := points.count()) < 2:
+        return points.sparkSession.createDataFrame([], f"{_CANDIDATES}, rank int")
+    ship_library(points.sparkSession)
     radii = materialize(_true_radii(points, count), "probe-radii")
-    found = None
-    for attempt in range(_MOST_PASSES):
+    found, reached = None, [0.0] * _PATIENCE
+    for attempt in itertools.count():
         candidates = _search(_sort_by_pivots(points, size, block_size, attempt), count, block_size)
         if found is not None:
             candidates = candidates.unionByName(found.drop("rank"))
         found = materialize(_closest(candidates, count), "neighbours")
-        reached = _share_within(found, radii)
-        log.info("neighbour search pass %d: %.1f%% accurate", attempt + 1, 100 * reached)
-        if reached >= accuracy and found.count() == size * min(count, size - 1):
+        reached.append(_share_within(found, radii))
+        log.info("neighbour search pass %d: %.1f%% accurate", attempt + 1, 100 * reached[-1])
+        has_stalled = reached[-1] - reached[-1 - _PATIENCE] < _LEAST_GAIN
+        if has_stalled and reached[-1] < least_accuracy:
+            raise RuntimeError(f"neighbour search stalled at an accuracy of {reached[-1]:.3f}")
+        is_good = has_stalled or reached[-1] >= wanted_accuracy
+        if is_good and found.count() == size * min(count, size - 1):
             return found
-    raise RuntimeError(f"neighbour search stalled at an accuracy of {reached:.3f}")
 
 
 def _sample(points: DataFrame, size: int, seed: int) -> pd.DataFrame:
@@ -76,7 +84,7 @@ def _sort_by_pivots(points: DataFrame, size: int, block_size: int, seed: int) ->
     )
     blocks = math.ceil(size * len(pivot_sets) / block_size)
     cores = points.sparkSession.sparkContext.defaultParallelism
-    tasks = max(math.ceil(blocks / _BLOCKS_PER_TASK), min(cores, blocks // 4))
+    tasks = max(math.ceil(blocks / _BLOCKS_PER_TASK), min(cores, blocks // 4), len(pivot_sets))
     position = ["order", "cell", "id"]
     return placed.repartitionByRange(tasks, *position).sortWithinPartitions(*position)
 

@@ -1,16 +1,25 @@
 """Keeping the cluster busy: independent jobs side by side, and enough tasks per job."""
 
-import sys
+import io
+import threading
+import zipfile
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from functools import partial
+from pathlib import Path
 
-from pyspark import cloudpickle, inheritable_thread_target
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+import wattline
+from wattline.sources.workspace import Workspace
+
 _MOST_JOBS_AT_ONCE = 8
 
+_ARCHIVE = "wattline-library.zip"
+_shipping = threading.Lock()
+
 
 def run_together[R](spark: SparkSession, *actions: Callable[[], R]) -> list[R]:
     """Run independent Spark actions at once. All of them finish before an error is raised."""
@@ -46,6 +55,17 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def ship_with_tasks(module_name: str) -> None:
-    """Send a module's functions along with the tasks, so executors need not have the library."""
-    cloudpickle.register_pickle_by_value(sys.modules[module_name])
+def ship_library(spark: SparkSession) -> None:
+    """Make the library importable in the executors' Python workers, once per application."""
+    package, context = Path(wattline.__file__).parent, spark.sparkContext
+    with _shipping:
+        # A library that was imported from an archive came with the job and is there already.
+        if not package.is_dir() or any(path.endswith(_ARCHIVE) for path in context.listFiles):
+            return
+        content = io.BytesIO()
+        with zipfile.ZipFile(content, "w") as archive:
+            for module in package.rglob("*.py"):
+                archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
+        folder = Workspace(spark, "library")
+        folder.write_bytes(_ARCHIVE, content.getvalue())
+        context.addPyFile(folder.uri(_ARCHIVE))
