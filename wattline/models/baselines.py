@@ -7,6 +7,7 @@ from wattline.functions.columns import with_value
 from wattline.functions.timestamps import hour_of_day
 from wattline.operators.filters import having
 from wattline.plans.crowds import find_crowds
+from wattline.plans.keys import broadcast_if_few
 from wattline.sources.workspace import materialize
 
 GROUP = ["meter_id", "hour_of_day"]
@@ -52,8 +53,9 @@ def clipped_baseline(readings: DataFrame, sigmas: float = 3.0, max_passes: int =
     if crowds is None:
         return _clip_in_arrays(values, sigmas, max_passes)
 
-    small = values.join(F.broadcast(crowds), GROUP, "left_anti")
-    large = materialize(values.join(F.broadcast(crowds), GROUP, "left_semi"), "crowded-values")
+    listed = broadcast_if_few(crowds)
+    small = values.join(listed, GROUP, "left_anti")
+    large = materialize(values.join(listed, GROUP, "left_semi"), "crowded-values")
     return _clip_in_arrays(small, sigmas, max_passes).unionByName(
         _clip_by_aggregation(large, crowds, sigmas, max_passes)
     )
@@ -122,7 +124,7 @@ def _clip_by_aggregation(
     )
     for _ in range(max_passes + 1):
         figures = materialize(
-            values.join(F.broadcast(ranges), GROUP)
+            values.join(broadcast_if_few(ranges), GROUP)
             .where(F.col("power").between(F.col("low"), F.col("high")))
             .groupBy(*GROUP, "value_count", "rounds")
             .agg(

@@ -14,6 +14,7 @@ from wattline.functions.numbers import div
 from wattline.functions.timestamps import bucket_number, micros
 from wattline.periods import DAY, HOUR
 from wattline.plans.crowds import find_crowds
+from wattline.plans.keys import broadcast_if_few
 from wattline.plans.series import Series
 
 _BUCKET = ["meter_id", "bucket_no"]
@@ -26,7 +27,7 @@ def rolling_power(readings: DataFrame, span: timedelta = HOUR) -> DataFrame:
     if crowds is None:
         return _window_figures(Series.unsliced(placed, _BUCKET, "place"), span)
 
-    busy_meters = F.broadcast(crowds.select("meter_id"))
+    busy_meters = broadcast_if_few(crowds.select("meter_id"))
     quiet = Series.unsliced(placed.join(busy_meters, "meter_id", "left_anti"), _BUCKET, "place")
     busy = Series.by_number(placed.join(busy_meters, "meter_id", "left_semi"), _BUCKET, "place")
     return _window_figures(quiet, span).unionByName(_window_figures(busy, span))

@@ -6,14 +6,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattline.functions.columns import ColumnOrName
+from wattline.sources.workspace import materialize
 
 GROUP_ROWS_SETTING = "spark.wattline.rowsPerGroup"
 DEFAULT_GROUP_ROWS = 100_000
 
-# A list of this many groups can be broadcast, and no group beyond it can hold more than a
-# twenty-thousandth of the rows.
-MOST_CROWDS = 20_000
-
 
 def rows_per_group(spark: SparkSession) -> int:
     """How many rows of one group a single task should handle."""
@@ -23,12 +20,11 @@ def rows_per_group(spark: SparkSession) -> int:
 def find_crowds(
     rows: DataFrame, group: Sequence[ColumnOrName], *figures: Column
 ) -> DataFrame | None:
-    """The largest groups above that size, with `row_count` and further figures; None if none is.
+    """A stored table of all groups above that size, with `row_count` and further figures.
 
-    This only tells which groups deserve a plan of their own, and has at most `MOST_CROWDS` rows.
+    None if there is no such group.
     """
-    spark = rows.sparkSession
     sizes = rows.groupBy(*group).agg(F.count("*").alias("row_count"), *figures)
-    too_large = sizes.where(F.col("row_count") > rows_per_group(spark))
-    crowds = too_large.orderBy(F.desc("row_count")).limit(MOST_CROWDS).toArrow()
-    return spark.createDataFrame(crowds, sizes.schema) if crowds.num_rows else None
+    too_large = sizes.where(F.col("row_count") > rows_per_group(rows.sparkSession))
+    crowds = materialize(too_large, "crowds")
+    return None if crowds.isEmpty() else crowds

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from wattline.functions.timestamps import bucket_number
 from wattline.periods import DAY
 from wattline.plans.crowds import find_crowds, rows_per_group
+from wattline.plans.keys import broadcast_if_few
 from wattline.sources.workspace import materialize
 
 # A crowded block's density is measured in this many equal stretches.
@@ -85,6 +86,11 @@ class Series:
         """The ordered window over the rows of one slice."""
         return Window.partitionBy(*self.slice_key).orderBy(self.direction(self.order))
 
+    @property
+    def across_slices(self) -> WindowSpec:
+        """The ordered window over a summary with one row per slice."""
+        return Window.partitionBy(*self.keys).orderBy(*map(self.direction, self.slices))
+
     def transform(self, change: Callable[[DataFrame], DataFrame]) -> Self:
         """Filter the rows or add columns, keeping the slices."""
         return replace(self, rows=change(self.rows))
@@ -103,7 +109,7 @@ class Series:
         carry = _Carry(
             inside=F.lag(F.struct(*columns)).over(self.within_slice),
             summary=F.struct(*[of_last_row(name, self.order).alias(name) for name in columns]),
-            carried=lambda summary: F.lag(summary).over(self._across_slices),
+            carried=lambda summary: F.lag(summary).over(self.across_slices),
             merge=F.coalesce,
         )
         return self._with_carries({"previous": carry}, lookup)
@@ -120,7 +126,7 @@ class Series:
         Nulls are skipped. Without any value a sum is 0 and a maximum is null.
         """
         so_far = self.within_slice.rowsBetween(Window.unboundedPreceding, 0 if own_row else -1)
-        earlier_slices = self._across_slices.rowsBetween(Window.unboundedPreceding, -1)
+        earlier_slices = self.across_slices.rowsBetween(Window.unboundedPreceding, -1)
 
         def summed(value: Column) -> _Carry:
             return _Carry(
@@ -142,10 +148,6 @@ class Series:
         carries |= {name: greatest(value) for name, value in (maxima or {}).items()}
         return self._with_carries(carries, lookup)
 
-    @property
-    def _across_slices(self) -> WindowSpec:
-        return Window.partitionBy(*self.keys).orderBy(*map(self.direction, self.slices))
-
     def _with_carries(self, carries: Mapping[str, _Carry], lookup: DataFrame | None) -> Self:
         def looked_up(rows: DataFrame) -> DataFrame:
             return rows if lookup is None else rows.join(lookup, list(self.keys), "left")
@@ -179,7 +181,7 @@ class Series:
 
         pieces_needed = F.max("_rows") * _STRETCHES / rows_per_group(self.rows.sparkSession)
         cuts = materialize(
-            self.rows.join(F.broadcast(crowds), key)
+            self.rows.join(broadcast_if_few(crowds), key)
             .groupBy(*key, "_low", "_high", piece_among(_STRETCHES))
             .agg(F.count("*").alias("_rows"))
             .groupBy(*key, "_low", "_high")
@@ -187,5 +189,5 @@ class Series:
             "cuts",
         )
         piece = F.coalesce(piece_among(F.col("_pieces")), F.lit(0)).alias("_piece")
-        rows = self.rows.join(F.broadcast(cuts), key, "left").select(*self.rows.columns, piece)
+        rows = self.rows.join(broadcast_if_few(cuts), key, "left").select(*self.rows.columns, piece)
         return replace(self, rows=rows, slices=(*self.slices, "_piece"))
