@@ -30,6 +30,10 @@ STATUSES = {
     GOOD.replace(b"{", b'{"power": "first", '): "ok",
     GOOD.replace(b'"power"', b'"\\u0070ower"'): "ok",
     GOOD.replace(b"100.0", b"1" + b"0" * 300): "ok",
+    GOOD.replace(b"{", b'{"deep": ' + b'[{"a":' * 550 + b"0" + b"}]" * 550 + b", "): "ok",
+    GOOD.replace(b"100.0", b"1." + b"0" * 1100): "ok",
+    payload("a", TIME, **{"k" * 60_000: 1}): "ok",
+    payload("a", TIME, note="\ud800"): "ok",
     GOOD.replace(b'"a"', b'"\xed\xa0\x80"'): "bad_encoding",
     b"\xff": "bad_encoding",
     None: "bad_json",
@@ -53,6 +57,8 @@ STATUSES = {
     b"{}": "missing_field",
     GOOD.replace(b"power", b"Power"): "missing_field",
     payload(1, TIME, "x"): "bad_key",
+    payload("\ud800", TIME): "bad_key",
+    payload("\udc00\ud800", TIME): "bad_key",
     payload(None, TIME): "bad_key",
     payload("a", 1706616000): "bad_key",
     payload("a", TIME + "\n"): "bad_key",
@@ -66,6 +72,7 @@ STATUSES = {
     payload("a", TIME, True): "bad_measure",
     payload("a", TIME, [1]): "bad_measure",
     GOOD.replace(b"100.0", b'{"x": 1, "x": 2}'): "bad_measure",
+    GOOD.replace(b"100.0", b"9" * 1100): "bad_measure",
     GOOD.replace(b"100.0", b"1e999"): "bad_measure",
     GOOD.replace(b"}", b', "power": "last"}'): "bad_measure",
 }
@@ -96,6 +103,7 @@ def decode_in_python(data: bytes | None) -> tuple:
         return rejected("bad_key")
     try:
         ts = datetime.fromisoformat(time)
+        meter_id.encode()
     except ValueError:
         return rejected("bad_key")
     if not all(m is None or (isinstance(m, float) and math.isfinite(m)) for m in measures):
@@ -115,7 +123,7 @@ def test_each_kind_of_payload_gets_its_status(spark):
 
 def test_randomly_damaged_payloads_decode_as_in_python(spark):
     dice = random.Random(3)
-    sound = [data for data, status in STATUSES.items() if status == "ok" and b"\\ud" not in data]
+    sound = [data for data, status in STATUSES.items() if status == "ok" and len(data) < 9999]
     splinters = [b"", b"null", b"true", *(bytes([byte]) for byte in b'{}[]",:\\ \t\n-+.eE0129\xc3')]
     payloads = []
     for _ in range(6000):
@@ -128,6 +136,11 @@ def test_randomly_damaged_payloads_decode_as_in_python(spark):
         assert row == decode_in_python(data), data
 
 
+def test_nesting_has_no_limit(spark):
+    deep = GOOD.replace(b"{", b'{"deep":' + b"[" * 37_000 + b"]" * 37_000 + b",")
+    assert decode(spark, [deep]) == [decode_in_python(GOOD)]
+
+
 def test_published_messages_decode_to_the_same_readings(spark, tmp_path):
     measures = [0.1 + 0.2, -1e-300, None, 1.7976931348623157e308, 12345678.9]
     times = [at("2024-01-30 12:00"), at("1969-12-31 23:59:59.000010")]

@@ -4,10 +4,12 @@ import math
 from functools import reduce
 from operator import and_
 
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from wattline.functions.columns import ColumnOrName, column, first_match, with_value
+from wattline.functions.json_scan import boil_down
 from wattline.functions.timestamps import iso_timestamp
 from wattline.schemas import MEASURES, READINGS
 
@@ -39,6 +41,12 @@ _USUAL_PAYLOAD = (
     + r"\}\z"
 )
 
+# Spark's parser limits nesting, numbers and names, but no text of up to this size reaches a limit.
+_WITHIN_PARSER_LIMITS = 1000
+
+# It also turns half of a surrogate pair into "?", which could merge two meters.
+_SURROGATE_ESCAPE = r"\\u[dD][89a-fA-F]"
+
 _STRICT_JSON = {
     "mode": "PERMISSIVE",
     "columnNameOfCorruptRecord": "unparsed",
@@ -54,8 +62,24 @@ def encode_payload() -> Column:
     return F.to_json(F.struct(*members), {"ignoreNullFields": "false"})
 
 
+def decodable(payload: ColumnOrName) -> Column:
+    """A payload with the same meaning that lies within the limits of `decode_payload`.
+
+    Only the few that Spark's parser may have misjudged are sent to Python and rewritten.
+    """
+    text = F.try_validate_utf8(column(payload).cast("string"))
+    is_refused = (F.octet_length(payload) > _WITHIN_PARSER_LIMITS) & _json_object(text).isNull()
+    doubtful = F.when(is_refused | (text.contains("\\u") & text.rlike(_SURROGATE_ESCAPE)), text)
+    return F.coalesce(_boiled_down(doubtful, repair=False), payload)
+
+
+def repaired(payload: ColumnOrName) -> Column:
+    """A decodable payload with loose spellings put right; null if it is still not JSON."""
+    return _boiled_down(F.try_validate_utf8(column(payload).cast("string")), repair=True)
+
+
 def decode_payload(payload: ColumnOrName) -> Column:
-    """A binary payload's `status` and, if that is 'ok', its `reading`. It never raises an error.
+    """A `decodable` payload's `status` and, if that is 'ok', its `reading`. It never fails.
 
     Otherwise the status is the first fault found: 'bad_encoding', 'bad_json', 'missing_field',
     'bad_key' or 'bad_measure'.
@@ -66,6 +90,15 @@ def decode_payload(payload: ColumnOrName) -> Column:
     return F.when(~F.is_valid_utf8(text), bad_encoding).otherwise(decoded)
 
 
+def _boiled_down(text: Column, repair: bool) -> Column:
+    @F.arrow_udf("binary")
+    def boiled_down(texts: pa.Array) -> pa.Array:
+        short = [one and boil_down(one, _MEASURE_KEYS, repair) for one in texts.to_numpy(False)]
+        return pa.array(short, pa.binary())
+
+    return boiled_down(text)
+
+
 def _decode_usual(text: Column) -> Column:
     """The outcome for a sound payload in the usual spelling, which a plain parse gets right."""
 

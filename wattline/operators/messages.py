@@ -1,18 +1,19 @@
 """Readings as broker messages and back, and the traffic of subscriptions."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattline.functions.columns import computed_once
-from wattline.functions.payloads import OK, WIRE_KEYS, decode_payload, encode_payload
+from wattline.functions.payloads import OK, WIRE_KEYS, decodable, decode_payload, encode_payload
 from wattline.functions.topics import (
     METER_SUBSCRIPTION,
     METER_TOPIC_PREFIX,
     meter_topic,
     topic_matches,
 )
+from wattline.plans.parallel import ship_library
 from wattline.schemas import READING_COLUMNS
 
 
@@ -40,9 +41,24 @@ def subscribed(messages: DataFrame, topic_filter: str = METER_SUBSCRIPTION) -> D
     return messages.where(topic_matches("topic", topic_filter))
 
 
-def decode_messages(messages: DataFrame) -> DataFrame:
-    """Add each message's `status` and, if that is 'ok', its reading. Also works on a stream."""
-    decoded = messages.withColumn("_decoded", computed_once(decode_payload("payload")))
+def with_arrival(messages: DataFrame) -> DataFrame:
+    """Give a stream of bare topics and payloads its `message_id` and `received_at`.
+
+    Missing ones become a hash of the message and the time of its batch, which a replay repeats.
+    """
+    stand_ins = {"message_id": F.xxhash64("topic", "payload"), "received_at": F.current_timestamp()}
+    given = {name: F.coalesce(name, stand_ins[name]) for name in stand_ins.keys() & messages.columns}
+    return messages.withColumns(stand_ins | given)
+
+
+def decode_messages(messages: DataFrame, read: Callable[[str], Column] = decodable) -> DataFrame:
+    """Add each message's `status` and, if that is 'ok', its reading. Also works on a stream.
+
+    Pass `payloads.repaired` as `read` to accept loosely written payloads too.
+    """
+    ship_library(messages.sparkSession)
+    readable = messages.withColumn("_readable", computed_once(read("payload")))
+    decoded = readable.withColumn("_decoded", computed_once(decode_payload("_readable")))
     return decoded.select(*messages.columns, "_decoded.status", "_decoded.reading.*")
 
 

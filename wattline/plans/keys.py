@@ -32,9 +32,9 @@ def smallest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str])
 
 
 def first_per_key(rows: DataFrame, key: Sequence[str], sequence: str) -> DataFrame:
-    """Per key, the row with the lowest value of a unique `sequence` column."""
-    others = [name for name in rows.columns if name not in key]
-    return rows.groupBy(*key).agg(*[F.min_by(name, sequence).alias(name) for name in others])
+    """Per key, the whole row with the lowest `sequence`. The other columns settle a tie."""
+    others = [name for name in rows.columns if name not in (*key, sequence)]
+    return smallest_per_key(rows, key, [sequence, *others])
 
 
 def group_lookup(rows: DataFrame, key: str, *aggregates: Column) -> DataFrame:
