@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from wattline.llm import bpe, minhash, pii, toxicity
 from wattline.llm.corpus import DOCUMENT_COLUMNS, read_table
 from wattline.llm.queries import standard_mix
-from wattline.sources.workspace import materialize
+from wattline.sources.workspace import Workspace, freeing_intermediates
+from wattline.sources.writing import store
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,7 +57,8 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to `documents`. Each one's result is written as Parquet and read again."""
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
+        with freeing_intermediates():
+            docs = store(stage(spark, docs, sf_dir), Workspace(spark, name).path)
     return docs
 
 

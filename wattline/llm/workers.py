@@ -1,10 +1,6 @@
 """Running NumPy kernels over texts in Spark's Python workers, a bounded slice at a time."""
 
-import functools
-import io
-import zipfile
 from collections.abc import Callable, Iterator
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -12,9 +8,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-import wattline
 from wattline.llm.corpus import whole_text, with_fields
-from wattline.sources.workspace import Workspace
+from wattline.plans.parallel import ship_library
 
 _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _BATCH_BYTES = "4m"
@@ -27,7 +22,7 @@ def prepare_workers(spark: SparkSession) -> None:
     """Make the library importable on executors, and keep the batches sent to them small."""
     if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
         spark.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
-    _ship_library(spark)
+    ship_library(spark)
 
 
 def slices(texts: pa.Array) -> Iterator[slice]:
@@ -61,19 +56,3 @@ def list_views(lists: pa.ListArray) -> list[np.ndarray]:
     """Each list of numbers as a NumPy view; a null list is empty."""
     sizes = pc.list_value_length(lists).fill_null(0).to_numpy()
     return np.split(lists.flatten().to_numpy(), np.cumsum(sizes))[:-1]
-
-
-@functools.cache
-def _ship_library(spark: SparkSession) -> None:
-    package = Path(wattline.__file__).parent
-    name = "wattline-library.zip"
-    # A library that was imported from an archive came with the job and is there already.
-    if not package.is_dir() or any(path.endswith(name) for path in spark.sparkContext.listFiles):
-        return
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w") as archive:
-        for module in package.rglob("*.py"):
-            archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
-    folder = Workspace(spark, "library")
-    folder.write_bytes(name, content.getvalue())
-    spark.sparkContext.addPyFile(folder.uri(name))
