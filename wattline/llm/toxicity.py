@@ -4,12 +4,14 @@ Each model sees a document's cues and the probabilities of the categories before
 "Classifier Chains for Multi-label Classification", 2009). In training those probabilities come
 from models that have not seen the document, so later links learn how far to trust them.
 
-A cue is a word, or its first letters, that is significantly more common in some category. Only
-its presence counts: a slur is not diluted by a long text, and length alone proves nothing.
+A cue is a word, or its first letters, that is significantly more common in some category. Its
+strength grows with its share of the words, since a long text holds a few cues by chance, but never
+falls below a floor, so that length cannot hide abuse.
 """
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -31,13 +33,25 @@ CATEGORY_WORDS = {
     "insult": "clown coward dumb fool idiot imbecile jerk loser moron pathetic stupid ugly",
 }
 
-_STEM_LENGTHS = (4, 5)
+_STEM_LENGTHS = (3, 5, 7)
+_LEAST_STRENGTH = 0.25
+_FULL_STRENGTH_SHARE = 0.005
 
-# A cue's G statistic must reach that of p = 0.001, and its category be twice as likely with it.
-_LEAST_EVIDENCE = 10.83
+# A cue's G statistic must reach that of p = 0.00001, and it must double its category's odds.
+_LEAST_EVIDENCE = 19.5
 _LEAST_LIFT = 2.0
-_SPARSITY = 0.2
-_STEPS = 200
+
+_SPARSITY = 0.01
+_SHRINKAGE = 0.003
+_STEPS = 150
+
+
+class _Hits(NamedTuple):
+    """A sparse matrix: which document holds which cue, and how strongly."""
+
+    document: np.ndarray
+    cue: np.ndarray
+    strength: np.ndarray
 
 
 @dataclass(frozen=True)
@@ -47,9 +61,8 @@ class _Link:
     sparse: np.ndarray
     dense: np.ndarray
 
-    def predict(self, hits: np.ndarray, earlier: np.ndarray) -> np.ndarray:
-        """`hits` has a row of documents and a row of the cues that they hold."""
-        evidence = np.bincount(hits[0], self.sparse[hits[1]], minlength=len(earlier))
+    def predict(self, hits: _Hits, earlier: np.ndarray) -> np.ndarray:
+        evidence = np.bincount(hits.document, self.sparse[hits.cue] * hits.strength, len(earlier))
         return sigmoid(evidence + (earlier * self.dense).sum(axis=1))
 
 
@@ -63,7 +76,7 @@ class ToxicityChain:
 
     def predict(self, texts: pa.Array) -> np.ndarray:
         """A row per text and a column per category."""
-        hits = _hits(*_terms(texts), self.cues)
+        hits = _find_cues(texts, self.cues)
         known = np.ones((len(texts), 1))
         for link in self.links:
             known = np.column_stack([known, link.predict(hits, known)])
@@ -91,22 +104,27 @@ def split_verdict(examples: DataFrame, category_words: Mapping[str, str]) -> Dat
 
 
 def fit_chain(
-    examples: DataFrame, categories: Sequence[str], max_cues: int = 4096, folds: int = 5
+    examples: DataFrame, categories: Sequence[str], max_cues: int = 2048, folds: int = 5
 ) -> ToxicityChain:
     """Fit a chain to a `labelled_sample` with one label per category, in that order.
 
     A category without positive examples, as in an empty sample, is never predicted.
     """
-    described = with_text_results(examples, _distinct_terms, "terms array<bigint>")
-    described = described.select("doc_id", F.array(*categories).alias("labels"), "terms")
-    described = materialize(described, "terms")
-    cues = _select_cues(described, len(categories), max_cues)
-    listed = F.from_json(F.lit(str(cues.tolist())), "array<bigint>")
-    sample = described.withColumn("terms", F.array_intersect(listed, "terms"))
-    sample = sample.toArrow().sort_by("doc_id")
-
-    terms = sample["terms"].combine_chunks()
-    hits = _hits(pc.list_parent_indices(terms).to_numpy(), terms.flatten().to_numpy(), cues)
+    examples = examples.select("doc_id", "text", F.array(*categories).alias("labels"))
+    examples = materialize(examples, "examples")
+    cues = _select_cues(examples, len(categories), max_cues)
+
+    def describe(texts: pa.Array) -> dict[str, pa.Array]:
+        found = _find_cues(texts, cues)
+        sizes = np.bincount(found.document, minlength=len(texts))
+        return {"cue": list_array(found.cue, sizes), "strength": list_array(found.strength, sizes)}
+
+    sample = with_text_results(examples, describe, "cue array<bigint>, strength array<double>")
+    sample = sample.drop("text").toArrow().sort_by("doc_id")
+    hits = _Hits(
+        pc.list_parent_indices(sample["cue"]).to_numpy(),
+        *(pc.list_flatten(sample[name]).to_numpy() for name in ("cue", "strength")),
+    )
     labels = pc.list_flatten(sample["labels"]).to_numpy().reshape(-1, len(categories))
     fold_of = np.arange(len(labels)) % folds
     known, links = np.ones((len(labels), 1)), []
@@ -132,7 +150,8 @@ def score_toxicity(docs: DataFrame, chain: ToxicityChain, threshold: float = 0.5
         return {"score": columns[-1], "toxic": columns[-1] >= threshold, "categories": by_name}
 
     fields = ", ".join(f"`{name}`: double" for name in chain.categories)
-    return with_text_results(docs, score, f"score double, toxic boolean, categories struct<{fields}>")
+    schema = f"score double, toxic boolean, categories struct<{fields}>"
+    return with_text_results(docs, score, schema)
 
 
 def drop_toxic(docs: DataFrame, chain: ToxicityChain, threshold: float = 0.5) -> DataFrame:
@@ -141,32 +160,36 @@ def drop_toxic(docs: DataFrame, chain: ToxicityChain, threshold: float = 0.5) ->
     return score_toxicity(whole, chain, threshold).where(~F.col("toxic")).select("row.*")
 
 
-def _terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """For every word and stem in order, the number of its text and its hash."""
+def _terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Every word and proper stem in order: its text's number and its hash; and the word counts."""
     words = Tokens.of(pc.utf8_lower(texts), by_category("LMN"))
-    hashes = [words.hashes(), *(words.hashes(length) + length for length in _STEM_LENGTHS)]
-    owners = np.repeat(np.arange(len(texts)), words.counts * len(hashes))
-    return owners, np.column_stack(hashes).ravel().view(np.int64)
+    hashes = np.column_stack([words.hashes(), *(words.hashes(n) + n for n in _STEM_LENGTHS)])
+    word, kind = np.nonzero((words.ends - words.starts)[:, None] > [0, *_STEM_LENGTHS])
+    owners = np.repeat(np.arange(len(texts)), words.counts)
+    return owners[word], hashes[word, kind].view(np.int64), words.counts
 
 
 def _distinct_terms(texts: pa.Array) -> dict[str, pa.Array]:
-    owners, terms = _terms(texts)
+    owners, terms, _ = _terms(texts)
     parts = np.split(terms, np.searchsorted(owners, np.arange(1, len(texts))))
-    distinct = [np.unique(part) for part in parts]
-    return {"terms": list_array(np.concatenate(distinct), list(map(len, distinct)))}
+    distinct = list(map(pc.unique, parts))
+    return {"terms": list_array(pa.concat_arrays(distinct), list(map(len, distinct)))}
 
 
-def _hits(owners: np.ndarray, terms: np.ndarray, cues: np.ndarray) -> np.ndarray:
-    """The distinct pairs of a document and a cue, as two rows."""
-    cue = pc.index_in(terms, pa.array(cues)).fill_null(-1).to_numpy()
-    pairs = np.unique(owners[cue >= 0] * len(cues) + cue[cue >= 0])
-    return np.stack(np.divmod(pairs, max(len(cues), 1)))
+def _find_cues(texts: pa.Array, cues: np.ndarray) -> _Hits:
+    owners, terms, word_counts = _terms(texts)
+    found = pc.index_in(terms, pa.array(cues)).fill_null(-1).to_numpy()
+    pairs, times = np.unique(owners[found >= 0] * len(cues) + found[found >= 0], return_counts=True)
+    document, cue = np.divmod(pairs, max(len(cues), 1))
+    density = np.minimum(times / word_counts[document] / _FULL_STRENGTH_SHARE, 1)
+    return _Hits(document, cue, _LEAST_STRENGTH + (1 - _LEAST_STRENGTH) * density)
 
 
-def _select_cues(described: DataFrame, categories: int, max_cues: int) -> np.ndarray:
+def _select_cues(examples: DataFrame, categories: int, max_cues: int) -> np.ndarray:
     """The terms with the strongest evidence for any one category."""
+    described = with_text_results(examples, _distinct_terms, "terms array<bigint>")
     positives = [F.sum(F.col("labels")[at]).alias(f"positives_{at}") for at in range(categories)]
-    documents, *totals = described.agg(F.count("*"), *positives).first()
+    documents, *totals = examples.agg(F.count("*"), *positives).first()
     counts = described.select(F.explode("terms").alias("term"), "labels").groupBy("term")
     counts, seen = counts.agg(F.count("*").alias("seen"), *positives), F.col("seen")
 
@@ -183,7 +206,7 @@ def _select_cues(described: DataFrame, categories: int, max_cues: int) -> np.nda
 
 
 def _fit_link(
-    hits: np.ndarray, earlier: np.ndarray, wanted: np.ndarray, used: np.ndarray, cue_count: int
+    hits: _Hits, earlier: np.ndarray, wanted: np.ndarray, used: np.ndarray, cue_count: int
 ) -> _Link:
     """Logistic regression on the `used` rows, with sparse and non-negative weights."""
     link = _Link(np.zeros(cue_count), np.zeros(earlier.shape[1]))
@@ -191,10 +214,10 @@ def _fit_link(
     optimiser = Adam([link.sparse, link.dense], rate=0.5, steps=_STEPS)
     for _ in range(_STEPS if wanted[used].any() else 0):
         error = (link.predict(hits, earlier) - wanted) * used
-        by_cue = np.bincount(hits[1], error[hits[0]], minlength=cue_count) + _SPARSITY
+        by_cue = np.bincount(hits.cue, error[hits.document] * hits.strength, cue_count)
         by_category = error @ earlier
-        by_category[1:] += _SPARSITY
-        optimiser.step([by_cue, by_category])
+        by_category[1:] += _SPARSITY + _SHRINKAGE * link.dense[1:]
+        optimiser.step([by_cue + _SPARSITY + _SHRINKAGE * link.sparse, by_category])
         link.sparse.clip(min=0, out=link.sparse)
         link.dense[1:].clip(min=0, out=link.dense[1:])
     return link
