@@ -23,8 +23,9 @@ from wattline.llm.pii_labelers import KINDS, TRAITS, Kind, labelers
 
 _CONTEXT_CHARS = 48
 
-# Every labeler starts as if it had been right this often in so many votes, and beats chance.
-_PRIOR_ACCURACY, _PRIOR_VOTES = 0.85, 20
+# A labeler starts as if it had been right this often in so many votes, and always beats chance.
+# One that only ever objects starts higher, as it looks for something specific.
+_PRIOR_ACCURACY, _OBJECTOR_ACCURACY, _PRIOR_VOTES = 0.85, 0.95, 20
 _ACCURACY_RANGE = 0.6, 0.99
 _UNSUPPORTED = 0.1
 _EM_STEPS = 100
@@ -63,7 +64,9 @@ def learn_span_classifier(docs: DataFrame) -> SpanClassifier:
         return np.array([row[name] for row in combinations], float).reshape(-1, *shape)
 
     votes, counts = column("votes", len(names)), column("count")
-    accuracies, soft_labels = estimate_accuracies(votes, counts, column("checked"))
+    only_objects = [1 not in (labeler.if_true, labeler.if_false) for labeler in labelers()]
+    expected = np.where(only_objects, _OBJECTOR_ACCURACY, _PRIOR_ACCURACY)
+    accuracies, soft_labels = estimate_accuracies(votes, counts, column("checked"), expected)
     of_kind = column("rank", 1, 1) == np.arange(len(KINDS))[:, None]
     traits = (of_kind * column("traits", 1, 1 + len(TRAITS))).reshape(
         len(votes), len(KINDS) * (1 + len(TRAITS))
@@ -79,19 +82,19 @@ def learn_span_classifier(docs: DataFrame) -> SpanClassifier:
 
 
 def estimate_accuracies(
-    votes: np.ndarray, counts: np.ndarray, known: np.ndarray
+    votes: np.ndarray, counts: np.ndarray, known: np.ndarray, expected: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
     """Each labeler's accuracy, and each combination's chance of being personal data, by EM.
 
     `known` is 0 or 1 where a check has settled a combination, and NaN elsewhere.
     """
-    accuracies = np.full(votes.shape[1], _PRIOR_ACCURACY)
+    accuracies = expected
     for _ in range(_EM_STEPS):
         by_votes = np.where(votes.any(axis=1), sigmoid(votes @ logit(accuracies)), _UNSUPPORTED)
         soft_labels = np.where(np.isnan(known), by_votes, known)
         right = (counts * soft_labels) @ (votes > 0) + (counts * (1 - soft_labels)) @ (votes < 0)
         cast = counts @ (votes != 0)
-        accuracies = (right + _PRIOR_ACCURACY * _PRIOR_VOTES) / (cast + _PRIOR_VOTES)
+        accuracies = (right + expected * _PRIOR_VOTES) / (cast + _PRIOR_VOTES)
         accuracies = accuracies.clip(*_ACCURACY_RANGE)
     return accuracies, soft_labels
 
