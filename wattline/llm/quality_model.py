@@ -25,7 +25,8 @@ from wattline.llm.workers import list_array, prepare_workers, slices, with_text_
 _BUCKETS = 1 << 15
 _DIMENSIONS = 64
 _NONZEROS = 4
-_POOLED = 2 * _DIMENSIONS + 3
+_FIGURES = 3
+_POOLED = 2 * _DIMENSIONS + _FIGURES
 _WORDS_POOLED_AT_ONCE = 1 << 14
 
 _HIDDEN_UNITS = 32
@@ -146,7 +147,10 @@ def fit_network(pooled: np.ndarray, labels: np.ndarray, seed: int = 0) -> Networ
     if not len(labels):
         return Network(np.zeros(inputs), np.ones(inputs), weights)
 
-    network = Network(pooled.mean(axis=0), pooled.std(axis=0) + 1e-3, weights)
+    # The few figures get as much say together as a whole pooled vector.
+    scale = pooled.std(axis=0) + 1e-3
+    scale[-_FIGURES:] *= np.sqrt(_FIGURES / _DIMENSIONS)
+    network = Network(pooled.mean(axis=0), scale, weights)
     is_spare = np.arange(1, len(labels) + 1) % _CALIBRATION_EVERY == 0
     training, second = np.flatnonzero(~is_spare), weights[2]
     optimiser = Adam(weights, rate=0.01, steps=_STEPS)
