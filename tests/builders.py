@@ -11,6 +11,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from wattline import schemas
+from wattline.sources.tables import KeyedTable
 
 _ARROW_TYPES = {
     "string": pa.string(),
@@ -71,6 +72,11 @@ def payload(meter_id: object, timestamp: object, power: object = 100.0, **others
     return json.dumps({"meter_id": meter_id, "timestamp": timestamp, **usual, **others}).encode()
 
 
+def files_of(table: KeyedTable) -> set[Path]:
+    """The data files of a table on the local file system."""
+    return set(Path(table.path).glob("chunk=*/*.parquet"))
+
+
 def csv_lines(folder: Path | str) -> list[str]:
     """The header and then the records of a folder's CSV files, taken by name."""
     files = [path.read_text().splitlines() for path in sorted(Path(folder).glob("*.csv"))]

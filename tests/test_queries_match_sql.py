@@ -23,8 +23,10 @@ def empty_dir(tmp_path_factory):
 
 
 @pytest.fixture(scope="module", params=["sample", "odd", "empty"])
-def data_dir(request, data_root, odd_dir, empty_dir):
-    return {"sample": str(data_root / "sf0.01"), "odd": odd_dir, "empty": empty_dir}[request.param]
+def data_dir(request):
+    if request.param == "sample":
+        return str(request.getfixturevalue("data_root") / "sf0.01")
+    return request.getfixturevalue(f"{request.param}_dir")
 
 
 @pytest.fixture(scope="module")

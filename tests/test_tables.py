@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tests.builders import (
     at,
     csv_lines,
+    files_of,
     frame,
     readings,
     rows_of,
@@ -22,12 +23,15 @@ from wattline.jobs import compaction
 from wattline.jobs.compaction import compact_table, compact_tables, recorded_sizes
 from wattline.jobs.loading import copy_readings, load_backfill, rejected_backfill, set_up_readings
 from wattline.jobs.publishing import export_readings
-from wattline.periods import DAY, HOUR, WEEK
+from wattline.operators.analytics import meter_history
+from wattline.periods import DAY, EPOCH, HOUR, QUARTER_HOUR, WEEK, Period
 from wattline.queries.storage import compaction_savings
 from wattline.sources import tables, workspace
 from wattline.sources.time_table import TimeTable
 from wattline.sources.workspace import Workspace
+from wattline.sources.writing import store
 
+ADVISORY_SIZE = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
 START = at("2024-01-01")
 ROWS = [(meter, START + 8 * n * HOUR, float(n)) for meter in "ab" for n in range(9)]
 DAYS = [int((START + n * DAY).timestamp()) for n in range(3)]
@@ -45,10 +49,10 @@ def stored(table):
 def test_setting_up_keeps_one_row_per_key_and_can_be_repeated(spark, tmp_path):
     source = readings(spark, [*ROWS, *ROWS, ("a", START, 7.0)])
     table = set_up_readings(source, str(tmp_path))
-    files = table.files()
+    files = files_of(table)
     assert stored(table) == ROWS
     assert table.stored_chunks() == DAYS
-    assert set_up_readings(source, str(tmp_path)).files() == files
+    assert files_of(set_up_readings(source, str(tmp_path))) == files
 
 
 @pytest.mark.parametrize("row", [(None, START), ("a", None)])
@@ -97,11 +101,11 @@ def test_a_stored_row_wins_whether_or_not_keys_are_broadcast(
 def test_a_backfill_sets_bad_rows_aside_and_touches_no_stored_file(spark, table):
     rows = [(2, "c", START, 1.0), (1, "c", START, 9.0), (1, "c", START, None), (1, "a", START, 5.0)]
     backfill = frame(spark, schemas.BACKFILL, [*rows, (1, None, START), *[(2, "c", None)] * 2])
-    files = table.files()
+    files, listing = files_of(table), table.listing()
     for _ in range(2):
         load_backfill(backfill, table)
-        assert files < table.files()
-        assert rows_of(table.read_added_since(files), "meter_id", "power") == [("c", None)]
+        assert files < files_of(table)
+        assert rows_of(table.read_added_since(listing), "meter_id", "power") == [("c", None)]
         assert sorted_rows(rejected_backfill(table), "batch_id", "reason") == [
             (1, "missing meter_id"),
             (2, "missing ts"),
@@ -123,18 +127,18 @@ def test_a_large_chunk_is_written_by_several_tasks(spark, tmp_path):
         F.timestamp_seconds("id").alias("ts"),
         *[F.rand(1).alias(name) for name in schemas.MEASURES],
     )
-    with settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "200k"}):
+    with settings(spark, {ADVISORY_SIZE: "200k"}):
         table = copy_readings(one_day, str(tmp_path))
     assert table.stored_chunks() == [0]
-    assert len(table.files()) > 2
+    assert len(files_of(table)) > 2
 
 
 def test_the_policy_compacts_old_and_reopened_chunks_only(spark, table):
     as_of = START + 3 * DAY
-    newest = {file for file in table.files() if f"chunk={DAYS[2]}" in file}
+    newest = {file for file in files_of(table) if f"chunk={DAYS[2]}" in file.parts}
     assert compact_table(table, as_of) == DAYS[:2]
     assert compact_table(table, as_of) == []
-    assert newest < table.files()
+    assert newest < files_of(table)
 
     table.append_new(readings(spark, [("c", START, 1.0), ("a", START + DAY, 99.0)]))
     assert stored(table) == [*ROWS, ("c", START, 1.0)]
@@ -152,6 +156,23 @@ def test_compacted_files_are_compressed_and_newest_first(table):
         assert file.metadata.row_group(0).column(0).compression == "ZSTD"
 
 
+def test_one_meters_history_skips_most_of_a_compacted_table(spark, tmp_path):
+    fleet = spark.range(400 * 288).select(
+        (F.col("id") % 400).cast("string").alias("meter_id"),
+        F.timestamp_seconds(F.floor(F.col("id") / 400) * 900).alias("ts"),
+        *[F.rand(1).alias(name) for name in schemas.MEASURES],
+    )
+    table = copy_readings(fleet, str(tmp_path))
+    with settings(spark, {"spark.sql.shuffle.partitions": "60", ADVISORY_SIZE: "128k"}):
+        compact_table(table)
+    history = meter_history(table.read(), "123", Period())
+    assert rows_of(history, "ts") == [(EPOCH + n * QUARTER_HOUR,) for n in reversed(range(288))]
+
+    groups = [pq.read_metadata(file).row_group(0) for file in files_of(table)]
+    ranges = [(group.column(0).statistics, group.num_rows) for group in groups]
+    assert sum(rows for ids, rows in ranges if ids.min <= "123" <= ids.max) < 400 * 288 / 3
+
+
 def test_a_stopped_compaction_loses_nothing_and_is_finished_later(table, monkeypatch):
     monkeypatch.setattr(compaction, "WAVE_BYTES", 1)
     with stop_during_overwrite():
@@ -169,12 +190,13 @@ def test_an_append_after_a_stopped_compaction_still_sees_every_key(spark, table)
     assert stored(table) == [*ROWS, ("c", START, 1.0)]
 
 
-def test_recorded_sizes_are_those_on_disk(spark, table, tmp_path):
+def test_recorded_sizes_are_those_on_disk_also_after_a_second_run(spark, table, tmp_path):
     def size_on_disk():
         return str(sum(file.stat().st_size for file in Path(table.path).rglob("*.parquet")))
 
     before = size_on_disk()
-    compact_tables([table], str(tmp_path / "reports"))
+    for _ in range(2):
+        compact_tables([table], str(tmp_path / "reports"))
     sizes = recorded_sizes(spark, str(tmp_path / "reports"))
     assert sorted_rows(sizes, "phase", "table_name", "total_size") == [
         ("after", "readings", size_on_disk()),
@@ -205,6 +227,22 @@ def test_an_export_does_not_clear_a_folder_of_other_files(spark, tmp_path):
     assert (tmp_path / "notes.txt").read_text() == "keep"
 
 
+@pytest.mark.parametrize("inside", ["", f"/chunk={DAYS[0]}"])
+def test_an_export_does_not_replace_a_table(spark, table, inside):
+    with pytest.raises(FileExistsError, match="not an earlier output"):
+        export_readings(readings(spark, ROWS), table.path + inside)
+    with pytest.raises(FileExistsError, match="not an earlier output"):
+        store(readings(spark, ROWS), table.path)
+    assert stored(table) == ROWS
+
+
+def test_an_export_leaves_no_scratch(spark, tmp_path):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.rglob("part-*"))
+    export_readings(readings(spark, ROWS), str(tmp_path))
+    assert set(shared.rglob("part-*")) <= before
+
+
 def test_scratch_lies_in_the_shared_folder(spark):
     assert Workspace(spark, "test").path.startswith(spark.conf.get("spark.checkpoint.dir"))
 

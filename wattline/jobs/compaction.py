@@ -14,6 +14,7 @@ from wattline.plans.keys import stack_labelled
 from wattline.plans.parallel import run_for_each
 from wattline.policies import COMPACT_AFTER
 from wattline.sources.csv_files import read_csv, write_csv
+from wattline.sources.filesystem import Folder
 from wattline.sources.time_table import TimeTable
 
 log = logging.getLogger(__name__)
@@ -69,9 +70,11 @@ def compact_table(
 def compact_tables(tables: Sequence[TimeTable], report_folder: str) -> list[list[int]]:
     """Compact all chunks of several tables, with a CSV of the table sizes before and after.
 
-    Returns the numbers of the chunks that were rewritten, for each table.
+    Returns the numbers of the chunks that were rewritten, for each table. A run with the same
+    `report_folder` resumes the earlier one, and so keeps the sizes from before that.
     """
-    write_csv(table_sizes(*stored_catalog(tables)), f"{report_folder}/sizes_before")
+    if not Folder(tables[0].spark, report_folder).exists("sizes_before/_SUCCESS"):
+        write_csv(table_sizes(*stored_catalog(tables)), f"{report_folder}/sizes_before")
     compacted = run_for_each(tables[0].spark, compact_table, tables)
     write_csv(table_sizes(*stored_catalog(tables)), f"{report_folder}/sizes_after")
     return compacted

@@ -10,7 +10,7 @@ from wattline.operators.filters import having
 from wattline.operators.messages import decode_messages, without_decoded_payloads
 from wattline.periods import DAY
 from wattline.plans.keys import smallest_per_key
-from wattline.plans.parallel import run_for_each, run_together
+from wattline.plans.parallel import run_for_each
 from wattline.policies import LAYOUTS
 from wattline.schemas import MEASURES, READING_KEY
 from wattline.sources.time_table import TimeTable
@@ -55,15 +55,15 @@ def load_backfill(backfill: DataFrame, table: TimeTable) -> None:
     """Add recovered readings to a table, and set aside those without a key.
 
     A stored key keeps its row. Among new rows with one key the earliest batch wins, then the
-    smallest measures, so the outcome does not depend on row order.
+    smallest measures, so the outcome does not depend on row order. Readings from before the
+    retention horizon go to `table.too_old`. Other writers, such as ingest, wait their turn.
     """
     keyed = having(backfill, *READING_KEY)
     winners = smallest_per_key(keyed, READING_KEY, ["batch_id", *MEASURES])
-    run_together(
-        table.spark,
-        lambda: table.append_new(winners, table.footprint(keyed)),
-        lambda: _quarantine(backfill, f"{table.path}/{REJECTED_FOLDER}"),
-    )
+    footprint = table.footprint(keyed)
+    with table.as_sole_writer():
+        table.append_new(winners, footprint)
+        _quarantine(backfill, f"{table.path}/{REJECTED_FOLDER}")
 
 
 def rejected_backfill(table: TimeTable) -> DataFrame:

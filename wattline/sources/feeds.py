@@ -6,11 +6,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from wattline import schemas
 from wattline.sources.workspace import Workspace
 from wattline.sources.writing import quick_writer
 
 _CUT_TOLERANCE = 0.01
 
+# Counted from here, in 2020, seconds fit the upper half of a message id until 2088.
+_FIRST_NUMBERED_SECOND = 1_600_000_000
+
 
 def read_feed(
     spark: SparkSession, folder: str, schema: str | StructType, files_per_batch: int | None = None
@@ -22,6 +26,24 @@ def read_feed(
     return reader.parquet(folder)
 
 
+def read_messages(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
+    """Stream a feed of messages, whose files need only a `topic` and a `payload`.
+
+    A message without `received_at` arrived when its file was written. One without a `message_id`
+    gets one that rises with that second and its row in the file, and is the same on every read.
+    """
+    file = F.col("_metadata")
+    written_at = file["file_modification_time"]
+    place = F.pmod(F.xxhash64(file["file_path"]), F.lit(2**31)) + file["row_index"]
+    second = F.unix_seconds(written_at) - _FIRST_NUMBERED_SECOND
+    return read_feed(spark, folder, schemas.MESSAGES, files_per_batch).withColumns(
+        {
+            "message_id": F.coalesce("message_id", second * 2**32 + place),
+            "received_at": F.coalesce("received_at", written_at),
+        }
+    )
+
+
 class Replay:
     """Stored rows as a feed that is delivered in parts. `stream` reads what has been delivered.
 

@@ -2,31 +2,35 @@
 
 A table is a folder of `chunk=<n>` partitions that any Spark job can read. Adding rows is an
 anti-join and an append. Changing rows is a dynamic partition overwrite from a staged copy.
-A table takes one writer at a time.
+Writers take turns through a lease.
 """
 
 import json
 import logging
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Collection, Sequence
+from contextlib import AbstractContextManager
 from dataclasses import dataclass, replace
-from functools import cached_property
+from functools import cached_property, reduce
+from itertools import batched
+from operator import and_, or_
 from typing import Self
-from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wattline.sources import writing
 from wattline.sources.filesystem import Folder
+from wattline.sources.lease import sole_writer
 from wattline.sources.staging import STAGING_FOLDER, StagedChange
-from wattline.sources.workspace import Workspace
+from wattline.sources.workspace import Workspace, materialize
 
 log = logging.getLogger(__name__)
 
 DESCRIPTION_FILE = "_table.json"
 _LAST_BATCH_FILE = "_last_batch"
+_FOLDED_FOLDER = "_folded"
 
 # Keys are broadcast up to this size. A key takes its text and about this much more.
 _BROADCAST_BYTES = 32 * 1024 * 1024
@@ -35,13 +39,24 @@ _BYTES_PER_KEY = 48
 # With this many shuffle partitions chunks rarely share one, so they can be packed evenly.
 _MIN_WRITE_SLOTS = 256
 
+# Key ranges of neighbouring chunks are merged, so that a scan's filter has at most this many.
+_MOST_KEY_RANGES = 16
+
+# Opening a file is reckoned to cost as much as reading this many bytes.
+_FILE_COST = 1024 * 1024
+_LEAST_COST_TO_FOLD = 32 * _FILE_COST
+
 
 @dataclass(frozen=True)
 class Footprint:
-    """The chunks that some rows fall into, and the memory that their keys would take."""
+    """The chunks that some rows fall into, and the memory that their keys would take.
+
+    `in_key_range` holds for all of those keys, and lets a scan skip the pages around them.
+    """
 
     chunks: list[int]
     key_bytes: int
+    in_key_range: Column
 
     @property
     def is_small(self) -> bool:
@@ -86,7 +101,7 @@ class KeyedTable(ABC):
             if self._folder.any_match("[!_.]*"):
                 raise FileExistsError(f"{self.path} holds other files, so no table was created")
             self._record_description()
-        elif json.loads(recorded) != self.description():
+        elif _layout(json.loads(recorded)) != _layout(self.description()):
             raise ValueError(f"{self.path} already holds a different table: {recorded}")
         return self
 
@@ -99,46 +114,79 @@ class KeyedTable(ABC):
         self.recover()
         return self._read_paths(self._chunk_paths(chunks))
 
-    def files(self) -> frozenset[str]:
-        """The data files as they are now, to pass to `read_added_since` later."""
-        return frozenset(self._scan().inputFiles())
+    def listing(self) -> DataFrame:
+        """The `path` of every data file as of now, to pass to `read_added_since` later."""
+        return materialize(self._files().select("path"), "listing")
+
+    def read_added_since(self, earlier_listing: DataFrame) -> DataFrame:
+        """The rows that appends have added since a `listing`. Only new paths are collected."""
+        added = self._files().select("path").join(earlier_listing, "path", "left_anti")
+        return self._read_paths(sorted(path for (path,) in added.collect()))
 
-    def read_added_since(self, earlier_files: frozenset[str]) -> DataFrame:
-        """The rows that appends have added since `files` was called."""
-        return self._read_paths(sorted(map(unquote, self.files() - earlier_files)))
+    def as_sole_writer(self) -> AbstractContextManager[None]:
+        """Keep other writers waiting during a block. Each writing method does so by itself."""
+        return sole_writer(self._folder)
 
     def footprint(self, rows: DataFrame) -> Footprint:
-        """Measure where rows would go. One number per chunk is collected."""
-        text_keys = [name for name, kind in rows.dtypes if name in self.key and kind == "string"]
-        key_bytes = sum(map(F.octet_length, text_keys), F.lit(_BYTES_PER_KEY))
-        sizes = dict(rows.groupBy(self.chunk_of_row()).agg(F.sum(key_bytes)).collect())
-        if None in sizes or None in sizes.values():
+        """Measure where rows would go. One row per chunk is collected."""
+        kinds = {name: kind for name, kind in rows.dtypes if name in self.key}
+        texts = [name for name, kind in kinds.items() if kind == "string"]
+        plain = [F.unix_micros(name) if kinds[name] == "timestamp" else name for name in kinds]
+        measured = rows.groupBy(self.chunk_of_row().alias("chunk")).agg(
+            F.sum(sum(map(F.octet_length, texts), F.lit(_BYTES_PER_KEY))).alias("key_bytes"),
+            F.struct(*map(F.min, plain)).alias("lowest"),
+            F.struct(*map(F.max, plain)).alias("highest"),
+        )
+        chunks = measured.collect()
+        if any(None in row for row in chunks):
             raise ValueError(self._null_key_message)
-        return Footprint(sorted(sizes), sum(sizes.values()))
-
-    def absent(self, rows: DataFrame, footprint: Footprint | None = None) -> DataFrame:
-        """The rows whose key is not stored yet. Only the chunks they fall into are read.
+        chunks.sort()
+
+        def in_range(neighbours: Sequence[Row], at: int, name: str) -> Column:
+            ends = min(r.lowest[at] for r in neighbours), max(r.highest[at] for r in neighbours)
+            literals = map(F.lit, ends)
+            is_time = kinds[name] == "timestamp"
+            return F.col(name).between(*(map(F.timestamp_micros, literals) if is_time else literals))
+
+        ranges = (
+            reduce(and_, [in_range(neighbours, at, name) for at, name in enumerate(kinds)])
+            for neighbours in batched(chunks, 1 + len(chunks) // _MOST_KEY_RANGES)
+        )
+        return Footprint(
+            [row.chunk for row in chunks],
+            sum(row.key_bytes for row in chunks),
+            reduce(or_, ranges, F.lit(False)),
+        )
+
+    def matching(self, rows: DataFrame, footprint: Footprint | None = None) -> DataFrame:
+        """The stored rows with the keys of some rows. Only their chunks and key ranges are read.
 
         Here and below, a known `footprint` of the rows, or of more rows, saves measuring them.
         """
         footprint = footprint or self.footprint(rows)
-        key = list(self.key)
-        stored = self.read_chunks(footprint.chunks).select(*key)
-        if footprint.is_small:
-            # Picking out the few matches first saves shuffling the stored keys.
-            stored = F.broadcast(stored.join(F.broadcast(rows.select(*key)), key, "left_semi"))
-        return rows.join(stored, key, "left_anti")
+        keys = footprint.broadcast_if_small(rows.select(*self.key))
+        return self._read_around(footprint).join(keys, list(self.key), "left_semi")
+
+    def absent(self, rows: DataFrame, footprint: Footprint | None = None) -> DataFrame:
+        """The rows whose key is not stored yet."""
+        footprint = footprint or self.footprint(rows)
+        stored = self.matching(rows, footprint) if footprint.is_small else self._read_around(footprint)
+        keys = footprint.broadcast_if_small(stored.select(*self.key))
+        return rows.join(keys, list(self.key), "left_anti")
 
     def append_new(self, rows: DataFrame, footprint: Footprint | None = None) -> None:
         """Add rows with unique, non-null keys. A key that is already stored keeps its row."""
-        self.recover()
-        if self._folder.any_match("chunk=*"):
-            rows = self.absent(rows, footprint)
-        self.append(rows)
+        with self.as_sole_writer():
+            self.recover()
+            if self._folder.any_match("chunk=*"):
+                rows = self.absent(rows, footprint)
+            self.append(rows)
 
     def append(self, rows: DataFrame) -> None:
         """Add rows whose keys are known to be `absent`."""
-        writing.append(self._writer(self._gathered(rows)), self.path)
+        with self.as_sole_writer():
+            self.recover()
+            writing.append(self._writer(self._gathered(rows)), self.path)
 
     def upsert(self, rows: DataFrame) -> None:
         """Add rows with unique, non-null keys, replacing stored rows that have the same key."""
@@ -152,8 +200,13 @@ class KeyedTable(ABC):
         self.rewrite(footprint.chunks, merge)
 
     def overwrite(self, rows: DataFrame) -> Self:
-        """Replace the whole table. It cannot be opened again until the new one is complete."""
-        writing.overwrite(self._writer(self._gathered(rows)), self._folder)
+        """Replace the whole table. Until the new one is complete, readers get the old or none."""
+        if not self.exists():
+            writing.overwrite(self._writer(self._gathered(rows)), self._folder)
+        else:
+            with self.create().as_sole_writer():
+                self.recover()
+                self._replace(self.stored_chunks(), self._gathered(rows), may_empty=True)
         self._record_description()
         return self
 
@@ -169,24 +222,60 @@ class KeyedTable(ABC):
         The new rows must lie in those chunks. Pass a stream's `batch_id` for a change that must
         not be applied twice, and `may_empty` for one that can leave a chunk without any row.
         """
-        if chunks and (batch_id is None or not self.has_applied(batch_id)):
-            rows = change(self.read_chunks(chunks))
-            self._replace(chunks, rows, self._writer, batch_id, may_empty)
+        with self.as_sole_writer():
+            if chunks and (batch_id is None or not self._has_applied(batch_id)):
+                rows = self._gathered(change(self.read_chunks(chunks)))
+                self._replace(chunks, rows, batch_id=batch_id, may_empty=may_empty)
+
+    def fold(
+        self, chunks: Collection[int], change: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    ) -> None:
+        """Rewrite those of some chunks that appends have made twice as costly to read.
+
+        Waiting for that keeps the work in proportion to the appends, however large a chunk is.
+        """
 
-    def has_applied(self, batch_id: int) -> bool:
-        """For the table's writer: whether this stream batch was the last that `rewrite` took."""
+        def cost(chunk: int) -> int:
+            files, size = self._folder.contents(f"chunk={chunk}")
+            return size + files * _FILE_COST
+
+        def is_due(chunk: int) -> bool:
+            excess = cost(chunk) - _LEAST_COST_TO_FOLD
+            record = f"{_FOLDED_FOLDER}/{chunk}"
+            return excess > 0 and excess > 2 * int(self._folder.read_text(record) or 0)
+
+        due = [c for c in chunks if self._folder.exists(f"chunk={c}") and is_due(c)]
+        if due:
+            self.rewrite(due, change)
+        for chunk in due:
+            self._folder.write_text(f"{_FOLDED_FOLDER}/{chunk}", str(cost(chunk)))
+
+    def stored_chunks(self) -> list[int]:
+        """The numbers of the chunks that have a folder."""
+        names = [name for name in self._folder.names_in("") if name.startswith("chunk=")]
+        return sorted(int(name.removeprefix("chunk=")) for name in names)
+
+    def note_batch(self, batch_id: int) -> None:
+        """Record how far the table's stream has come, and refuse one that has gone back."""
+        if not self._has_applied(batch_id):
+            self._folder.write_text(_LAST_BATCH_FILE, str(batch_id))
+
+    def recover(self) -> None:
+        """For the table's writer: finish a replacement that an earlier run left incomplete."""
+        if not StagedChange.pending_in(self._folder):
+            return
+        with self.as_sole_writer():
+            for change in StagedChange.pending_in(self._folder):
+                self._apply(change, self._writer)
+                log.warning("finished an interrupted write; %s can be removed", change.folder.path)
+
+    def _has_applied(self, batch_id: int) -> bool:
         self.recover()
         last = int(self._folder.read_text(_LAST_BATCH_FILE) or -1)
         if last > batch_id:
             raise ValueError(f"{self.path} is ahead of its stream; was the checkpoint reset?")
         return last == batch_id
 
-    def recover(self) -> None:
-        """For the table's writer: finish a replacement that an earlier run left incomplete."""
-        for change in StagedChange.pending_in(self._folder):
-            self._apply(change, self._writer)
-            log.warning("finished an interrupted write; %s can be removed", change.folder.path)
-
     @cached_property
     def _folder(self) -> Folder:
         return Folder(self.spark, self.path)
@@ -199,18 +288,19 @@ class KeyedTable(ABC):
         self,
         chunks: Collection[int],
         rows: DataFrame,
-        writer: Callable[[DataFrame], DataFrameWriter],
+        writer: Callable[[DataFrame], DataFrameWriter] | None = None,
         batch_id: int | None = None,
         may_empty: bool = False,
     ) -> None:
         stage = Workspace(self.spark, "change", parent=self._folder.child(STAGING_FOLDER))
         change = StagedChange(stage, sorted(chunks), emptied=[], batch_id=batch_id)
-        writing.quick_writer(self._gathered(rows)).save(change.rows_path)
+        writing.quick_writer(rows).save(change.rows_path)
         if may_empty:
-            filled = self.footprint(self._read_paths([change.rows_path])).chunks
-            change = replace(change, emptied=sorted(set(chunks) - set(filled)))
+            filled = set(self.footprint(self._read_paths([change.rows_path])).chunks)
+            covered, emptied = sorted(filled.union(chunks)), sorted(set(chunks) - filled)
+            change = replace(change, chunks=covered, emptied=emptied)
         change.announce()
-        self._apply(change, writer)
+        self._apply(change, writer or self._writer)
         stage.remove()
 
     def _apply(self, change: StagedChange, writer: Callable[[DataFrame], DataFrameWriter]) -> None:
@@ -249,6 +339,13 @@ class KeyedTable(ABC):
             rows = rows.where(~F.col("chunk").isin(change.chunks)).unionByName(staged)
         return rows
 
+    def _read_around(self, footprint: Footprint) -> DataFrame:
+        return self.read_chunks(footprint.chunks).where(footprint.in_key_range)
+
+    def _files(self) -> DataFrame:
+        reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+        return reader.load(self.path, pathGlobFilter="*.parquet")
+
     def _chunk_paths(self, chunks: Collection[int]) -> list[str]:
         names = [f"chunk={chunk}" for chunk in chunks]
         return [self._folder.child(name) for name in names if self._folder.exists(name)]
@@ -266,10 +363,15 @@ class KeyedTable(ABC):
 class ShardedTable(KeyedTable):
     """A table without a time axis, spread over chunks by a hash of its key."""
 
-    shards: int = 4
+    shards: int
 
     def chunk_of_row(self) -> Column:
         return F.pmod(F.xxhash64(*self.key), F.lit(self.shards))
 
     def description(self) -> dict:
         return super().description() | {"shards": self.shards}
+
+
+def _layout(description: dict) -> dict:
+    """The part of a description that cannot change while the table has rows."""
+    return {name: value for name, value in description.items() if name != "properties"}

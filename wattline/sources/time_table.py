@@ -2,7 +2,7 @@
 
 import json
 from collections.abc import Collection
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from datetime import datetime, timedelta
 from math import inf
 from typing import Self
@@ -16,6 +16,7 @@ from wattline.sources.filesystem import Folder
 from wattline.sources.tables import DESCRIPTION_FILE, KeyedTable
 
 _HORIZON_FOLDER = "_horizon"
+_TOO_OLD_FOLDER = "_rejected/too_old"
 
 # Only compaction uses this codec. Spark puts it into each file's name, so the files themselves
 # tell whether a chunk is compacted.
@@ -79,26 +80,48 @@ class TimeTable(KeyedTable):
             return range(first, end, self._chunk_seconds)
         return [chunk for chunk in self.stored_chunks() if first <= chunk < end]
 
-    def stored_chunks(self) -> list[int]:
-        """The numbers of the chunks that have a folder, expired ones included."""
-        names = [name for name in self._folder.names_in("") if name.startswith("chunk=")]
-        return sorted(int(name.removeprefix("chunk=")) for name in names)
+    def read_newest_chunk(self) -> DataFrame:
+        """The rows of the newest chunk that has any. Older chunks are not even listed."""
+        for chunk in reversed(self.stored_chunks()):
+            start = EPOCH + chunk * SECOND
+            if not (rows := self.read(Period(start, start + SECOND))).isEmpty():
+                return rows
+        return self.read()
+
+    def append(self, rows: DataFrame) -> None:
+        """Rows that belong in an expired chunk would never be seen, and go to `too_old` instead."""
+        with self.as_sole_writer():
+            if horizon := self.horizon():
+                is_expired = (F.col(self.time_column) < horizon).eqNullSafe(True)
+                reason = F.lit(f"before the retention horizon of {horizon.isoformat()}")
+                self.too_old.create().append_new(rows.where(is_expired).withColumn("reason", reason))
+                rows = rows.where(~is_expired)
+            super().append(rows)
+
+    @property
+    def too_old(self) -> Self:
+        """The quarantine of the rows that arrived after their chunk had expired, with a `reason`."""
+        path = self._folder.child(_TOO_OLD_FOLDER)
+        return replace(self, path=path, schema=f"{self.schema}, reason string")
 
     def chunk_sizes(self) -> DataFrame:
         """Per stored `chunk`: its bounds, `size_bytes` and `is_compressed`. No file is opened."""
-        reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", "true")
         chunk = F.regexp_extract("path", r"/chunk=(-?[0-9]+)/[^/]+$", 1).cast("bigint")
         is_compact = F.col("path").endswith(f".{_COMPACT_CODEC}.parquet")
         return (
-            reader.load(self.path, pathGlobFilter="*.parquet")
+            self._files()
             .groupBy(chunk.alias("chunk"))
             .agg(F.sum("length").alias("size_bytes"), F.every(is_compact).alias("is_compressed"))
             .select("chunk", *self._chunk_bounds(), "size_bytes", "is_compressed")
         )
 
     def compact(self, chunks: Collection[int]) -> None:
-        """Rewrite chunks with stronger compression and their newest rows first."""
-        self._replace(chunks, self.read_chunks(chunks), self._compacting_writer)
+        """Rewrite chunks with stronger compression, in files of one key range each, newest first.
+
+        A filter on one meter then skips the files of all other ranges by their statistics.
+        """
+        with self.as_sole_writer():
+            self._replace(chunks, self.read_chunks(chunks), self._compacting_writer)
 
     def horizon(self) -> datetime | None:
         """The instant before which chunks have expired, if any have."""
@@ -120,7 +143,8 @@ class TimeTable(KeyedTable):
 
     def _compacting_writer(self, rows: DataFrame) -> DataFrameWriter:
         others = [name for name in self.key if name != self.time_column]
-        newest_first = self._sorted(rows, [F.desc(self.time_column), *others])
+        ranged = self._with_chunk(rows).repartitionByRange("chunk", *others, self.time_column)
+        newest_first = ranged.sortWithinPartitions("chunk", F.desc(self.time_column), *others)
         writer = newest_first.write.format("parquet").option("compression", _COMPACT_CODEC)
         return writer.partitionBy("chunk")
 
