@@ -1,9 +1,13 @@
 """Building, refreshing and repairing stored rollups, and retiring raw chunks."""
 
 import pytest
+from pyspark.sql import functions as F
 
-from tests.builders import at, readings, rows_of, sorted_rows
+from tests.builders import at, files_of, frame, readings, rows_of, sorted_rows
 from tests.interruptions import stop_during_overwrite
+from wattline import schemas
+from wattline.jobs.dashboard import Dashboard
+from wattline.jobs.loading import load_backfill
 from wattline.jobs.rollups import (
     build_rollups,
     expire_readings,
@@ -14,7 +18,7 @@ from wattline.jobs.rollups import (
     store_with_rollups,
 )
 from wattline.periods import DAY, MINUTE
-from wattline.policies import HOURLY, RESOLUTIONS, RefreshWindow
+from wattline.policies import DAILY, HOURLY, RESOLUTIONS, RefreshWindow
 
 AS_OF = at("2024-02-10 12:20")
 ANCIENT = at("2024-01-01 06:00")
@@ -55,9 +59,9 @@ def test_a_refresh_takes_whole_buckets_inside_the_window_only(store):
 
 def test_a_window_without_a_whole_bucket_changes_nothing(store):
     raw, hourly = store
-    files = hourly.files()
+    files = files_of(hourly)
     refresh_rollup(raw, hourly, AS_OF, RefreshWindow(30 * MINUTE))
-    assert hourly.files() == files
+    assert files_of(hourly) == files
 
 
 def test_a_stopped_refresh_loses_no_bucket(store):
@@ -74,9 +78,9 @@ def test_a_repair_takes_what_the_window_no_longer_reaches(store):
     assert sorted_rows(repairs, "bucket", "late_rows") == [(ANCIENT, 1), (CUT_BY_WINDOW, 1)]
     assert means(hourly) == [2, 2, 1, 1]
 
-    files = hourly.files()
+    files = files_of(hourly)
     assert repair_drift(raw, hourly, AS_OF).isEmpty()
-    assert hourly.files() == files
+    assert files_of(hourly) == files
 
 
 def test_expired_readings_live_on_in_the_rollup(spark, store):
@@ -94,3 +98,54 @@ def test_expired_readings_live_on_in_the_rollup(spark, store):
 def test_readings_do_not_expire_without_a_rollup(store):
     with pytest.raises(ValueError, match="rollup"):
         expire_readings(store[0], [], AS_OF)
+
+
+def test_a_reading_behind_the_horizon_is_quarantined_once(spark, store):
+    raw, hourly = store
+    expire_readings(raw, [hourly], AS_OF)
+    rows = [(1, "b", ANCIENT, 5.0), (1, "a", ANCIENT, 6.0), (1, "b", AS_OF, 7.0)]
+    for _ in range(2):
+        load_backfill(frame(spark, schemas.BACKFILL, rows), raw)
+    ((power, reason),) = rows_of(raw.too_old.read(), "power", "reason")
+    assert (power, "retention" in reason) == (5, True)
+    assert rows_of(raw.read().where("meter_id = 'b'"), "power") == [(7,)]
+
+
+def test_a_rebuild_keeps_the_buckets_of_expired_readings(store, tmp_path):
+    raw, hourly = store
+    expire_readings(raw, [hourly], AS_OF)
+    tables = build_rollups(raw.read(), str(tmp_path / "rollups"), [HOURLY, DAILY])
+    assert means(hourly) == [2, 2, 2, 2]
+    assert means(tables[DAILY.name]) == [2, 2, 2]
+
+
+def test_a_stopped_rebuild_shows_the_whole_old_or_the_whole_new_rollup(store, tmp_path):
+    raw, hourly = store
+    failing = raw.read().withColumn("power", F.raise_error("lost input").cast("double"))
+    with pytest.raises(Exception, match="lost input"):
+        build_rollups(failing, str(tmp_path / "rollups"), [HOURLY])
+    assert means(hourly) == [1, 1, 1, 1]
+    with stop_during_overwrite():
+        build_rollups(raw.read().where("power = 3"), str(tmp_path / "rollups"), [HOURLY])
+    assert means(hourly) == [3, 3, 3, 3]
+
+
+def test_coarser_means_weigh_every_reading_alike(spark, tmp_path):
+    powers = {0: 1.0, 1: 1.0, 2: 1.0, 3: None, 15: 5.0, 30: None}
+    rows = [("a", ANCIENT + minute * MINUTE, power) for minute, power in powers.items()]
+    tables = build_rollups(readings(spark, rows), str(tmp_path))
+    assert [means(table) for table in tables.values()] == [[1, 5, None], [2], [2]]
+
+
+def test_the_dashboard_shows_a_stale_rollup_until_it_is_refreshed(spark, store, tmp_path):
+    raw, hourly = store
+    later = STILL_OPEN + DAY
+    raw.append_new(readings(spark, [("a", later - MINUTE, 1.0)]))
+    dashboard = Dashboard(spark, str(tmp_path / "rollups"), later)
+    assert rows_of(dashboard.freshness(HOURLY), "lag_hours", "status") == [(24, "danger")]
+    refresh_rollup(raw, hourly, later)
+    assert rows_of(dashboard.freshness(HOURLY), "lag_hours", "status") == [(1, "ok")]
+
+    newest = f"/rollups/hourly/chunk={hourly.stored_chunks()[-1]}/"
+    for panel in (dashboard.freshness(HOURLY), dashboard.day_over_day()):
+        assert {newest in file for file in panel.inputFiles()} == {True}

@@ -9,14 +9,17 @@ from pyspark.sql import functions as F
 from wattline import schemas
 from wattline.jobs.loading import copy_readings
 from wattline.operators.filters import within
-from wattline.operators.rollups import rollup, stale_buckets
-from wattline.periods import SECOND, Period, ceil_to, floor_to
+from wattline.operators.rollups import combine, rollup, stale_buckets
+from wattline.periods import EPOCH, SECOND, Period, ceil_to, floor_to
 from wattline.plans.keys import stack_labelled
 from wattline.plans.parallel import run_for_each, run_together
 from wattline.policies import RESOLUTIONS, RETAIN_FOR, RefreshWindow, Resolution
+from wattline.sources.filesystem import Folder
 from wattline.sources.time_table import TimeTable
 from wattline.sources.workspace import materialize
 
+_SEALS_FOLDER = "_sealed"
+
 
 def rollup_table(spark: SparkSession, folder: str, resolution: Resolution) -> TimeTable:
     """The table for one rollup under a folder. It records its bucket width and refresh window."""
@@ -63,14 +66,26 @@ def read_rollups(tables: Mapping[str, TimeTable]) -> DataFrame:
 def build_rollups(
     readings: DataFrame, folder: str, resolutions: Sequence[Resolution] = RESOLUTIONS
 ) -> dict[str, TimeTable]:
-    """Build rollups from all readings, open buckets included. Nothing of earlier ones remains."""
+    """Build rollups from all readings, open buckets included, in one scan of the readings.
+
+    Earlier rollups stay readable until the new ones are complete. Nothing of them remains, except
+    the buckets whose raw readings have expired, of which they are the only record.
+    """
     spark = readings.sparkSession
+    finest, *coarser = sorted(resolutions, key=lambda resolution: resolution.width)
+    if any(resolution.width % finest.width for resolution in coarser):
+        raise ValueError("every width must be a multiple of the finest")
 
-    def build(resolution: Resolution) -> tuple[str, TimeTable]:
+    def build(resolution: Resolution, rows: DataFrame) -> TimeTable:
         table = rollup_table(spark, folder, resolution)
-        return resolution.name, table.overwrite(rollup(readings, resolution.width))
+        if sealed := _sealed_until(table):
+            history = within(table.read(Period(end=sealed)), Period(end=sealed), "bucket")
+            rows = within(rows, Period(sealed), "bucket").unionByName(history.select(*table.columns))
+        return table.overwrite(rows)
 
-    return dict(run_for_each(spark, build, resolutions))
+    base = build(finest, rollup(readings, finest.width))
+    others = run_for_each(spark, lambda item: build(item, combine(base.read(), item.width)), coarser)
+    return {item.name: table for item, table in zip([finest, *coarser], [base, *others], strict=True)}
 
 
 def store_with_rollups(
@@ -136,9 +151,18 @@ def expire_readings(
     if not rollups:
         raise ValueError("raw readings may expire only once a rollup keeps their history")
     horizon = floor_to(as_of - age, readings.chunk_width)
-    for table in rollups:
-        repair_rollup(readings, table, horizon)
-    return readings.expire(horizon)
+    with readings.as_sole_writer():
+        for table in rollups:
+            repair_rollup(readings, table, horizon)
+            sealed = (ceil_to(horizon, bucket_width(table)) - EPOCH) // SECOND
+            Folder(table.spark, table.path).make_folder(f"{_SEALS_FOLDER}/{sealed}")
+        return readings.expire(horizon)
+
+
+def _sealed_until(table: TimeTable) -> datetime | None:
+    """The instant before which a rollup's buckets can no longer be computed from raw readings."""
+    seals = [int(name) for name in Folder(table.spark, table.path).names_in(_SEALS_FOLDER)]
+    return EPOCH + max(seals) * SECOND if seals else None
 
 
 def _unexpired(period: Period, readings: TimeTable, width: timedelta) -> Period:

@@ -1,16 +1,18 @@
 """The standard questions about fleet load and single meters."""
 
+from collections.abc import Sequence
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattline.functions.timestamps import date_of, start_of_month, time_bucket, wall_clock
-from wattline.operators.filters import of_meter, within
+from wattline.operators.filters import having, of_meter, within
 from wattline.operators.rollups import rollup
 from wattline.periods import HOUR, QUARTER_HOUR, WEEK, Period, since_midnight, trailing
 from wattline.plans.ranks import in_time_order
-from wattline.policies import LOCAL_ZONE
+from wattline.policies import LOCAL_ZONE, Resolution
+from wattline.schemas import READING_COLUMNS
 
 
 def hourly_avg_today(readings: DataFrame, as_of: datetime, zone: str = "UTC") -> DataFrame:
@@ -68,6 +70,35 @@ def meter_series_raw(
     return in_time_order(rollup(recent, width).select("meter_id", "bucket", "avg_power"), "bucket")
 
 
+def meter_charts(
+    readings: DataFrame, meter_id: str, resolutions: Sequence[Resolution], as_of: datetime
+) -> DataFrame:
+    """That series at several resolutions, each named as `width`, from one scan."""
+    spans = {item: trailing(as_of, item.chart_span) for item in resolutions}
+    charts = [
+        F.struct(
+            F.lit(item.name).alias("width"),
+            F.when(F.col("ts") >= span.start, time_bucket(item.width, "ts")).alias("bucket"),
+        )
+        for item, span in spans.items()
+    ]
+    longest = Period(min(span.start for span in spans.values()))
+    return (
+        within(of_meter(readings, meter_id), longest)
+        .select("meter_id", "power", F.inline(F.array(*charts)))
+        .transform(having, "bucket")
+        .groupBy("width", "meter_id", "bucket")
+        .agg(F.avg("power").alias("avg_power"))
+        .transform(in_time_order, "bucket")
+    )
+
+
+def meter_history(readings: DataFrame, meter_id: str, period: Period) -> DataFrame:
+    """One meter's readings of a period as they are stored, newest first."""
+    own = within(of_meter(readings, meter_id), period)
+    return own.select(*READING_COLUMNS).orderBy(F.desc("ts"))
+
+
 def meter_series_rollup(
     rolled_up: DataFrame, meter_id: str, span: timedelta, as_of: datetime
 ) -> DataFrame:

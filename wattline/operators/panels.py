@@ -88,7 +88,7 @@ def weekly_trend(daily: DataFrame, as_of: datetime, zone: str = LOCAL_ZONE) -> D
     return (
         within(daily, trailing(as_of, WEEK), "bucket")
         .groupBy(date_of("bucket", zone).alias("local_date"))
-        .agg(*_load_figures())
+        .agg(*load_figures())
         .transform(in_time_order, "local_date")
     )
 
@@ -98,7 +98,7 @@ def region_monthly(daily: DataFrame, as_of: datetime, zone: str = LOCAL_ZONE) ->
     regions = (
         within(daily, local_month(as_of, zone), "bucket")
         .groupBy(region_of())
-        .agg(F.count_distinct("meter_id").alias("meter_count"), *_load_figures())
+        .agg(F.count_distinct("meter_id").alias("meter_count"), *load_figures())
     )
     # A region is one character, so this window sees few rows however large the fleet is.
     all_regions = F.sum("total_kwh").over(Window.partitionBy())
@@ -115,7 +115,7 @@ def region_summary(daily: DataFrame, as_of: datetime, zone: str = LOCAL_ZONE) ->
     regions = (
         within(daily, local_month(as_of, zone), "bucket")
         .groupBy(region_of())
-        .agg(*_load_figures())
+        .agg(*load_figures())
     )
     kwh = F.col("total_kwh")
     top_region = F.min_by("region", F.when(kwh.isNotNull(), F.struct(-kwh, "region")))
@@ -135,11 +135,20 @@ def region_daily(daily: DataFrame, as_of: datetime, zone: str = LOCAL_ZONE) -> D
         .agg(
             F.count("*").alias("meter_count"),
             F.sum("reading_count").alias("reading_count"),
-            *_load_figures(),
+            *load_figures(),
         )
     )
 
 
+def load_figures() -> list[Column]:
+    """Aggregates over rollup rows. The mean is one of means, so every bucket counts the same."""
+    return [
+        (F.sum("total_energy") / 1000).alias("total_kwh"),
+        F.avg("avg_power").alias("avg_power_w"),
+        F.max("max_power").alias("peak_power_w"),
+    ]
+
+
 def _traced(readings: DataFrame, as_of: datetime, meters: int) -> DataFrame:
     recent = within(readings, trailing(as_of, HOUR))
     chosen = recent.join(F.broadcast(first_meters(recent, meters)), "meter_id", "left_semi")
@@ -157,14 +166,5 @@ def _last_two_days(hourly: DataFrame, as_of: datetime, zone: str) -> DataFrame:
     )
 
 
-def _load_figures() -> list[Column]:
-    """The mean is one of daily means, so a meter that reports often still counts once a day."""
-    return [
-        (F.sum("total_energy") / 1000).alias("total_kwh"),
-        F.avg("avg_power").alias("avg_power_w"),
-        F.max("max_power").alias("peak_power_w"),
-    ]
-
-
 def _sum_or_zero(value: str) -> Column:
     return F.coalesce(F.sum(value), F.lit(0.0))

@@ -25,6 +25,22 @@ def rollup(readings: DataFrame, width: timedelta) -> DataFrame:
         F.avg("power").alias("avg_power"),
         F.max("power").alias("max_power"),
         F.sum("energy").alias("total_energy"),
+        F.count("power").alias("power_count"),
+    )
+
+
+def combine(rolled_up: DataFrame, width: timedelta) -> DataFrame:
+    """The rollup of all the readings behind some rollup rows, whose width must divide `width`.
+
+    Each mean is weighted by its `power_count`, so the result is still a mean over readings.
+    """
+    power_sum = F.sum(F.col("avg_power") * F.col("power_count"))
+    return rolled_up.groupBy("meter_id", time_bucket(width, "bucket").alias("bucket")).agg(
+        F.sum("reading_count").alias("reading_count"),
+        F.try_divide(power_sum, F.sum("power_count")).alias("avg_power"),
+        F.max("max_power").alias("max_power"),
+        F.sum("total_energy").alias("total_energy"),
+        F.sum("power_count").alias("power_count"),
     )
 
 

@@ -1,17 +1,21 @@
-"""The standard queries and the dashboard's panels."""
+"""The standard queries and the dashboard's panels.
+
+A panel that takes `rollups` answers from the stored rollups in that folder. Without one, it first
+builds those that it needs.
+"""
 
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wattline.jobs.dashboard import Dashboard
+from wattline.jobs.rollups import build_rollups
 from wattline.operators import analytics, panels
-from wattline.operators.filters import within
-from wattline.operators.rollups import rollup
-from wattline.periods import WEEK, Period, ceil_to, local_day, local_month
 from wattline.plans.keys import stack_labelled
-from wattline.policies import DAILY, HOURLY, LOCAL_ZONE, RESOLUTIONS, Resolution
+from wattline.policies import DAILY, HOURLY, RESOLUTIONS, Resolution
 from wattline.queries.snapshot import AS_OF, CHARTED_METER
 from wattline.sources.dataset import Dataset
+from wattline.sources.workspace import Workspace
 
 
 def hourly_avg_today(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
@@ -38,14 +42,7 @@ def meter_series_raw(
     spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, meter_id: str = CHARTED_METER
 ) -> DataFrame:
     """One meter's power history at three resolutions, computed from the raw readings."""
-    readings = _readings(spark, data_dir)
-    series = {
-        item.name: analytics.meter_series_raw(
-            readings, meter_id, item.width, item.chart_span, as_of
-        )
-        for item in RESOLUTIONS
-    }
-    return stack_labelled(series, "width")
+    return analytics.meter_charts(_readings(spark, data_dir), meter_id, RESOLUTIONS, as_of)
 
 
 def daily_energy_raw(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
@@ -53,13 +50,12 @@ def daily_energy_raw(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF
     return analytics.daily_energy_raw(_readings(spark, data_dir), as_of)
 
 
-def daily_energy_rollup(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+def daily_energy_rollup(
+    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, rollups: str | None = None
+) -> DataFrame:
     """The same week from the hourly and from the daily rollup, which differ around midnight."""
-    readings = _readings(spark, data_dir)
-    days = {
-        item.name: analytics.daily_energy_rollup(_rollup(readings, item, as_of - WEEK), as_of)
-        for item in (DAILY, HOURLY)
-    }
+    dashboard = Dashboard(spark, rollups or _built(spark, data_dir, HOURLY, DAILY), as_of)
+    days = {item.name: dashboard.daily_energy(item) for item in (DAILY, HOURLY)}
     return stack_labelled(days, "width").orderBy("width", "local_date")
 
 
@@ -78,39 +74,47 @@ def live_snapshot(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -
     return panels.live_snapshot(_readings(spark, data_dir), as_of)
 
 
-def today_vs_yesterday(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+def today_vs_yesterday(
+    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, rollups: str | None = None
+) -> DataFrame:
     """Today's and yesterday's summed energy values, hour by hour in local time."""
-    since = local_day(as_of, LOCAL_ZONE, days_back=1).start
-    return panels.today_vs_yesterday(_rollup(_readings(spark, data_dir), HOURLY, since), as_of)
+    return Dashboard(spark, rollups or _built(spark, data_dir, HOURLY), as_of).today_vs_yesterday()
 
 
-def day_over_day(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+def day_over_day(
+    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, rollups: str | None = None
+) -> DataFrame:
     """Today's total so far against all of yesterday."""
-    since = local_day(as_of, LOCAL_ZONE, days_back=1).start
-    return panels.day_over_day(_rollup(_readings(spark, data_dir), HOURLY, since), as_of)
+    return Dashboard(spark, rollups or _built(spark, data_dir, HOURLY), as_of).day_over_day()
 
 
-def weekly_trend(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+def weekly_trend(
+    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, rollups: str | None = None
+) -> DataFrame:
     """Energy, mean power and peak power for each of the last seven days."""
-    return panels.weekly_trend(_rollup(_readings(spark, data_dir), DAILY, as_of - WEEK), as_of)
+    return Dashboard(spark, rollups or _built(spark, data_dir, DAILY), as_of).weekly_trend()
 
 
-def region_monthly(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+def region_monthly(
+    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, rollups: str | None = None
+) -> DataFrame:
     """This month's meters, energy, power and share of the total for each region."""
-    since = local_month(as_of, LOCAL_ZONE).start
-    return panels.region_monthly(_rollup(_readings(spark, data_dir), DAILY, since), as_of)
+    return Dashboard(spark, rollups or _built(spark, data_dir, DAILY), as_of).region_monthly()
 
 
-def region_summary(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+def region_summary(
+    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, rollups: str | None = None
+) -> DataFrame:
     """The number of active regions, this month's total and the highest-consuming region."""
-    since = local_month(as_of, LOCAL_ZONE).start
-    return panels.region_summary(_rollup(_readings(spark, data_dir), DAILY, since), as_of)
+    return Dashboard(spark, rollups or _built(spark, data_dir, DAILY), as_of).region_summary()
 
 
 def _readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return Dataset(spark, data_dir)["meter_readings"]
 
 
-def _rollup(readings: DataFrame, resolution: Resolution, since: datetime) -> DataFrame:
-    """The rollup's buckets that start at or after an instant, without reading older rows."""
-    return rollup(within(readings, Period(ceil_to(since, resolution.width))), resolution.width)
+def _built(spark: SparkSession, data_dir: str, *resolutions: Resolution) -> str:
+    """A scratch folder with freshly built rollups."""
+    folder = Workspace(spark, "rollups").path
+    build_rollups(_readings(spark, data_dir), folder, resolutions)
+    return folder

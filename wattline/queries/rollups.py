@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattline.functions.timestamps import time_bucket
+from wattline.jobs.dashboard import Dashboard
 from wattline.jobs.layout_study import compare_rollups
 from wattline.jobs.loading import load_backfill
 from wattline.jobs.rollups import (
@@ -16,14 +17,16 @@ from wattline.jobs.rollups import (
     repair_drift,
     store_with_rollups,
 )
-from wattline.operators import analytics, rollups
+from wattline.operators.filters import within
+from wattline.operators.rollups import rollup
 from wattline.operators.sql_views import answer_sql
+from wattline.periods import DAY, Period
 from wattline.plans.keys import stack_labelled
 from wattline.plans.parallel import run_for_each
 from wattline.policies import DAILY, HOURLY, RESOLUTIONS
 from wattline.queries.snapshot import AS_OF, CHARTED_METER
 from wattline.sources.dataset import Dataset
-from wattline.sources.workspace import Workspace
+from wattline.sources.workspace import Workspace, materialize
 
 SIX_HOUR_OVERVIEW = """
 WITH from_readings AS (
@@ -48,7 +51,7 @@ def rollup_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the 15-minute, hourly and daily rollups of every meter, and return their rows."""
     readings = Dataset(spark, data_dir)["meter_readings"]
     tables = build_rollups(readings, Workspace(spark, "rollups").path)
-    return read_rollups(tables).drop("reading_count")
+    return read_rollups(tables).drop("reading_count", "power_count")
 
 
 def rollup_refresh(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
@@ -57,7 +60,7 @@ def rollup_refresh(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF)
     readings, tables = store_with_rollups(data["meter_readings"], Workspace(spark, "store").path)
     load_backfill(data["backfill_readings"], readings)
     run_for_each(spark, lambda table: refresh_rollup(readings, table, as_of), tables.values())
-    return read_rollups(tables).drop("reading_count")
+    return read_rollups(tables).drop("reading_count", "power_count")
 
 
 def rollup_drift_repair(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
@@ -104,22 +107,36 @@ def meter_series_rollup(
     spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, meter_id: str = CHARTED_METER
 ) -> DataFrame:
     """One meter's power history at three resolutions, served from the stored rollups."""
-    readings = Dataset(spark, data_dir)["meter_readings"]
-    tables = build_rollups(readings, Workspace(spark, "rollups").path)
-    series = {
-        resolution.name: analytics.meter_series_rollup(
-            tables[resolution.name].read(), meter_id, resolution.chart_span, as_of
-        )
-        for resolution in RESOLUTIONS
-    }
+    dashboard = Dashboard(spark, Workspace(spark, "rollups").path, as_of)
+    build_rollups(Dataset(spark, data_dir)["meter_readings"], dashboard.folder)
+    series = {item.name: dashboard.meter_series(meter_id, item) for item in RESOLUTIONS}
     return stack_labelled(series, "width")
 
 
-def rollup_freshness(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
-    """How far the newest hourly and daily buckets lag behind the clock."""
-    readings = Dataset(spark, data_dir)["meter_readings"]
-    built = {item.name: rollups.rollup(readings, item.width) for item in (HOURLY, DAILY)}
-    return rollups.rollup_freshness(built, as_of)
+def rollup_freshness(
+    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, rollups: str | None = None
+) -> DataFrame:
+    """How far the hourly and daily `rollups` in a folder, or freshly built ones, lag behind."""
+    if rollups is None:
+        rollups = Workspace(spark, "rollups").path
+        build_rollups(Dataset(spark, data_dir)["meter_readings"], rollups, [HOURLY, DAILY])
+    return Dashboard(spark, rollups, as_of).freshness(HOURLY, DAILY)
+
+
+def dashboard_refresh_cycle(
+    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF
+) -> DataFrame:
+    """All rollup panels as served from rollups that are two days old, and again after a refresh."""
+    source = Dataset(spark, data_dir)["meter_readings"]
+    workspace, built_at = Workspace(spark, "store"), as_of - 2 * DAY
+    earlier = within(source, Period(end=built_at))
+    readings, tables = store_with_rollups(earlier, workspace.path, [HOURLY, DAILY])
+    readings.append_new(within(source, Period(built_at)))
+
+    dashboard = Dashboard(spark, workspace.child("rollups"), as_of)
+    stale = materialize(dashboard.overview(), "stale-panels")
+    run_for_each(spark, lambda table: refresh_rollup(readings, table, as_of), tables.values())
+    return stack_labelled({"stale": stale, "refreshed": dashboard.overview()}, "phase")
 
 
 def sql_over_views(
@@ -127,7 +144,7 @@ def sql_over_views(
 ) -> DataFrame:
     """Answer an analyst's SQL over the readings and rollups; by default a six-hourly overview."""
     readings = Dataset(spark, data_dir)["meter_readings"]
-    built = {item.name: rollups.rollup(readings, item.width) for item in RESOLUTIONS}
+    built = {item.name: rollup(readings, item.width) for item in RESOLUTIONS}
     return answer_sql(statement, readings, built)
 
 

@@ -11,14 +11,14 @@ from wattline.jobs.compaction import compact_table, compact_tables, recorded_siz
 from wattline.jobs.layout_study import compare_layouts
 from wattline.jobs.loading import copy_readings, copy_to_layouts, load_backfill, set_up_readings
 from wattline.jobs.publishing import export_readings, read_export
-from wattline.operators.analytics import readings_in_period
+from wattline.operators.analytics import meter_history, readings_in_period
 from wattline.operators.filters import within
 from wattline.operators.measurements import storage_efficiency
-from wattline.periods import DAY, Period, local_day
+from wattline.periods import DAY, Period, local_day, trailing
 from wattline.plans.keys import stack_labelled
 from wattline.plans.parallel import run_for_each, spread
 from wattline.policies import LAYOUTS, LOCAL_ZONE, Layout
-from wattline.queries.snapshot import AS_OF
+from wattline.queries.snapshot import AS_OF, CHARTED_METER
 from wattline.sources.dataset import Dataset
 from wattline.sources.feeds import Replay
 from wattline.sources.time_table import TimeTable
@@ -48,7 +48,7 @@ def backfill_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the recovered readings into the stored ones, and return the rows that were added."""
     data = Dataset(spark, data_dir)
     table = copy_readings(data["meter_readings"], Workspace(spark, "readings").path)
-    files_before = table.files()
+    files_before = table.listing()
     load_backfill(data["backfill_readings"], table)
     return table.read_added_since(files_before)
 
@@ -63,7 +63,7 @@ def relayout_copy(
     def complete_copy(layout: Layout) -> tuple[str, DataFrame]:
         path = workspace.child(layout.table_name)
         earlier = within(readings, Period(end=earlier_copy_at))
-        files_before = copy_readings(earlier, path, layout.chunk_width).files()
+        files_before = copy_readings(earlier, path, layout.chunk_width).listing()
         table = copy_readings(readings, path, layout.chunk_width)
         return layout.name, _with_added_rows(
             table,
@@ -82,7 +82,7 @@ def compact_all_layouts(spark: SparkSession, data_dir: str) -> DataFrame:
     workspace = Workspace(spark, "layouts")
     tables = copy_to_layouts(readings, workspace.child("tables"))
     first_run = compact_tables(list(tables.values()), workspace.child("reports"))
-    second_run = run_for_each(spark, compact_table, tables.values())
+    second_run = compact_tables(list(tables.values()), workspace.child("reports"))
 
     chunks = {}
     for (layout, table), *runs in zip(tables.items(), first_run, second_run, strict=True):
@@ -118,7 +118,7 @@ def compact_aged_chunks(spark: SparkSession, data_dir: str, as_of: datetime = AS
     data = Dataset(spark, data_dir)
     table = copy_readings(data["meter_readings"], Workspace(spark, "readings").path)
     first_run = compact_table(table, as_of - 2 * DAY)
-    files_before = table.files()
+    files_before = table.listing()
     load_backfill(data["backfill_readings"], table)
     added = materialize(_added_per_chunk(table, files_before), "added-rows")
     second_run = compact_table(table, as_of)
@@ -144,6 +144,18 @@ def scan_time_range(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF)
     return stack_labelled(scans, "layout")
 
 
+def meter_history_lookup(
+    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, meter_id: str = CHARTED_METER
+) -> DataFrame:
+    """One meter's last 30 days of readings, from a compacted store that has had a backfill."""
+    data = Dataset(spark, data_dir)
+    table = copy_readings(data["meter_readings"], Workspace(spark, "readings").path)
+    compact_table(table, as_of)
+    load_backfill(data["backfill_readings"], table)
+    period = trailing(as_of, 30 * DAY)
+    return meter_history(table.read(period), meter_id, period)
+
+
 def readings_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export all readings as sorted, numbered CSV, and return the export as read back."""
     readings = Dataset(spark, data_dir)["meter_readings"]
@@ -167,7 +179,7 @@ def _is_among(chunks: Collection[int]) -> Column:
     return F.unix_seconds("chunk_start").isin(*chunks)
 
 
-def _added_per_chunk(table: TimeTable, files_before: frozenset[str]) -> DataFrame:
+def _added_per_chunk(table: TimeTable, files_before: DataFrame) -> DataFrame:
     chunk_start = F.timestamp_seconds(table.chunk_of_row()).alias("chunk_start")
     added = table.read_added_since(files_before)
     return added.groupBy(chunk_start).agg(F.count("*").alias("added_rows"))

@@ -30,7 +30,8 @@ METERS = (
 
 ROLLUP = (
     "meter_id string, bucket timestamp, "
-    "reading_count bigint, avg_power double, max_power double, total_energy double"
+    "reading_count bigint, avg_power double, max_power double, total_energy double, "
+    "power_count bigint"
 )
 
 QUERY_TIMINGS = (
