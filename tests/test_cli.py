@@ -47,7 +47,9 @@ def test_the_life_of_a_table(run, tmp_path):
     assert run(series, "avg_power") == ["2.0", "3.0"]
     assert run(f"repair-rollup @table @rollups --width hourly {AS_OF}", "bucket") == []
     assert sorted(run(f"freshness @rollups {AS_OF}", "status")) == ["danger", "ok", "warn"]
-    assert run(f"panel live-kpis @table {AS_OF}", "peak_power") == ["4.0"]
+    assert run(f"live-panel live-kpis @table {AS_OF}", "peak_power") == ["4.0"]
+    assert run(f"panel weekly-trend @rollups {AS_OF}", "peak_power_w") == ["2.0"]
+    assert run("history @table --meter 1 --start 2024-01-01", "power") == ["3.0", "2.0"]
     assert run('sql "SELECT count(*) AS n FROM meter_readings_daily" @table', "n") == ["3"]
 
     run(f"compact-aged @table {AS_OF}")
@@ -57,8 +59,17 @@ def test_the_life_of_a_table(run, tmp_path):
     run(f"expire @table @rollups {AS_OF}")
     run("export @table @export")
     assert len(csv_lines(tmp_path / "export")) == 1 + 3
-    with pytest.raises(SystemExit, match="history"):
-        run("build-rollups @table @rollups")
+    run("build-rollups @table @rollups")
+    days = 'sql "SELECT count(*) AS n FROM meter_readings_daily" @table --rollups @rollups'
+    assert run(days, "n") == ["3"]
+
+
+def test_a_repeated_row_in_plain_parquet_is_stored_once(run, tmp_path):
+    write_parquet(tmp_path / "twice", schemas.READINGS, [("9", NOON, 1.0)] * 2)
+    run("copy @twice @table --chunk-width 3h")
+    run(f"flow @twice @recovered @feed @store {AS_OF}")
+    for table in ("table", "store/readings"):
+        assert run(f"history @{table} --meter 9", "power") == ["1.0"]
 
 
 def test_feeds(run, tmp_path):
@@ -69,9 +80,17 @@ def test_feeds(run, tmp_path):
     live = f"stream-registers @samples @history @meters @registers {restart} --drain"
     assert run(live, "energy") == ["8.0"]
     assert run("stream-alerts @samples @history @alerts --drain", "z_score") == []
-    run(f"resume-publisher @samples @history @meters @resumed {restart}")
-    run("publish @history @replayed")
-    assert all(any((tmp_path / name).glob("*.parquet")) for name in ("resumed", "replayed"))
+    run(f"resume-publisher @samples @history @meters @sent {restart}")
+    run("publish @history @sent")
+    run("ingest @sent @received @subscriber --drain")
+    assert run("history @received --meter 1", "power") == ["1000.0", "2.0", "1.0"]
+    run("ingest @sent @other @other-subscriber --drain --topics energy/meters/2")
+    assert run("scan @other", "power_w") == []
+    run(f"publish-to-store @samples @other @meters @live {restart}")
+    assert run("scan @other", "power_w") == ["1000.0"]
+    assert run("replay-quarantine @subscriber/quarantine @received", "outcome") == []
+    run("stream rollups @feed @kept --drain")
+    assert run(f"panel regions @kept/rollups {AS_OF}", "peak_power_w") == ["4.0"]
 
 
 def test_reports_and_ready_made_queries(run, odd_dir, tmp_path):

@@ -7,10 +7,20 @@ from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
 from datetime import UTC, datetime
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import at, frame, payload, readings, rows_of, sorted_rows, write_parquet
+from tests.builders import (
+    at,
+    files_of,
+    frame,
+    payload,
+    readings,
+    rows_of,
+    sorted_rows,
+    write_parquet,
+)
 from tests.comparison import assert_matches_sql
 from tests.interruptions import stop_after, stop_during_overwrite
 from wattline import schemas
@@ -21,9 +31,11 @@ from wattline.periods import HOUR
 from wattline.queries.plain_sql import plain_sql
 from wattline.queries.snapshot import RESTART_AT
 from wattline.queries.streams import approx_chatty_topics
-from wattline.sources.dataset import Dataset
+from wattline.sources import tables
+from wattline.sources.dataset import TABLE_SCHEMAS, Dataset
 from wattline.sources.feeds import Replay, read_feed
 from wattline.sources.tables import KeyedTable
+from wattline.sources.versioned import VersionedTable
 from wattline.streaming.alerts import LoadAlerts
 from wattline.streaming.chatty_topics import ChattyTopics
 from wattline.streaming.ingest import Ingest
@@ -50,21 +62,21 @@ def alerts(spark, data, folder):
     return LoadAlerts(data["meter_readings"], folder)
 
 
-# For each stated result: the job, its input, the order of arrival, and a stop inside a batch.
+# For each stated result: the job, its input, and the order of arrival.
 JOBS = {
-    "stream_rollup": (simple(LiveRollups), "meter_messages", "message_id", "hourly"),
-    "stream_meter_sessions": (simple(MeterSessions), "meter_messages", "hash(message_id)", ""),
-    "stream_lateness_monitor": (simple(LatenessMonitor), "meter_messages", "-message_id", ""),
-    "stream_latest_snapshot": (simple(LatestSnapshot), "meter_readings", "-unix_micros(ts)", ""),
-    "stream_live_kpis": (simple(LiveKpis), "meter_readings", "hash(meter_id, ts)", "figures"),
-    "stream_cumulative_energy": (registers, "power_samples", "sample_id", "state"),
-    "stream_load_alerts": (alerts, "power_samples", "sample_id", None),
+    "stream_rollup": (simple(LiveRollups), "meter_messages", "message_id"),
+    "stream_meter_sessions": (simple(MeterSessions), "meter_messages", "hash(message_id)"),
+    "stream_lateness_monitor": (simple(LatenessMonitor), "meter_messages", "-message_id"),
+    "stream_latest_snapshot": (simple(LatestSnapshot), "meter_readings", "-unix_micros(ts)"),
+    "stream_live_kpis": (simple(LiveKpis), "meter_readings", "hash(meter_id, ts)"),
+    "stream_cumulative_energy": (registers, "power_samples", "sample_id"),
+    "stream_load_alerts": (alerts, "power_samples", "sample_id"),
 }
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_stops_inside_and_after_a_batch_change_nothing(spark, odd_dir, tmp_path, name):
-    make_job, table, arrival, overwritten = JOBS[name]
+def test_stops_inside_and_after_a_batch_change_nothing(spark, odd_dir, tmp_path, monkeypatch, name):
+    make_job, table, arrival = JOBS[name]
     data = Dataset(spark, odd_dir)
     feed = Replay(data[table], F.expr(arrival), parts=2)
 
@@ -78,13 +90,48 @@ def test_stops_inside_and_after_a_batch_change_nothing(spark, odd_dir, tmp_path,
     restarted().drain(feed.stream)
 
     feed.deliver()
-    appends = overwritten is None
-    with stop_after(KeyedTable, "append_new") if appends else stop_during_overwrite(overwritten):
+    if name != "stream_lateness_monitor":
+        with stop_after(KeyedTable, "append"):
+            restarted().drain(feed.stream)
+    monkeypatch.setattr(tables, "_LEAST_COST_TO_FOLD", 0)
+    with stop_during_overwrite():
         restarted().drain(feed.stream)
-    result = restarted().drain(feed.stream).result()
+    result = restarted().drain(feed.stream).result().drop("power_count")
     assert_matches_sql(result.toArrow(), plain_sql(name), odd_dir)
 
 
+@pytest.mark.parametrize("name", sorted(JOBS.keys() - {"stream_lateness_monitor"}))
+def test_a_batch_of_one_row_writes_a_few_rows_however_many_are_stored(spark, odd_dir, tmp_path, name):
+    make_job, table, _ = JOBS[name]
+    job = make_job(spark, Dataset(spark, odd_dir), str(tmp_path / "job"))
+
+    def deliver(numbers, ts):
+        rows = {
+            "meter_messages": [(n, ts, f"{TOPIC}{n}", payload(str(n), ts)) for n in numbers],
+            "meter_readings": [(str(n), ts, 1.0) for n in numbers],
+            "power_samples": [(n + ts.hour * 9999, str(n), ts, 1.0) for n in numbers],
+        }
+        write_parquet(tmp_path / f"feed/{ts.hour}", TABLE_SCHEMAS[table], rows[table])
+        job.drain(read_feed(spark, str(tmp_path / "feed"), TABLE_SCHEMAS[table]))
+        return set(tmp_path.glob("job/**/*.parquet"))
+
+    before = deliver(range(2000), NOON + 2 * HOUR)
+    after = deliver([7], NOON + 3 * HOUR)
+    assert 1 <= sum(pq.read_metadata(file).num_rows for file in after - before) <= 9
+
+
+def test_old_versions_and_small_files_are_folded_away(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "_LEAST_COST_TO_FOLD", tables._FILE_COST)
+    schema = "name string, value int"
+    table = VersionedTable(tables.ShardedTable(spark, str(tmp_path), schema, ["name"], shards=1))
+    for batch_id in range(7):
+        table.upsert(frame(spark, schema, [("a", batch_id), (str(batch_id % 2), None)]), batch_id)
+        assert len(files_of(table.stored)) <= 4
+    assert sorted_rows(table.read()) == [("0", None), ("1", None), ("a", 6)]
+    with pytest.raises(ValueError, match="checkpoint"):
+        table.upsert(table.read(), batch_id=0)
+
+
 def test_ingest_stores_each_reading_and_each_bad_message_once(spark, tmp_path):
     def deliver(name, *messages):
         rows = [(number, NOON, topic, data) for number, topic, data in messages]
@@ -186,7 +233,7 @@ def test_the_whole_flow_resumes_after_a_stop_at_each_stage(spark, tmp_path):
         feed = read_feed(spark, str(tmp_path / "feed"), schemas.MESSAGES)
         return full_flow.ingest_to_dashboard(history, backfill, feed, str(tmp_path / "store"), NOON)
 
-    for stage in [(full_flow, "copy_readings"), (full_flow, "load_backfill"), (Ingest, "store")]:
+    for stage in [(full_flow, "set_up_readings"), (full_flow, "load_backfill"), (Ingest, "store")]:
         with stop_after(*stage):
             run()
     for _ in range(2):

@@ -8,30 +8,35 @@ from pyspark.sql import DataFrame, SparkSession
 from wattline.cli.arguments import or_now
 from wattline.cli.tables import Width
 from wattline.jobs import publishing, reports
+from wattline.jobs.dashboard import Dashboard
 from wattline.jobs.rollups import open_rollups
 from wattline.operators import analytics, panels
-from wattline.operators.rollups import rollup, rollup_freshness
+from wattline.operators.rollups import rollup
 from wattline.operators.sql_views import READINGS_VIEW, answer_sql
-from wattline.periods import Period
-from wattline.policies import DAILY, HOURLY, LOCAL_ZONE, RESOLUTIONS
+from wattline.periods import DAY, HOUR, WEEK, Period, trailing
+from wattline.policies import LOCAL_ZONE, RESOLUTIONS
 from wattline.queries.catalogue import ready_made_queries
 from wattline.sources.dataset import Dataset, read_readings
+from wattline.sources.time_table import TimeTable
+from wattline.sources.versioned import current_rows
+
+# The panels that show raw readings, each with the span that it looks back.
+_LIVE_PANELS = {
+    "hourly-today": (analytics.hourly_avg_today, DAY),
+    "peak-periods": (analytics.peak_periods, WEEK),
+    "live-kpis": (panels.live_kpis, HOUR),
+    "live-traces": (panels.live_traces, HOUR),
+    "live-snapshot": (panels.live_snapshot, HOUR),
+}
 
-_READINGS = "readings"
-
-# Each panel's operator, with the table that it reads.
-_PANELS = {
-    "hourly-today": (analytics.hourly_avg_today, _READINGS),
-    "peak-periods": (analytics.peak_periods, _READINGS),
-    "live-kpis": (panels.live_kpis, _READINGS),
-    "live-traces": (panels.live_traces, _READINGS),
-    "live-snapshot": (panels.live_snapshot, _READINGS),
-    "today-vs-yesterday": (panels.today_vs_yesterday, HOURLY.name),
-    "day-over-day": (panels.day_over_day, HOURLY.name),
-    "daily-energy": (analytics.daily_energy_rollup, HOURLY.name),
-    "weekly-trend": (panels.weekly_trend, DAILY.name),
-    "regions": (panels.region_monthly, DAILY.name),
-    "region-summary": (panels.region_summary, DAILY.name),
+_ROLLUP_PANELS = {
+    "today-vs-yesterday": Dashboard.today_vs_yesterday,
+    "day-over-day": Dashboard.day_over_day,
+    "daily-energy": Dashboard.daily_energy,
+    "weekly-trend": Dashboard.weekly_trend,
+    "regions": Dashboard.region_monthly,
+    "region-summary": Dashboard.region_summary,
+    "overview": Dashboard.overview,
 }
 
 # Each report's job, with the tables that it reads.
@@ -60,18 +65,41 @@ def scan(
     return analytics.readings_in_period(read_readings(spark, readings, period), period, meter, zone)
 
 
-def panel(
+def history(
     spark: SparkSession,
-    name: Literal[*_PANELS],
     readings: str,
     *,
-    rollups: str | None = None,
+    meter: str,
+    start: datetime | None = None,
+    end: datetime | None = None,
+) -> DataFrame:
+    """Show one meter's readings of a time range as they are stored, newest first."""
+    period = Period(start, end)
+    return analytics.meter_history(read_readings(spark, readings, period), meter, period)
+
+
+def live_panel(
+    spark: SparkSession,
+    name: Literal[*_LIVE_PANELS],
+    readings: str,
+    *,
     as_of: datetime | None = None,
 ) -> DataFrame:
-    """Show the data behind a dashboard panel, from stored rollups if their folder is given."""
-    operator, source = _PANELS[name]
-    rows = read_readings(spark, readings)
-    return operator(rows if source == _READINGS else _rollups(rows, rollups)[source], or_now(as_of))
+    """Show the data behind a dashboard panel on the newest raw readings."""
+    (operator, span), as_of = _LIVE_PANELS[name], or_now(as_of)
+    return operator(read_readings(spark, readings, trailing(as_of, span)), as_of)
+
+
+def panel(
+    spark: SparkSession,
+    name: Literal[*_ROLLUP_PANELS],
+    rollups: str,
+    *,
+    as_of: datetime | None = None,
+    zone: str = LOCAL_ZONE,
+) -> DataFrame:
+    """Show the data behind a dashboard panel, from a folder of stored rollups."""
+    return _ROLLUP_PANELS[name](Dashboard(spark, rollups, or_now(as_of), zone))
 
 
 def series(
@@ -84,14 +112,18 @@ def series(
     as_of: datetime | None = None,
 ) -> DataFrame:
     """Show one meter's recent power history, from stored rollups if their folder is given."""
-    (span,) = (resolution.chart_span for resolution in RESOLUTIONS if resolution.name == width)
-    rolled_up = _rollups(read_readings(spark, readings), rollups)[width]
-    return analytics.meter_series_rollup(rolled_up, meter, span, or_now(as_of))
+    (chosen,), as_of = [item for item in RESOLUTIONS if item.name == width], or_now(as_of)
+    if rollups:
+        return Dashboard(spark, rollups, as_of).meter_series(meter, chosen)
+    rows = read_readings(spark, readings, trailing(as_of, chosen.chart_span))
+    return analytics.meter_series_raw(rows, meter, chosen.width, chosen.chart_span, as_of)
 
 
 def freshness(spark: SparkSession, rollups: str, *, as_of: datetime | None = None) -> DataFrame:
     """Show how far each stored rollup lags behind the clock."""
-    return rollup_freshness(_stored_rollups(spark, rollups), or_now(as_of))
+    built = _open_rollups(spark, rollups)
+    resolutions = [item for item in RESOLUTIONS if item.name in built]
+    return Dashboard(spark, rollups, or_now(as_of)).freshness(*resolutions)
 
 
 def sql(
@@ -124,16 +156,17 @@ def query(spark: SparkSession, name: Literal[*ready_made_queries()], data_dir: s
     return ready_made_queries()[name](spark, data_dir)
 
 
-def _stored_rollups(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+def _open_rollups(spark: SparkSession, folder: str) -> dict[str, TimeTable]:
     if not (tables := open_rollups(spark, folder)):
         raise SystemExit(f"there are no rollups in {folder}")
-    return {name: table.read() for name, table in tables.items()}
+    return tables
 
 
 def _rollups(readings: DataFrame, folder: str | None) -> dict[str, DataFrame]:
     """All three rollups: the stored ones, and the others computed from the readings."""
     computed = {resolution.name: rollup(readings, resolution.width) for resolution in RESOLUTIONS}
-    return computed | (_stored_rollups(readings.sparkSession, folder) if folder else {})
+    stored = _open_rollups(readings.sparkSession, folder) if folder else {}
+    return computed | {name: current_rows(table, table.read()) for name, table in stored.items()}
 
 
-COMMANDS = (scan, panel, series, freshness, sql, export, report, query)
+COMMANDS = (scan, history, live_panel, panel, series, freshness, sql, export, report, query)

@@ -3,38 +3,32 @@
 import signal
 import threading
 from datetime import datetime, timedelta
+from functools import partial
 from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
 
 from wattline import schemas
 from wattline.cli.arguments import or_now
-from wattline.jobs import publishing
-from wattline.jobs.full_flow import ingest_to_dashboard
+from wattline.functions.topics import METER_SUBSCRIPTION
+from wattline.jobs import full_flow, publishing, replay
 from wattline.jobs.loading import readings_table
 from wattline.operators.energy import starting_registers
 from wattline.sources.dataset import read_parquet, read_readings
-from wattline.sources.feeds import read_feed
+from wattline.sources.feeds import read_feed, read_messages
 from wattline.sources.time_table import TimeTable
 from wattline.streaming.alerts import LoadAlerts
 from wattline.streaming.chatty_topics import ChattyTopics
 from wattline.streaming.ingest import Ingest
-from wattline.streaming.job import TRIGGER_INTERVAL, StreamJob
+from wattline.streaming.job import DEFAULT_SHARDS, TRIGGER_INTERVAL, StreamJob
 from wattline.streaming.kpis import LiveKpis
 from wattline.streaming.monitors import LatenessMonitor, LatestSnapshot
 from wattline.streaming.registers import LiveRegisters
 from wattline.streaming.rollups import LiveRollups
 from wattline.streaming.sessions import MeterSessions
 
-# The jobs that need nothing but their feed, with the schema of that feed.
-_FEED_JOBS = {
-    "rollups": (LiveRollups, schemas.MESSAGES),
-    "sessions": (MeterSessions, schemas.MESSAGES),
-    "lateness": (LatenessMonitor, schemas.MESSAGES),
-    "chatty-topics": (ChattyTopics, schemas.MESSAGES),
-    "snapshot": (LatestSnapshot, schemas.READINGS),
-    "kpis": (LiveKpis, schemas.READINGS),
-}
+_JOBS_ON_MESSAGES = ("rollups", "sessions", "lateness", "chatty-topics")
+_JOBS_ON_READINGS = ("snapshot", "kpis")
 
 
 def ingest(
@@ -47,27 +41,43 @@ def ingest(
     every: timedelta = TRIGGER_INTERVAL,
     files_per_batch: int | None = None,
     compact_after: timedelta | None = None,
+    topics: str = METER_SUBSCRIPTION,
 ) -> None:
     """Store the readings in a message feed; the folder gets the checkpoint and bad messages."""
     readings = TimeTable.find(spark, table) or readings_table(spark, table)
-    job = Ingest(readings, folder, compact_after)
-    _run(job, read_feed(spark, feed, schemas.MESSAGES, files_per_batch), drain, every)
+    job = Ingest(readings, folder, compact_after, topics)
+    _run(job, read_messages(spark, feed, files_per_batch), drain, every)
 
 
 def stream(
     spark: SparkSession,
-    job: Literal[*_FEED_JOBS],
+    job: Literal[*_JOBS_ON_MESSAGES, *_JOBS_ON_READINGS],
     feed: str,
     folder: str,
     *,
     drain: bool = False,
     every: timedelta = TRIGGER_INTERVAL,
     files_per_batch: int | None = None,
+    topics: str = METER_SUBSCRIPTION,
+    shards: int = DEFAULT_SHARDS,
 ) -> DataFrame:
-    """Keep a job's tables current from a feed of readings (snapshot, kpis) or of messages."""
-    make_job, schema = _FEED_JOBS[job]
-    arriving = read_feed(spark, feed, schema, files_per_batch)
-    return _run(make_job(spark, folder), arriving, drain, every)
+    """Keep a job's tables current from a feed of readings (snapshot, kpis) or of messages.
+
+    The rollups and lateness jobs take only the given topics; the snapshot is kept in shards.
+    """
+    jobs = {
+        "rollups": partial(LiveRollups, topic_filter=topics),
+        "sessions": MeterSessions,
+        "lateness": partial(LatenessMonitor, topic_filter=topics),
+        "chatty-topics": ChattyTopics,
+        "snapshot": partial(LatestSnapshot, shards=shards),
+        "kpis": LiveKpis,
+    }
+    if job in _JOBS_ON_READINGS:
+        arriving = read_feed(spark, feed, schemas.READINGS, files_per_batch)
+    else:
+        arriving = read_messages(spark, feed, files_per_batch)
+    return _run(jobs[job](spark, folder), arriving, drain, every)
 
 
 def stream_registers(
@@ -80,11 +90,12 @@ def stream_registers(
     restart_at: datetime,
     drain: bool = False,
     every: timedelta = TRIGGER_INTERVAL,
+    shards: int = DEFAULT_SHARDS,
 ) -> DataFrame:
     """Run every meter's kWh register from a feed of power samples."""
     fleet = read_parquet(spark, meters, schemas.METERS)
     state = starting_registers(read_readings(spark, readings), fleet)
-    job = LiveRegisters(state, folder, restart_at)
+    job = LiveRegisters(state, folder, restart_at, shards)
     return _run(job, read_feed(spark, feed, schemas.POWER_SAMPLES), drain, every)
 
 
@@ -96,9 +107,10 @@ def stream_alerts(
     *,
     drain: bool = False,
     every: timedelta = TRIGGER_INTERVAL,
+    shards: int = DEFAULT_SHARDS,
 ) -> DataFrame:
     """Store an alert for each power sample in a feed that lies far from its meter's usual load."""
-    job = LoadAlerts(read_readings(spark, readings), folder)
+    job = LoadAlerts(read_readings(spark, readings), folder, shards=shards)
     return _run(job, read_feed(spark, feed, schemas.POWER_SAMPLES), drain, every)
 
 
@@ -112,10 +124,10 @@ def flow(
     as_of: datetime | None = None,
 ) -> DataFrame:
     """Load history and backfill, drain the feed, roll up and show the regional figures."""
-    return ingest_to_dashboard(
+    return full_flow.ingest_to_dashboard(
         read_readings(spark, history),
         read_parquet(spark, backfill, schemas.BACKFILL),
-        read_feed(spark, feed, schemas.MESSAGES),
+        read_messages(spark, feed),
         folder,
         or_now(as_of),
     )
@@ -145,6 +157,33 @@ def resume_publisher(
     )
 
 
+def publish_to_store(
+    spark: SparkSession,
+    samples: str,
+    table: str,
+    meters: str,
+    folder: str,
+    *,
+    restart_at: datetime,
+    topics: str = METER_SUBSCRIPTION,
+) -> None:
+    """Publish complete readings for power samples, and subscribe the table to them."""
+    full_flow.publish_to_store(
+        read_parquet(spark, samples, schemas.POWER_SAMPLES),
+        read_parquet(spark, meters, schemas.METERS),
+        restart_at,
+        TimeTable.open(spark, table),
+        folder,
+        topics,
+    )
+
+
+def replay_quarantine(spark: SparkSession, quarantine: str, table: str) -> DataFrame:
+    """Recover the readings of loosely written messages that ingest has set aside."""
+    tables = TimeTable.open(spark, quarantine), TimeTable.open(spark, table)
+    return replay.replay_quarantine(*tables).drop("payload")
+
+
 def _run(job: StreamJob, feed: DataFrame, drain: bool, every: timedelta) -> DataFrame:
     """Run until the feed is drained, or else until the process is asked to stop."""
     if drain:
@@ -155,4 +194,14 @@ def _run(job: StreamJob, feed: DataFrame, drain: bool, every: timedelta) -> Data
     return job.run_until(feed, shutdown, every).result()
 
 
-COMMANDS = (ingest, stream, stream_registers, stream_alerts, flow, publish, resume_publisher)
+COMMANDS = (
+    ingest,
+    stream,
+    stream_registers,
+    stream_alerts,
+    flow,
+    publish,
+    resume_publisher,
+    publish_to_store,
+    replay_quarantine,
+)

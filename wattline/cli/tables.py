@@ -28,7 +28,8 @@ def setup(spark: SparkSession, source: str, table: str, *, chunk_width: timedelt
 
 def copy(spark: SparkSession, source: str, table: str, *, chunk_width: timedelta) -> None:
     """Copy a readings table into another chunk width, skipping keys that are already there."""
-    loading.copy_readings(read_readings(spark, source), table, chunk_width)
+    load = loading.copy_readings if TimeTable.find(spark, source) else loading.set_up_readings
+    load(read_readings(spark, source), table, chunk_width)
 
 
 def backfill(spark: SparkSession, source: str, table: str) -> None:
@@ -60,10 +61,7 @@ def describe(spark: SparkSession, tables: list[str]) -> DataFrame:
 
 
 def build_rollups(spark: SparkSession, readings: str, folder: str) -> None:
-    """Build the 15-minute, hourly and daily rollups, replacing any that are there."""
-    table = TimeTable.find(spark, readings)
-    if table and table.horizon() and rollups.open_rollups(spark, folder):
-        raise SystemExit("old readings have expired; a rebuild would lose their rollup history")
+    """Build the 15-minute, hourly and daily rollups, keeping only the buckets of expired days."""
     rollups.build_rollups(read_readings(spark, readings), folder)
 
 

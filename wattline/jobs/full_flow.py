@@ -1,13 +1,19 @@
-"""The whole flow in one run: from history, backfill and live feed to the regional figures."""
+"""Flows that chain several jobs: from the sources to the dashboard, and from meter to store."""
 
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 
-from wattline.jobs.loading import copy_readings, load_backfill
+from wattline.functions.topics import METER_SUBSCRIPTION
+from wattline.jobs.loading import load_backfill, set_up_readings
+from wattline.jobs.publishing import resume_publisher
 from wattline.jobs.rollups import build_rollups
 from wattline.operators.panels import region_daily
 from wattline.policies import DAILY
+from wattline.sources.feeds import read_messages
+from wattline.sources.filesystem import Folder
+from wattline.sources.time_table import TimeTable
+from wattline.sources.workspace import freeing_intermediates
 from wattline.streaming.ingest import Ingest
 
 
@@ -19,8 +25,36 @@ def ingest_to_dashboard(
     `messages` is a stream, and is drained. A key keeps the row of the first source that has it.
     Every stage skips what is already stored, so after a stop the flow is simply run again.
     """
-    readings = copy_readings(history, f"{folder}/readings")
+    readings = set_up_readings(history, f"{folder}/readings")
     load_backfill(backfill, readings)
     Ingest(readings, f"{folder}/ingest").drain(messages)
     rollups = build_rollups(readings.read(), f"{folder}/rollups", [DAILY])
     return region_daily(rollups[DAILY.name].read(), as_of)
+
+
+def publish_to_store(
+    samples: DataFrame,
+    meters: DataFrame,
+    restart_at: datetime,
+    readings: TimeTable,
+    folder: str,
+    topic_filter: str = METER_SUBSCRIPTION,
+    deliveries: int = 3,
+) -> None:
+    """Publish the readings for some power samples, and store those that a subscription receives.
+
+    The messages wait in an outbox and reach the feed in several deliveries. The subscriber stops
+    after each and resumes from its checkpoint. After any other stop the flow is simply run again:
+    it does not publish twice, since the stored registers may have moved on by then.
+    """
+    files = Folder(readings.spark, folder)
+    if not files.exists("outbox/_SUCCESS"):
+        with freeing_intermediates():
+            resume_publisher(samples, readings.read(), meters, restart_at, files.child("outbox"))
+    files.make_folder("feed")
+    feed = read_messages(readings.spark, files.child("feed"))
+    waiting = [name for name in files.names_in("outbox") if name.startswith("part-")]
+    for delivery in range(deliveries):
+        for name in waiting[delivery::deliveries]:
+            files.rename(f"outbox/{name}", f"feed/{name}")
+        Ingest(readings, files.child("ingest"), topic_filter=topic_filter).drain(feed)

@@ -4,14 +4,20 @@ A replay comes in several deliveries. The job stops after each and resumes from
 """
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattline.jobs.loading import copy_readings
+from wattline.jobs import full_flow
+from wattline.jobs.loading import copy_readings, load_backfill
+from wattline.jobs.replay import replay_quarantine
 from wattline.operators.energy import starting_registers
-from wattline.plans.parallel import spread
+from wattline.operators.messages import decode_messages, subscribed, well_formed
+from wattline.plans.keys import stack_labelled
+from wattline.plans.parallel import run_together, spread
 from wattline.queries.snapshot import RESTART_AT
+from wattline.schemas import MEASURES, READING_COLUMNS, READING_KEY
 from wattline.sources.dataset import Dataset
 from wattline.sources.workspace import Workspace
 from wattline.streaming.alerts import LoadAlerts
@@ -29,17 +35,62 @@ def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     workspace = Workspace(spark, "store")
     table = copy_readings(data["meter_readings"], workspace.child("readings"))
-    files_before = table.files()
+    files_before = table.listing()
     messages = spread(data["meter_messages"], "message_id")
     Ingest(table, workspace.child("ingest")).replay(messages, F.col("message_id"))
     return table.read_added_since(files_before)
 
 
+def publish_to_store(
+    spark: SparkSession, data_dir: str, restart_at: datetime = RESTART_AT
+) -> DataFrame:
+    """Publish the readings after a restart, subscribe to them, and return the rows stored."""
+    data = Dataset(spark, data_dir)
+    workspace = Workspace(spark, "store")
+    table = copy_readings(data["meter_readings"], workspace.child("readings"))
+    files_before = table.listing()
+    samples, meters = data["power_samples"], data["meters"]
+    full_flow.publish_to_store(samples, meters, restart_at, table, workspace.child("live"))
+    return table.read_added_since(files_before)
+
+
+def backfill_during_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run ingest, a backfill and its retry on one table at once, and return the rows added."""
+    data = Dataset(spark, data_dir)
+    workspace = Workspace(spark, "store")
+    table = copy_readings(data["meter_readings"], workspace.child("readings"))
+    files_before = table.listing()
+    messages, backfill = spread(data["meter_messages"], "message_id"), data["backfill_readings"]
+    ingest = partial(Ingest(table, workspace.child("ingest")).replay, messages, F.col("message_id"))
+    run_together(spark, ingest, *[partial(load_backfill, backfill, table)] * 2)
+
+    offers = {"feed": well_formed(decode_messages(subscribed(messages))), "backfill": backfill}
+    offered_by = F.when(F.min("by") == F.max("by"), F.min("by")).otherwise("both")
+    return (
+        stack_labelled(offers, "by")
+        .groupBy(*READING_KEY)
+        .agg(offered_by.alias("offered_by"))
+        .join(table.read_added_since(files_before), list(READING_KEY), "right")
+        .select(*READING_KEY, "offered_by", *MEASURES)
+    )
+
+
+def quarantine_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest the feed, then repair the messages that it set aside and store what they hold."""
+    data = Dataset(spark, data_dir)
+    workspace = Workspace(spark, "store")
+    table = copy_readings(data["meter_readings"], workspace.child("readings"))
+    ingest = Ingest(table, workspace.child("ingest"))
+    ingest.replay(spread(data["meter_messages"], "message_id"), F.col("message_id"), deliveries=1)
+    outcomes = replay_quarantine(ingest.quarantine, table)
+    return outcomes.select("message_id", "outcome", *READING_COLUMNS)
+
+
 def stream_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three rollups, kept straight from the feed with late readings absorbed."""
     messages = spread(Dataset(spark, data_dir)["meter_messages"], "message_id")
     job = LiveRollups(spark, Workspace(spark, "live-rollups").path)
-    return job.replay(messages, F.col("message_id")).result()
+    return job.replay(messages, F.col("message_id")).result().drop("power_count")
 
 
 def stream_cumulative_energy(

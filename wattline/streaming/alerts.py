@@ -2,14 +2,15 @@
 
 from pyspark.sql import DataFrame
 
+from wattline.functions.timestamps import hour_of_day
 from wattline.models.baselines import GROUP, USUAL_LOAD, unusual_samples, usual_load
-from wattline.periods import DAY, HOUR
+from wattline.periods import DAY
 from wattline.plans.keys import first_per_key
 from wattline.plans.parallel import cached
 from wattline.schemas import READING_KEY
 from wattline.sources.tables import ShardedTable
 from wattline.sources.time_table import TimeTable
-from wattline.streaming.job import StreamJob
+from wattline.streaming.job import DEFAULT_SHARDS, StreamJob
 
 
 class LoadAlerts(StreamJob):
@@ -20,10 +21,12 @@ class LoadAlerts(StreamJob):
 
     caches_batches = False
 
-    def __init__(self, history: DataFrame, folder: str, threshold: float = 4.0):
+    def __init__(
+        self, history: DataFrame, folder: str, threshold: float = 4.0, shards: int = DEFAULT_SHARDS
+    ):
         super().__init__(history.sparkSession, folder)
         self.threshold = threshold
-        self.baselines = ShardedTable(self.spark, f"{folder}/baselines", USUAL_LOAD, GROUP)
+        self.baselines = ShardedTable(self.spark, f"{folder}/baselines", USUAL_LOAD, GROUP, shards)
         if not self.baselines.exists():
             self.baselines.overwrite(usual_load(history))
         self.seen = TimeTable(
@@ -32,7 +35,7 @@ class LoadAlerts(StreamJob):
             schema="meter_id string, ts timestamp",
             key=READING_KEY,
             time_column="ts",
-            chunk_width=3 * HOUR,
+            chunk_width=DAY,
         ).create()
         self.alerts = TimeTable(
             self.spark,
@@ -52,10 +55,13 @@ class LoadAlerts(StreamJob):
     def store(self, batch: DataFrame, batch_id: int) -> None:
         footprint = self.seen.footprint(batch)
         first_copies = first_per_key(batch, READING_KEY, "sample_id")
+        usual = self.baselines.matching(batch.withColumn("hour_of_day", hour_of_day("ts")))
         with cached(self.seen.absent(first_copies, footprint)) as unseen:
             # Alerts go first: a sample marked as seen is never looked at again.
-            self.alerts.append_new(unusual_samples(unseen, self.baselines.read(), self.threshold))
+            self.alerts.append_new(unusual_samples(unseen, usual, self.threshold), footprint)
             self.seen.append(unseen)
+        self.alerts.fold(footprint.chunks)
+        self.seen.fold(footprint.chunks)
 
     def result(self) -> DataFrame:
         return self.alerts.read().select(*self.alerts.columns)

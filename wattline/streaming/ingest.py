@@ -5,12 +5,14 @@ from datetime import UTC, datetime, timedelta
 from pyspark.sql import DataFrame
 
 from wattline import schemas
+from wattline.functions.topics import METER_SUBSCRIPTION
 from wattline.jobs.compaction import compact_table
 from wattline.operators.messages import (
     decode_messages,
     rejected,
     subscribed,
     well_formed,
+    with_arrival,
     without_decoded_payloads,
 )
 from wattline.periods import DAY, floor_to
@@ -26,14 +28,22 @@ class Ingest(StreamJob):
     The table itself is the memory of which keys were seen. So the job needs no watermark and no
     growing state, and a reading is stored once however late it or its copies arrive.
 
-    A table takes one writer at a time. With `compact_after`, this job therefore also applies the
-    compaction policy between batches, whenever another chunk has reached that age.
+    The job holds the table's lease only while it writes, so backfills can run between batches.
+    With `compact_after`, it also merges the small files that its batches leave, and applies the
+    compaction policy whenever another chunk has reached that age.
     """
 
-    def __init__(self, readings: TimeTable, folder: str, compact_after: timedelta | None = None):
+    def __init__(
+        self,
+        readings: TimeTable,
+        folder: str,
+        compact_after: timedelta | None = None,
+        topic_filter: str = METER_SUBSCRIPTION,
+    ):
         super().__init__(readings.spark, folder)
         self.readings = readings
         self.compact_after = compact_after
+        self.topic_filter = topic_filter
         self._compacted_up_to: datetime | None = None
         self.quarantine = TimeTable(
             self.spark,
@@ -45,7 +55,8 @@ class Ingest(StreamJob):
         ).create()
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return without_decoded_payloads(decode_messages(subscribed(stream)))
+        messages = with_arrival(subscribed(stream, self.topic_filter))
+        return without_decoded_payloads(decode_messages(messages))
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         accepted = well_formed(batch)
@@ -54,14 +65,21 @@ class Ingest(StreamJob):
         run_together(
             self.spark,
             lambda: self.readings.append_new(first_copies, footprint),
-            lambda: self.quarantine.append_new(rejected(batch)),
+            lambda: self._set_aside(rejected(batch).distinct()),
         )
         if self.compact_after is not None:
+            self.readings.fold(footprint.chunks)
             self._compact_if_due(datetime.now(UTC))
 
     def result(self) -> DataFrame:
         return self.readings.read().select(*schemas.READING_COLUMNS)
 
+    def _set_aside(self, messages: DataFrame) -> None:
+        footprint = self.quarantine.footprint(messages)
+        if footprint.chunks:
+            self.quarantine.append_new(messages, footprint)
+            self.quarantine.fold(footprint.chunks)
+
     def _compact_if_due(self, now: datetime) -> None:
         aged_up_to = floor_to(now - self.compact_after, self.readings.chunk_width)
         if aged_up_to != self._compacted_up_to:

@@ -3,7 +3,7 @@
 import threading
 import time
 from abc import ABC, abstractmethod
-from contextlib import closing
+from contextlib import closing, nullcontext
 from datetime import timedelta
 from typing import Self
 
@@ -13,9 +13,13 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from wattline.periods import SECOND
 from wattline.plans.parallel import cached
 from wattline.sources.feeds import Replay
+from wattline.sources.workspace import freeing_intermediates
 
 TRIGGER_INTERVAL = 2 * SECOND
 
+# A batch reads only the shards of its own meters. Allow about a million meters for each.
+DEFAULT_SHARDS = 4
+
 
 class StreamJob(ABC):
     """A streaming query whose checkpoint and tables lie in one folder on shared storage.
@@ -81,14 +85,14 @@ class StreamJob(ABC):
             self.prepare(stream)
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.folder}/checkpoint")
-            .foreachBatch(self._store_cached if self.caches_batches else self.store)
+            .foreachBatch(self._process)
         )
         if every is None:
             return writer.trigger(availableNow=True)
         return writer.trigger(processingTime=f"{every.total_seconds()} seconds")
 
-    def _store_cached(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
+    def _process(self, batch: DataFrame, batch_id: int) -> None:
+        with freeing_intermediates(), cached(batch) if self.caches_batches else nullcontext():
             self.store(batch, batch_id)
 
 

@@ -9,34 +9,37 @@ from wattline.periods import DAY, QUARTER_HOUR
 from wattline.plans.keys import stack
 from wattline.plans.parallel import cached
 from wattline.sources.time_table import TimeTable
+from wattline.sources.versioned import VersionedTable
 from wattline.streaming.job import StreamJob
 
 _QUARTERS_PER_WINDOW = 4
 
 # Half a day's windows, one bit each, fit into a bigint.
 _WINDOWS_PER_MASK = 48
+_MASK_KEY = ["meter_id", "first_window"]
 
 
 class LiveKpis(StreamJob):
     """Readings, exact active meters and mean and peak power per sliding hour.
 
     An exact distinct count that accepts any lateness must remember who was seen in which window.
-    That is kept as one bit per meter and window in a `presence` table, of which a batch reads
-    and rewrites only the days it touches.
+    That is kept as one bit per meter and window in a `presence` table. A batch writes only the
+    masks that gain a bit, and adds those bits to the figures, which have one row per window.
     """
 
     caches_batches = False
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.presence = TimeTable(
+        presence = TimeTable(
             spark,
             f"{folder}/presence",
             schema="meter_id string, first_window timestamp, windows bigint",
-            key=("meter_id", "first_window"),
+            key=_MASK_KEY,
             time_column="first_window",
             chunk_width=DAY,
-        ).create()
+        )
+        self.presence = VersionedTable(presence)
         self.figures = TimeTable(
             spark,
             f"{folder}/figures",
@@ -50,12 +53,16 @@ class LiveKpis(StreamJob):
         ).create()
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(_window_totals(batch)) as totals:
-            days = self.figures.footprint(totals).chunks
-            # Setting a bit twice is harmless; adding to a count is not, hence the batch id below.
-            self.presence.rewrite(days, lambda stored: _with_presence(stored, batch))
-            active = _active_meters(self.presence.read_chunks(days))
-            self.figures.rewrite(days, lambda stored: _added_up(stored, totals, active), batch_id)
+        with cached(_presence(batch)) as seen:
+            earlier = self.presence.earlier(seen, batch_id).withColumnRenamed("windows", "earlier")
+            before = F.zeroifnull("earlier")
+            new = F.col("windows").bitwiseAND(F.bitwise_not(before))
+            added = seen.join(earlier, _MASK_KEY, "left").withColumn("windows", new)
+            added = added.where(F.col("windows") != 0)
+            self.presence.put(added.withColumn("windows", F.col("windows") + before), batch_id)
+            with cached(_added_up(_window_totals(batch), _active_meters(added))) as totals:
+                days = self.figures.footprint(totals).chunks
+                self.figures.rewrite(days, lambda stored: _added_up(stored, totals), batch_id)
 
     def result(self) -> DataFrame:
         return self.figures.read().select(
@@ -84,7 +91,7 @@ def _window_totals(readings: DataFrame) -> DataFrame:
     )
 
 
-def _with_presence(stored: DataFrame, readings: DataFrame) -> DataFrame:
+def _presence(readings: DataFrame) -> DataFrame:
     quarter = bucket_number(QUARTER_HOUR, "ts")
     windows = F.array(*[quarter - back for back in range(_QUARTERS_PER_WINDOW)])
     position = F.pmod("window", F.lit(_WINDOWS_PER_MASK))
@@ -93,11 +100,7 @@ def _with_presence(stored: DataFrame, readings: DataFrame) -> DataFrame:
         bucket_start(QUARTER_HOUR, F.col("window") - position).alias("first_window"),
         single_bit(position).alias("windows"),
     )
-    return (
-        stack([stored, seen])
-        .groupBy("meter_id", "first_window")
-        .agg(F.bit_or("windows").alias("windows"))
-    )
+    return seen.groupBy(*_MASK_KEY).agg(F.bit_or("windows").alias("windows"))
 
 
 def _active_meters(presence: DataFrame) -> DataFrame:
@@ -113,10 +116,10 @@ def _active_meters(presence: DataFrame) -> DataFrame:
     )
 
 
-def _added_up(stored: DataFrame, added: DataFrame, active: DataFrame) -> DataFrame:
+def _added_up(*figures: DataFrame) -> DataFrame:
     summed = ("reading_count", "active_meters", "power_count", "power_sum")
     return (
-        stack([stored.drop("active_meters"), added, active])
+        stack(figures)
         .groupBy("window_start")
         .agg(*[F.sum(name).alias(name) for name in summed], F.max("peak_power").alias("peak_power"))
     )

@@ -7,12 +7,14 @@ from pyspark.sql import functions as F
 
 from wattline.functions.payloads import OK
 from wattline.functions.timestamps import micros, micros_between, time_bucket
-from wattline.operators.messages import decode_messages, subscribed
+from wattline.functions.topics import METER_SUBSCRIPTION
+from wattline.operators.messages import decode_messages, subscribed, with_arrival
 from wattline.operators.panels import latest_values
 from wattline.periods import DAY, MINUTE, QUARTER_HOUR, SECOND, WEEK
 from wattline.sources.tables import ShardedTable
 from wattline.sources.time_table import TimeTable
-from wattline.streaming.job import StreamJob
+from wattline.sources.versioned import VersionedTable
+from wattline.streaming.job import DEFAULT_SHARDS, StreamJob
 
 
 class LatestSnapshot(StreamJob):
@@ -23,23 +25,20 @@ class LatestSnapshot(StreamJob):
 
     output_mode = "update"
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, shards: int = DEFAULT_SHARDS):
         super().__init__(spark, folder)
-        self.snapshot = ShardedTable(
-            spark,
-            f"{folder}/snapshot",
-            schema=(
-                "meter_id string, reading_count bigint, last_ts timestamp, "
-                "power double, voltage double, energy double"
-            ),
-            key=("meter_id",),
-        ).create()
+        schema = (
+            "meter_id string, reading_count bigint, last_ts timestamp, "
+            "power double, voltage double, energy double"
+        )
+        table = ShardedTable(spark, f"{folder}/snapshot", schema, ("meter_id",), shards)
+        self.snapshot = VersionedTable(table)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return latest_values(stream)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        self.snapshot.upsert(batch)
+        self.snapshot.upsert(batch, batch_id)
 
     def result(self) -> DataFrame:
         return self.snapshot.read()
@@ -59,10 +58,12 @@ class LatenessMonitor(StreamJob):
         folder: str,
         late_after: timedelta = 5 * MINUTE,
         too_late_after: timedelta = 3 * DAY,
+        topic_filter: str = METER_SUBSCRIPTION,
     ):
         super().__init__(spark, folder)
         self.late_after = late_after
         self.too_late_after = too_late_after
+        self.topic_filter = topic_filter
         self.counts = TimeTable(
             spark,
             f"{folder}/counts",
@@ -79,7 +80,7 @@ class LatenessMonitor(StreamJob):
         delay = micros_between("ts", "received_at")
         late, too_late = micros(self.late_after), micros(self.too_late_after)
         return (
-            decode_messages(subscribed(stream))
+            decode_messages(with_arrival(subscribed(stream, self.topic_filter)))
             .groupBy(time_bucket(QUARTER_HOUR, "received_at").alias("window_start"))
             .agg(
                 F.count("*").alias("message_count"),

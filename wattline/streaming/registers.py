@@ -12,7 +12,8 @@ from wattline.plans.parallel import cached
 from wattline.plans.series import Series
 from wattline.sources.tables import ShardedTable
 from wattline.sources.time_table import TimeTable
-from wattline.streaming.job import StreamJob
+from wattline.sources.versioned import VersionedTable
+from wattline.streaming.job import DEFAULT_SHARDS, StreamJob
 
 
 class LiveRegisters(StreamJob):
@@ -24,17 +25,18 @@ class LiveRegisters(StreamJob):
 
     caches_batches = False
 
-    def __init__(self, starting_state: DataFrame, folder: str, restart_at: datetime):
+    def __init__(
+        self,
+        starting_state: DataFrame,
+        folder: str,
+        restart_at: datetime,
+        shards: int = DEFAULT_SHARDS,
+    ):
         super().__init__(starting_state.sparkSession, folder)
         self.restart_at = restart_at
-        self.state = ShardedTable(
-            self.spark,
-            f"{folder}/state",
-            schema="meter_id string, register double, clock timestamp",
-            key=("meter_id",),
-        )
-        if not self.state.exists():
-            self.state.overwrite(starting_state)
+        schema = "meter_id string, register double, clock timestamp"
+        state = ShardedTable(self.spark, f"{folder}/state", schema, ("meter_id",), shards)
+        self.state = VersionedTable(state, starting_state)
         self.samples = TimeTable(
             self.spark,
             f"{folder}/samples",
@@ -50,16 +52,13 @@ class LiveRegisters(StreamJob):
         return stream.select("sample_id", "meter_id", "ts", "power")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        self.state.recover()
-        if self.state.has_applied(batch_id):
-            return
         series = Series.by_number(batch, ["meter_id"], "sample_id")
-        with cached(advance_registers(series, self.state.read(), self.restart_at)) as advanced:
-            # Samples go first: until the state has moved on, a replay arrives at the same rows.
-            self.samples.append_new(advanced)
-            self.state.rewrite(
-                range(self.state.shards), lambda state: _moved_on(state, advanced), batch_id
-            )
+        state = self.state.earlier(batch, batch_id)
+        footprint = self.samples.footprint(batch)
+        with cached(advance_registers(series, state, self.restart_at)) as advanced:
+            self.samples.append_new(advanced, footprint)
+            self.state.put(_moved_on(state, advanced), batch_id)
+        self.samples.fold(footprint.chunks)
 
     def result(self) -> DataFrame:
         rounded = displayed_energy("energy").alias("energy_rounded")

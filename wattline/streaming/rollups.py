@@ -1,80 +1,60 @@
 """The three rollups, kept current straight from the message feed."""
 
-import math
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wattline import schemas
 from wattline.functions.timestamps import micros, micros_between, time_bucket
-from wattline.jobs.rollups import read_rollups, rollup_table
-from wattline.operators.messages import decode_messages, subscribed, well_formed
-from wattline.operators.rollups import rollup
+from wattline.functions.topics import METER_SUBSCRIPTION
+from wattline.jobs.rollups import rollup_table
+from wattline.operators.messages import decode_messages, subscribed, well_formed, with_arrival
+from wattline.operators.rollups import combine, rollup
 from wattline.periods import DAY
-from wattline.plans.keys import first_per_key
-from wattline.plans.parallel import run_for_each
+from wattline.plans.keys import first_per_key, stack_labelled
+from wattline.plans.parallel import cached, run_together
 from wattline.policies import RESOLUTIONS, Resolution
+from wattline.schemas import READING_KEY
 from wattline.sources.time_table import TimeTable
+from wattline.sources.versioned import VersionedTable
 from wattline.streaming.job import StreamJob
 
 
 class LiveRollups(StreamJob):
-    """Keeps each reading's first delivery, and recomputes the buckets that a batch touches.
+    """Adds each reading's first delivery to its buckets, and writes only the buckets that change.
 
     A rollup takes a reading if its bucket lay inside the rollup's refresh window when the message
     arrived. A watermark would instead let one meter with a wrong clock make all others late.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, topic_filter: str = METER_SUBSCRIPTION):
         super().__init__(spark, folder)
-        self.accepted = TimeTable(
-            spark,
-            f"{folder}/accepted",
-            schema=(
-                "meter_id string, ts timestamp, power double, energy double, received_at timestamp"
-            ),
-            key=schemas.READING_KEY,
-            time_column="ts",
-            chunk_width=DAY,
-        ).create()
+        self.topic_filter = topic_filter
+        keys = "meter_id string, ts timestamp"
+        self.seen = VersionedTable(TimeTable(spark, f"{folder}/seen", keys, READING_KEY, "ts", DAY))
         self.rollups = {
-            resolution.name: rollup_table(spark, f"{folder}/rollups", resolution).create()
+            resolution.name: VersionedTable(rollup_table(spark, f"{folder}/rollups", resolution))
             for resolution in RESOLUTIONS
         }
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        readings = well_formed(decode_messages(subscribed(stream)))
-        return readings.select("message_id", *self.accepted.columns)
+        messages = with_arrival(subscribed(stream, self.topic_filter))
+        readings = well_formed(decode_messages(messages))
+        return readings.select("message_id", "received_at", *READING_KEY, "power", "energy")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        footprint = self.accepted.footprint(batch)
-        self.accepted.append_new(first_per_key(batch, schemas.READING_KEY, "message_id"), footprint)
-        recompute = partial(self._recompute, batch, footprint.chunks)
-        run_for_each(self.spark, recompute, RESOLUTIONS)
+        first_copies = first_per_key(batch, READING_KEY, "message_id")
+        seen_before = self.seen.earlier(batch, batch_id)
+        with cached(first_copies.join(seen_before, list(READING_KEY), "left_anti")) as new:
+            additions = [partial(self._add, new, batch_id, item) for item in RESOLUTIONS]
+            run_together(self.spark, partial(self.seen.put, new, batch_id), *additions)
 
     def result(self) -> DataFrame:
-        return read_rollups(self.rollups)
-
-    def _recompute(self, batch: DataFrame, days: list[int], resolution: Resolution) -> None:
-        """Replace the buckets that a batch touches by their values over all accepted readings."""
-        table = self.rollups[resolution.name]
-        key = list(table.key)
-        offered = _in_time(batch, resolution).select(*key)
-        footprint = table.footprint(offered)
-        touched = footprint.broadcast_if_small(offered.distinct())
-
-        first_chunk = min(footprint.chunks, default=math.inf)
-        accepted = self.accepted.read_chunks([day for day in days if day >= first_chunk])
-        readings = _in_time(accepted, resolution).join(touched, key, "left_semi")
-        fresh = rollup(readings, resolution.width)
-        table.rewrite(
-            footprint.chunks,
-            lambda stored: stored.join(touched, key, "left_anti").unionByName(fresh),
-        )
-
-
-def _in_time(readings: DataFrame, resolution: Resolution) -> DataFrame:
-    """The readings that arrived soon enough for a rollup, each with its `bucket`."""
-    bucketed = readings.withColumn("bucket", time_bucket(resolution.width, "ts"))
-    age = micros_between("bucket", "received_at")
-    return bucketed.where(age <= micros(resolution.refresh.start_offset))
+        return stack_labelled({name: table.read() for name, table in self.rollups.items()}, "width")
+
+    def _add(self, readings: DataFrame, batch_id: int, resolution: Resolution) -> None:
+        table, width = self.rollups[resolution.name], resolution.width
+        age = micros_between(time_bucket(width, "ts"), "received_at")
+        in_time = readings.where(age <= micros(resolution.refresh.start_offset))
+        touched = in_time.select("meter_id", time_bucket(width, "ts").alias("bucket"))
+        parts = table.earlier(touched, batch_id).unionByName(rollup(in_time, width))
+        table.put(combine(parts, width), batch_id)

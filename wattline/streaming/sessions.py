@@ -1,15 +1,18 @@
 """Each meter's online sessions, from the arrival of its messages."""
 
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wattline.functions.timestamps import bucket_number, micros, micros_between
+from wattline.functions.timestamps import bucket_number, micros, micros_between, time_bucket
 from wattline.functions.topics import topic_meter
 from wattline.operators.filters import having
-from wattline.periods import DAY, HOUR, SECOND
+from wattline.periods import DAY, HOUR
+from wattline.plans.keys import stack
 from wattline.sources.time_table import TimeTable
+from wattline.sources.versioned import VersionedTable
 from wattline.streaming.job import StreamJob
 
 
@@ -17,8 +20,8 @@ class MeterSessions(StreamJob):
     """A table of sessions, open ones included. More than `gap` without a message ends one.
 
     Spark's session windows show a session only after a watermark has closed it, and then drop
-    late messages. Here sessions are stored by the day on which they end, and a batch merges into
-    the days that it can still reach, so old history is left alone.
+    late messages. Here each meter has one row per day with that day's stretches of activity, and a
+    batch writes only the rows that it changes. Stretches are joined across midnight on reading.
     """
 
     caches_batches = False
@@ -26,59 +29,40 @@ class MeterSessions(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, gap: timedelta = 2 * HOUR):
         super().__init__(spark, folder)
         self.gap = gap
-        self.sessions = TimeTable(
-            spark,
-            f"{folder}/sessions",
-            schema=(
-                "meter_id string, session_start timestamp, session_end timestamp, "
-                "message_count bigint"
-            ),
-            key=("meter_id", "session_end"),
-            time_column="session_end",
-            chunk_width=DAY,
-        ).create()
+        stretch = "session_start timestamp, session_end timestamp, message_count bigint"
+        schema = f"meter_id string, day timestamp, stretches array<struct<{stretch}>>"
+        days = TimeTable(spark, f"{folder}/sessions", schema, ("meter_id", "day"), "day", DAY)
+        self.days = VersionedTable(days)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         arrivals = stream.select(topic_meter("topic").alias("meter_id"), "received_at")
         return having(arrivals, "meter_id")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
+        dated = batch.withColumn("day", time_bucket(DAY, "received_at"))
         # Messages within one gap-wide bucket always share a session, however many there are.
-        pieces = (
-            batch.groupBy("meter_id", bucket_number(self.gap, "received_at"))
-            .agg(
-                F.min("received_at").alias("session_start"),
-                F.max("received_at").alias("session_end"),
-                F.count("*").alias("message_count"),
-            )
-            .select(*self.sessions.columns)
-        )
-        new_days = self.sessions.footprint(pieces).chunks
-        if not new_days:
-            return
-        # A piece starts up to one gap before its end, and reaches back by another.
-        earliest = new_days[0] - (DAY + 2 * self.gap) // SECOND
-        self.sessions.recover()
-        days = {*new_days, *(day for day in self.sessions.stored_chunks() if day > earliest)}
-        self.sessions.rewrite(
-            days,
-            lambda stored: merge_sessions(stored.unionByName(pieces), self.gap),
-            batch_id,
-            may_empty=True,
+        pieces = dated.groupBy("meter_id", "day", bucket_number(self.gap, "received_at")).agg(
+            F.min("received_at").alias("session_start"),
+            F.max("received_at").alias("session_end"),
+            F.count("*").alias("message_count"),
         )
+        earlier = _stretches(self.days.earlier(dated, batch_id))
+        merged = merge_sessions(stack([earlier, pieces]), self.gap, ["meter_id", "day"])
+        stretches = F.collect_list(F.struct("session_start", "session_end", "message_count"))
+        self.days.put(merged.groupBy("meter_id", "day").agg(stretches.alias("stretches")), batch_id)
 
     def result(self) -> DataFrame:
-        return self.sessions.read().select(*self.sessions.columns)
+        return merge_sessions(_stretches(self.days.read()), self.gap, ["meter_id"])
 
 
-def merge_sessions(pieces: DataFrame, gap: timedelta) -> DataFrame:
-    """Join a meter's sessions that overlap or lie at most `gap` apart."""
-    in_order = Window.partitionBy("meter_id").orderBy("session_start", "session_end")
+def merge_sessions(pieces: DataFrame, gap: timedelta, key: Sequence[str]) -> DataFrame:
+    """Join a key's sessions that overlap or lie at most `gap` apart."""
+    in_order = Window.partitionBy(*key).orderBy("session_start", "session_end")
     reached = F.max("session_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     return (
         pieces.withColumn("starts_anew", micros_between(reached, "session_start") > micros(gap))
         .withColumn("session_no", F.count_if("starts_anew").over(in_order))
-        .groupBy("meter_id", "session_no")
+        .groupBy(*key, "session_no")
         .agg(
             F.min("session_start").alias("session_start"),
             F.max("session_end").alias("session_end"),
@@ -86,3 +70,7 @@ def merge_sessions(pieces: DataFrame, gap: timedelta) -> DataFrame:
         )
         .drop("session_no")
     )
+
+
+def _stretches(days: DataFrame) -> DataFrame:
+    return days.select("meter_id", "day", F.inline("stretches"))
