@@ -72,6 +72,12 @@ def test_similar_meters_are_the_true_nearest(spark, data_dir):
     assert share_of_true_neighbours(found, true_profiles(data_dir), 5) == 1
 
 
+def test_similar_meters_of_several_blocks_are_nearly_all_true(spark, data_root):
+    folder = str(data_root / "sf0.1")
+    found = rows_of(models.similar_meters(spark, folder))
+    assert share_of_true_neighbours(found, true_profiles(folder), 5) >= 0.95
+
+
 def test_with_few_profiles_all_others_are_peers(spark):
     shapes = {"flat": lambda hour: 1.0, "ramp": float, "idle": lambda hour: 0.0}
     rows = [(id_, MONDAY + hour * HOUR, shapes[id_](hour)) for id_ in shapes for hour in range(24)]
@@ -212,9 +218,50 @@ def test_only_lasting_changes_of_a_single_meter_are_regime_changes(spark):
     assert (down[-1], up[-1]) == pytest.approx((-50, 70), abs=8)
 
 
-def test_phase_groups_do_not_depend_on_the_block_size(spark, sample_dir):
+def hourly_loads(spark, habits):
+    """Eight weeks of readings with a daily shape, and a cold spell that begins in the sixth."""
+    dice = random.Random(3)
+
+    def power(habit, hour):
+        usual = 400 * (1.5 + math.sin(hour * math.tau / 24)) * (1.6 if hour >= 40 * 24 else 1)
+        return usual * habit(hour // 24) * dice.lognormvariate(0, 0.1)
+
+    hours = range(56 * 24)
+    rows = [(id_, MONDAY + h * HOUR, power(habits[id_], h)) for id_ in habits for h in hours]
+    return readings(spark, rows)
+
+
+def test_changes_to_and_from_nothing_to_export_and_after_a_holiday_are_found(spark):
+    habits = {
+        "vacated": lambda day: float(day < 20),
+        "moved in": lambda day: float(day >= 24),
+        "solar": lambda day: 1 if day < 30 else -0.5,
+        "halved after a holiday": lambda day: 0.5 if 9 <= day < 21 or day >= 36 else 1,
+        "away and unplugged": lambda day: float(not 14 <= day < 26),
+        "idle": lambda day: 0,
+        **{f"steady {number}": lambda day: 1 for number in range(5)},
+    }
+    changes = regimes.load_regime_changes(hourly_loads(spark, habits))
+    found = sorted_rows(changes, "meter_id", "changed_at", "direction", "change_pct")
+    assert [(id_, round((when - MONDAY) / DAY), *rest) for id_, when, *rest in found] == [
+        ("halved after a holiday", 36, "down", pytest.approx(-50, abs=5)),
+        ("moved in", 24, "up", None),
+        ("solar", 30, "down", pytest.approx(-150, abs=5)),
+        ("vacated", 20, "down", pytest.approx(-100, abs=1)),
+    ]
+
+
+@pytest.mark.parametrize("meters", [2, 4, 5])
+def test_a_cold_spell_is_weather_in_a_fleet_of_any_size(spark, meters):
+    steady = hourly_loads(spark, {str(number): lambda day: 1 for number in range(meters)})
+    assert regimes.load_regime_changes(steady).isEmpty()
+
+
+def test_phase_groups_depend_on_neither_blocks_nor_periods(spark, sample_dir):
     data = Dataset(spark, sample_dir)
-    groups = voltage.voltage_phase_groups(data["meter_readings"], data["meters"], block_size=2)
+    groups = voltage.voltage_phase_groups(
+        data["meter_readings"], data["meters"], block_size=2, period_hours=100
+    )
     assert_matches_sql(groups.toArrow(), plain_sql("voltage_phase_groups"), sample_dir)
 
 

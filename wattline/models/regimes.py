@@ -1,7 +1,8 @@
 """Lasting steps in a meter's usual load, such as a new tenant or a new appliance.
 
-Load is handled as a logarithm, where daily shape, weather and a lasting change all add up.
-Everything after the first aggregation works on one row per meter and hour.
+Daily shape and weather are divided out of the power. What remains is compared on an asinh scale,
+which is logarithmic for ordinary loads and also takes zero and export. Everything after the first
+aggregation works on one row per meter and hour.
 """
 
 import math
@@ -10,7 +11,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wattline.functions.numbers import floor_div
+from wattline.functions.numbers import floor_div, percent_of
 from wattline.functions.timestamps import (
     date_of,
     hour_of_day,
@@ -19,7 +20,9 @@ from wattline.functions.timestamps import (
     micros_between,
     time_bucket,
 )
+from wattline.operators.filters import having
 from wattline.periods import HOUR, WEEK
+from wattline.plans.keys import stack
 from wattline.sources.workspace import materialize
 
 # Measured hours compared on each side of a moment, and the fewest that make a case.
@@ -29,8 +32,8 @@ MIN_HOURS = 48
 # The share of days on each side that must lie nearer to that side's level than to the other.
 MIN_AGREEMENT = 0.75
 
-# With fewer meters, the fleet's median would mistake one meter's change for weather.
-MIN_METERS_FOR_WEATHER = 5
+# A meter that draws or exports less than this is idle: it shows neither shape nor weather.
+IDLE_WATTS = 10.0
 
 _DAY_KINDS = {"weekday": False, "weekend": True}
 
@@ -41,66 +44,100 @@ def load_regime_changes(
     """One row per lasting change of a meter's load by at least `min_factor`, up or down.
 
     `changed_at` is the first hour at the new level. `usual_before_w` and `usual_after_w` are
-    typical powers at the old and new level, and `change_pct` compares them. A change that is
-    undone within `temporary_within`, as by a holiday, is not reported.
+    typical powers at the old and new level, which may be zero or negative. `change_pct` compares
+    them, and is null if the meter was idle before. `weather_meters` is how many meters' common
+    movement was taken for the weather at that hour. A change that is undone within
+    `temporary_within`, as by a holiday, is not reported.
     """
     min_shift = math.log(min_factor)
     hours = materialize(_without_weather(_without_daily_shape(readings)), "load-levels")
     changes = _confirmed(_strongest_shifts(_with_shifts(hours), min_shift), hours)
 
-    in_order = Window.partitionBy("meter_id").orderBy("changed_at")
+    old_level = F.coalesce("old_weekday", "old_weekend")
+    before, after = _watts(old_level), _watts(old_level + F.col("shift"))
+    change_pct = F.when(F.abs(before) >= IDLE_WATTS, percent_of(after - before, F.abs(before)))
+    return _without_round_trips(changes, min_shift, temporary_within).select(
+        "meter_id",
+        "changed_at",
+        F.when(F.col("shift") > 0, "up").otherwise("down").alias("direction"),
+        before.alias("usual_before_w"),
+        after.alias("usual_after_w"),
+        "weather_meters",
+        change_pct.alias("change_pct"),
+    )
 
-    def cancels(neighbour) -> Column:
-        apart = F.abs(micros_between("changed_at", neighbour("changed_at").over(in_order)))
-        remaining = F.abs(F.col("shift") + neighbour("shift").over(in_order))
-        is_undone = (apart <= micros(temporary_within)) & (remaining < min_shift)
-        return F.coalesce(is_undone, F.lit(False))
 
-    old_level = F.coalesce("old_weekday", "old_weekend")
+def _level(watts: Column) -> Column:
+    return F.asinh(watts / IDLE_WATTS)
+
+
+def _watts(level: Column) -> Column:
+    return IDLE_WATTS * F.sinh(level)
+
+
+def _without_round_trips(changes: DataFrame, min_shift: float, within: timedelta) -> DataFrame:
+    """Drop each change together with the one that undoes it. Pairs form from the earliest on."""
+    in_order = Window.partitionBy("meter_id").orderBy("changed_at")
+    apart = micros_between(F.lag("changed_at").over(in_order), "changed_at")
+    shift, previous = F.col("shift"), F.lag("shift").over(in_order)
+    # The larger a shift, the less exactly it is measured.
+    is_back = F.abs(shift + previous) < F.greatest(F.lit(min_shift), F.abs(previous) / 5)
+    undoes = F.coalesce((apart <= micros(within)) & is_back, F.lit(False))
+    chain_start = F.max(F.when(~F.col("undoes"), F.col("number"))).over(in_order)
+    ends_pair = (F.col("number") - chain_start) % 2 == 1
     return (
-        changes.withColumn("is_temporary", cancels(F.lag) | cancels(F.lead))
-        .where(~F.col("is_temporary"))
-        .select(
-            "meter_id",
-            "changed_at",
-            F.when(F.col("shift") > 0, "up").otherwise("down").alias("direction"),
-            F.exp(old_level).alias("usual_before_w"),
-            F.exp(old_level + F.col("shift")).alias("usual_after_w"),
-            (100 * F.expm1("shift")).alias("change_pct"),
-        )
+        changes.withColumns({"undoes": undoes, "number": F.row_number().over(in_order)})
+        .withColumn("is_paired", ends_pair | F.lead("undoes", 1, False).over(in_order))
+        .where(~F.col("is_paired"))
     )
 
 
 def _without_daily_shape(readings: DataFrame) -> DataFrame:
-    """Hourly `level`s less the meter's shape, learned within days so that no change bends it."""
+    """Hourly `watts` without the meter's shape, which is learned within days so no change bends it.
+
+    `movement` is the log of how far they lie from the meter's usual size; null if it is idle.
+    """
     hours = (
-        readings.where(F.col("power") > 0)
+        having(readings, "power")
         .groupBy("meter_id", time_bucket(HOUR, "ts").alias("bucket"))
-        .agg(F.avg(F.log("power")).alias("level"))
+        .agg(_watts(F.avg(_level(F.col("power")))).alias("watts"))
         .repartition("meter_id")
     )
+    size = F.when(F.abs("watts") >= IDLE_WATTS, F.log(F.abs("watts")))
     same_day = Window.partitionBy("meter_id", date_of("bucket"))
     same_hour = Window.partitionBy("meter_id", hour_of_day("bucket"))
+    shape = F.exp(F.zeroifnull(F.median("in_day").over(same_hour)))
     return (
-        hours.withColumn("in_day", F.col("level") - F.avg("level").over(same_day))
-        .withColumn("level", F.col("level") - F.median("in_day").over(same_hour))
-        .withColumn("usual", F.median("level").over(Window.partitionBy("meter_id")))
+        hours.withColumn("in_day", size - F.avg(size).over(same_day))
+        .withColumn("watts", F.try_divide("watts", shape))
+        .withColumn("movement", size - F.median(size).over(Window.partitionBy("meter_id")))
     )
 
 
 def _without_weather(hours: DataFrame) -> DataFrame:
-    """Levels less what the whole fleet did in the same hour, numbered per meter as `hour_no`."""
-    hours = materialize(hours.select("meter_id", "bucket", "level", "usual"), "shaped-levels")
-    common = F.percentile_approx(F.col("level") - F.col("usual"), 0.5)
-    weather = hours.groupBy("bucket").agg(
-        F.when(F.count("*") >= MIN_METERS_FOR_WEATHER, common).otherwise(0.0).alias("weather")
+    """Levels without what most meters did in the same hour, numbered per meter as `hour_no`.
+
+    The weather is the median of the meters' movements and of one vote for no movement; of two
+    middle values it is the calmer. So in a fleet of any size, one meter alone never makes weather.
+    """
+    hours = materialize(hours.select("meter_id", "bucket", "watts", "movement"), "shaped-load")
+    calm = hours.select("bucket").distinct().withColumn("movement", F.lit(0.0))
+    lower, upper = (sign * F.percentile_approx(sign * F.col("movement"), 0.5) for sign in (1, -1))
+    weather = (
+        stack([having(hours, "movement"), calm])
+        .groupBy("bucket")
+        .agg(
+            F.exp(F.greatest(lower, F.least(upper, F.lit(0.0)))).alias("weather"),
+            F.count("meter_id").alias("weather_meters"),
+        )
     )
     return hours.join(weather, "bucket").select(
         "meter_id",
         "bucket",
         F.row_number().over(Window.partitionBy("meter_id").orderBy("bucket")).alias("hour_no"),
         is_weekend("bucket").alias("is_weekend"),
-        (F.col("level") - F.col("weather")).alias("level"),
+        _level(F.try_divide("watts", "weather")).alias("level"),
+        "weather_meters",
     )
 
 
@@ -165,6 +202,7 @@ def _strongest_shifts(shifts: DataFrame, min_shift: float) -> DataFrame:
             F.col("bucket").alias("changed_at"),
             "best_hour_no",
             "shift",
+            "weather_meters",
             *[old_level(kind).alias(f"old_{kind}") for kind in _DAY_KINDS],
         )
     )
@@ -178,7 +216,7 @@ def _confirmed(candidates: DataFrame, hours: DataFrame) -> DataFrame:
     is_after = F.col("day") >= 0
     agrees = (F.col("progress") > 0.5) == is_after
     return (
-        candidates.join(hours, "meter_id")
+        candidates.join(hours.drop("weather_meters"), "meter_id")
         .where(offset.between(-COMPARED_HOURS, COMPARED_HOURS - 1))
         .groupBy(*candidates.columns, floor_div(offset, 24).alias("day"))
         .agg(F.median(progress).alias("progress"), F.count("*").alias("hours"))
