@@ -7,16 +7,30 @@ from pyspark.sql import functions as F
 
 from tests.builders import at, readings, rows_of, settings
 from wattline.jobs.loading import copy_readings
+from wattline.jobs.rollups import build_rollups
 from wattline.operators import analytics
 from wattline.operators.messages import decode_messages, well_formed
 from wattline.periods import DAY, Period
-from wattline.plans.crowds import GROUP_ROWS_SETTING
+from wattline.plans.crowds import GROUP_ROWS_SETTING, find_crowds
 from wattline.plans.series import Series
+from wattline.policies import DAILY, HOURLY
 from wattline.queries.catalogue import ready_made_queries
+from wattline.queries.snapshot import AS_OF
 from wattline.sources.dataset import Dataset
+from wattline.sources.tables import KeyedTable
 
 QUERIES = ready_made_queries()
 
+ROLLUP_PANELS = [
+    "daily_energy_rollup",
+    "day_over_day",
+    "region_monthly",
+    "region_summary",
+    "rollup_freshness",
+    "today_vs_yesterday",
+    "weekly_trend",
+]
+
 ORDERED_BY_METER = [
     "band_consumption",
     "cumulative_energy",
@@ -55,7 +69,7 @@ def test_a_scan_opens_only_the_chunks_that_it_overlaps(spark, tmp_path):
         ("hourly_avg_today", "ts,power"),
         ("peak_periods", "ts,power"),
         ("meter_series_raw", "meter_id,ts,power"),
-        ("weekly_trend", "meter_id,ts,power,energy"),
+        ("daily_energy_raw", "ts,energy"),
     ],
 )
 def test_time_filters_and_column_choices_reach_the_scan(spark, odd_dir, explain, name, columns):
@@ -64,6 +78,46 @@ def test_time_filters_and_column_choices_reach_the_scan(spark, odd_dir, explain,
     assert re.sub(r":\w+", "", re.search(r"ReadSchema: struct<(.*)>", plan)[1]) == columns
 
 
+@pytest.mark.parametrize("name", ROLLUP_PANELS)
+def test_rollup_panels_scan_stored_rollups_only(spark, tmp_path, name):
+    build_rollups(readings(spark, [("a", AS_OF, 1.0)]), str(tmp_path), [HOURLY, DAILY])
+    files = QUERIES[name](spark, "no such data set", rollups=str(tmp_path)).inputFiles()
+    assert {str(tmp_path) in file for file in files} == {True}
+
+
+def test_three_series_of_a_meter_take_one_scan(spark, odd_dir, explain):
+    assert explain(QUERIES["meter_series_raw"](spark, odd_dir)).count("FileScan") == 1
+
+
+def test_three_rollups_take_one_scan_of_the_readings(spark, odd_dir, tmp_path, monkeypatch):
+    overwrite, inputs = KeyedTable.overwrite, []
+
+    def watched(table, rows):
+        inputs.extend(rows.inputFiles())
+        return overwrite(table, rows)
+
+    monkeypatch.setattr(KeyedTable, "overwrite", watched)
+    build_rollups(Dataset(spark, odd_dir)["meter_readings"], str(tmp_path))
+    assert sum("meter_readings" in file for file in inputs) == 1
+
+
+def test_registers_are_joined_back_to_the_readings_once(spark, odd_dir, explain):
+    assert len(re.findall("Join .*_block", explain(QUERIES["cumulative_energy"](spark, odd_dir)))) == 1
+
+
+def test_the_range_of_new_keys_reaches_the_scan_of_stored_keys(spark, tmp_path, explain):
+    table = copy_readings(readings(spark, [("a", AS_OF)]), str(tmp_path))
+    pushed = re.search("PushedFilters: (.*)", explain(table.absent(readings(spark, [("b", AS_OF)]))))
+    assert re.search(r"GreaterThanOrEqual\(ts,2024-01-30.*LessThanOrEqual\(ts,2024-01-30", pushed[1])
+    assert "LessThanOrEqual(meter_id,b)" in pushed[1]
+
+
+def test_every_crowd_is_found_however_many_there_are(spark):
+    with settings(spark, {GROUP_ROWS_SETTING: "1"}):
+        crowds = find_crowds(spark.range(60_000), [(F.col("id") % 30_000).alias("key")])
+    assert crowds.count() == 30_000
+
+
 def test_rankings_are_limited_before_they_are_shuffled(spark, odd_dir, explain):
     assert "TakeOrderedAndProject" in explain(QUERIES["peak_periods"](spark, odd_dir))
     top_meters = explain(QUERIES["top_meters_by_region"](spark, odd_dir))

@@ -6,7 +6,7 @@ A *register state* is a DataFrame with one row per `meter_id`: the `register` in
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattline.functions.columns import ColumnOrName, column
@@ -48,7 +48,9 @@ def starting_registers(readings: DataFrame, meters: DataFrame) -> DataFrame:
     """The register state to resume from: a meter's newest known energy, else its baseline."""
     stored = last_energy(having(readings, "energy"))
     return stored.join(meters, "meter_id", "full").select(
-        "meter_id", F.coalesce("energy", "baseline_energy").alias("register"), _no_clock()
+        "meter_id",
+        F.coalesce("energy", "baseline_energy").alias("register"),
+        F.lit(None).cast("timestamp").alias("clock"),
     )
 
 
@@ -73,11 +75,37 @@ def advance_registers(
 
 
 def cumulative_energy(readings: DataFrame, meters: DataFrame) -> DataFrame:
-    """Rebuild the register at every reading from power alone, starting at the meter's baseline."""
-    baselines = meters.select("meter_id", F.col("baseline_energy").alias("register"), _no_clock())
+    """Rebuild the register at every reading from power alone, starting at the meter's baseline.
+
+    In time order, a slice needs just one number from outside: the register at its first reading.
+    """
+
+    def step(since: Column) -> Column:
+        return F.zeroifnull(kilowatt_hours("power", hours_between(since, "ts")))
+
     series = Series.by_time(readings.select("meter_id", "ts", "power"))
-    return advance_registers(series, baselines).select(
-        "meter_id", "ts", "energy", displayed_energy("energy").alias("energy_rounded")
+    inside, across = series.within_slice, series.across_slices
+    steps = series.rows.withColumn("step", step(F.lag("ts").over(inside)))
+    before = F.zeroifnull(F.lag("inner").over(across)) + step(F.lag("last_ts").over(across))
+    opening = F.zeroifnull("baseline_energy") + F.sum("before").over(across)
+    openings = (
+        steps.groupBy(*series.slice_key)
+        .agg(
+            F.min("ts").alias("ts"),
+            F.min_by("power", "ts").alias("power"),
+            F.max("ts").alias("last_ts"),
+            F.sum("step").alias("inner"),
+        )
+        .withColumn("before", before)
+        .join(meters, "meter_id", "left")
+        .select(*series.slice_key, opening.alias("opening"))
+    )
+    so_far = inside.rowsBetween(Window.unboundedPreceding, 0)
+    return (
+        steps.withColumn("counted", F.sum("step").over(so_far))
+        .join(openings.hint("merge"), series.slice_key)
+        .select("meter_id", "ts", (F.col("opening") + F.col("counted")).alias("energy"))
+        .withColumn("energy_rounded", displayed_energy("energy"))
     )
 
 
@@ -94,7 +122,3 @@ def resume_readings(samples: DataFrame, state: DataFrame, restart_at: datetime)
         .withColumn("amperage", amperage("power", "voltage"))
         .select(*READING_COLUMNS)
     )
-
-
-def _no_clock() -> Column:
-    return F.lit(None).cast("timestamp").alias("clock")
