@@ -73,10 +73,11 @@ def meter_series_raw(
 def meter_charts(
     readings: DataFrame, meter_id: str, resolutions: Sequence[Resolution], as_of: datetime
 ) -> DataFrame:
-    """That series at several resolutions, each named as `width`, from one scan."""
+    """That series at several resolutions, finest first and named as `width`, from one scan."""
     spans = {item: trailing(as_of, item.chart_span) for item in resolutions}
     charts = [
         F.struct(
+            F.lit(item.width).alias("step"),
             F.lit(item.name).alias("width"),
             F.when(F.col("ts") >= span.start, time_bucket(item.width, "ts")).alias("bucket"),
         )
@@ -87,9 +88,10 @@ def meter_charts(
         within(of_meter(readings, meter_id), longest)
         .select("meter_id", "power", F.inline(F.array(*charts)))
         .transform(having, "bucket")
-        .groupBy("width", "meter_id", "bucket")
+        .groupBy("step", "width", "meter_id", "bucket")
         .agg(F.avg("power").alias("avg_power"))
-        .transform(in_time_order, "bucket")
+        .transform(in_time_order, "step", "bucket")
+        .drop("step")
     )
 
 

@@ -41,13 +41,13 @@ def exact_percentiles(
     )
 
 
-def in_time_order(per_bucket: DataFrame, time_column: str) -> DataFrame:
+def in_time_order(per_bucket: DataFrame, *time_columns: str) -> DataFrame:
     """Sort an aggregate that has one row per time bucket.
 
     The calendar, not the fleet, decides how many rows that is. Sorting them where they are merged
     saves the sampling job and the further shuffle of a distributed sort.
     """
-    return per_bucket.coalesce(1).sortWithinPartitions(time_column)
+    return per_bucket.coalesce(1).sortWithinPartitions(*time_columns)
 
 
 def sort_and_number(rows: DataFrame, order: Sequence[Column], name: str) -> DataFrame:
