@@ -182,8 +182,10 @@ def mix(
 
     block_start = F.col("block") * length
     first, last = F.greatest("offset", block_start), F.least(end, block_start + F.col("filled"))
+    # Spark would take the slots to be as few as the sources they come from, and broadcast them.
+    slots = _slots(targets, block_length, shard_blocks, seed).hint("merge")
     spans = (
-        pieces.join(_slots(targets, block_length, shard_blocks, seed), ["stream", "block"])
+        pieces.join(slots, ["stream", "block"])
         .withColumns(
             {
                 "place": (first - block_start).cast("int"),
