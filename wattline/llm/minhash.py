@@ -17,7 +17,7 @@ least T coordinates, so the join works like this:
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wattline.functions.numbers import ceil_div
+from wattline.functions.numbers import ceil_div, div
 from wattline.llm.corpus import unused_name
 from wattline.llm.shingles import SKETCH, Similarity
 from wattline.llm.workers import with_text_results
@@ -145,28 +145,29 @@ def _unsettled(circles: DataFrame, settled: DataFrame) -> DataFrame:
 def _compare(
     members: DataFrame, sets: DataFrame, similarity: Similarity, block_weight: int
 ) -> DataFrame:
-    """Link each circle's probers with its members, one block of each at a time."""
+    """Link each circle's probers with its members, one block of each at a time.
+
+    A circle's tiles form a grid with a row per block of probers and a column per block of members.
+    """
 
     def blocks(weight: Column) -> Column:
         return ceil_div(F.sum(weight), block_weight)
 
-    def tile(row: Column, column: Column) -> Column:
-        return F.struct(row.alias("tile_row"), column.alias("tile_column"))
-
     grids = members.groupBy("pivot").agg(
         blocks(F.when(F.col("is_prober"), F.col("weight"))).alias("rows"),
         blocks(F.col("weight")).alias("columns"),
     )
-    row, column = F.pmod(F.xxhash64("doc_id"), "rows"), F.pmod(F.xxhash64("doc_id"), "columns")
-    as_target = F.transform(F.sequence(F.lit(0), F.col("rows") - 1), lambda at: tile(at, column))
-    as_probe = F.transform(F.sequence(F.lit(0), F.col("columns") - 1), lambda at: tile(row, at))
+    width, tile = F.col("columns"), F.col("tile")
+    row, column = F.pmod(F.xxhash64("doc_id"), "rows"), F.pmod(F.xxhash64("doc_id"), width)
+    as_target = F.sequence(column, F.col("rows") * width - 1, width)
+    as_probe = F.sequence(row * width, (row + 1) * width - 1)
     tiles = F.when(F.col("is_prober"), F.array_union(as_target, as_probe)).otherwise(as_target)
     return (
         members.join(materialize(grids, "grids"), "pivot")
+        .withColumn("tile", F.explode(tiles))
+        .withColumn("is_probe", F.col("is_prober") & (div(tile, width) == row))
+        .withColumn("is_target", tile % width == column)
         .join(sets.drop("digest"), "doc_id")
-        .select("*", F.inline(tiles))
-        .withColumn("is_probe", F.col("is_prober") & (row == F.col("tile_row")))
-        .withColumn("is_target", column == F.col("tile_column"))
-        .groupBy("pivot", "tile_row", "tile_column")
+        .groupBy("pivot", "tile")
         .applyInArrow(lambda rows: similarity.link(rows), "node bigint, root bigint")
     )
