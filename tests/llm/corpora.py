@@ -24,9 +24,9 @@ ODD_TEXTS = [
     "word",
     "Two Words",
     "no\N{NO-BREAK SPACE}break\x85next\x1cfile\N{LINE SEPARATOR}line",
-    "nul\x00inside, ﻿mark and 'quotes' $1 \\",
+    "nul\x00inside, \N{BYTE ORDER MARK}mark and 'quotes' $1 \\",
     "\N{KELVIN SIGN}elvin İstanbul ΟΔΟΣ straße é\N{COMBINING ACUTE ACCENT}",
-    "\U0001f50c\U0001f469‍\U0001f52c 电表读数 ไฟฟ้า",
+    "\U0001f50c\U0001f469\N{ZERO WIDTH JOINER}\U0001f52c 电表读数 ไฟฟ้า",
     "123 456 !!! ???",
     "line\nline\n\n \n \nline\r\nline",
 ]

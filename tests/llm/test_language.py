@@ -26,7 +26,8 @@ def model(spark):
 
 def test_held_out_sample_documents_get_their_language(spark, data_root):
     folder = str(data_root / "sf0.01")
-    joined = language_predictions(spark, folder).join(read_table(spark, folder, "documents"), "doc_id")
+    docs = read_table(spark, folder, "documents")
+    joined = language_predictions(spark, folder).join(docs, "doc_id")
     pairs = rows_of(joined.where("held_out"), "lang", "lang_pred")
     assert np.mean([lang == predicted for lang, predicted in pairs]) > 0.98
 

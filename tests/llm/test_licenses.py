@@ -72,10 +72,10 @@ def test_containment_then_order_then_priority_settle_overlaps(spark):
 
 def test_base_phrases_are_counted_wherever_they_stand(spark, tmp_path):
     dice = random.Random(1)
-    words = "MIT mit license LICENSE License apache general public lesser gnu not licensé MİT 2".split()
+    words = "MIT mit license LICENSE License apache general public lesser gnu not licensé MİT 2"
     texts = [*ODD_TEXTS, "MIT license, " * 20_000]
     for _ in range(300):
-        picked = dice.choices(words, k=dice.randrange(60))
+        picked = dice.choices(words.split(), k=dice.randrange(60))
         texts.append("".join(word + dice.choice([" ", " ", "-\n", "_", "\xa0"]) for word in picked))
     result = sorted_rows(license_scan(spark, write_corpus(tmp_path, enumerate(texts))))
     for text, (_, *base, labels, score) in zip(texts, result, strict=True):

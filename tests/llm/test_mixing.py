@@ -37,7 +37,7 @@ def mix(spark, docs):
 
 def test_the_excess_of_a_full_source_is_shared_until_none_is_above(spark):
     sizes = {"B": 10, "a": 100, "é": 700, None: 190}
-    rows = [(n, numbered_words(n, size), None, name) for n, (name, size) in enumerate(sizes.items())]
+    rows = [(n, numbered_words(n, sizes[name]), None, name) for n, name in enumerate(sizes)]
     rows += [(7, None, None, "a"), (8, " ", None, "é")]
     assert sorted_rows(standard_mix(frame(spark, DOCUMENTS, rows)).usage()) == [
         (0, 10, 10, 20, 20, "B"),

@@ -10,7 +10,7 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 import corpus_pipeline
-from tests.builders import rows_of, sorted_rows, write_parquet
+from tests.builders import sorted_rows, write_parquet
 from tests.llm.corpora import DOCUMENTS, LONG_TEXTS, ODD_TEXTS, documents, prose, write_corpus
 from wattline.llm import bpe, queries, winnowing
 from wattline.llm.corpus import DOCUMENT_COLUMNS, read_table
@@ -65,8 +65,8 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
 
 
 def test_odd_rows_get_results_that_extra_columns_do_not_change(spark, tmp_path):
-    texts = [*ODD_TEXTS, *LONG_TEXTS]
-    rows = [(n, text, [None, "north"][n % 2], [None, "", "a"][n % 3]) for n, text in enumerate(texts)]
+    texts, langs, sources = [*ODD_TEXTS, *LONG_TEXTS], [None, "north"], [None, "", "a"]
+    rows = [(n, text, langs[n % 2], sources[n % 3]) for n, text in enumerate(texts)]
     rows += [*rows[:5], (None, "no id"), (None,), (3, "an id used twice"), (-(2**63), "lowest id")]
     labels = [(3, 1, 0), (3, 0, 1), (4, None, None), (None, 1, 1), (5, 1, 0), (999, 0, 1)]
     plain = write_corpus(tmp_path / "plain", rows, labels)

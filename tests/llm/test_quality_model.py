@@ -38,7 +38,8 @@ def test_scores_ignore_held_out_labels_and_other_columns(spark, tmp_path):
 def test_words_with_the_same_neighbours_get_like_vectors(spark):
     texts = ["the cat sleeps", "the dog sleeps", "we compute sums", None, "alone"] * 3
     vectors = quality_model.learn_word_vectors(documents(spark, texts).repartition(4))
-    cat, dog, compute, alone = quality_model.pool(pa.array(["cat", "dog", "compute", "alone"]), vectors)
+    words = pa.array(["cat", "dog", "compute", "alone"])
+    cat, dog, compute, alone = quality_model.pool(words, vectors)
     assert cat[:64] @ dog[:64] == pytest.approx(1)
     assert abs(cat[:64] @ compute[:64]) < 0.5
     assert not alone.any()

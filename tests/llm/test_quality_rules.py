@@ -26,7 +26,8 @@ def counts_in_python(text):
     lines = [line for line in text.split("\n") if words_of(line)]
     windows = [tuple(words[at : at + 8]) for at in range(len(words) - 7)]
     seen = Counter(windows)
-    repeats = len({at + n for at, window in enumerate(windows) if seen[window] > 1 for n in range(8)})
+    starts = [at for at, window in enumerate(windows) if seen[window] > 1]
+    repeats = len({start + offset for start in starts for offset in range(8)})
     symbols = sum(character in "#*$%&|<>" for character in text)
     failed = len(words) < 20 or 100 * repeats > 30 * len(words)
     return len(words), sum(map(len, words)), symbols, len(lines) - len(set(lines)), repeats, failed

@@ -31,7 +31,8 @@ def chain(examples):
 
 
 def test_held_out_sample_documents_are_judged_as_labelled(spark, data_root):
-    docs, labels = (read_table(spark, data_root / "sf0.1", name) for name in ("documents", "labels"))
+    folder = data_root / "sf0.1"
+    docs, labels = (read_table(spark, folder, name) for name in ("documents", "labels"))
     held_out = F.col("doc_id") % 3 == 0
     scored = toxicity.score_toxicity(docs, toxicity.learn_toxicity(docs, labels.where(~held_out)))
     truth = labels.where(held_out).withColumnRenamed("toxic", "truth")

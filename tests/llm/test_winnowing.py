@@ -60,12 +60,13 @@ def test_each_window_keeps_its_rightmost_minimum(spark, window):
 def test_a_run_of_the_guaranteed_length_is_always_found_in_place(spark):
     dice, pairs = random.Random(1), []
     for number in range(100):
-        shared = " ".join(f"w{number}x{at}" for at in range(7 if number % 2 else 3))
-        pairs.append([f"{prose(dice, n, lang)} {shared} {prose(dice, 9, lang)}" for n, lang in SIDES])
+        run = " ".join(f"w{number}x{at}" for at in range(7 if number % 2 else 3))
+        pairs.append([f"{prose(dice, n, lang)} {run} {prose(dice, 9, lang)}" for n, lang in SIDES])
     texts = frame(spark, "one string, other string", pairs)
-    marks = texts.select(*[winnowing.fingerprint(F.col(name)).alias(name) for name in texts.columns])
+    marks = texts.withColumns({name: winnowing.fingerprint(F.col(name)) for name in texts.columns})
     for number, (one, other) in enumerate(rows_of(marks)):
-        shifts = {b["position"] - a["position"] for a in one for b in other if a["hash"] == b["hash"]}
+        shared = [(a, b) for a in one for b in other if a["hash"] == b["hash"]]
+        shifts = {b["position"] - a["position"] for a, b in shared}
         assert shifts == ({15} if number % 2 else set())
 
 

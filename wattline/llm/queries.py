@@ -129,10 +129,10 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every text's chance of being good, by a model from which a third of the labels is held out."""
+    """Every text's chance of being good, learned with a third of the labels held out."""
     docs, held_out = read_table(spark, data_dir, "documents"), in_fold(1, 3)
-    model = quality_model.learn_quality(docs, read_table(spark, data_dir, "labels").where(~held_out))
-    scored = quality_model.score_quality(docs, model)
+    labels = read_table(spark, data_dir, "labels").where(~held_out)
+    scored = quality_model.score_quality(docs, quality_model.learn_quality(docs, labels))
     return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
 
 

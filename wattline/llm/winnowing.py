@@ -14,7 +14,7 @@ from wattline.llm.arrays import sliding
 from wattline.llm.corpus import find_all, whole_text
 
 # Thai, Lao, kana and Han are written without blanks, so each of their characters is a token.
-_UNSPACED = r"฀-໿぀-ヿ㐀-鿿"
+_UNSPACED = r"\x{0E00}-\x{0EFF}\x{3040}-\x{30FF}\x{3400}-\x{9FFF}"
 WORDS = rf"[\p{{L}}\p{{M}}\p{{N}}&&[^{_UNSPACED}]]+|[{_UNSPACED}]"
 CHARACTERS = r"[\p{L}\p{M}\p{N}]"
 
