@@ -186,7 +186,8 @@ def test_the_earlier_of_two_equal_regional_peaks_wins(answer):
 
 def test_a_tie_for_tenth_place_goes_to_the_smaller_id(answer):
     rows = [reading(START, 1000, meter=f"a{n}") for n in range(9)]
-    rows += [reading(START + n * MINUTE, 500, meter=id_) for n, id_ in enumerate(["aa", "aa", "aZ"])]
+    tied = ["aa", "aa", "aZ"]
+    rows += [reading(START + n * MINUTE, 500, meter=id_) for n, id_ in enumerate(tied)]
     top = answer("top_meters_by_region", meter_readings=rows)
     assert top == [*(("a", f"a{n}", n + 1, 1, 10) for n in range(9)), ("a", "aZ", 10, 0.5, 5)]
 

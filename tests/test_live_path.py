@@ -17,7 +17,7 @@ from wattline import schemas
 from wattline.jobs.loading import copy_readings
 from wattline.jobs.publishing import publish
 from wattline.jobs.replay import replay_quarantine
-from wattline.periods import DAY, HOUR
+from wattline.periods import DAY
 from wattline.queries import streams
 from wattline.queries.plain_sql import plain_sql
 from wattline.sources import lease
@@ -110,7 +110,7 @@ def test_loose_messages_are_recovered_once_and_keep_their_outcome(spark, table,
         (payload("a", NOON, "-1.5e1"), "recovered", "a", NOON, -15),
         (payload("a", "2024-01-30T12:00:00", 2.0), "duplicate", "a", NOON, 2),
         (payload("stored", NOON, "3"), "duplicate", "stored", NOON, 3),
-        (payload(10**30, "2024-01-30T13:00:00", math.nan), "recovered", str(10**30), NOON + HOUR, None),
+        (payload(10**30, "2024-01-30T12:00:00", math.nan), "recovered", str(10**30), NOON, None),
         *[(payload("b", NOON, power), *nothing) for power in (" 1", "NaN", "1e999", math.inf)],
         *[(payload(meter_id, NOON), *nothing) for meter_id in (-1, 1.0, None)],
         (payload("b", NOON, extra=math.nan), *nothing),

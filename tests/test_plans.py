@@ -102,14 +102,16 @@ def test_three_rollups_take_one_scan_of_the_readings(spark, odd_dir, tmp_path, m
 
 
 def test_registers_are_joined_back_to_the_readings_once(spark, odd_dir, explain):
-    assert len(re.findall("Join .*_block", explain(QUERIES["cumulative_energy"](spark, odd_dir)))) == 1
+    plan = explain(QUERIES["cumulative_energy"](spark, odd_dir))
+    assert len(re.findall("Join .*_block", plan)) == 1
 
 
 def test_the_range_of_new_keys_reaches_the_scan_of_stored_keys(spark, tmp_path, explain):
     table = copy_readings(readings(spark, [("a", AS_OF)]), str(tmp_path))
-    pushed = re.search("PushedFilters: (.*)", explain(table.absent(readings(spark, [("b", AS_OF)]))))
-    assert re.search(r"GreaterThanOrEqual\(ts,2024-01-30.*LessThanOrEqual\(ts,2024-01-30", pushed[1])
-    assert "LessThanOrEqual(meter_id,b)" in pushed[1]
+    plan = explain(table.absent(readings(spark, [("b", AS_OF)])))
+    pushed = re.search("PushedFilters: (.*)", plan)[1]
+    assert re.search(r"GreaterThanOrEqual\(ts,2024-01-30.*LessThanOrEqual\(ts,2024-01-30", pushed)
+    assert "LessThanOrEqual(meter_id,b)" in pushed
 
 
 def test_every_crowd_is_found_however_many_there_are(spark):

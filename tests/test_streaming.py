@@ -101,7 +101,7 @@ def test_stops_inside_and_after_a_batch_change_nothing(spark, odd_dir, tmp_path,
 
 
 @pytest.mark.parametrize("name", sorted(JOBS.keys() - {"stream_lateness_monitor"}))
-def test_a_batch_of_one_row_writes_a_few_rows_however_many_are_stored(spark, odd_dir, tmp_path, name):
+def test_one_new_row_writes_only_a_few_rows_into_a_large_store(spark, odd_dir, tmp_path, name):
     make_job, table, _ = JOBS[name]
     job = make_job(spark, Dataset(spark, odd_dir), str(tmp_path / "job"))
 

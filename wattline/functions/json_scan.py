@@ -60,7 +60,8 @@ def boil_down(text: str, measure_keys: Collection[str], repair: bool = False) ->
     members = top_level_members(text, measure_keys if repair else ())
     if members is None:
         return None
-    values = {key: members[key] for key in ("meter_id", "timestamp", *measure_keys) if key in members}
+    wanted = "meter_id", "timestamp", *measure_keys
+    values = {key: members[key] for key in wanted if key in members}
     if repair:
         values = {key: _repaired(key, value) for key, value in values.items()}
     return "{" + ",".join(f'"{key}":{_short(value)}' for key, value in values.items()) + "}"

@@ -1,4 +1,4 @@
-"""Serving the dashboard from stored rollups. Each panel lists and reads only the chunks it shows."""
+"""Serving the dashboard from stored rollups. A panel lists only the chunks that it shows."""
 
 from dataclasses import dataclass
 from datetime import datetime

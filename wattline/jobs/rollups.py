@@ -11,7 +11,7 @@ from wattline.jobs.loading import copy_readings
 from wattline.operators.filters import within
 from wattline.operators.rollups import combine, rollup, stale_buckets
 from wattline.periods import EPOCH, SECOND, Period, ceil_to, floor_to
-from wattline.plans.keys import stack_labelled
+from wattline.plans.keys import stack, stack_labelled
 from wattline.plans.parallel import run_for_each, run_together
 from wattline.policies import RESOLUTIONS, RETAIN_FOR, RefreshWindow, Resolution
 from wattline.sources.filesystem import Folder
@@ -80,12 +80,14 @@ def build_rollups(
         table = rollup_table(spark, folder, resolution)
         if sealed := _sealed_until(table):
             history = within(table.read(Period(end=sealed)), Period(end=sealed), "bucket")
-            rows = within(rows, Period(sealed), "bucket").unionByName(history.select(*table.columns))
+            rows = stack([history, within(rows, Period(sealed), "bucket")])
         return table.overwrite(rows)
 
+    def derive(resolution: Resolution) -> tuple[str, TimeTable]:
+        return resolution.name, build(resolution, combine(base.read(), resolution.width))
+
     base = build(finest, rollup(readings, finest.width))
-    others = run_for_each(spark, lambda item: build(item, combine(base.read(), item.width)), coarser)
-    return {item.name: table for item, table in zip([finest, *coarser], [base, *others], strict=True)}
+    return {finest.name: base} | dict(run_for_each(spark, derive, coarser))
 
 
 def store_with_rollups(

@@ -128,8 +128,9 @@ def _link_tiles(
         for _, period in groupby(tile, attrgetter("period")):
             series = list(period)
             hours = np.unique(np.concatenate([row.hours for row in series]))
-            earlier, sums = sums, _pair_sums(first.volts(series, hours), second.volts(series, hours))
-            sums[:, : earlier.shape[1], : earlier.shape[2]] += earlier
+            grown = _pair_sums(first.volts(series, hours), second.volts(series, hours))
+            grown[:, : sums.shape[1], : sums.shape[2]] += sums
+            sums = grown
 
         ids = np.array(sorted({*first.places, *second.places}), dtype=object)
         sides = (np.searchsorted(ids, np.array([*b.places], dtype=object)) for b in (first, second))
@@ -137,9 +138,9 @@ def _link_tiles(
         links[np.ix_(*sides)] = _correlated(sums, min_correlation, min_hours)
         links |= links.T
         np.fill_diagonal(links, False)
-        if links.any():
-            result = {"meter_id": ids, "local_root": ids[_first_reached(links)], "links": sum(links)}
-            yield pd.DataFrame(result)[links.any(axis=1)]
+        if (counts := links.sum(axis=1)).any():
+            result = {"meter_id": ids, "local_root": ids[_first_reached(links)], "links": counts}
+            yield pd.DataFrame(result)[counts > 0]
 
 
 class _Block:
@@ -165,7 +166,7 @@ class _Block:
 
 
 def _pair_sums(x: np.ndarray, y: np.ndarray) -> np.ndarray:
-    """For each row of x and of y, over the hours that both have: the sums of 1, x, y, x², y², xy."""
+    """Per pair of rows, over the hours that both have: the sums of 1, x, y, x², y² and xy."""
     has_x, has_y = np.isfinite(x).astype(float), np.isfinite(y).astype(float)
     x, y = np.nan_to_num(x), np.nan_to_num(y)
     factors = (has_x, has_y), (x, has_y), (has_x, y), (x**2, has_y), (has_x, y**2), (x, y)

@@ -47,8 +47,9 @@ def with_arrival(messages: DataFrame) -> DataFrame:
     Missing ones become a hash of the message and the time of its batch, which a replay repeats.
     """
     stand_ins = {"message_id": F.xxhash64("topic", "payload"), "received_at": F.current_timestamp()}
-    given = {name: F.coalesce(name, stand_ins[name]) for name in stand_ins.keys() & messages.columns}
-    return messages.withColumns(stand_ins | given)
+    for name in stand_ins.keys() & messages.columns:
+        stand_ins[name] = F.coalesce(name, stand_ins[name])
+    return messages.withColumns(stand_ins)
 
 
 def decode_messages(messages: DataFrame, read: Callable[[str], Column] = decodable) -> DataFrame:

@@ -26,7 +26,9 @@ def read_feed(
     return reader.parquet(folder)
 
 
-def read_messages(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
+def read_messages(
+    spark: SparkSession, folder: str, files_per_batch: int | None = None
+) -> DataFrame:
     """Stream a feed of messages, whose files need only a `topic` and a `payload`.
 
     A message without `received_at` arrived when its file was written. One without a `message_id`

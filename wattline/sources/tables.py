@@ -144,9 +144,9 @@ class KeyedTable(ABC):
 
         def in_range(neighbours: Sequence[Row], at: int, name: str) -> Column:
             ends = min(r.lowest[at] for r in neighbours), max(r.highest[at] for r in neighbours)
-            literals = map(F.lit, ends)
-            is_time = kinds[name] == "timestamp"
-            return F.col(name).between(*(map(F.timestamp_micros, literals) if is_time else literals))
+            if kinds[name] == "timestamp":
+                ends = [F.timestamp_micros(F.lit(end)) for end in ends]
+            return F.col(name).between(*ends)
 
         ranges = (
             reduce(and_, [in_range(neighbours, at, name) for at, name in enumerate(kinds)])
@@ -170,9 +170,12 @@ class KeyedTable(ABC):
     def absent(self, rows: DataFrame, footprint: Footprint | None = None) -> DataFrame:
         """The rows whose key is not stored yet."""
         footprint = footprint or self.footprint(rows)
-        stored = self.matching(rows, footprint) if footprint.is_small else self._read_around(footprint)
-        keys = footprint.broadcast_if_small(stored.select(*self.key))
-        return rows.join(keys, list(self.key), "left_anti")
+        if footprint.is_small:
+            # Picking out the few matches first saves shuffling the stored keys.
+            stored = F.broadcast(self.matching(rows, footprint).select(*self.key))
+        else:
+            stored = self._read_around(footprint)
+        return rows.join(stored, list(self.key), "left_anti")
 
     def append_new(self, rows: DataFrame, footprint: Footprint | None = None) -> None:
         """Add rows with unique, non-null keys. A key that is already stored keeps its row."""

@@ -94,13 +94,14 @@ class TimeTable(KeyedTable):
             if horizon := self.horizon():
                 is_expired = (F.col(self.time_column) < horizon).eqNullSafe(True)
                 reason = F.lit(f"before the retention horizon of {horizon.isoformat()}")
-                self.too_old.create().append_new(rows.where(is_expired).withColumn("reason", reason))
+                expired = rows.where(is_expired).withColumn("reason", reason)
+                self.too_old.create().append_new(expired)
                 rows = rows.where(~is_expired)
             super().append(rows)
 
     @property
     def too_old(self) -> Self:
-        """The quarantine of the rows that arrived after their chunk had expired, with a `reason`."""
+        """The rows that arrived after their chunk had expired, each with its `reason`."""
         path = self._folder.child(_TOO_OLD_FOLDER)
         return replace(self, path=path, schema=f"{self.schema}, reason string")
 
