@@ -28,7 +28,7 @@ from wattline.sources.workspace import materialize
 # Words that tell which kind of abuse a document is, once people have judged it toxic.
 CATEGORY_WORDS = {
     "profanity": "arse asshole bastard bitch bullshit crap damn fuck fucking piss shit",
-    "threat": "beat burn choke destroy die hurt kill murder punch shoot stab strangle",
+    "threat": "beat burn choke destroy hurt kill murder punch shoot stab strangle",
     "contempt": "disgusting filth garbage hate parasite scum subhuman trash vermin vile worthless",
     "insult": "clown coward dumb fool idiot imbecile jerk loser moron pathetic stupid ugly",
 }
@@ -37,7 +37,8 @@ _STEM_LENGTHS = (3, 5, 7)
 _LEAST_STRENGTH = 0.25
 _FULL_STRENGTH_SHARE = 0.005
 
-# A cue's G statistic must reach that of p = 0.00001, and it must double its category's odds.
+# A cue's G statistic must reach that of p = 0.00001. With it, its category must have twice the
+# odds that the commonest category has overall, or every word of a rare one's language would count.
 _LEAST_EVIDENCE = 19.5
 _LEAST_LIFT = 2.0
 
@@ -63,7 +64,7 @@ class _Link:
 
     def predict(self, hits: _Hits, earlier: np.ndarray) -> np.ndarray:
         evidence = np.bincount(hits.document, self.sparse[hits.cue] * hits.strength, len(earlier))
-        return sigmoid(evidence + (earlier * self.dense).sum(axis=1))
+        return sigmoid(evidence + np.einsum("ij,j->i", earlier, self.dense))
 
 
 @dataclass(frozen=True)
@@ -190,14 +191,16 @@ def _select_cues(examples: DataFrame, categories: int, max_cues: int) -> np.ndar
     described = with_text_results(examples, _distinct_terms, "terms array<bigint>")
     positives = [F.sum(F.col("labels")[at]).alias(f"positives_{at}") for at in range(categories)]
     documents, *totals = examples.agg(F.count("*"), *positives).first()
+    rates = [((total or 0) + 0.5) / (documents + 1) for total in totals]
+    least_odds = _LEAST_LIFT * max(rates) / (1 - max(rates))
     counts = described.select(F.explode("terms").alias("term"), "labels").groupBy("term")
     counts, seen = counts.agg(F.count("*").alias("seen"), *positives), F.col("seen")
 
     def evidence(at: int) -> Column:
-        hits, rate = F.col(f"positives_{at}"), ((totals[at] or 0) + 0.5) / (documents + 1)
+        hits, rate = F.col(f"positives_{at}"), rates[at]
         misses = seen - hits + 1e-9
         surprise = hits * F.log(hits / seen / rate) + misses * F.log(misses / seen / (1 - rate))
-        return F.when(hits / misses >= _LEAST_LIFT * rate / (1 - rate), 2 * surprise)
+        return F.when(hits / misses >= least_odds, 2 * surprise)
 
     strongest = F.array_max(F.array(*map(evidence, range(categories))))
     chosen = counts.where((seen > 1) & (strongest >= _LEAST_EVIDENCE))
