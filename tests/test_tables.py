@@ -173,6 +173,15 @@ def test_one_meters_history_skips_most_of_a_compacted_table(spark, tmp_path):
     assert sum(rows for ids, rows in ranges if ids.min <= "123" <= ids.max) < 400 * 288 / 3
 
 
+def test_one_late_row_does_not_get_a_large_chunk_folded(spark, table, monkeypatch):
+    monkeypatch.setattr(tables, "_FILE_COST", 1)
+    monkeypatch.setattr(tables, "_LEAST_COST_TO_FOLD", 0)
+    table.append_new(readings(spark, [("c", START, 1.0)]))
+    files = files_of(table)
+    table.fold(DAYS)
+    assert files_of(table) == files
+
+
 def test_a_stopped_compaction_loses_nothing_and_is_finished_later(table, monkeypatch):
     monkeypatch.setattr(compaction, "WAVE_BYTES", 1)
     with stop_during_overwrite():

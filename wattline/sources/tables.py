@@ -238,20 +238,20 @@ class KeyedTable(ABC):
         Waiting for that keeps the work in proportion to the appends, however large a chunk is.
         """
 
-        def cost(chunk: int) -> int:
-            files, size = self._folder.contents(f"chunk={chunk}")
-            return size + files * _FILE_COST
-
         def is_due(chunk: int) -> bool:
-            excess = cost(chunk) - _LEAST_COST_TO_FOLD
-            record = f"{_FOLDED_FOLDER}/{chunk}"
-            return excess > 0 and excess > 2 * int(self._folder.read_text(record) or 0)
+            files, size = self._folder.contents(f"chunk={chunk}")
+            if (excess := size + files * _FILE_COST - _LEAST_COST_TO_FOLD) <= 0:
+                return False
+            if not (settled := self._folder.read_text(f"{_FOLDED_FOLDER}/{chunk}")):
+                self._folder.write_text(f"{_FOLDED_FOLDER}/{chunk}", settled := str(size))
+            return excess > 2 * int(settled)
 
-        due = [c for c in chunks if self._folder.exists(f"chunk={c}") and is_due(c)]
+        due = [chunk for chunk in chunks if self._folder.exists(f"chunk={chunk}") and is_due(chunk)]
         if due:
             self.rewrite(due, change)
         for chunk in due:
-            self._folder.write_text(f"{_FOLDED_FOLDER}/{chunk}", str(cost(chunk)))
+            files, size = self._folder.contents(f"chunk={chunk}")
+            self._folder.write_text(f"{_FOLDED_FOLDER}/{chunk}", str(size + files * _FILE_COST))
 
     def stored_chunks(self) -> list[int]:
         """The numbers of the chunks that have a folder."""
