@@ -57,6 +57,18 @@ def test_what_is_published_is_stored_and_rolled_up_unchanged(spark, table, tmp_p
     assert rows_of(rollups, "meter_id", "reading_count", "avg_power") == [("b", 1, 7)] * 3
 
 
+def test_payloads_beyond_the_limits_of_sparks_parser_are_ingested(spark, table, tmp_path):
+    payloads = [
+        payload("deep", NOON).replace(b"{", b'{"x":' + b"[" * 1100 + b"]" * 1100 + b","),
+        payload("digits", NOON).replace(b"100.0", b"100." + b"0" * 1100),
+        payload("name", NOON, **{"x" * 60_000: 1}),
+    ]
+    write_parquet(tmp_path / "feed/0", schemas.OUTGOING_MESSAGES, [(TOPIC, p) for p in payloads])
+    job = Ingest(table, str(tmp_path / "ingest")).drain(read_messages(spark, f"{tmp_path}/feed"))
+    stored = sorted_rows(job.result(), "meter_id", "power")
+    assert stored == [("deep", 100), ("digits", 100), ("name", 100), ("stored", 1)]
+
+
 def test_the_subscriber_stores_what_the_resumed_publisher_sends(spark, odd_dir):
     stored = streams.publish_to_store(spark, odd_dir).withColumnRenamed("energy", "energy_rounded")
     sent = f"""

@@ -15,7 +15,7 @@ from wattline.jobs.replay import replay_quarantine
 from wattline.operators.energy import starting_registers
 from wattline.operators.messages import decode_messages, subscribed, well_formed
 from wattline.plans.keys import stack_labelled
-from wattline.plans.parallel import run_together, spread
+from wattline.plans.parallel import spread
 from wattline.queries.snapshot import RESTART_AT
 from wattline.schemas import MEASURES, READING_COLUMNS, READING_KEY
 from wattline.sources.dataset import Dataset
@@ -61,8 +61,8 @@ def backfill_during_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     table = copy_readings(data["meter_readings"], workspace.child("readings"))
     files_before = table.listing()
     messages, backfill = spread(data["meter_messages"], "message_id"), data["backfill_readings"]
-    ingest = partial(Ingest(table, workspace.child("ingest")).replay, messages, F.col("message_id"))
-    run_together(spark, ingest, *[partial(load_backfill, backfill, table)] * 2)
+    loads = [partial(load_backfill, backfill, table)] * 2
+    Ingest(table, workspace.child("ingest")).replay_beside(messages, F.col("message_id"), loads)
 
     offers = {"feed": well_formed(decode_messages(subscribed(messages))), "backfill": backfill}
     offered_by = F.when(F.min("by") == F.max("by"), F.min("by")).otherwise("both")

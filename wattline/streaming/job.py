@@ -3,6 +3,7 @@
 import threading
 import time
 from abc import ABC, abstractmethod
+from collections.abc import Callable, Sequence
 from contextlib import closing, nullcontext
 from datetime import timedelta
 from typing import Self
@@ -11,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from wattline.periods import SECOND
-from wattline.plans.parallel import cached
+from wattline.plans.parallel import cached, run_together
 from wattline.sources.feeds import Replay
 from wattline.sources.workspace import freeing_intermediates
 
@@ -80,6 +81,26 @@ class StreamJob(ABC):
                 writer.start().awaitTermination()
         return self
 
+    def replay_beside(
+        self, rows: DataFrame, arrival: Column, others: Sequence[Callable[[], None]]
+    ) -> Self:
+        """Stream stored rows in three batches of one run, and start other jobs with the second."""
+        with closing(Replay(rows, arrival, parts=3)) as feed:
+            query = self.start(feed.stream, every=timedelta(0))
+
+            def take_next() -> None:
+                feed.deliver()
+                query.processAllAvailable()
+
+            try:
+                take_next()
+                run_together(self.spark, take_next, *others)
+                take_next()
+            finally:
+                query.stop()
+            # A trigger that listed the feed just before a delivery can report it as drained.
+            return self.drain(feed.stream)
+
     def _writer(self, stream: DataFrame, every: timedelta | None = None) -> DataStreamWriter:
         writer = (
             self.prepare(stream)
