@@ -80,7 +80,7 @@ def test_odd_rows_get_results_that_extra_columns_do_not_change(spark, tmp_path):
     assert run_all(spark, wide) == results
 
 
-@pytest.mark.parametrize("rows", [[], [(None,)], [(1, "")]])
+@pytest.mark.parametrize("rows", [[], [(None,), (1, "")]])
 def test_corpora_without_a_word_pass_through(spark, tmp_path, rows):
     *results, tokens = run_all(spark, write_corpus(tmp_path, rows))
     assert [len(result) for result in results] == [len(rows)] * len(PER_DOCUMENT)
