@@ -110,7 +110,9 @@ class _Codec:
             raise ValueError("the split pattern must not have capturing groups")
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
-        ids_of, split = self._piece_ids.__getitem__, self._splitter.findall
+        # Left to itself, the splitter would give up the interpreter lock for every single piece.
+        split = functools.partial(self._splitter.findall, concurrent=False)
+        ids_of = self._piece_ids.__getitem__
         packed = [b"".join(map(ids_of, split(text))) for text in texts.to_pylist()]
         ids = np.frombuffer(b"".join(packed), np.int32)
         return list_array(ids, [len(part) // ids.itemsize for part in packed])

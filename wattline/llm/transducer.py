@@ -11,8 +11,9 @@ depends on the vocabulary and not on the text.
 import marshal
 import math
 from array import array
+from bisect import bisect_left
 from collections.abc import Iterable, Iterator, Mapping
-from itertools import pairwise
+from itertools import pairwise, takewhile
 
 # The input symbols are the 256 bytes and this end mark.
 END = 256
@@ -22,11 +23,16 @@ _ID_BYTES = array("i").itemsize
 # States are numbered in steps of `_SYMBOLS`. The second one stands for any state that is not kept.
 _START, _PASSING = 0, _SYMBOLS
 
-# One reading of the input: packed ids not yet emitted, the last whole token, and the bytes since.
+# A guess is checked ahead of time once at most this many tokens could complete it.
+_MOST_CHECKED_AHEAD = 40
+
+# One reading of the input: packed ids not yet emitted, the last whole token if it still matters,
+# and the bytes since.
 type _Guess = tuple[bytes, bytes, bytes]
 
-# A moment in the merging of one token: its first and last part, and the rank of its next merge.
-type _Stage = tuple[bytes, bytes, float]
+# One end of a token while it is merged: each part that stands there, with the highest rank among
+# the merges up to its replacement.
+type _Edge = list[tuple[bytes, float]]
 
 
 class Transducer:
@@ -40,7 +46,8 @@ class Transducer:
         self._ranks = ranks
         self._max_arcs = max_arcs
         self._stems = {token[:size] for token in ranks for size in range(1, len(token) + 1)}
-        self._histories = _Histories(ranks)
+        self._tokens = sorted(ranks)
+        self._edges = _Edges(ranks)
         self._forget()
 
     def encode(self, piece: bytes) -> bytes:
@@ -86,7 +93,8 @@ class Transducer:
             return [], ids
         byte, alive, agreed = symbol.to_bytes(), [], ids
         for held, previous, stem in guesses:
-            if (stem := stem + byte) in self._stems:
+            stem += byte
+            if stem in self._stems and (previous := self._check_ahead(previous, stem)) is not None:
                 alive.append((held, previous, stem))
                 while not held.startswith(agreed):
                     agreed = agreed[:-_ID_BYTES]
@@ -101,43 +109,60 @@ class Transducer:
                 return held + self._packed(stem), stem
         return b"", b""
 
+    def _check_ahead(self, previous: bytes, stem: bytes) -> bytes | None:
+        """None if no token with this stem may follow `previous`, empty if all may, else itself.
+
+        This settles output sooner, and merges states that would behave alike.
+        """
+        first = bisect_left(self._tokens, stem)
+        tokens = self._tokens[first : first + _MOST_CHECKED_AHEAD + 1]
+        if not previous or tokens[-1].startswith(stem):
+            return previous
+        may_follow = self._stay_apart(previous, tokens[0])
+        for token in takewhile(lambda token: token.startswith(stem), tokens[1:]):
+            if self._stay_apart(previous, token) != may_follow:
+                return previous
+        return b"" if may_follow else None
+
     def _stay_apart(self, left: bytes, right: bytes) -> bool:
         """Replay two tokens' merges in rank order, to see that none would join them first."""
-        lefts, rights = iter(self._histories[left]), iter(self._histories[right])
-        (_, last, left_rank), (first, _, right_rank) = next(lefts), next(rights)
+        lefts, rights = iter(self._edges[left][1]), iter(self._edges[right][0])
+        (last, left_rank), (first, right_rank) = next(lefts), next(rights)
         while True:
             across = self._ranks.get(last + first, math.inf)
             if across < left_rank and across <= right_rank:
                 return False
             if right_rank < left_rank:
-                first, _, right_rank = next(rights)
+                first, right_rank = next(rights)
             elif left_rank < math.inf:
-                _, last, left_rank = next(lefts)
+                last, left_rank = next(lefts)
             else:
                 return True
 
     def _is_reachable(self, token: bytes) -> bool:
-        return self._histories[token][-1][0] == token
+        left_edge, _ = self._edges[token]
+        return left_edge[-1][0] == token
 
     def _packed(self, token: bytes) -> bytes:
         return array("i", [self._ranks[token]]).tobytes()
 
 
-class _Histories(dict[bytes, list[_Stage]]):
-    """How the merges build each token from its bytes, compiled when it is first met."""
+class _Edges(dict[bytes, tuple[_Edge, _Edge]]):
+    """The left and right edge of each token, compiled from the merges when it is first met."""
 
     def __init__(self, ranks: Mapping[bytes, int]):
         super().__init__()
         self._ranks = ranks
 
-    def __missing__(self, token: bytes) -> list[_Stage]:
-        parts, self[token] = [byte.to_bytes() for byte in token], []
+    def __missing__(self, token: bytes) -> tuple[_Edge, _Edge]:
+        parts, left, right = [byte.to_bytes() for byte in token], {}, {}
         while True:
             ranks = [self._ranks.get(one + other, math.inf) for one, other in pairwise(parts)]
             lowest = min(ranks, default=math.inf)
-            self[token].append((parts[0], parts[-1], lowest))
+            for edge, part in ((left, parts[0]), (right, parts[-1])):
+                edge[part] = max(edge.get(part, lowest), lowest)
             if lowest == math.inf:
-                return self[token]
+                return self.setdefault(token, ([*left.items()], [*right.items()]))
             at = ranks.index(lowest)
             parts[at : at + 2] = [parts[at] + parts[at + 1]]
 

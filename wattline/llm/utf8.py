@@ -1,5 +1,6 @@
 """Turning token ids back into text as they arrive, although a token may end inside a character."""
 
+import functools
 from collections.abc import Mapping, Sequence
 
 import numpy as np
@@ -22,47 +23,33 @@ _SEQUENCES = (
 _FOLLOWERS = {byte: followers for firsts, followers in _SEQUENCES for byte in firsts}
 
 
-class Utf8Machine:
-    """An incremental UTF-8 reader. Each longest ill-formed stretch becomes one U+FFFD."""
-
-    def __init__(self) -> None:
-        self._begun = bytearray()
-        self._expected: tuple[range, ...] = ()
-
-    def feed(self, data: bytes) -> str:
-        """The characters that these bytes complete."""
-        output = []
-        for byte in data:
-            if self._expected and byte in self._expected[0]:
-                self._expected = self._expected[1:]
-            else:
-                output.append(self.flush())
-                if byte not in _FOLLOWERS:
-                    output.append(_REPLACEMENT)
-                    continue
-                self._expected = _FOLLOWERS[byte]
-            self._begun.append(byte)
-            if not self._expected:
-                output.append(self._begun.decode())
-                self._begun.clear()
-        return "".join(output)
+@functools.lru_cache(maxsize=1 << 16)
+def _advance(begun: bytes, data: bytes) -> tuple[bytes, str]:
+    """The machine's next state and its output. A state is the bytes of an unfinished character.
 
-    def flush(self) -> str:
-        """Give up on an unfinished character, if there is one."""
-        was_inside = bool(self._begun)
-        self._begun.clear()
-        self._expected = ()
-        return _REPLACEMENT if was_inside else ""
+    Each longest ill-formed stretch becomes one U+FFFD.
+    """
+    output = []
+    for byte in data:
+        if begun and byte not in _FOLLOWERS[begun[0]][len(begun) - 1]:
+            output.append(_REPLACEMENT)
+            begun = b""
+        begun += byte.to_bytes()
+        followers = _FOLLOWERS.get(begun[0])
+        if followers is None or len(begun) > len(followers):
+            output.append(_REPLACEMENT if followers is None else begun.decode())
+            begun = b""
+    return begun, "".join(output)
 
 
 class TokenTexts:
-    """What the machine makes of each token. The last entry stands for every unknown id."""
+    """Each token's bytes, and its text if it is whole. The last entry stands for unknown ids."""
 
     def __init__(self, ranks: Mapping[bytes, int]):
         self.data = [_REPLACEMENT.encode()] * (max(ranks.values()) + 2)
         for token, rank in ranks.items():
             self.data[rank] = token
-        texts = [Utf8Machine().feed(token) for token in self.data]
+        texts = [token.decode(errors="ignore") for token in self.data]
         self.texts = np.array(texts, dtype=object)
         self.is_whole = np.array(
             [text.encode() == token != b"" for text, token in zip(texts, self.data, strict=True)]
@@ -74,24 +61,24 @@ class StreamDecoder:
 
     def __init__(self, tokens: TokenTexts):
         self._tokens = tokens
-        self._machine = Utf8Machine()
+        self._begun = b""
 
     def feed(self, ids: Sequence[int] | np.ndarray) -> str:
         """The characters that these ids complete.
 
-        A token of whole characters leads from the machine's ground state back to it, so a run of
-        them is emitted in one step.
+        A token of whole characters leads from the machine's ground state back to it with a known
+        output, so the machine steps only through the other tokens and those right after them.
         """
-        tokens, output, done = self._tokens, [], 0
+        tokens = self._tokens
         ids = np.clip(np.asarray(ids, np.int64), -1, len(tokens.data) - 1)
-        for at in [*np.flatnonzero(~tokens.is_whole[ids]).tolist(), len(ids)]:
-            if at > done:
-                output += self._machine.flush(), "".join(tokens.texts[ids[done:at]].tolist())
-            if at < len(ids):
-                output.append(self._machine.feed(tokens.data[ids[at]]))
-            done = at + 1
+        is_whole, output = tokens.is_whole[ids], tokens.texts[ids].tolist()
+        starts_grounded = np.concatenate([[not self._begun], is_whole])[:-1]
+        steps = np.flatnonzero(~(is_whole & starts_grounded))
+        for at, token in zip(steps.tolist(), ids[steps].tolist(), strict=True):
+            self._begun, output[at] = _advance(self._begun, tokens.data[token])
         return "".join(output)
 
     def finish(self) -> str:
         """End the stream; the decoder is then ready for another."""
-        return self._machine.flush()
+        unfinished, self._begun = self._begun, b""
+        return _REPLACEMENT if unfinished else ""
