@@ -58,9 +58,13 @@ class Folder:
         """A small UTF-8 file's content; empty if the file does not exist."""
         if not (self.is_folder("") and self.exists(name)):
             return ""
+        return self.read_bytes(name).decode()
+
+    def read_bytes(self, name: str) -> bytes:
+        """A small file's content."""
         stream = self._fs.open(self._resolve(name))
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
 
