@@ -166,11 +166,18 @@ def _candidates_of_kind(kind: Kind, text: Column) -> Column:
             F.array(F.lit(1), *[trait(span).cast("int") for trait in TRAITS]).alias("traits"),
         )
 
-    def in_context(span: Column) -> Column:
-        near = span.withField("before", F.right(span["before"], F.lit(_CONTEXT_CHARS)))
+    return F.transform(with_value(locate(text, kind.pattern), _in_context), describe)
+
+
+def _in_context(spans: Column) -> Column:
+    """Shorten the text around each span. Its cue may stand inside the candidate before it."""
+
+    def with_context(span: Column, at: Column) -> Column:
+        before = F.concat_ws("", F.get(spans, at - 1)["value"], span["before"])
+        near = span.withField("before", F.right(before, F.lit(_CONTEXT_CHARS)))
         return near.withField("after", F.left(span["after"], F.lit(_CONTEXT_CHARS)))
 
-    return F.transform(F.transform(locate(text, kind.pattern), in_context), describe)
+    return F.transform(spans, with_context)
 
 
 def _accepted(text: Column, classifier: SpanClassifier) -> Column:

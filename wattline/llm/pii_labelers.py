@@ -71,6 +71,10 @@ def _has_iban_checksum(span: Column) -> Column:
 
 _OPENERS = "Ask|Call|Contact|Dear|Dr|From|Hello|Hi|Mr|Mrs|Ms|Prof|Thanks|The|To"
 _CAPITALISED = r"\p{Lu}\p{Ll}{1,30}+"
+_SECRET_NAMES = "pass(?:word|wd|phrase)|pwd|token|secret|(?:api)?key"
+
+# A value ends where a secret is assigned inside it, as in a URL, so that it hides no candidate.
+_IN_VALUE = rf"""(?:(?!(?i:(?<![a-z])(?:{_SECRET_NAMES}))[=:]\S)[^\s"',;])"""
 
 KINDS = (
     Kind(
@@ -97,7 +101,7 @@ KINDS = (
         "[0-9]|A[KS]IA",
         r"(?<![\w/+-])(?=A[KS]IA[A-Z\d]{16}\b|[A-Za-z_/+-]*+\d)[\w/+-]{16,}+",
     ),
-    Kind("credential", "[=:]", r"""(?<=[=:] ?["']?)[^\s"',;]{6,}+"""),
+    Kind("credential", "[=:]", rf"""(?<=[=:] ?["']?){_IN_VALUE}{{6,}}+"""),
     Kind("name", "", rf"(?<!\p{{L}})(?!(?:{_OPENERS}) ){_CAPITALISED}(?: {_CAPITALISED}){{1,2}}\b"),
 )
 
@@ -144,7 +148,7 @@ def labelers() -> tuple[Labeler, ...]:
     scrambled = r"^(?:\D*+\d++[A-Za-z]){3}"
     wordy = r"^(?:[A-Z]?[a-z]*+\d*+(?:[_/+-]++|$))++$"
     placeholder = r"(?i)^(?:\*++|x++|[<\[{$%].*|changeme|example|redacted)$"
-    assigned = _follows("pass(?:word|wd|phrase)|pwd|token|secret|key", r"""["']? ?[=:] ?["']?""")
+    assigned = _follows(_SECRET_NAMES, r"""["']? ?[=:] ?["']?""")
     contact = "call|phone|tel|mobile|fax|contact|mail|email|reach"
     account = "ssn|social security|iban|account|card|passport"
     technical = "version|order|invoice|serial|isbn|sku|part|commit|checksum|hash|sha\\d*|md5"
