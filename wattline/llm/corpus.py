@@ -14,6 +14,9 @@ DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 BLANK = r"[\x20\x09-\x0D]"
 WORD = r"[^\x20\x09-\x0D]+"
 
+# Unless told otherwise, a classifier is fitted on at most this many labelled documents.
+MAX_EXAMPLES = 30_000
+
 _LOTS = 1 << 40
 
 

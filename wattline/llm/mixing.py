@@ -138,6 +138,11 @@ class Mix:
             .agg(F.flatten(in_order["tokens"]).alias("tokens"))
         )
 
+    def write_shards(self, docs: DataFrame, tokens: Column, path: str) -> None:
+        """Write the `blocks` to a new folder, as one Parquet file per shard in slot order."""
+        by_shard = self.blocks(docs, tokens).repartition("shard")
+        by_shard.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
+
     def documents(self, docs: DataFrame) -> DataFrame:
         """For documents packed by words: one row per epoch in which the mix takes from one.
 

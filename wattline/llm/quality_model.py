@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattline.llm.corpus import labelled_sample, whole_text
+from wattline.llm.corpus import MAX_EXAMPLES, labelled_sample, whole_text
 from wattline.llm.learning import Adam, sigmoid
 from wattline.llm.tokens import Tokens, by_category, scramble
 from wattline.llm.workers import list_array, prepare_workers, slices, with_text_results
@@ -65,7 +65,9 @@ class QualityModel:
     network: Network
 
 
-def learn_quality(docs: DataFrame, labels: DataFrame, max_examples: int = 30_000) -> QualityModel:
+def learn_quality(
+    docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES
+) -> QualityModel:
     """Word vectors from all texts, and a network from at most `max_examples` `quality` labels.
 
     Without any labelled document, every score is 0.5.

@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wattline.llm.corpus import find_all, labelled_sample, whole_text
+from wattline.llm.corpus import MAX_EXAMPLES, find_all, labelled_sample, whole_text
 from wattline.llm.learning import Adam, logit, sigmoid
 from wattline.llm.tokens import Tokens, by_category
 from wattline.llm.workers import list_array, with_text_results
@@ -56,7 +56,7 @@ class _Hits(NamedTuple):
 
 
 @dataclass(frozen=True)
-class _Link:
+class Link:
     """A logistic model. `dense` weighs a constant and then the earlier probabilities."""
 
     sparse: np.ndarray
@@ -73,7 +73,7 @@ class ToxicityChain:
 
     categories: tuple[str, ...]
     cues: np.ndarray
-    links: tuple[_Link, ...]
+    links: tuple[Link, ...]
 
     def predict(self, texts: pa.Array) -> np.ndarray:
         """A row per text and a column per category."""
@@ -84,7 +84,9 @@ class ToxicityChain:
         return known[:, 1:]
 
 
-def learn_toxicity(docs: DataFrame, labels: DataFrame, max_examples: int = 30_000) -> ToxicityChain:
+def learn_toxicity(
+    docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES
+) -> ToxicityChain:
     """A chain that ends in `toxic`, for labels that hold only that verdict.
 
     It is fitted on at most `max_examples` labelled documents, whose earlier categories come from
@@ -210,9 +212,9 @@ def _select_cues(examples: DataFrame, categories: int, max_cues: int) -> np.ndar
 
 def _fit_link(
     hits: _Hits, earlier: np.ndarray, wanted: np.ndarray, used: np.ndarray, cue_count: int
-) -> _Link:
+) -> Link:
     """Logistic regression on the `used` rows, with sparse and non-negative weights."""
-    link = _Link(np.zeros(cue_count), np.zeros(earlier.shape[1]))
+    link = Link(np.zeros(cue_count), np.zeros(earlier.shape[1]))
     link.dense[0] = logit((wanted[used].sum() + 0.01) / (used.sum() + 1))
     optimiser = Adam([link.sparse, link.dense], rate=0.5, steps=_STEPS)
     for _ in range(_STEPS if wanted[used].any() else 0):
