@@ -58,6 +58,51 @@ def test_chains_templates_and_crowds_near_the_line_lose_no_link(spark, monkeypat
     assert sorted_rows(result) == groups_in_python(enumerate(texts))
 
 
+def test_crowds_that_are_alike_but_not_near_are_not_compared_pairwise(spark, monkeypatch):
+    dice, compare, probers = random.Random(1), minhash._compare, []
+
+    def watched(members, *settings):
+        probers.append({doc_id for (doc_id,) in rows_of(members.where("is_prober"), "doc_id")})
+        return compare(members, *settings)
+
+    def page(template, name, words):
+        return " ".join([template, *(f"{name}x{at}" for at in range(words))])
+
+    template, letter = prose(dice, 104), prose(dice, 204)
+    texts = [page(template, n, 20 + n % 20) for n in range(300)]
+    texts += [page(page(letter, f"version{n % 2}", 40), f"copy{n}", 1) for n in range(200)]
+    monkeypatch.setattr(minhash, "_compare", watched)
+    result = sorted_rows(minhash.near_duplicates(documents(spark, texts)))
+    assert result == groups_in_python(enumerate(texts))
+    assert sum(kept for *_, kept in result) == 302
+    assert len(probers[-1]) < 10
+
+
+def test_the_bound_on_shared_shingles_keeps_both_sides_of_every_link(spark):
+    dice, members, sets = random.Random(1), [], []
+    for doc_id in range(2000):
+        pivot, root = doc_id // 5, doc_id - (doc_id % 5 == 1)
+        members.append((pivot, doc_id, root))
+        for _ in range(1 + (doc_id % 7 == 0)):
+            shingles = dice.sample(range(12 * pivot, 12 * pivot + 12), dice.randint(3, 9))
+            sets.append((doc_id, len(shingles), shingles))
+    reachable = minhash._within_reach(
+        frame(spark, "pivot bigint, doc_id bigint, root bigint", members),
+        spark.createDataFrame(sets, "doc_id bigint, n_shingles bigint, shingles array<bigint>"),
+        percent=75,
+    )
+    linked = {
+        doc_id
+        for (one, _, own), (other, _, theirs) in combinations(sets, 2)
+        if one // 5 == other // 5 and members[one][2] != members[other][2]
+        if 4 * len({*own} & {*theirs}) >= 3 * len({*own, *theirs})
+        for doc_id in (one, other)
+    }
+    kept = [doc_id for (doc_id,) in rows_of(reachable, "doc_id")]
+    assert set() < linked <= set(kept)
+    assert len(set(kept)) == len(kept) < len(members)
+
+
 def test_exactly_three_quarters_is_near_and_less_is_not(spark):
     def words(name, shingles):
         return " ".join(f"{name}{at}" for at in range(shingles + 4))

@@ -10,7 +10,9 @@ least T coordinates, so the join works like this:
 3. Lists that have the same most central document, their *pivot*, are merged into a *circle*.
 4. Each pivot is compared with its circle: collisions are counted over all coordinates, and pairs
    with T or more are confirmed on their full sets. That settles a group of any size in one pass.
-5. Members that are still in different components are compared in the same way, in bounded tiles.
+5. Members with too few shingles in common with all other components together are set aside. That
+   bound is exact, and spares the pages of one template from being compared pairwise.
+6. Members that are still in different components are compared as in step 4, in bounded tiles.
    Pairs inside a component are skipped, since they cannot change it.
 """
 
@@ -22,7 +24,7 @@ from wattline.llm.corpus import unused_name
 from wattline.llm.shingles import SKETCH, Similarity
 from wattline.llm.workers import with_text_results
 from wattline.plans.components import connected_components
-from wattline.plans.keys import broadcast_if_few
+from wattline.plans.keys import broadcast_if_few, group_lookup
 from wattline.sources.workspace import materialize
 
 DEFAULT_SIMILARITY = Similarity()
@@ -57,7 +59,8 @@ def near_duplicates(
         {"root": F.col("doc_id"), "is_prober": F.col("doc_id") == F.col("pivot")}
     )
     settled = connected_components(_compare(by_pivot, sets, similarity, block_weight))
-    others = _compare(_unsettled(circles, settled), sets, similarity, block_weight)
+    undecided = _within_reach(_unsettled(circles, settled), sets, similarity.percent)
+    others = _compare(undecided, sets, similarity, block_weight)
     roots = connected_components(settled.union(others).union(copies.select("doc_id", "root")))
 
     return sketches.join(roots.toDF("doc_id", "root"), "doc_id", "left").select(
@@ -104,12 +107,13 @@ def _circles(sets: DataFrame, least_collisions: int) -> DataFrame:
     """Every `pivot` with the `doc_id` and `weight` of each member, itself included."""
     lists = F.col("lists")
     centrality = F.aggregate(lists["length"], F.lit(0.0), lambda total, one: total + F.log(one))
+    standing = F.struct(centrality, -F.col("n_shingles"), "doc_id").alias("standing")
     prefixes = (
         _shared_postings(sets.drop("shingles"))
         .groupBy("doc_id", "digest", "n_shingles")
         .agg(F.sort_array(F.collect_list(F.struct("length", *_LIST))).alias("lists"))
         .where(F.size(lists) >= least_collisions)
-        .select("doc_id", "n_shingles", F.struct(centrality, "doc_id").alias("standing"), "lists")
+        .select("doc_id", "n_shingles", standing, "lists")
         .select("*", F.inline(F.slice(lists, 1, F.size(lists) - least_collisions + 1)))
     )
     prefixes = materialize(prefixes.drop("lists", "length"), "prefixes")
@@ -142,6 +146,35 @@ def _unsettled(circles: DataFrame, settled: DataFrame) -> DataFrame:
     return materialize(members.withColumn("is_prober", F.col("root") != F.col("main")), "open")
 
 
+def _within_reach(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The members that could be near a member of another component in their circle.
+
+    Such a pair has at most a member's `shared` shingles in common. Its partner adds to the union
+    at least its own unshared shingles, and at least what it has beyond the common ones.
+    """
+    size, shared = F.col("n_shingles"), F.col("shared")
+    measured = members.join(_shared_between_components(members, sets), "doc_id")
+    least = F.min(size - shared).alias("least_unshared"), F.min(size).alias("least_size")
+    least_union = size + F.greatest("least_unshared", F.col("least_size") - shared)
+    reachable = measured.join(group_lookup(measured, "pivot", *least), "pivot").where(
+        100 * shared >= percent * least_union
+    )
+    return materialize(reachable.select(*members.columns).distinct(), "reachable")
+
+
+def _shared_between_components(members: DataFrame, sets: DataFrame) -> DataFrame:
+    """How many of each member's `n_shingles` are `shared` with members of other components."""
+    roots = materialize(members.select("doc_id", "root").distinct(), "roots")
+    postings = sets.join(broadcast_if_few(roots), "doc_id").select(
+        "doc_id", "root", "n_shingles", F.explode("shingles").alias("shingle")
+    )
+    holders = postings.groupBy("shingle").agg((F.min("root") < F.max("root")).alias("are_several"))
+    spanning = materialize(holders.where("are_several").select("shingle"), "spanning")
+    found = postings.join(broadcast_if_few(spanning), "shingle", "left_semi")
+    counts = found.groupBy("doc_id", "n_shingles").agg(F.count("*").alias("shared"))
+    return materialize(counts, "shared")
+
+
 def _compare(
     members: DataFrame, sets: DataFrame, similarity: Similarity, block_weight: int
 ) -> DataFrame:
@@ -163,7 +196,7 @@ def _compare(
     as_probe = F.sequence(row * width, (row + 1) * width - 1)
     tiles = F.when(F.col("is_prober"), F.array_union(as_target, as_probe)).otherwise(as_target)
     return (
-        members.join(materialize(grids, "grids"), "pivot")
+        members.join(materialize(grids.where("rows > 0"), "grids"), "pivot")
         .withColumn("tile", F.explode(tiles))
         .withColumn("is_probe", F.col("is_prober") & (div(tile, width) == row))
         .withColumn("is_target", tile % width == column)
