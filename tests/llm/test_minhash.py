@@ -126,6 +126,10 @@ def test_shared_ids_join_groups_and_rows_without_an_id_stay_apart(spark):
     assert sorted_rows(kept, "doc_id", "text") == [(None, "c"), (1, "a b"), (9, None)]
 
 
+def test_an_empty_table_has_no_groups(spark):
+    assert rows_of(minhash.drop_near_duplicates(documents(spark, []))) == []
+
+
 def test_a_signature_too_short_for_its_promise_is_refused():
     with pytest.raises(ValueError, match="too few"):
         Similarity(percent=20).least_collisions(32)
