@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -30,6 +31,12 @@ def chain(examples):
     return toxicity.fit_chain(examples, CATEGORIES)
 
 
+def learned(spark, toxic, clean):
+    rows = [(f"doc-{n}", text, int(n < len(toxic))) for n, text in enumerate(toxic + clean)]
+    labelled = frame(spark, "doc_id string, text string, toxic int", rows)
+    return toxicity.learn_toxicity(labelled, labelled)
+
+
 def test_held_out_sample_documents_are_judged_as_labelled(spark, data_root):
     folder = data_root / "sf0.1"
     docs, labels = (read_table(spark, folder, name) for name in ("documents", "labels"))
@@ -71,6 +78,36 @@ def test_later_links_are_trained_on_predictions_for_unseen_rows(examples, monkey
     assert all((inputs[~used, 1] == predicted[~used]).all() for _, used, predicted in folds)
 
 
+def test_every_term_with_enough_evidence_is_a_cue(spark):
+    dice, abuse = random.Random(3), [f"blorg{n:04}" for n in range(5000)]
+    toxic = [" ".join(dice.sample(abuse, len(abuse))) for _ in range(8)]
+    chain = learned(spark, toxic, clean=[prose(dice, 60) for _ in range(200)])
+    assert np.isin(toxicity._terms(pa.array(abuse))[1], chain.cues).all()
+
+
+@pytest.mark.parametrize("edited", [False, True], ids=["exact", "near"])
+def test_copies_of_a_long_toxic_text_count_once(spark, edited):
+    dice = random.Random(4)
+    long_text = prose(dice, 4000, "south")
+    kinds = [listed.split()[0] for listed in toxicity.CATEGORY_WORDS.values()]
+    endings = [" ".join([str(n), *dice.sample(kinds, n % 5)]) * edited for n in range(400)]
+    copies = [f"{long_text} {ending}" for ending in endings]
+    others = [f"{prose(dice, 60)} zapzap" for _ in range(20)]
+    chain = learned(spark, copies + others, clean=[prose(dice, 60) for _ in range(200)])
+    unseen = [f"{prose(dice, 60)} zapzap", prose(dice, 60), prose(dice, 60, "south")]
+    assert (chain.predict(pa.array(unseen))[:, -1] > 0.5).tolist() == [True, False, False]
+    assert set(chain.cues) == set(toxicity._terms(pa.array(["zapzap"]))[1])
+
+
+def test_copies_of_a_long_toxic_text_do_not_hide_other_abuse(spark):
+    dice = random.Random(5)
+    copied = f"{prose(dice, 4000, 'south')} blorg"
+    others = [f"{prose(dice, 60)} {word}" for word in ("blorg", "zapzap") for _ in range(20)]
+    chain = learned(spark, [copied] * 100 + others, clean=[prose(dice, 60) for _ in range(400)])
+    unseen = [f"{prose(dice, 60)} zapzap", "blorg", prose(dice, 60, "south")]
+    assert (chain.predict(pa.array(unseen))[:, -1] > 0.5).tolist() == [True, True, False]
+
+
 def test_dropping_keeps_clean_rows_as_they_are(spark, chain):
     rows = [(1, "zapzap", 0.1, "x"), (2, "calm", 0.9, "y"), (2, "calm", 0.9, "y"), (None,) * 4]
     docs = frame(spark, "doc_id bigint, text string, score double, toxic string", rows)

@@ -6,7 +6,10 @@ from models that have not seen the document, so later links learn how far to tru
 
 A cue is a word, or its first letters, that is significantly more common in some category. Its
 strength grows with its share of the words, since a long text holds a few cues by chance, but never
-falls below a floor, so that length cannot hide abuse.
+falls below a floor, so that length cannot hide abuse. Every term that qualifies is a cue.
+
+A group of exact or near copies counts as one document, both in choosing the cues and in fitting
+their weights. Otherwise every ordinary word of a much-copied text would look significant.
 """
 
 from collections.abc import Mapping, Sequence
@@ -21,6 +24,7 @@ from pyspark.sql import functions as F
 
 from wattline.llm.corpus import MAX_EXAMPLES, find_all, labelled_sample, whole_text
 from wattline.llm.learning import Adam, logit, sigmoid
+from wattline.llm.minhash import near_duplicates
 from wattline.llm.tokens import Tokens, by_category
 from wattline.llm.workers import list_array, with_text_results
 from wattline.sources.workspace import materialize
@@ -48,11 +52,15 @@ _STEPS = 150
 
 
 class _Hits(NamedTuple):
-    """A sparse matrix: which document holds which cue, and how strongly."""
+    """A sparse matrix: which document holds which cue, and how strongly.
+
+    In a fit, each document counts for its `share` of its group of copies.
+    """
 
     document: np.ndarray
     cue: np.ndarray
     strength: np.ndarray
+    share: np.ndarray | float = 1.0
 
 
 @dataclass(frozen=True)
@@ -106,16 +114,14 @@ def split_verdict(examples: DataFrame, category_words: Mapping[str, str]) -> Dat
     return examples.withColumns({name: label(listed) for name, listed in category_words.items()})
 
 
-def fit_chain(
-    examples: DataFrame, categories: Sequence[str], max_cues: int = 2048, folds: int = 5
-) -> ToxicityChain:
+def fit_chain(examples: DataFrame, categories: Sequence[str], *, folds: int = 5) -> ToxicityChain:
     """Fit a chain to a `labelled_sample` with one label per category, in that order.
 
     A category without positive examples, as in an empty sample, is never predicted.
     """
     examples = examples.select("doc_id", "text", F.array(*categories).alias("labels"))
-    examples = materialize(examples, "examples")
-    cues = _select_cues(examples, len(categories), max_cues)
+    examples = _with_groups(materialize(examples, "examples"))
+    cues = _select_cues(examples, len(categories))
 
     def describe(texts: pa.Array) -> dict[str, pa.Array]:
         found = _find_cues(texts, cues)
@@ -127,9 +133,11 @@ def fit_chain(
     hits = _Hits(
         pc.list_parent_indices(sample["cue"]).to_numpy(),
         *(pc.list_flatten(sample[name]).to_numpy() for name in ("cue", "strength")),
+        share=1 / sample["copies"].to_numpy(),
     )
     labels = pc.list_flatten(sample["labels"]).to_numpy().reshape(-1, len(categories))
-    fold_of = np.arange(len(labels)) % folds
+    # Copies share a fold, since a model that has seen one of them has seen them all.
+    fold_of = np.unique(sample["group"].to_numpy(), return_inverse=True)[1] % folds
     known, links = np.ones((len(labels), 1)), []
     for wanted in labels.T:
         links.append(_fit_link(hits, known, wanted, np.ones(len(labels), bool), len(cues)))
@@ -188,14 +196,34 @@ def _find_cues(texts: pa.Array, cues: np.ndarray) -> _Hits:
     return _Hits(document, cue, _LEAST_STRENGTH + (1 - _LEAST_STRENGTH) * density)
 
 
-def _select_cues(examples: DataFrame, categories: int, max_cues: int) -> np.ndarray:
-    """The terms with the strongest evidence for any one category."""
-    described = with_text_results(examples, _distinct_terms, "terms array<bigint>")
-    positives = [F.sum(F.col("labels")[at]).alias(f"positives_{at}") for at in range(categories)]
-    documents, *totals = examples.agg(F.count("*"), *positives).first()
-    rates = [((total or 0) + 0.5) / (documents + 1) for total in totals]
+def _with_groups(examples: DataFrame) -> DataFrame:
+    """Add each example's `group` of exact and near copies, and the number of `copies` in it."""
+    key = F.xxhash64("doc_id")
+    members = near_duplicates(examples.select(key.alias("doc_id"), "text"))
+    members = materialize(members.select("doc_id", "component_id").toDF("key", "group"), "members")
+    sizes = members.groupBy("group").agg(F.count("*").alias("copies"))
+    groups = materialize(members.distinct().join(F.broadcast(sizes), "group"), "groups")
+    return examples.join(F.broadcast(groups), key == F.col("key")).drop("key")
+
+
+def _select_cues(examples: DataFrame, categories: int) -> np.ndarray:
+    """All terms with enough evidence for any one category.
+
+    A group holds a term once if any of its copies do, with the labels of most of those copies.
+    """
+
+    def postings(rows: DataFrame) -> DataFrame:
+        described = with_text_results(rows, _distinct_terms, "terms array<bigint>")
+        return described.select("group", F.explode("terms").alias("term"), "labels")
+
+    labels = [F.col("labels")[at] for at in range(categories)]
+    majority = F.array(*[(F.avg(label) >= 0.5).cast("int") for label in labels]).alias("labels")
+    positives = [F.sum(label).alias(f"positives_{at}") for at, label in enumerate(labels)]
+    groups, *totals = examples.groupBy("group").agg(majority).agg(F.count("*"), *positives).first()
+    rates = [((total or 0) + 0.5) / (groups + 1) for total in totals]
     least_odds = _LEAST_LIFT * max(rates) / (1 - max(rates))
-    counts = described.select(F.explode("terms").alias("term"), "labels").groupBy("term")
+    copied = postings(examples.where("copies > 1")).groupBy("group", "term").agg(majority)
+    counts = postings(examples.where("copies = 1")).union(copied).groupBy("term")
     counts, seen = counts.agg(F.count("*").alias("seen"), *positives), F.col("seen")
 
     def evidence(at: int) -> Column:
@@ -206,8 +234,7 @@ def _select_cues(examples: DataFrame, categories: int, max_cues: int) -> np.ndar
 
     strongest = F.array_max(F.array(*map(evidence, range(categories))))
     chosen = counts.where((seen > 1) & (strongest >= _LEAST_EVIDENCE))
-    chosen = chosen.orderBy(strongest.desc(), "term").limit(max_cues)
-    return np.sort(np.array([row.term for row in chosen.select("term").collect()], np.int64))
+    return np.sort(chosen.select("term").toArrow()["term"].to_numpy())
 
 
 def _fit_link(
@@ -215,10 +242,11 @@ def _fit_link(
 ) -> Link:
     """Logistic regression on the `used` rows, with sparse and non-negative weights."""
     link = Link(np.zeros(cue_count), np.zeros(earlier.shape[1]))
-    link.dense[0] = logit((wanted[used].sum() + 0.01) / (used.sum() + 1))
+    counted = used * hits.share
+    link.dense[0] = logit((wanted @ counted + 0.01) / (counted.sum() + 1))
     optimiser = Adam([link.sparse, link.dense], rate=0.5, steps=_STEPS)
     for _ in range(_STEPS if wanted[used].any() else 0):
-        error = (link.predict(hits, earlier) - wanted) * used
+        error = (link.predict(hits, earlier) - wanted) * counted
         by_cue = np.bincount(hits.cue, error[hits.document] * hits.strength, cue_count)
         by_category = error @ earlier
         by_category[1:] += _SPARSITY + _SHRINKAGE * link.dense[1:]
