@@ -46,6 +46,25 @@ def test_words_with_the_same_neighbours_get_like_vectors(spark):
     assert (vectors == quality_model.learn_word_vectors(documents(spark, texts).coalesce(1))).all()
 
 
+def test_frequent_words_whose_hashes_share_a_bucket_are_told_apart(spark):
+    docs = documents(spark, ["the cat sleeps", "buy rare11409 now"] * 20 + ["cat", "rare11409"] * 20)
+    labels = docs.where("doc_id >= 40").selectExpr("doc_id", "int(text = 'cat') as quality")
+    model = quality_model.learn_quality(docs, labels)
+    scored = quality_model.score_quality(documents(spark, ["cat", "rare11409"]), model)
+    assert sorted_rows(scored.select("doc_id", "predicted")) == [(0, 1), (1, 0)]
+
+
+def test_rare_words_share_vectors_only_with_each_other(spark):
+    docs = documents(spark, ["the cat sleeps"] * 20 + ["odd stray"])
+    labels = docs.selectExpr("doc_id", "1 as quality")
+    model = quality_model.learn_quality(docs, labels, frequent_share=0.1, buckets=1)
+    words = pa.array(["cat", "odd", "stray"])
+    cat, odd, stray = quality_model.pool(words, model.vectors, model.frequent)
+    assert len(model.vectors) == 4
+    assert odd.any() and (odd == stray).all()
+    assert abs(cat[:64] @ odd[:64]) < 0.5
+
+
 def test_a_long_text_is_pooled_whole(monkeypatch):
     vectors = np.random.default_rng(1).normal(size=(1 << 15, 64)).astype(np.float32)
     text = pa.array([prose(random.Random(2), 1000)])

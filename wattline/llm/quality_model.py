@@ -5,10 +5,13 @@ vectors of its neighbours throughout the corpus (Kanerva et al., 2000), which ne
 only one pass of additions. Case is kept and runs of symbols are words too, since shouting and
 markup say much about quality. The network's probabilities are calibrated by one temperature,
 fitted on examples that it was not trained on (Guo et al., 2017).
+
+Every frequent word has a word vector of its own. The rare ones are hashed to buckets, and those
+of one bucket share a vector, so that the table stays small enough to send to every executor.
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 
 import numpy as np
 import pyarrow as pa
@@ -20,9 +23,14 @@ from wattline.llm.corpus import MAX_EXAMPLES, labelled_sample, whole_text
 from wattline.llm.learning import Adam, sigmoid
 from wattline.llm.tokens import Tokens, by_category, scramble
 from wattline.llm.workers import list_array, prepare_workers, slices, with_text_results
+from wattline.sources.workspace import freeing_intermediates, materialize
+
+# Unless told otherwise, a word is frequent from this share of all words up, and the others are
+# hashed to this many buckets.
+FREQUENT_SHARE = 5e-6
+BUCKETS = 1 << 15
 
-# Words are hashed to this many vectors, so the table takes 8 MiB for any corpus.
-_BUCKETS = 1 << 15
+_NO_WORDS = np.zeros(0, np.uint64)
 _DIMENSIONS = 64
 _NONZEROS = 4
 _FIGURES = 3
@@ -59,30 +67,43 @@ class Network:
 
 @dataclass(frozen=True)
 class QualityModel:
-    """Word vectors, and the network that was fitted to their pooled values."""
+    """Word vectors, and the network that was fitted to their pooled values.
+
+    The vectors are those of the `frequent` words, by ascending hash, and then those of the buckets.
+    """
 
     vectors: np.ndarray
     network: Network
+    frequent: np.ndarray = field(default_factory=_NO_WORDS.copy)
 
 
 def learn_quality(
-    docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES
+    docs: DataFrame,
+    labels: DataFrame,
+    max_examples: int = MAX_EXAMPLES,
+    *,
+    frequent_share: float = FREQUENT_SHARE,
+    buckets: int = BUCKETS,
 ) -> QualityModel:
     """Word vectors from all texts, and a network from at most `max_examples` `quality` labels.
 
+    Words below `frequent_share` of the corpus share `buckets` vectors; at 0, each has its own.
     Without any labelled document, every score is 0.5.
     """
-    vectors = learn_word_vectors(docs)
-    shared = docs.sparkSession.sparkContext.broadcast(vectors)
+    if buckets < 1:
+        raise ValueError("rare and unseen words need at least one bucket")
+    frequent = frequent_words(docs, frequent_share)
+    vectors = learn_word_vectors(docs, frequent, buckets)
+    shared = docs.sparkSession.sparkContext.broadcast((vectors, frequent))
 
     def describe(texts: pa.Array) -> dict[str, pa.Array]:
-        return {"pooled": list_array(pool(texts, shared.value).ravel(), [_POOLED] * len(texts))}
+        return {"pooled": list_array(pool(texts, *shared.value).ravel(), [_POOLED] * len(texts))}
 
     examples = labelled_sample(docs, labels, ["quality"], max_examples)
     sample = with_text_results(examples, describe, "pooled array<float>").drop("text")
     sample = sample.toArrow().sort_by("doc_id")
     pooled = pc.list_flatten(sample["pooled"]).to_numpy().reshape(-1, _POOLED)
-    return QualityModel(vectors, fit_network(pooled, sample["quality"].to_numpy()))
+    return QualityModel(vectors, fit_network(pooled, sample["quality"].to_numpy()), frequent)
 
 
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
@@ -93,42 +114,57 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def score(texts: pa.Array) -> dict[str, np.ndarray]:
+        pooled = pool(texts, shared.value.vectors, shared.value.frequent)
         # Rounding hides the last bits, which vary with the shape of a matrix product.
-        scores = shared.value.network.predict(pool(texts, shared.value.vectors)).round(9)
+        scores = shared.value.network.predict(pooled).round(9)
         return {"score": scores, "predicted": (scores >= 0.5).astype(np.int32)}
 
     return with_text_results(docs, score, "score double, predicted int")
 
 
-def learn_word_vectors(docs: DataFrame) -> np.ndarray:
-    """A unit vector per bucket of words; zero for words that never had a neighbour.
+def frequent_words(docs: DataFrame, share: float) -> np.ndarray:
+    """The sorted hashes of all words that make up at least that share of the corpus."""
+    partial = _texts(docs).mapInArrow(_count_words, "word bigint, times bigint")
+    with freeing_intermediates():
+        counts = materialize(partial.groupBy("word").agg(F.sum("times").alias("times")), "words")
+        total = counts.agg(F.sum("times")).first()[0] or 0
+        chosen = counts.where(F.col("times") >= share * total).select("word").toArrow()
+    return np.sort(chosen["word"].to_numpy().view(np.uint64))
+
+
+def learn_word_vectors(
+    docs: DataFrame, frequent: np.ndarray = _NO_WORDS, buckets: int = BUCKETS
+) -> np.ndarray:
+    """A unit vector per frequent word and per bucket; zero for words that never had a neighbour.
 
     Left neighbours fill one half of it and right neighbours the other. The sums are integers, so
     they do not depend on the partitioning. Their square roots keep the commonest neighbours from
     drowning the others.
     """
-    prepare_workers(docs.sparkSession)
-    texts = docs.select(F.make_valid_utf8(whole_text()).alias("text"))
+    size = len(frequent) + buckets
     sums = F.array(*[F.sum(F.col("context")[at]) for at in range(_DIMENSIONS)])
-    partial = texts.mapInArrow(_sum_contexts, "bucket bigint, context array<bigint>")
-    buckets, contexts = partial.groupBy("bucket").agg(sums).toArrow().columns
-    vectors = np.zeros((_BUCKETS, _DIMENSIONS), np.float32)
-    vectors[buckets.to_numpy()] = pc.list_flatten(contexts).to_numpy().reshape(-1, _DIMENSIONS)
+    partial = _texts(docs).mapInArrow(
+        lambda batches: _sum_contexts(batches, frequent, size), "slot bigint, context array<bigint>"
+    )
+    slots, contexts = partial.groupBy("slot").agg(sums).toArrow().columns
+    vectors = np.zeros((size, _DIMENSIONS), np.float32)
+    vectors[slots.to_numpy()] = pc.list_flatten(contexts).to_numpy().reshape(-1, _DIMENSIONS)
     vectors = np.sign(vectors) * np.sqrt(np.abs(vectors))
     return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1)
 
 
-def pool(texts: pa.Array, vectors: np.ndarray) -> np.ndarray:
+def pool(texts: pa.Array, vectors: np.ndarray, frequent: np.ndarray = _NO_WORDS) -> np.ndarray:
     """A row per text: the mean and spread of its word vectors, and three figures about them.
 
     Those are the mean's length, the mean cosine of adjacent words and the log of their number.
     """
     words = _words(texts)
     pooled = np.zeros((len(texts), _POOLED), np.float32)
-    for row, buckets in zip(pooled, words.per_text(_buckets(words.hashes())), strict=True):
-        count, (sums, squares), adjacent = max(len(buckets), 1), np.zeros((2, _DIMENSIONS)), 0.0
-        for start in range(0, len(buckets), _WORDS_POOLED_AT_ONCE):
-            overlapping = vectors.take(buckets[start : start + _WORDS_POOLED_AT_ONCE + 1], axis=0)
+    per_text = words.per_text(_slots(words.hashes(), frequent, len(vectors)))
+    for row, slots in zip(pooled, per_text, strict=True):
+        count, (sums, squares), adjacent = max(len(slots), 1), np.zeros((2, _DIMENSIONS)), 0.0
+        for start in range(0, len(slots), _WORDS_POOLED_AT_ONCE):
+            overlapping = vectors.take(slots[start : start + _WORDS_POOLED_AT_ONCE + 1], axis=0)
             own = overlapping[:_WORDS_POOLED_AT_ONCE]
             sums += np.einsum("ij->j", own)
             squares += np.einsum("ij,ij->j", own, own)
@@ -189,23 +225,41 @@ def fit_temperature(logits: np.ndarray, labels: np.ndarray) -> float:
     return float(min(np.geomspace(1 / 16, 16, 161), key=log_loss))
 
 
+def _texts(docs: DataFrame) -> DataFrame:
+    prepare_workers(docs.sparkSession)
+    return docs.select(F.make_valid_utf8(whole_text()).alias("text"))
+
+
 def _words(texts: pa.Array) -> Tokens:
     return Tokens.of(texts, by_category(words="LMN", symbols="PS"))
 
 
-def _buckets(hashes: np.ndarray) -> np.ndarray:
-    return (hashes & np.uint64(_BUCKETS - 1)).astype(np.intp)
+def _slots(hashes: np.ndarray, frequent: np.ndarray, size: int) -> np.ndarray:
+    """Each word's place among `size` vectors: its own if it is frequent, or else its bucket's."""
+    own = pc.index_in(hashes, pa.array(frequent)).fill_null(-1).to_numpy()
+    bucket = (hashes % np.uint64(size - len(frequent))).astype(np.intp)
+    return np.where(own >= 0, own, len(frequent) + bucket)
+
+
+def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How often each word occurs, per batch."""
+    for batch in batches:
+        parts = [_words(batch["text"][part]).hashes() for part in slices(batch["text"])]
+        hashes, times = np.unique(np.concatenate([_NO_WORDS, *parts]), return_counts=True)
+        yield pa.record_batch({"word": hashes.view(np.int64), "times": times})
 
 
-def _sum_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One task's sums of neighbouring index vectors, per bucket."""
+def _sum_contexts(
+    batches: Iterator[pa.RecordBatch], frequent: np.ndarray, size: int
+) -> Iterator[pa.RecordBatch]:
+    """One task's sums of neighbouring index vectors, per frequent word and per bucket."""
     half = _DIMENSIONS // 2
-    contexts = np.zeros((_BUCKETS, _DIMENSIONS), np.int64)
+    contexts = np.zeros((size, _DIMENSIONS), np.int64)
     for batch in batches:
         for part in slices(batch["text"]):
             words = _words(batch["text"][part])
             hashes = words.hashes()
-            rows = _buckets(hashes) * _DIMENSIONS
+            rows = _slots(hashes, frequent, size) * _DIMENSIONS
             later = np.delete(np.arange(len(hashes)), words.bounds[:-1][words.counts > 0])
             places = scramble(hashes).view(np.uint8).reshape(-1, 8)[:, :_NONZEROS] % half
             seen_from_left, seen_from_right = rows[later - 1] + half, rows[later]
@@ -215,4 +269,4 @@ def _sum_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
                 np.add.at(contexts.ravel(), seen_from_left + place[later], sign)
     used = np.flatnonzero(contexts.any(axis=1))
     sums = list_array(contexts[used].ravel(), [_DIMENSIONS] * len(used))
-    yield pa.record_batch({"bucket": used, "context": sums})
+    yield pa.record_batch({"slot": used, "context": sums})
