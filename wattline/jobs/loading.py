@@ -10,7 +10,6 @@ from wattline.operators.filters import having
 from wattline.operators.messages import decode_messages, without_decoded_payloads
 from wattline.periods import DAY
 from wattline.plans.keys import smallest_per_key
-from wattline.plans.parallel import run_for_each
 from wattline.policies import LAYOUTS
 from wattline.schemas import MEASURES, READING_KEY
 from wattline.sources.time_table import TimeTable
@@ -37,18 +36,30 @@ def set_up_readings(source: DataFrame, path: str, chunk_width: timedelta = DAY)
 def copy_readings(readings: DataFrame, path: str, chunk_width: timedelta = DAY) -> TimeTable:
     """Copy readings with unique keys into a table, skipping the keys that it already has."""
     table = readings_table(readings.sparkSession, path, chunk_width)
-    table.append_new(readings)
+    table.copy_in(readings)
     return table
 
 
 def copy_to_layouts(readings: DataFrame, folder: str) -> dict[str, TimeTable]:
-    """Copy readings into one table per layout, and return the tables by layout name."""
-    tables = run_for_each(
-        readings.sparkSession,
-        lambda layout: copy_readings(readings, f"{folder}/{layout.table_name}", layout.chunk_width),
-        LAYOUTS,
-    )
-    return {layout.name: table for layout, table in zip(LAYOUTS, tables, strict=True)}
+    """Copy readings into one table per layout, and return the tables by layout name.
+
+    A new table is cut from the new table of wider chunks before it, which takes no shuffle.
+    """
+    tables, wider = {}, None
+    for layout in sorted(LAYOUTS, key=lambda layout: layout.chunk_width, reverse=True):
+        path = f"{folder}/{layout.table_name}"
+        table = readings_table(readings.sparkSession, path, layout.chunk_width)
+        with table.as_sole_writer():
+            table.recover()
+            is_new = not (table.stored_chunks() or table.horizon())
+            if is_new and wider:
+                with wider.as_sole_writer():
+                    for _, rows in wider.pieces(wider.stored_chunks()):
+                        table.append(rows, gathered=True)
+            else:
+                table.copy_in(readings)
+        tables[layout.name], wider = table, table if is_new else wider
+    return {layout.name: tables[layout.name] for layout in LAYOUTS}
 
 
 def load_backfill(backfill: DataFrame, table: TimeTable) -> None:

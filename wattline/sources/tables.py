@@ -185,11 +185,15 @@ class KeyedTable(ABC):
                 rows = self.absent(rows, footprint)
             self.append(rows)
 
-    def append(self, rows: DataFrame) -> None:
-        """Add rows whose keys are known to be `absent`."""
+    def append(self, rows: DataFrame, gathered: bool = False) -> None:
+        """Add rows whose keys are known to be `absent`.
+
+        Rows that are `gathered` by chunk already are written by the tasks that hold them.
+        """
         with self.as_sole_writer():
             self.recover()
-            writing.append(self._writer(self._gathered(rows)), self.path)
+            rows = self._keyed(rows) if gathered else self._gathered(rows)
+            writing.append(self._writer(rows), self.path)
 
     def upsert(self, rows: DataFrame) -> None:
         """Add rows with unique, non-null keys, replacing stored rows that have the same key."""
@@ -294,10 +298,11 @@ class KeyedTable(ABC):
         writer: Callable[[DataFrame], DataFrameWriter] | None = None,
         batch_id: int | None = None,
         may_empty: bool = False,
+        stage_writer: Callable[[DataFrame], DataFrameWriter] = writing.quick_writer,
     ) -> None:
         stage = Workspace(self.spark, "change", parent=self._folder.child(STAGING_FOLDER))
         change = StagedChange(stage, sorted(chunks), emptied=[], batch_id=batch_id)
-        writing.quick_writer(rows).save(change.rows_path)
+        stage_writer(rows).save(change.rows_path)
         if may_empty:
             filled = set(self.footprint(self._read_paths([change.rows_path])).chunks)
             covered, emptied = sorted(filled.union(chunks)), sorted(set(chunks) - filled)
@@ -321,9 +326,11 @@ class KeyedTable(ABC):
     def _gathered(self, rows: DataFrame) -> DataFrame:
         """Rebalancing gathers a small chunk in one task and splits a large one over many."""
         slots = max(int(self.spark.conf.get("spark.sql.shuffle.partitions")), _MIN_WRITE_SLOTS)
+        return self._with_chunk(self._keyed(rows)).hint("rebalance", slots, "chunk").drop("chunk")
+
+    def _keyed(self, rows: DataFrame) -> DataFrame:
         refusal = F.raise_error(self._null_key_message)
-        keyed = rows.withColumns({name: F.coalesce(name, refusal) for name in self.key})
-        return self._with_chunk(keyed).hint("rebalance", slots, "chunk").drop("chunk")
+        return rows.withColumns({name: F.coalesce(name, refusal) for name in self.key})
 
     def _sorted(self, rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
         return self._with_chunk(rows).sortWithinPartitions("chunk", *order)

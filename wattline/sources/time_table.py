@@ -1,10 +1,11 @@
 """Keyed tables that are partitioned by time."""
 
 import json
-from collections.abc import Collection
+from collections.abc import Collection, Iterator
 from dataclasses import dataclass, field, replace
 from datetime import datetime, timedelta
-from math import inf
+from functools import reduce
+from math import ceil, inf
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
@@ -12,8 +13,10 @@ from pyspark.sql import functions as F
 
 from wattline.functions.timestamps import bucket_number
 from wattline.periods import EPOCH, SECOND, Period, ceil_to, floor_to
+from wattline.plans.pieces import read_in_pieces
 from wattline.sources.filesystem import Folder
 from wattline.sources.tables import DESCRIPTION_FILE, KeyedTable
+from wattline.sources.writing import dense_writer
 
 _HORIZON_FOLDER = "_horizon"
 _TOO_OLD_FOLDER = "_rejected/too_old"
@@ -22,6 +25,12 @@ _TOO_OLD_FOLDER = "_rejected/too_old"
 # tell whether a chunk is compacted.
 _COMPACT_CODEC = "zstd"
 
+# A copy is not shuffled if its files get this many rows on average anyway.
+_LEAST_ROWS_PER_FILE = 50_000
+
+# A larger partition is then read several times, for a share of its chunks each.
+_MOST_ROWS_TO_SORT = 3_000_000
+
 
 @dataclass(frozen=True)
 class TimeTable(KeyedTable):
@@ -88,7 +97,23 @@ class TimeTable(KeyedTable):
                 return rows
         return self.read()
 
-    def append(self, rows: DataFrame) -> None:
+    def pieces(self, chunks: Collection[int]) -> Iterator[tuple[list[int], DataFrame]]:
+        """For the table's writer: some chunks at a time, with their rows gathered by chunk."""
+        self.recover()
+        stored = set(self.stored_chunks()).intersection(chunks)
+        sizes = {chunk: self._folder.contents(f"chunk={chunk}")[1] for chunk in stored}
+        return read_in_pieces(self.spark, sizes, self.read_chunks, self.key)
+
+    def copy_in(self, rows: DataFrame) -> None:
+        """Like `append_new`, for whole tables: these are cheaper to read again than to shuffle."""
+        with self.as_sole_writer():
+            self.recover()
+            if self.stored_chunks():
+                self.append_new(rows)
+            else:
+                self.append(self._gathered_if_scattered(rows), gathered=True)
+
+    def append(self, rows: DataFrame, gathered: bool = False) -> None:
         """Rows that belong in an expired chunk would never be seen, and go to `too_old` instead."""
         with self.as_sole_writer():
             if horizon := self.horizon():
@@ -97,7 +122,7 @@ class TimeTable(KeyedTable):
                 expired = rows.where(is_expired).withColumn("reason", reason)
                 self.too_old.create().append_new(expired)
                 rows = rows.where(~is_expired)
-            super().append(rows)
+            super().append(rows, gathered)
 
     @property
     def too_old(self) -> Self:
@@ -122,7 +147,8 @@ class TimeTable(KeyedTable):
         A filter on one meter then skips the files of all other ranges by their statistics.
         """
         with self.as_sole_writer():
-            self._replace(chunks, self.read_chunks(chunks), self._compacting_writer)
+            for some, pieces in self.pieces(chunks):
+                self._compact_pieces(some, pieces)
 
     def horizon(self) -> datetime | None:
         """The instant before which chunks have expired, if any have."""
@@ -142,9 +168,32 @@ class TimeTable(KeyedTable):
     def _chunk_seconds(self) -> int:
         return self.chunk_width // SECOND
 
-    def _compacting_writer(self, rows: DataFrame) -> DataFrameWriter:
+    def _gathered_if_scattered(self, rows: DataFrame) -> DataFrame:
+        """Shuffle rows only if a scan of their times shows that they would make small files."""
+        number = F.coalesce(bucket_number(self.chunk_width, self.time_column), F.lit(0))
+        files = rows.select(F.spark_partition_id().alias("task"), number.alias("number"))
+        row_count, file_count, most_rows, most_files = (
+            files.groupBy("task", "number")
+            .count()
+            .groupBy("task")
+            .agg(F.sum("count").alias("rows"), F.count("*").alias("files"))
+            .agg(F.sum("rows"), F.sum("files"), F.max("rows"), F.max("files"))
+            .first()
+        )
+        if not row_count or row_count < file_count * _LEAST_ROWS_PER_FILE:
+            return self._gathered(rows)
+        shares = min(ceil(most_rows / _MOST_ROWS_TO_SORT), most_files)
+        parts = [rows.where(F.pmod(number, F.lit(shares)) == share) for share in range(shares)]
+        return reduce(DataFrame.union, parts).select(*self.columns)
+
+    def _compact_pieces(self, chunks: Collection[int], pieces: DataFrame) -> None:
+        """The old files stay until the new ones are complete, so only a recovery reads the copy."""
+        writer = self._compacting_writer(pieces)
+        self._replace(chunks, self.read_chunks(chunks), lambda _: writer, stage_writer=dense_writer)
+
+    def _compacting_writer(self, pieces: DataFrame) -> DataFrameWriter:
         others = [name for name in self.key if name != self.time_column]
-        ranged = self._with_chunk(rows).repartitionByRange("chunk", *others, self.time_column)
+        ranged = self._with_chunk(pieces)
         newest_first = ranged.sortWithinPartitions("chunk", F.desc(self.time_column), *others)
         writer = newest_first.write.format("parquet").option("compression", _COMPACT_CODEC)
         return writer.partitionBy("chunk")

@@ -21,6 +21,12 @@ def quick_writer(rows: DataFrame) -> DataFrameWriter:
     return rows.write.format("parquet").options(compression="snappy", **plain)
 
 
+def dense_writer(rows: DataFrame) -> DataFrameWriter:
+    """A Parquet writer that favours size, for safety copies that are hardly ever read."""
+    delta_encoded = {"parquet.writer.version": "v2"}
+    return rows.write.format("parquet").options(compression="zstd", **delta_encoded)
+
+
 def append(writer: DataFrameWriter, path: str) -> None:
     """Add files to a folder.
 
