@@ -11,10 +11,12 @@ from tests.costs import measured
 from wattline import schemas
 from wattline.jobs import loading
 from wattline.jobs.compaction import compact_table
-from wattline.plans import pieces
+from wattline.operators import quality
+from wattline.plans import parallel, pieces
 from wattline.sources import time_table
 
 ADVISORY_SIZE = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 METERS, ROW_COUNT = 200, 200 * 192
 
 
@@ -64,3 +66,14 @@ def test_compaction_cuts_chunks_into_key_ranges(
     keys = sorted(sorted((row["meter_id"], row["ts"]) for row in f.to_pylist()) for f in files)
     assert len(keys) > 2
     assert all(one[-1] < other[0] for one, other in pairwise(keys))
+
+
+def test_conflicts_are_found_without_shuffling_the_store(spark, fleet, monkeypatch):
+    monkeypatch.setattr(parallel, "_ROWS_PER_TASK", 100)
+    offers = fleet.where("meter_id = '7'").withColumns({"batch_id": F.lit(1), "power": F.lit(-1.0)})
+    offers = spark.createDataFrame(offers.toArrow())
+    with settings(spark, NO_BROADCAST), measured(spark) as costs:
+        conflicts = quality.backfill_conflicts(offers, fleet)
+        found = sorted_rows(conflicts, "meter_id", "ts", "is_stored", "version_count")
+    assert found == [(*key, True, 2) for key in sorted_rows(offers, "meter_id", "ts")]
+    assert costs.shuffled_rows < ROW_COUNT / 5

@@ -10,7 +10,8 @@ from wattline.operators.filters import having
 from wattline.operators.grid_events import NORMAL_FREQUENCY, NORMAL_VOLTAGE
 from wattline.operators.messages import decode_messages
 from wattline.periods import HOUR
-from wattline.plans.keys import stack
+from wattline.plans.keys import stack, with_keys
+from wattline.plans.parallel import in_bounded_tasks
 from wattline.plans.runs import find_runs
 from wattline.plans.series import Series
 from wattline.schemas import MEASURES, READING_COLUMNS, READING_KEY
@@ -46,12 +47,13 @@ def stuck_meters(readings: DataFrame, min_readings: int = 6) -> DataFrame:
 def backfill_conflicts(backfill: DataFrame, readings: DataFrame) -> DataFrame:
     """The backfill keys whose copies disagree with each other or with the stored reading."""
     key = list(READING_KEY)
-    offered = having(backfill, *key).groupBy("batch_id", *READING_COLUMNS).count()
-    offered_keys = offered.select(*key).distinct()
-    stored = readings.select(*READING_COLUMNS).join(offered_keys, key, "left_semi")
+    keyed = having(backfill, *key)
+    offered = keyed.groupBy("batch_id", *READING_COLUMNS).count()
+    stored = with_keys(readings.select(*READING_COLUMNS), keyed.select(*key))
+    # Each offer may meet a stored row, and the two distinct counts make three rows of each.
+    gathered = in_bounded_tasks(stack([offered, stored]), offered.columns, 6 * keyed.count())
     return (
-        stack([offered, stored])
-        .groupBy(*key)
+        gathered.groupBy(*key)
         .agg(
             F.bool_or(F.col("batch_id").isNull()).alias("is_stored"),
             F.sum("count").alias("backfill_rows"),

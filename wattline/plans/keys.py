@@ -2,20 +2,57 @@
 
 from collections.abc import Iterable, Mapping, Sequence
 from functools import partial, reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wattline.plans.parallel import in_bounded_tasks
 from wattline.sources.workspace import materialize
 
 _MOST_BROADCAST_ROWS = 1_000_000
 
+# A Bloom filter is a table of blocks. A key sets one bit in each 64-bit word of its block.
+_BLOCK_WORDS = ("_word_0", "_word_1", "_word_2", "_word_3")
+_KEYS_PER_BLOCK = 20
+
 
 def broadcast_if_few(rows: DataFrame) -> DataFrame:
     """Narrow stored rows, marked for broadcast if they count few enough; else they are shuffled."""
     return F.broadcast(rows) if rows.count() <= _MOST_BROADCAST_ROWS else rows
 
 
+def sifted(rows: DataFrame, keys: DataFrame, key_count: int) -> DataFrame:
+    """All rows that have one of the `keys`, and about one in a hundred others, without a shuffle.
+
+    The broadcast Bloom filter has a bounded size, so beyond 20 million keys more others pass.
+    """
+    blocks = min(1 + key_count // _KEYS_PER_BLOCK, _MOST_BROADCAST_ROWS)
+    common_types = rows.select(*keys.columns).union(keys).dtypes
+    digest = F.xxhash64(*[F.col(name).cast(kind) for name, kind in common_types])
+    block = F.shiftrightunsigned("_digest", 6 * len(_BLOCK_WORDS)) % blocks
+    bits = {
+        word: F.expr(f"shiftleft(1L, int(shiftright(_digest, {6 * n}) & 63))")
+        for n, word in enumerate(_BLOCK_WORDS)
+    }
+    bloom = (
+        keys.select(digest.alias("_digest"))
+        .groupBy(block.alias("_block_no"))
+        .agg(*[F.bit_or(bit).alias(word) for word, bit in bits.items()])
+    )
+    are_set = [F.col(word).bitwiseAND(bit) != 0 for word, bit in bits.items()]
+    passes = reduce(and_, are_set, block == F.col("_block_no"))
+    hashed = rows.withColumn("_digest", digest)
+    return hashed.join(F.broadcast(bloom), passes, "left_semi").drop("_digest")
+
+
+def with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """Exactly the rows that have one of the `keys`. Hardly any other row is shuffled."""
+    key, count = keys.columns, keys.count()
+    likely = in_bounded_tasks(sifted(rows, keys, count), key, count)
+    return likely.join(in_bounded_tasks(keys.distinct(), key, count), key, "left_semi")
+
+
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, matched by column name. Columns that a frame lacks are null."""
     return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), frames)

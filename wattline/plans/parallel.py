@@ -3,10 +3,11 @@
 import io
 import threading
 import zipfile
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from functools import partial
+from math import ceil
 from pathlib import Path
 
 from pyspark import inheritable_thread_target
@@ -17,6 +18,9 @@ from wattline.sources.workspace import Workspace
 
 _MOST_JOBS_AT_ONCE = 8
 
+# Sorting or aggregating this many narrow rows takes a task one or two hundred megabytes.
+_ROWS_PER_TASK = 1_000_000
+
 _ARCHIVE = "wattline-library.zip"
 _shipping = threading.Lock()
 
@@ -45,6 +49,17 @@ def spread(rows: DataFrame, *unique_key: str) -> DataFrame:
     return rows.repartition(cores, *unique_key) if rows.rdd.getNumPartitions() <= cores else rows
 
 
+def in_bounded_tasks(rows: DataFrame, key: Sequence[str], row_count: int) -> DataFrame:
+    """Partition rows by key, in more partitions as they get more. Few rows stay as they are.
+
+    Left to itself, Spark sizes tasks by compressed bytes and never splits a shuffle partition.
+    """
+    if row_count <= _ROWS_PER_TASK:
+        return rows
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores * ceil(row_count / _ROWS_PER_TASK / cores), *key)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows on the executors while several actions use them. Lost blocks are recomputed."""
