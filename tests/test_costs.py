@@ -77,3 +77,15 @@ def test_conflicts_are_found_without_shuffling_the_store(spark, fleet, monkeypat
         found = sorted_rows(conflicts, "meter_id", "ts", "is_stored", "version_count")
     assert found == [(*key, True, 2) for key in sorted_rows(offers, "meter_id", "ts")]
     assert costs.shuffled_rows < ROW_COUNT / 5
+
+
+def test_compaction_splits_one_hot_meter_without_a_shuffle(spark, fleet, tmp_path):
+    moment = F.timestamp_seconds(F.unix_seconds("ts") + F.col("meter_id").cast("int"))
+    hot = fleet.withColumn("ts", moment).withColumn("meter_id", F.lit("hot"))
+    table = loading.copy_readings(hot, str(tmp_path))
+    with settings(spark, {ADVISORY_SIZE: "150k"}), measured(spark) as costs:
+        assert compact_table(table) == [0, 86_400]
+        assert compact_table(table) == []
+    assert costs.shuffled_rows < 100
+    assert max(pq.read_metadata(file).num_rows for file in files_of(table)) < ROW_COUNT / 4
+    assert same_rows(table, hot)
