@@ -89,3 +89,11 @@ def test_compaction_splits_one_hot_meter_without_a_shuffle(spark, fleet, tmp_pat
     assert costs.shuffled_rows < 100
     assert max(pq.read_metadata(file).num_rows for file in files_of(table)) < ROW_COUNT / 4
     assert same_rows(table, hot)
+
+
+def test_the_safety_copy_of_a_compaction_is_as_small_as_its_result(spark, fleet, tmp_path):
+    table = loading.copy_readings(fleet, str(tmp_path))
+    with measured(spark) as costs:
+        compact_table(table)
+    compacted = sum(file.stat().st_size for file in files_of(table))
+    assert compacted < costs.written_bytes < 2.1 * compacted
