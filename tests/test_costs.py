@@ -97,3 +97,14 @@ def test_the_safety_copy_of_a_compaction_is_as_small_as_its_result(spark, fleet,
         compact_table(table)
     compacted = sum(file.stat().st_size for file in files_of(table))
     assert compacted < costs.written_bytes < 2.1 * compacted
+
+
+@pytest.mark.parametrize(("min_readings", "runs"), [(6, 1), (1, ROW_COUNT - 191)])
+def test_runs_are_found_in_tasks_of_bounded_size(spark, fleet, monkeypatch, min_readings, runs):
+    monkeypatch.setattr(parallel, "_ROWS_PER_TASK", 2000)
+    power = F.when(F.col("meter_id") == "7", 5.0).otherwise(F.unix_seconds("ts"))
+    with measured(spark) as costs:
+        stuck = quality.stuck_meters(fleet.withColumn("power", power), min_readings)
+        found = sorted_rows(stuck, "reading_count", "meter_id")
+    assert (len(found), found[-1]) == (runs, (192, "7"))
+    assert costs.most_rows_per_task <= 2000

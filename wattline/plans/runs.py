@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from wattline.functions.timestamps import micros, micros_between
+from wattline.plans.parallel import in_bounded_tasks
 from wattline.plans.series import Series
 
 Combiners = Mapping[str, Callable[[str], Column]]
@@ -40,15 +41,21 @@ def find_runs(
 
     within = series.within_slice
     ts = F.col(series.order)
-    points = series.rows.withColumns({"run_start": ts, "run_end": ts, "row_count": F.lit(1)})
+    row_count = series.rows.count() if series.slices else 0
+    points = in_bounded_tasks(series.rows, series.slice_key, row_count)
+    points = points.withColumns({"run_start": ts, "run_end": ts, "row_count": F.lit(1)})
     points = points.withColumns(
         {
             "_continues": continues(within),
             "_at_edge": F.lag(ts).over(within).isNull() | F.lead(ts).over(within).isNull(),
         }
     )
+    # A row that is a whole run by itself can be judged at once, and need not become a group.
+    is_linked = F.col("_continues") | F.lead("_continues").over(within)
     fragments = (
         _numbered(points, within)
+        .withColumn("_is_linked", is_linked)
+        .where(F.col("_is_linked") | F.col("_at_edge") | keep)
         .groupBy(*series.slice_key, "_run", label)
         .agg(*folded, F.bool_or("_at_edge").alias("_at_edge"))
         .where(F.col("_at_edge") | keep)
@@ -59,9 +66,9 @@ def find_runs(
     home = F.when(~F.col("_at_edge"), own_slice)
     across = Window.partitionBy(*series.keys, "_home").orderBy("run_start")
     crosses_slices = own_slice != F.lag(own_slice).over(across)
-    fragments = fragments.withColumn("_home", home).withColumn(
-        "_continues", crosses_slices & continues(across)
-    )
+    fragments = fragments.withColumn("_home", home)
+    fragments = in_bounded_tasks(fragments, [*series.keys, "_home"], row_count)
+    fragments = fragments.withColumn("_continues", crosses_slices & continues(across))
     return (
         _numbered(fragments, across)
         .groupBy(*series.keys, "_home", "_run", label)
