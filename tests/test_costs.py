@@ -13,7 +13,7 @@ from wattline.jobs import loading
 from wattline.jobs.compaction import compact_table
 from wattline.operators import quality
 from wattline.plans import parallel, pieces
-from wattline.sources import time_table
+from wattline.sources import tables, time_table
 
 ADVISORY_SIZE = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -108,3 +108,14 @@ def test_runs_are_found_in_tasks_of_bounded_size(spark, fleet, monkeypatch, min_
         found = sorted_rows(stuck, "reading_count", "meter_id")
     assert (len(found), found[-1]) == (runs, (192, "7"))
     assert costs.most_rows_per_task <= 2000
+
+
+def test_a_large_backfill_does_not_shuffle_the_stored_keys(spark, fleet, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "_BROADCAST_BYTES", 0)
+    table = loading.copy_readings(fleet.where("meter_id != '99'"), str(tmp_path))
+    offers = fleet.where("meter_id IN ('0', '99')").withColumn("batch_id", F.lit(1))
+    offers = spark.createDataFrame(offers.toArrow())
+    with settings(spark, NO_BROADCAST), measured(spark) as costs:
+        loading.load_backfill(offers, table)
+    assert costs.shuffled_rows < ROW_COUNT / 5
+    assert same_rows(table, fleet)

@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from wattline.plans.keys import sifted
 from wattline.sources import writing
 from wattline.sources.filesystem import Folder
 from wattline.sources.lease import sole_writer
@@ -63,6 +64,11 @@ class Footprint:
         """Whether the keys may be broadcast."""
         return self.key_bytes <= _BROADCAST_BYTES
 
+    @property
+    def most_keys(self) -> int:
+        """An upper bound on the number of keys."""
+        return self.key_bytes // _BYTES_PER_KEY
+
     def broadcast_if_small(self, keys: DataFrame) -> DataFrame:
         """Broadcast these rows' keys, or some of them, if their measured size allows it."""
         return F.broadcast(keys) if self.is_small else keys
@@ -174,7 +180,8 @@ class KeyedTable(ABC):
             # Picking out the few matches first saves shuffling the stored keys.
             stored = F.broadcast(self.matching(rows, footprint).select(*self.key))
         else:
-            stored = self._read_around(footprint)
+            keys = rows.select(*self.key)
+            stored = sifted(self._read_around(footprint), keys, footprint.most_keys)
         return rows.join(stored, list(self.key), "left_anti")
 
     def append_new(self, rows: DataFrame, footprint: Footprint | None = None) -> None:
