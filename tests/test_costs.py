@@ -11,8 +11,10 @@ from tests.costs import measured
 from wattline import schemas
 from wattline.jobs import loading
 from wattline.jobs.compaction import compact_table
+from wattline.jobs.rollups import store_with_rollups
 from wattline.operators import quality
 from wattline.plans import parallel, pieces
+from wattline.policies import DAILY
 from wattline.sources import tables, time_table
 
 ADVISORY_SIZE = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
@@ -119,3 +121,13 @@ def test_a_large_backfill_does_not_shuffle_the_stored_keys(spark, fleet, tmp_pat
         loading.load_backfill(offers, table)
     assert costs.shuffled_rows < ROW_COUNT / 5
     assert same_rows(table, fleet)
+
+
+@pytest.mark.usefixtures("small_files")
+def test_readings_are_stored_beside_rollups_without_a_shuffle(spark, fleet, tmp_path, monkeypatch):
+    monkeypatch.setattr(time_table, "_MOST_ROWS_TO_SORT", 1000)
+    with measured(spark) as costs:
+        table, rollups = store_with_rollups(fleet, str(tmp_path), [DAILY])
+    assert costs.shuffled_rows < ROW_COUNT / 5
+    assert same_rows(table, fleet)
+    assert sorted_rows(rollups["daily"].read(), "reading_count") == [(96,)] * 2 * METERS
