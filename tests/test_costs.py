@@ -131,3 +131,26 @@ def test_readings_are_stored_beside_rollups_without_a_shuffle(spark, fleet, tmp_
     assert costs.shuffled_rows < ROW_COUNT / 5
     assert same_rows(table, fleet)
     assert sorted_rows(rollups["daily"].read(), "reading_count") == [(96,)] * 2 * METERS
+
+
+def test_completing_a_copy_shuffles_only_the_keys_of_stored_rows(spark, fleet, tmp_path):
+    with measured(spark) as first:
+        loading.copy_readings(fleet.where("meter_id != '7'"), str(tmp_path))
+    with pytest.MonkeyPatch.context() as patch, settings(spark, NO_BROADCAST):
+        patch.setattr(tables, "_BROADCAST_BYTES", 0)
+        with measured(spark) as second:
+            table = loading.copy_readings(fleet, str(tmp_path))
+    assert second.shuffled_bytes < 0.8 * first.shuffled_bytes
+    assert same_rows(table, fleet)
+
+
+@pytest.mark.usefixtures("small_files")
+@pytest.mark.parametrize("column", schemas.READING_KEY)
+@pytest.mark.parametrize("second", [0, 86_400])
+def test_completing_a_copy_refuses_a_null_key(fleet, tmp_path, column, second):
+    first_day = fleet.where(F.unix_seconds("ts") < 86_400)
+    table = loading.copy_readings(first_day, str(tmp_path))
+    is_whole = (F.col("meter_id") != "7") | (F.unix_seconds("ts") != second)
+    with pytest.raises(Exception, match="has no"):
+        loading.copy_readings(fleet.withColumn(column, F.when(is_whole, F.col(column))), table.path)
+    assert same_rows(table, first_day)

@@ -13,9 +13,12 @@ from pyspark.sql import functions as F
 
 from wattline.functions.timestamps import bucket_number
 from wattline.periods import EPOCH, SECOND, Period, ceil_to, floor_to
+from wattline.plans.keys import with_keys
+from wattline.plans.parallel import in_bounded_tasks
 from wattline.plans.pieces import read_in_pieces
 from wattline.sources.filesystem import Folder
 from wattline.sources.tables import DESCRIPTION_FILE, KeyedTable
+from wattline.sources.workspace import freeing_intermediates, materialize
 from wattline.sources.writing import dense_writer
 
 _HORIZON_FOLDER = "_horizon"
@@ -106,12 +109,15 @@ class TimeTable(KeyedTable):
 
     def copy_in(self, rows: DataFrame) -> None:
         """Like `append_new`, for whole tables: these are cheaper to read again than to shuffle."""
-        with self.as_sole_writer():
+        with self.as_sole_writer(), freeing_intermediates():
             self.recover()
-            if self.stored_chunks():
-                self.append_new(rows)
+            if stored := self.stored_chunks():
+                overlaps = self.chunk_of_row().between(stored[0], stored[-1]).eqNullSafe(True)
+                missing = self._gathered(self._absent_by_keys(rows.where(overlaps)))
+                rows = self._gathered_if_scattered(rows.where(~overlaps)).unionByName(missing)
             else:
-                self.append(self._gathered_if_scattered(rows), gathered=True)
+                rows = self._gathered_if_scattered(rows)
+            self.append(rows, gathered=True)
 
     def append(self, rows: DataFrame, gathered: bool = False) -> None:
         """Rows that belong in an expired chunk would never be seen, and go to `too_old` instead."""
@@ -168,6 +174,15 @@ class TimeTable(KeyedTable):
     def _chunk_seconds(self) -> int:
         return self.chunk_width // SECOND
 
+    def _absent_by_keys(self, rows: DataFrame) -> DataFrame:
+        """Like `absent`, for rows of which most are stored: only their keys are shuffled."""
+        footprint, key = self.footprint(rows), list(self.key)
+        offered, stored = (
+            in_bounded_tasks(side.select(*key), key, footprint.most_keys)
+            for side in (self._keyed(rows), self._read_around(footprint))
+        )
+        return with_keys(rows, materialize(offered.join(stored, key, "left_anti"), "absent-keys"))
+
     def _gathered_if_scattered(self, rows: DataFrame) -> DataFrame:
         """Shuffle rows only if a scan of their times shows that they would make small files."""
         number = F.coalesce(bucket_number(self.chunk_width, self.time_column), F.lit(0))
