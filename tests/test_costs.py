@@ -13,7 +13,7 @@ from wattline.jobs import loading
 from wattline.jobs.compaction import compact_table
 from wattline.jobs.rollups import store_with_rollups
 from wattline.operators import quality
-from wattline.plans import parallel, pieces
+from wattline.plans import keys, parallel, pieces
 from wattline.policies import DAILY
 from wattline.sources import tables, time_table
 
@@ -65,9 +65,9 @@ def test_compaction_cuts_chunks_into_key_ranges(
     assert same_rows(table, fleet)
 
     files = [pq.ParquetFile(file).read() for file in files_of(table) if "chunk=0" in file.parts]
-    keys = sorted(sorted((row["meter_id"], row["ts"]) for row in f.to_pylist()) for f in files)
-    assert len(keys) > 2
-    assert all(one[-1] < other[0] for one, other in pairwise(keys))
+    ranges = sorted(sorted((row["meter_id"], row["ts"]) for row in f.to_pylist()) for f in files)
+    assert len(ranges) > 2
+    assert all(one[-1] < other[0] for one, other in pairwise(ranges))
 
 
 def test_conflicts_are_found_without_shuffling_the_store(spark, fleet, monkeypatch):
@@ -154,3 +154,17 @@ def test_completing_a_copy_refuses_a_null_key(fleet, tmp_path, column, second):
     with pytest.raises(Exception, match="has no"):
         loading.copy_readings(fleet.withColumn(column, F.when(is_whole, F.col(column))), table.path)
     assert same_rows(table, first_day)
+
+
+@pytest.mark.usefixtures("small_files")
+def test_setting_up_shuffles_whole_rows_only_if_they_repeat(spark, fleet, tmp_path, monkeypatch):
+    source = fleet.union(fleet.where("meter_id = '7'"))
+    with measured(spark) as few:
+        table = loading.set_up_readings(source, str(tmp_path / "few"))
+    assert same_rows(table, fleet)
+
+    monkeypatch.setattr(keys, "_MOST_BROADCAST_ROWS", 1)
+    with measured(spark) as many:
+        table = loading.set_up_readings(source, str(tmp_path / "many"))
+    assert same_rows(table, fleet)
+    assert few.shuffled_bytes < many.shuffled_bytes / 3

@@ -9,10 +9,11 @@ from wattline import schemas
 from wattline.operators.filters import having
 from wattline.operators.messages import decode_messages, without_decoded_payloads
 from wattline.periods import DAY
-from wattline.plans.keys import smallest_per_key
+from wattline.plans.keys import repeated_digests, smallest_per_key
 from wattline.policies import LAYOUTS
 from wattline.schemas import MEASURES, READING_KEY
 from wattline.sources.time_table import TimeTable
+from wattline.sources.workspace import freeing_intermediates
 from wattline.sources.writing import overwrite_partitions, quick_writer, store
 
 # Spark skips folders with a leading underscore, so rejected rows can lie inside their table.
@@ -30,7 +31,16 @@ def set_up_readings(source: DataFrame, path: str, chunk_width: timedelta = DAY)
     Rows that share a key are taken for copies, and a null key is an error. `load_backfill` is for
     sources whose copies disagree or whose keys may be missing.
     """
-    return copy_readings(source.dropDuplicates(list(READING_KEY)), path, chunk_width)
+    key = list(READING_KEY)
+    table = readings_table(source.sparkSession, path, chunk_width)
+    with freeing_intermediates():
+        if (repeated := repeated_digests(source, key)) is None:
+            table.append_new(source.dropDuplicates(key), table.footprint(source))
+        else:
+            may_repeat = F.xxhash64(*key) == F.col("_digest")
+            copies = source.join(repeated, may_repeat, "left_semi").dropDuplicates(key)
+            table.copy_in(source.join(repeated, may_repeat, "left_anti").unionByName(copies))
+    return table
 
 
 def copy_readings(readings: DataFrame, path: str, chunk_width: timedelta = DAY) -> TimeTable:

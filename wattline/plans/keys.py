@@ -1,4 +1,4 @@
-"""One row per key, and sets of keys. Copies are combined before any shuffle."""
+"""One row per key, and sets of keys. Copies are combined before whole rows are shuffled."""
 
 from collections.abc import Iterable, Mapping, Sequence
 from functools import partial, reduce
@@ -74,6 +74,17 @@ def first_per_key(rows: DataFrame, key: Sequence[str], sequence: str) -> DataFra
     return smallest_per_key(rows, key, [sequence, *others])
 
 
+def repeated_digests(rows: DataFrame, key: Sequence[str]) -> DataFrame | None:
+    """The `xxhash64` of each key that repeats, as `_digest`; None if too many to broadcast.
+
+    Only the digests are shuffled. Now and then two keys share one, which then counts as repeated.
+    """
+    digests = rows.select(F.xxhash64(*key).alias("_digest"))
+    counts = in_bounded_tasks(digests, ["_digest"], rows.count()).groupBy("_digest").count()
+    repeated = materialize(counts.where(F.col("count") > 1).select("_digest"), "repeated-keys")
+    return F.broadcast(repeated) if repeated.count() <= _MOST_BROADCAST_ROWS else None
+
+
 def group_lookup(rows: DataFrame, key: str, *aggregates: Column) -> DataFrame:
     """Aggregates per key, for joining back to rows among which one key may be very common.
 
