@@ -2,6 +2,7 @@
 
 import hashlib
 import random
+import tracemalloc
 from array import array
 from itertools import accumulate
 
@@ -71,6 +72,19 @@ def test_tokens_come_out_after_a_bounded_lookahead():
     assert max(read - done for read, done in enumerate(accumulate(settled), start=1)) < 24
 
 
+def test_what_the_transducer_remembers_takes_little_memory():
+    ranks = read_ranks()
+    transducer, words = Transducer(ranks), random.Random(4).sample(sorted(ranks), 600)
+    tracemalloc.start()
+    try:
+        for word in words:
+            transducer.encode(word + b"s")
+        kept_bytes, _ = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert kept_bytes < 6_000_000
+
+
 def test_a_stream_decodes_like_the_codec_however_it_is_cut():
     dice = random.Random(3)
     edges = b"a\x7f\x80\x8f\x90\x9f\xa0\xbf\xc0\xc2\xe0\xe2\xed\xef\xf0\xf4\xf5"

@@ -21,7 +21,7 @@ from wattline.llm.workers import list_array, list_views, prepare_workers, with_t
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 _MOST_VOCABULARY_BYTES = 64 << 20
-_MOST_REMEMBERED_PIECES = 340_000
+_MOST_REMEMBERED_PIECES = 170_000
 _LONGEST_REMEMBERED_PIECE = 32
 
 

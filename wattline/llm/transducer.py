@@ -13,15 +13,17 @@ import math
 from array import array
 from bisect import bisect_left
 from collections.abc import Iterable, Iterator, Mapping
-from itertools import pairwise, takewhile
+from itertools import chain, pairwise, takewhile
 
 # The input symbols are the 256 bytes and this end mark.
 END = 256
 _SYMBOLS = END + 1
 _ID_BYTES = array("i").itemsize
 
-# States are numbered in steps of `_SYMBOLS`. The second one stands for any state that is not kept.
-_START, _PASSING = 0, _SYMBOLS
+# A state is its guesses in serialised form, which takes a fifth of the memory. Version 2 of the
+# format has no back-references, so equal values get equal bytes.
+_FORMAT = 2
+_START = marshal.dumps([], _FORMAT)
 
 # A guess is checked ahead of time once at most this many tokens could complete it.
 _MOST_CHECKED_AHEAD = 40
@@ -30,9 +32,9 @@ _MOST_CHECKED_AHEAD = 40
 # and the bytes since.
 type _Guess = tuple[bytes, bytes, bytes]
 
-# One end of a token while it is merged: each part that stands there, with the highest rank among
-# the merges up to its replacement.
-type _Edge = list[tuple[bytes, float]]
+# One end of a token while it is merged: each part that stands there, followed by the highest rank
+# among the merges up to its replacement.
+type _Edge = tuple[bytes | float, ...]
 
 
 class Transducer:
@@ -45,7 +47,8 @@ class Transducer:
     def __init__(self, ranks: Mapping[bytes, int], max_arcs: int = 340_000):
         self._ranks = ranks
         self._max_arcs = max_arcs
-        self._stems = {token[:size] for token in ranks for size in range(1, len(token) + 1)}
+        self._stems = set(ranks)
+        self._stems.update(token[:size] for token in ranks for size in range(1, len(token)))
         self._tokens = sorted(ranks)
         self._edges = _Edges(ranks)
         self._forget()
@@ -60,31 +63,27 @@ class Transducer:
         return b"".join(self.run((*piece, END)))
 
     def run(self, symbols: Iterable[int]) -> Iterator[bytes]:
-        """For each symbol, the ids that it settles. One run must end before the next begins."""
-        state, known = _START, self._arcs.get
+        """For each symbol, the ids that it settles."""
+        state, arcs = _START, self._arcs
         for symbol in symbols:
-            state, emitted = known(state + symbol) or self._build_arc(state, symbol)
+            state, emitted = arcs[symbol].get(state) or self._build_arc(state, symbol)
             yield emitted
 
     def _forget(self) -> None:
-        # Sets of guesses are kept serialised, which takes a fifth of the memory.
-        self._guesses = [_serialised([])] * 2
-        self._states = {_serialised([]): _START}
-        self._arcs: dict[int, tuple[int, bytes]] = {}
+        # Equal states and outputs are one object, however many arcs refer to them.
+        self._shared = {_START: _START}
+        self._arcs: list[dict[bytes, tuple[bytes, bytes]]] = [{} for _ in range(_SYMBOLS)]
         self._arcs_built = 0
 
-    def _build_arc(self, state: int, symbol: int) -> tuple[int, bytes]:
-        guesses, emitted = self._advance(marshal.loads(self._guesses[state // _SYMBOLS]), symbol)
-        name = _serialised(guesses)
+    def _build_arc(self, state: bytes, symbol: int) -> tuple[bytes, bytes]:
+        guesses, emitted = self._advance(marshal.loads(state), symbol)
+        target = marshal.dumps(guesses, _FORMAT)
         self._arcs_built += 1
         if self._arcs_built > self._max_arcs:
-            self._guesses[_PASSING // _SYMBOLS] = name
-            return self._states.get(name, _PASSING), emitted
-        if name not in self._states:
-            self._states[name] = len(self._guesses) * _SYMBOLS
-            self._guesses.append(name)
-        self._arcs[state + symbol] = self._states[name], emitted
-        return self._arcs[state + symbol]
+            return target, emitted
+        shared = self._shared.setdefault
+        arc = self._arcs[symbol][state] = shared(target, target), shared(emitted, emitted)
+        return arc
 
     def _advance(self, guesses: list[_Guess], symbol: int) -> tuple[list[_Guess], bytes]:
         """The guesses that survive a symbol, and the ids on which they all agree."""
@@ -127,21 +126,21 @@ class Transducer:
     def _stay_apart(self, left: bytes, right: bytes) -> bool:
         """Replay two tokens' merges in rank order, to see that none would join them first."""
         lefts, rights = iter(self._edges[left][1]), iter(self._edges[right][0])
-        (last, left_rank), (first, right_rank) = next(lefts), next(rights)
+        last, left_rank, first, right_rank = next(lefts), next(lefts), next(rights), next(rights)
         while True:
             across = self._ranks.get(last + first, math.inf)
             if across < left_rank and across <= right_rank:
                 return False
             if right_rank < left_rank:
-                first, right_rank = next(rights)
+                first, right_rank = next(rights), next(rights)
             elif left_rank < math.inf:
-                last, left_rank = next(lefts)
+                last, left_rank = next(lefts), next(lefts)
             else:
                 return True
 
     def _is_reachable(self, token: bytes) -> bool:
         left_edge, _ = self._edges[token]
-        return left_edge[-1][0] == token
+        return left_edge[-2] == token
 
     def _packed(self, token: bytes) -> bytes:
         return array("i", [self._ranks[token]]).tobytes()
@@ -153,6 +152,7 @@ class _Edges(dict[bytes, tuple[_Edge, _Edge]]):
     def __init__(self, ranks: Mapping[bytes, int]):
         super().__init__()
         self._ranks = ranks
+        self._parts: dict[bytes, bytes] = {}
 
     def __missing__(self, token: bytes) -> tuple[_Edge, _Edge]:
         parts, left, right = [byte.to_bytes() for byte in token], {}, {}
@@ -162,11 +162,10 @@ class _Edges(dict[bytes, tuple[_Edge, _Edge]]):
             for edge, part in ((left, parts[0]), (right, parts[-1])):
                 edge[part] = max(edge.get(part, lowest), lowest)
             if lowest == math.inf:
-                return self.setdefault(token, ([*left.items()], [*right.items()]))
+                return self.setdefault(token, (self._flat(left), self._flat(right)))
             at = ranks.index(lowest)
             parts[at : at + 2] = [parts[at] + parts[at + 1]]
 
-
-def _serialised(guesses: list[_Guess]) -> bytes:
-    """Version 2 of the format has no back-references, so equal values get equal bytes."""
-    return marshal.dumps(guesses, 2)
+    def _flat(self, edge: Mapping[bytes, float]) -> _Edge:
+        pairs = ((self._parts.setdefault(part, part), rank) for part, rank in edge.items())
+        return tuple(chain.from_iterable(pairs))

@@ -12,7 +12,7 @@ from wattline.llm.corpus import whole_text, with_fields
 from wattline.plans.parallel import ship_library
 
 _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-_BATCH_BYTES = "4m"
+_BATCH_BYTES = "1m"
 
 # A kernel's temporary arrays are some tens of times its text; these still fit a CPU cache.
 _SLICE_BYTES = 1 << 17
