@@ -1,5 +1,6 @@
 """How much the jobs shuffle and write, and how much of it meets in one task."""
 
+import os
 from itertools import pairwise
 
 import pyarrow.parquet as pq
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.builders import files_of, settings, sorted_rows
 from tests.costs import measured
+from tests.interruptions import stop_during_overwrite
 from wattline import schemas
 from wattline.jobs import loading
 from wattline.jobs.compaction import compact_table
@@ -94,6 +96,37 @@ def test_compaction_splits_one_hot_meter_without_a_shuffle(spark, fleet, tmp_pat
 
 
 def test_the_safety_copy_of_a_compaction_is_as_small_as_its_result(spark, fleet, tmp_path):
+    table = loading.copy_readings(fleet, str(tmp_path))
+    with measured(spark) as costs:
+        compact_table(table)
+    compacted = sum(file.stat().st_size for file in files_of(table))
+    assert costs.written_bytes == compacted
+
+
+@pytest.fixture
+def failing_links(monkeypatch):
+    """A file system that links the first day's files and refuses the others."""
+    link = os.link
+
+    def link_some(source, target):
+        if "chunk=0" not in source.parts:
+            raise PermissionError(source)
+        link(source, target)
+
+    monkeypatch.setattr(os, "link", link_some)
+
+
+def test_compacting_three_layouts_writes_only_their_new_files(spark, fleet, tmp_path):
+    layouts = list(loading.copy_to_layouts(fleet, str(tmp_path / "my tables")).values())
+    with measured(spark) as costs:
+        for table in layouts:
+            compact_table(table)
+    assert costs.written_bytes == sum(file.stat().st_size for file in tmp_path.rglob("*.parquet"))
+    assert all(same_rows(table, fleet) for table in layouts)
+
+
+@pytest.mark.usefixtures("failing_links")
+def test_without_links_a_small_safety_copy_is_written(spark, fleet, tmp_path):
     table = loading.copy_readings(fleet, str(tmp_path))
     with measured(spark) as costs:
         compact_table(table)
@@ -101,6 +134,16 @@ def test_the_safety_copy_of_a_compaction_is_as_small_as_its_result(spark, fleet,
     assert compacted < costs.written_bytes < 2.1 * compacted
 
 
+@pytest.mark.usefixtures("failing_links")
+def test_without_links_a_stopped_compaction_loses_nothing(fleet, tmp_path):
+    table = loading.copy_readings(fleet, str(tmp_path))
+    with stop_during_overwrite():
+        compact_table(table)
+    assert same_rows(table, fleet)
+    assert compact_table(table) == [0, 86_400]
+    assert same_rows(table, fleet)
+
+
 @pytest.mark.parametrize(("min_readings", "runs"), [(6, 1), (1, ROW_COUNT - 191)])
 def test_runs_are_found_in_tasks_of_bounded_size(spark, fleet, monkeypatch, min_readings, runs):
     monkeypatch.setattr(parallel, "_ROWS_PER_TASK", 2000)

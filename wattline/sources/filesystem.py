@@ -1,5 +1,9 @@
 """Small-file and folder operations on any file system that Spark can reach."""
 
+import os
+from collections.abc import Sequence
+from pathlib import Path
+
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
@@ -92,5 +96,27 @@ class Folder:
         except Py4JJavaError:
             return False
 
+    def try_link(self, name: str, sources: Sequence[str]) -> bool:
+        """Make a subfolder of hard links to the data files of some folders, which writes no data.
+
+        Tells whether the file system could do so. The subfolder appears complete or not at all.
+        """
+        if self._fs.getUri().getScheme() != "file":
+            return False
+        draft = self._local_path(self.child(f"{name}-links"))
+        try:
+            draft.mkdir(parents=True)
+            for number, source in enumerate(sources):
+                for file in self._local_path(source).iterdir():
+                    if not file.name.startswith((".", "_")):
+                        os.link(file, draft / f"{number}-{file.name}")
+            draft.rename(self._local_path(self.child(name)))
+        except OSError:
+            return False
+        return True
+
+    def _local_path(self, path: str) -> Path:
+        return Path(self._fs.makeQualified(self._hadoop_path(path)).toUri().getPath())
+
     def _resolve(self, name: str):
         return self._hadoop_path(self.child(name))

@@ -3,10 +3,11 @@
 Spark replaces partitions one by one, clearing each before it moves the new files in. A stop in
 between would lose rows. So the new rows are first written in full beside the table and announced
 as pending; until the overwrite is known to be complete, readers use that copy and the next
-writer repeats the overwrite.
+writer repeats the overwrite. Where the rows stay the same, links to the old files serve as well.
 """
 
 import json
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Self
 
@@ -40,6 +41,10 @@ class StagedChange:
         """Where the new rows lie."""
         return self.folder.child("rows")
 
+    def try_link_rows(self, chunk_paths: Sequence[str]) -> bool:
+        """Take the present files of some chunks as the rows, if the file system can link them."""
+        return self.folder.try_link("rows", chunk_paths)
+
     def announce(self) -> None:
         """Make the change pending, in one atomic step. Its rows must be complete by now."""
         facts = {"chunks": self.chunks, "emptied": self.emptied, "batch_id": self.batch_id}

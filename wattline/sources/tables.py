@@ -8,7 +8,7 @@ Writers take turns through a lease.
 import json
 import logging
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection, Iterable, Sequence
 from contextlib import AbstractContextManager
 from dataclasses import dataclass, replace
 from functools import cached_property, reduce
@@ -220,7 +220,8 @@ class KeyedTable(ABC):
         else:
             with self.create().as_sole_writer():
                 self.recover()
-                self._replace(self.stored_chunks(), self._gathered(rows), may_empty=True)
+                fill = _writing([self._gathered(rows)])
+                self._replace(self.stored_chunks(), fill, may_empty=True)
         self._record_description()
         return self
 
@@ -239,7 +240,7 @@ class KeyedTable(ABC):
         with self.as_sole_writer():
             if chunks and (batch_id is None or not self._has_applied(batch_id)):
                 rows = self._gathered(change(self.read_chunks(chunks)))
-                self._replace(chunks, rows, batch_id=batch_id, may_empty=may_empty)
+                self._replace(chunks, _writing([rows]), batch_id=batch_id, may_empty=may_empty)
 
     def fold(
         self, chunks: Collection[int], change: Callable[[DataFrame], DataFrame] = lambda rows: rows
@@ -301,15 +302,14 @@ class KeyedTable(ABC):
     def _replace(
         self,
         chunks: Collection[int],
-        rows: DataFrame,
+        fill: Callable[[StagedChange], None],
         writer: Callable[[DataFrame], DataFrameWriter] | None = None,
         batch_id: int | None = None,
         may_empty: bool = False,
-        stage_writer: Callable[[DataFrame], DataFrameWriter] = writing.quick_writer,
     ) -> None:
         stage = Workspace(self.spark, "change", parent=self._folder.child(STAGING_FOLDER))
         change = StagedChange(stage, sorted(chunks), emptied=[], batch_id=batch_id)
-        stage_writer(rows).save(change.rows_path)
+        fill(change)
         if may_empty:
             filled = set(self.footprint(self._read_paths([change.rows_path])).chunks)
             covered, emptied = sorted(filled.union(chunks)), sorted(set(chunks) - filled)
@@ -389,6 +389,16 @@ class ShardedTable(KeyedTable):
         return super().description() | {"shards": self.shards}
 
 
+def _writing(parts: Iterable[DataFrame]) -> Callable[[StagedChange], None]:
+    """Fills a staged change with the rows of all parts."""
+
+    def fill(change: StagedChange) -> None:
+        for rows in parts:
+            writing.append(writing.quick_writer(rows), change.rows_path)
+
+    return fill
+
+
 def _layout(description: dict) -> dict:
     """The part of a description that cannot change while the table has rows."""
     return {name: value for name, value in description.items() if name != "properties"}

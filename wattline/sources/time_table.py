@@ -17,6 +17,7 @@ from wattline.plans.keys import with_keys
 from wattline.plans.parallel import in_bounded_tasks
 from wattline.plans.pieces import read_in_pieces
 from wattline.sources.filesystem import Folder
+from wattline.sources.staging import StagedChange
 from wattline.sources.tables import DESCRIPTION_FILE, KeyedTable
 from wattline.sources.workspace import freeing_intermediates, materialize
 from wattline.sources.writing import dense_writer
@@ -203,8 +204,13 @@ class TimeTable(KeyedTable):
 
     def _compact_pieces(self, chunks: Collection[int], pieces: DataFrame) -> None:
         """The old files stay until the new ones are complete, so only a recovery reads the copy."""
+
+        def keep_safe(change: StagedChange) -> None:
+            if not change.try_link_rows(self._chunk_paths(chunks)):
+                dense_writer(self.read_chunks(chunks)).save(change.rows_path)
+
         writer = self._compacting_writer(pieces)
-        self._replace(chunks, self.read_chunks(chunks), lambda _: writer, stage_writer=dense_writer)
+        self._replace(chunks, keep_safe, lambda _: writer)
 
     def _compacting_writer(self, pieces: DataFrame) -> DataFrameWriter:
         others = [name for name in self.key if name != self.time_column]
