@@ -3,6 +3,7 @@
 import os
 from itertools import pairwise
 
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -13,10 +14,12 @@ from tests.interruptions import stop_during_overwrite
 from wattline import schemas
 from wattline.jobs import loading
 from wattline.jobs.compaction import compact_table
-from wattline.jobs.rollups import store_with_rollups
+from wattline.jobs.rollups import bucket_width, build_rollups, refresh_rollup, store_with_rollups
 from wattline.operators import quality
+from wattline.operators.rollups import rollup
+from wattline.periods import DAY, EPOCH, HOUR
 from wattline.plans import keys, parallel, pieces
-from wattline.policies import DAILY
+from wattline.policies import DAILY, HOURLY, QUARTER_HOURLY
 from wattline.sources import tables, time_table
 
 ADVISORY_SIZE = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
@@ -176,6 +179,51 @@ def test_readings_are_stored_beside_rollups_without_a_shuffle(spark, fleet, tmp_
     assert sorted_rows(rollups["daily"].read(), "reading_count") == [(96,)] * 2 * METERS
 
 
+def is_rollup_of(table, rows):
+    expected = rollup(rows, bucket_width(table))
+    stored, wanted = (sorted_rows(side, *expected.columns) for side in (table.read(), expected))
+    same_keys = [row[:2] for row in stored] == [row[:2] for row in wanted]
+    return same_keys and np.allclose([r[2:] for r in stored], [r[2:] for r in wanted], 1e-12, 0)
+
+
+@pytest.mark.usefixtures("small_files")
+def test_rollups_are_built_and_refreshed_without_a_shuffle(spark, fleet, tmp_path, monkeypatch):
+    monkeypatch.setattr(pieces, "_LEAST_BYTES_TO_CUT", 300_000)
+    monkeypatch.setattr(pieces, "_PIECES_PER_JOB", 2)
+    on_time = fleet.where("power < 8")
+    with measured(spark) as building:
+        table, rollups = store_with_rollups(on_time, str(tmp_path))
+    assert building.shuffled_rows < 100
+    assert all(is_rollup_of(stored, on_time) for stored in rollups.values())
+
+    table.append_new(fleet.where("power >= 8"))
+    with measured(spark) as refreshing:
+        for stored in rollups.values():
+            refresh_rollup(table, stored, EPOCH + 3 * DAY)
+    assert refreshing.shuffled_rows < 100
+    assert all(is_rollup_of(stored, fleet) for stored in rollups.values())
+
+
+def test_a_hot_meter_is_rolled_up_through_a_shuffle(spark, fleet, tmp_path, monkeypatch):
+    monkeypatch.setattr(pieces, "_MOST_BYTES_TO_AGGREGATE", 100_000)
+    moment = F.timestamp_seconds(F.unix_seconds("ts") + F.col("meter_id").cast("int"))
+    hot = fleet.withColumn("ts", moment).withColumn("meter_id", F.lit("hot"))
+    table = loading.copy_readings(hot, str(tmp_path / "readings"))
+    with measured(spark) as costs:
+        rollups = build_rollups(table, str(tmp_path / "rollups"), [HOURLY])
+    assert 48 <= costs.shuffled_rows < 200
+    assert is_rollup_of(rollups["hourly"], hot)
+
+
+def test_a_table_with_a_stopped_compaction_is_rolled_up_once(fleet, tmp_path, monkeypatch):
+    monkeypatch.setattr(pieces, "_packed", lambda sizes, _: [[number] for number in sizes])
+    table = loading.copy_readings(fleet, str(tmp_path / "readings"), 8 * HOUR)
+    with stop_during_overwrite():
+        compact_table(table)
+    rollups = build_rollups(table, str(tmp_path / "rollups"), [QUARTER_HOURLY])
+    assert is_rollup_of(rollups["15min"], fleet)
+
+
 def test_completing_a_copy_shuffles_only_the_keys_of_stored_rows(spark, fleet, tmp_path):
     with measured(spark) as first:
         loading.copy_readings(fleet.where("meter_id != '7'"), str(tmp_path))

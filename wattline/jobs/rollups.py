@@ -1,18 +1,20 @@
 """Building stored rollups, keeping them current, and retiring the raw data behind them."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import datetime, timedelta
+from functools import partial
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattline import schemas
-from wattline.jobs.loading import copy_readings
+from wattline.jobs.loading import copy_readings, readings_table
 from wattline.operators.filters import within
 from wattline.operators.rollups import combine, rollup, stale_buckets
 from wattline.periods import EPOCH, SECOND, Period, ceil_to, floor_to
-from wattline.plans.keys import stack, stack_labelled
-from wattline.plans.parallel import run_for_each, run_together
+from wattline.plans.keys import stack_labelled
+from wattline.plans.parallel import run_for_each
 from wattline.policies import RESOLUTIONS, RETAIN_FOR, RefreshWindow, Resolution
 from wattline.sources.filesystem import Folder
 from wattline.sources.time_table import TimeTable
@@ -64,29 +66,39 @@ def read_rollups(tables: Mapping[str, TimeTable]) -> DataFrame:
 
 
 def build_rollups(
-    readings: DataFrame, folder: str, resolutions: Sequence[Resolution] = RESOLUTIONS
+    readings: DataFrame | TimeTable, folder: str, resolutions: Sequence[Resolution] = RESOLUTIONS
 ) -> dict[str, TimeTable]:
     """Build rollups from all readings, open buckets included, in one scan of the readings.
 
     Earlier rollups stay readable until the new ones are complete. Nothing of them remains, except
-    the buckets whose raw readings have expired, of which they are the only record.
+    the buckets whose raw readings have expired, of which they are the only record. A stored table
+    is rolled up one range of meters at a time, which saves shuffling it.
     """
-    spark = readings.sparkSession
+    spark = readings.spark if isinstance(readings, TimeTable) else readings.sparkSession
     finest, *coarser = sorted(resolutions, key=lambda resolution: resolution.width)
     if any(resolution.width % finest.width for resolution in coarser):
         raise ValueError("every width must be a multiple of the finest")
 
-    def build(resolution: Resolution, rows: DataFrame) -> TimeTable:
+    def build(
+        resolution: Resolution,
+        source: DataFrame | TimeTable,
+        operator: Callable[[DataFrame, timedelta], DataFrame],
+    ) -> TimeTable:
         table = rollup_table(spark, folder, resolution)
+        aggregate = partial(operator, width=resolution.width)
+        if isinstance(source, TimeTable):
+            parts = source.aggregated_for(table, aggregate, Period())
+        else:
+            parts = [table.gather(aggregate(source))]
         if sealed := _sealed_until(table):
             history = within(table.read(Period(end=sealed)), Period(end=sealed), "bucket")
-            rows = stack([history, within(rows, Period(sealed), "bucket")])
-        return table.overwrite(rows)
+            parts = chain([history], (within(rows, Period(sealed), "bucket") for rows in parts))
+        return table.overwrite_in_parts(parts)
 
     def derive(resolution: Resolution) -> tuple[str, TimeTable]:
-        return resolution.name, build(resolution, combine(base.read(), resolution.width))
+        return resolution.name, build(resolution, base, combine)
 
-    base = build(finest, rollup(readings, finest.width))
+    base = build(finest, readings, rollup)
     return {finest.name: base} | dict(run_for_each(spark, derive, coarser))
 
 
@@ -94,12 +106,13 @@ def store_with_rollups(
     readings: DataFrame, folder: str, resolutions: Sequence[Resolution] = RESOLUTIONS
 ) -> tuple[TimeTable, dict[str, TimeTable]]:
     """Copy readings to `readings` under a folder, and build their `rollups` beside them."""
-    table, rollups = run_together(
-        readings.sparkSession,
-        lambda: copy_readings(readings, f"{folder}/readings"),
-        lambda: build_rollups(readings, f"{folder}/rollups", resolutions),
-    )
-    return table, rollups
+    table = readings_table(readings.sparkSession, f"{folder}/readings")
+    with table.as_sole_writer():
+        table.recover()
+        is_new = not (table.stored_chunks() or table.horizon())
+        copy_readings(readings, table.path)
+        # Only a new table holds exactly these readings.
+        return table, build_rollups(table if is_new else readings, f"{folder}/rollups", resolutions)
 
 
 def refresh_rollup(
@@ -116,11 +129,9 @@ def refresh_rollup(
     if period.start >= period.end:
         return
 
-    fresh = rollup(within(readings.read(period), period), width)
-    outside = (F.col("bucket") < period.start) | (F.col("bucket") >= period.end)
-    table.rewrite(
-        table.chunks_overlapping(period), lambda stored: stored.where(outside).unionByName(fresh)
-    )
+    fresh = readings.aggregated_for(table, lambda rows: rollup(within(rows, period), width), period)
+    inside = (F.col("bucket") >= period.start) & (F.col("bucket") < period.end)
+    table.replace_where(table.chunks_overlapping(period), inside, fresh)
 
 
 def repair_rollup(readings: TimeTable, table: TimeTable, before: datetime) -> DataFrame:

@@ -9,7 +9,7 @@ from functools import reduce
 from itertools import pairwise
 from math import ceil
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 _ADVISORY_SIZE = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
@@ -25,6 +25,9 @@ _PIECES_PER_JOB = 128
 
 _SAMPLES_PER_RANGE = 200
 
+# The groups of a piece of this size fit into a few hundred megabytes, however small they are.
+_MOST_BYTES_TO_AGGREGATE = 32 * 1024 * 1024
+
 
 def read_in_pieces(
     spark: SparkSession,
@@ -50,6 +53,34 @@ def read_in_pieces(
         yield chunks, _side_by_side(pieces)
 
 
+def aggregate_in_pieces(
+    spark: SparkSession,
+    sizes: Mapping[int, int],
+    read: Callable[[list[int]], DataFrame],
+    column: str,
+    aggregate: Callable[[DataFrame], DataFrame],
+    gather: Callable[[DataFrame], DataFrame],
+) -> Iterator[DataFrame]:
+    """`aggregate` over all chunks of the given `sizes` in bytes, some at a time.
+
+    Each group must lie in one chunk and have one value of the leading key `column`, so that a task
+    can hold whole groups. A chunk that is too large for that, or dominated by one value, is
+    aggregated through a shuffle, and its result is passed to `gather`.
+    """
+    share = sum(sizes.values()) / spark.sparkContext.defaultParallelism
+    most = min(max(share, _LEAST_BYTES_TO_CUT), _MOST_BYTES_TO_AGGREGATE)
+    results = []
+    for neighbours in _packed(sizes, most):
+        rows = read(neighbours)
+        ranges = _whole_values(rows, column, ceil(sum(map(sizes.get, neighbours)) / most))
+        results += [aggregate(part) for part in ranges] or [gather(aggregate(rows))]
+        if len(results) >= _PIECES_PER_JOB:
+            yield _side_by_side(results)
+            results = []
+    if results:
+        yield _side_by_side(results)
+
+
 def _packed(sizes: Mapping[int, int], most: float) -> Iterator[list[int]]:
     neighbours, filled = [], 0
     for chunk, size in sorted(sizes.items()):
@@ -68,13 +99,32 @@ def _key_ranges(rows: DataFrame, key: Sequence[str], count: int) -> list[DataFra
         return [rows.coalesce(1)]
     if count > _MOST_RANGES:
         return [rows.repartitionByRange(count, *key)]
+    return _cut(rows, key, _bounds(rows, key, count))
+
+
+def _whole_values(rows: DataFrame, column: str, count: int) -> list[DataFrame]:
+    """About equal ranges that part no rows with the same value; none if that cannot be done."""
+    if count <= 1:
+        return [rows.coalesce(1)]
+    if count > _MOST_RANGES:
+        return []
+    bounds = _bounds(rows, [column], count)
+    return _cut(rows, [column], bounds) if len(bounds) == count - 1 else []
+
+
+def _plain(rows: DataFrame, key: Sequence[str]) -> list[Column]:
     kinds = dict(rows.dtypes)
-    plain = [F.unix_micros(name) if kinds[name] == "timestamp" else F.col(name) for name in key]
+    return [F.unix_micros(name) if kinds[name] == "timestamp" else F.col(name) for name in key]
+
+
+def _bounds(rows: DataFrame, key: Sequence[str], count: int) -> list[Row]:
     share = min(1.0, count * _SAMPLES_PER_RANGE / max(rows.count(), 1))
-    sample = sorted(rows.select(*plain).sample(share, seed=0).collect())
-    bounds = sorted({sample[len(sample) * n // count] for n in range(1, count) if sample})
+    sample = sorted(rows.select(*_plain(rows, key)).sample(share, seed=0).collect())
+    return sorted({sample[len(sample) * n // count] for n in range(1, count) if sample})
+
 
-    ranges = []
+def _cut(rows: DataFrame, key: Sequence[str], bounds: Sequence[Row]) -> list[DataFrame]:
+    plain, ranges = _plain(rows, key), []
     # Only the test of the leading column reaches the scan; the whole key also cuts a hot meter.
     for low, high in pairwise([None, *bounds, None]):
         part = rows

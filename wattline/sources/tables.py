@@ -12,7 +12,7 @@ from collections.abc import Callable, Collection, Iterable, Sequence
 from contextlib import AbstractContextManager
 from dataclasses import dataclass, replace
 from functools import cached_property, reduce
-from itertools import batched
+from itertools import batched, chain
 from operator import and_, or_
 from typing import Self
 
@@ -184,6 +184,11 @@ class KeyedTable(ABC):
             stored = sifted(self._read_around(footprint), keys, footprint.most_keys)
         return rows.join(stored, list(self.key), "left_anti")
 
+    def gather(self, rows: DataFrame) -> DataFrame:
+        """Rebalancing gathers a small chunk in one task and splits a large one over many."""
+        slots = max(int(self.spark.conf.get("spark.sql.shuffle.partitions")), _MIN_WRITE_SLOTS)
+        return self._with_chunk(self._keyed(rows)).hint("rebalance", slots, "chunk").drop("chunk")
+
     def append_new(self, rows: DataFrame, footprint: Footprint | None = None) -> None:
         """Add rows with unique, non-null keys. A key that is already stored keeps its row."""
         with self.as_sole_writer():
@@ -199,7 +204,7 @@ class KeyedTable(ABC):
         """
         with self.as_sole_writer():
             self.recover()
-            rows = self._keyed(rows) if gathered else self._gathered(rows)
+            rows = self._keyed(rows) if gathered else self.gather(rows)
             writing.append(self._writer(rows), self.path)
 
     def upsert(self, rows: DataFrame) -> None:
@@ -215,13 +220,19 @@ class KeyedTable(ABC):
 
     def overwrite(self, rows: DataFrame) -> Self:
         """Replace the whole table. Until the new one is complete, readers get the old or none."""
+        return self.overwrite_in_parts([self.gather(rows)])
+
+    def overwrite_in_parts(self, parts: Iterable[DataFrame]) -> Self:
+        """Like `overwrite`, with one job for each part. The parts are gathered by chunk already."""
+        parts = map(self._keyed, parts)
         if not self.exists():
-            writing.overwrite(self._writer(self._gathered(rows)), self._folder)
+            writing.overwrite(self._writer(next(parts, self._read_paths([]))), self._folder)
+            for rows in parts:
+                writing.append(self._writer(rows), self.path)
         else:
             with self.create().as_sole_writer():
                 self.recover()
-                fill = _writing([self._gathered(rows)])
-                self._replace(self.stored_chunks(), fill, may_empty=True)
+                self._replace(self.stored_chunks(), self._filling(parts), may_empty=True)
         self._record_description()
         return self
 
@@ -239,8 +250,20 @@ class KeyedTable(ABC):
         """
         with self.as_sole_writer():
             if chunks and (batch_id is None or not self._has_applied(batch_id)):
-                rows = self._gathered(change(self.read_chunks(chunks)))
-                self._replace(chunks, _writing([rows]), batch_id=batch_id, may_empty=may_empty)
+                rows = self.gather(change(self.read_chunks(chunks)))
+                self._replace(chunks, self._filling([rows]), batch_id=batch_id, may_empty=may_empty)
+
+    def replace_where(
+        self, chunks: Collection[int], is_replaced: Column, parts: Iterable[DataFrame]
+    ) -> None:
+        """Like `rewrite`, without a shuffle: the parts take the place of some of the chunks' rows.
+
+        A chunk that would be left without any row stays as it is.
+        """
+        with self.as_sole_writer():
+            if chunks:
+                kept = self.read_chunks(chunks).where(~is_replaced.eqNullSafe(True))
+                self._replace(chunks, self._filling(chain([kept], map(self._keyed, parts))))
 
     def fold(
         self, chunks: Collection[int], change: Callable[[DataFrame], DataFrame] = lambda rows: rows
@@ -318,6 +341,16 @@ class KeyedTable(ABC):
         self._apply(change, writer or self._writer)
         stage.remove()
 
+    def _filling(self, parts: Iterable[DataFrame]) -> Callable[[StagedChange], None]:
+        """Writes the rows of all parts to a staged change."""
+
+        def fill(change: StagedChange) -> None:
+            Folder(self.spark, change.rows_path).make_folder("")
+            for rows in parts:
+                writing.append(writing.quick_writer(rows), change.rows_path)
+
+        return fill
+
     def _apply(self, change: StagedChange, writer: Callable[[DataFrame], DataFrameWriter]) -> None:
         writing.overwrite_partitions(writer(self._read_paths([change.rows_path])), self.path)
         for path in self._chunk_paths(change.emptied):
@@ -330,11 +363,6 @@ class KeyedTable(ABC):
         """Rows in key order let a filter on one meter skip most pages of a file."""
         return writing.quick_writer(self._sorted(rows, self.key)).partitionBy("chunk")
 
-    def _gathered(self, rows: DataFrame) -> DataFrame:
-        """Rebalancing gathers a small chunk in one task and splits a large one over many."""
-        slots = max(int(self.spark.conf.get("spark.sql.shuffle.partitions")), _MIN_WRITE_SLOTS)
-        return self._with_chunk(self._keyed(rows)).hint("rebalance", slots, "chunk").drop("chunk")
-
     def _keyed(self, rows: DataFrame) -> DataFrame:
         refusal = F.raise_error(self._null_key_message)
         return rows.withColumns({name: F.coalesce(name, refusal) for name in self.key})
@@ -389,16 +417,6 @@ class ShardedTable(KeyedTable):
         return super().description() | {"shards": self.shards}
 
 
-def _writing(parts: Iterable[DataFrame]) -> Callable[[StagedChange], None]:
-    """Fills a staged change with the rows of all parts."""
-
-    def fill(change: StagedChange) -> None:
-        for rows in parts:
-            writing.append(writing.quick_writer(rows), change.rows_path)
-
-    return fill
-
-
 def _layout(description: dict) -> dict:
     """The part of a description that cannot change while the table has rows."""
     return {name: value for name, value in description.items() if name != "properties"}

@@ -1,11 +1,12 @@
 """Keyed tables that are partitioned by time."""
 
 import json
-from collections.abc import Collection, Iterator
+from collections import defaultdict
+from collections.abc import Callable, Collection, Iterator
 from dataclasses import dataclass, field, replace
 from datetime import datetime, timedelta
 from functools import reduce
-from math import ceil, inf
+from math import ceil, inf, lcm
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
@@ -15,7 +16,7 @@ from wattline.functions.timestamps import bucket_number
 from wattline.periods import EPOCH, SECOND, Period, ceil_to, floor_to
 from wattline.plans.keys import with_keys
 from wattline.plans.parallel import in_bounded_tasks
-from wattline.plans.pieces import read_in_pieces
+from wattline.plans.pieces import aggregate_in_pieces, read_in_pieces
 from wattline.sources.filesystem import Folder
 from wattline.sources.staging import StagedChange
 from wattline.sources.tables import DESCRIPTION_FILE, KeyedTable
@@ -80,15 +81,11 @@ class TimeTable(KeyedTable):
         `operators.filters.within` uses those two columns to skip whole chunks. If only the chunks
         `around` a period are asked for, the files of the others are not even listed.
         """
-        chunks = None if around is None else self.chunks_overlapping(around)
-        rows = self._scan(chunks).select(*self.columns, *self._chunk_bounds())
-        horizon = self.horizon()
-        return rows.where(F.col("chunk_start") >= horizon) if horizon else rows
+        return self._unexpired(None if around is None else self.chunks_overlapping(around))
 
     def chunks_overlapping(self, period: Period) -> Collection[int]:
         """The numbers of the chunks that a period touches; the stored ones if it is unbounded."""
-        first = _epoch_seconds(floor_to(period.start, self.chunk_width)) if period.start else -inf
-        end = _epoch_seconds(ceil_to(period.end, self.chunk_width)) if period.end else inf
+        first, end = self._chunk_range(period)
         if period.start and period.end:
             return range(first, end, self._chunk_seconds)
         return [chunk for chunk in self.stored_chunks() if first <= chunk < end]
@@ -108,13 +105,40 @@ class TimeTable(KeyedTable):
         sizes = {chunk: self._folder.contents(f"chunk={chunk}")[1] for chunk in stored}
         return read_in_pieces(self.spark, sizes, self.read_chunks, self.key)
 
+    def aggregated_for(
+        self, target: Self, aggregate: Callable[[DataFrame], DataFrame], around: Period
+    ) -> Iterator[DataFrame]:
+        """`aggregate` of the chunks `around` a period, in parts gathered for another table.
+
+        Each group must lie in one chunk of that table and have one value of the leading key column.
+        """
+        span, wanted = lcm(self._chunk_seconds, target._chunk_seconds), defaultdict(list)
+        staged = [n for change in StagedChange.pending_in(self._folder) for n in change.chunks]
+        first, end = self._chunk_range(around)
+        for chunk in sorted({*staged, *self.stored_chunks()}):
+            if first <= chunk < end:
+                wanted[chunk // span].append(chunk)
+
+        def size(chunk: int) -> int:
+            name = f"chunk={chunk}"
+            return self._folder.contents(name)[1] if self._folder.exists(name) else 0
+
+        def read(spans: list[int]) -> DataFrame:
+            chunks = [chunk for number in spans for chunk in wanted[number]]
+            # A pending change brings the rows of all its chunks into every scan.
+            is_wanted = F.unix_seconds("chunk_start").between(chunks[0], chunks[-1])
+            return self._unexpired(chunks).where(is_wanted)
+
+        sizes = {number: sum(map(size, chunks)) for number, chunks in wanted.items()}
+        return aggregate_in_pieces(self.spark, sizes, read, self.key[0], aggregate, target.gather)
+
     def copy_in(self, rows: DataFrame) -> None:
         """Like `append_new`, for whole tables: these are cheaper to read again than to shuffle."""
         with self.as_sole_writer(), freeing_intermediates():
             self.recover()
             if stored := self.stored_chunks():
                 overlaps = self.chunk_of_row().between(stored[0], stored[-1]).eqNullSafe(True)
-                missing = self._gathered(self._absent_by_keys(rows.where(overlaps)))
+                missing = self.gather(self._absent_by_keys(rows.where(overlaps)))
                 rows = self._gathered_if_scattered(rows.where(~overlaps)).unionByName(missing)
             else:
                 rows = self._gathered_if_scattered(rows)
@@ -175,6 +199,16 @@ class TimeTable(KeyedTable):
     def _chunk_seconds(self) -> int:
         return self.chunk_width // SECOND
 
+    def _chunk_range(self, period: Period) -> tuple[float, float]:
+        first = _epoch_seconds(floor_to(period.start, self.chunk_width)) if period.start else -inf
+        end = _epoch_seconds(ceil_to(period.end, self.chunk_width)) if period.end else inf
+        return first, end
+
+    def _unexpired(self, chunks: Collection[int] | None) -> DataFrame:
+        rows = self._scan(chunks).select(*self.columns, *self._chunk_bounds())
+        horizon = self.horizon()
+        return rows.where(F.col("chunk_start") >= horizon) if horizon else rows
+
     def _absent_by_keys(self, rows: DataFrame) -> DataFrame:
         """Like `absent`, for rows of which most are stored: only their keys are shuffled."""
         footprint, key = self.footprint(rows), list(self.key)
