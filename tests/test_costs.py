@@ -179,6 +179,16 @@ def test_readings_are_stored_beside_rollups_without_a_shuffle(spark, fleet, tmp_
     assert sorted_rows(rollups["daily"].read(), "reading_count") == [(96,)] * 2 * METERS
 
 
+@pytest.mark.usefixtures("small_files")
+def test_a_partition_inside_one_chunk_is_sorted_in_shares(spark, fleet, tmp_path, monkeypatch):
+    monkeypatch.setattr(time_table, "_MOST_ROWS_TO_SORT", 12_000)
+    with measured(spark) as costs:
+        layouts = loading.copy_to_layouts(fleet, str(tmp_path))
+    assert costs.shuffled_rows < 100
+    assert max(pq.read_metadata(file).num_rows for file in files_of(layouts["1week"])) <= 12_000
+    assert all(same_rows(table, fleet) for table in layouts.values())
+
+
 def is_rollup_of(table, rows):
     expected = rollup(rows, bucket_width(table))
     stored, wanted = (sorted_rows(side, *expected.columns) for side in (table.read(), expected))

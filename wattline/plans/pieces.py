@@ -81,6 +81,13 @@ def aggregate_in_pieces(
         yield _side_by_side(results)
 
 
+def range_number(rows: DataFrame, key: Sequence[str], count: int) -> Column:
+    """Which of `count` about equal key ranges of the rows a row lies in. It is never null."""
+    row_key = F.struct(*_plain(rows, key))
+    bounds = _bounds(rows.dropna(subset=list(key)), key, count)
+    return sum((F.when(row_key >= _literal(bound), 1).otherwise(0) for bound in bounds), F.lit(0))
+
+
 def _packed(sizes: Mapping[int, int], most: float) -> Iterator[list[int]]:
     neighbours, filled = [], 0
     for chunk, size in sorted(sizes.items()):

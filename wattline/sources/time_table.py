@@ -16,7 +16,7 @@ from wattline.functions.timestamps import bucket_number
 from wattline.periods import EPOCH, SECOND, Period, ceil_to, floor_to
 from wattline.plans.keys import with_keys
 from wattline.plans.parallel import in_bounded_tasks
-from wattline.plans.pieces import aggregate_in_pieces, read_in_pieces
+from wattline.plans.pieces import aggregate_in_pieces, range_number, read_in_pieces
 from wattline.sources.filesystem import Folder
 from wattline.sources.staging import StagedChange
 from wattline.sources.tables import DESCRIPTION_FILE, KeyedTable
@@ -33,9 +33,12 @@ _COMPACT_CODEC = "zstd"
 # A copy is not shuffled if its files get this many rows on average anyway.
 _LEAST_ROWS_PER_FILE = 50_000
 
-# A larger partition is then read several times, for a share of its chunks each.
+# A larger partition is then read several times, for a share of its rows each.
 _MOST_ROWS_TO_SORT = 3_000_000
 
+# Beyond this many reads of a partition, letting its sort spill is cheaper.
+_MOST_SHARES = 16
+
 
 @dataclass(frozen=True)
 class TimeTable(KeyedTable):
@@ -222,17 +225,24 @@ class TimeTable(KeyedTable):
         """Shuffle rows only if a scan of their times shows that they would make small files."""
         number = F.coalesce(bucket_number(self.chunk_width, self.time_column), F.lit(0))
         files = rows.select(F.spark_partition_id().alias("task"), number.alias("number"))
-        row_count, file_count, most_rows, most_files = (
+        row_count, file_count, most_rows, largest_file = (
             files.groupBy("task", "number")
             .count()
             .groupBy("task")
-            .agg(F.sum("count").alias("rows"), F.count("*").alias("files"))
-            .agg(F.sum("rows"), F.sum("files"), F.max("rows"), F.max("files"))
+            .agg(
+                F.sum("count").alias("rows"),
+                F.count("*").alias("files"),
+                F.max("count").alias("largest"),
+            )
+            .agg(F.sum("rows"), F.sum("files"), F.max("rows"), F.max("largest"))
             .first()
         )
         if not row_count or row_count < file_count * _LEAST_ROWS_PER_FILE:
-            return self._gathered(rows)
-        shares = min(ceil(most_rows / _MOST_ROWS_TO_SORT), most_files)
+            return self.gather(rows)
+        shares = min(ceil(most_rows / _MOST_ROWS_TO_SORT), _MOST_SHARES)
+        if largest_file > _MOST_ROWS_TO_SORT:
+            # In a source that is in time order, one chunk can fill a whole partition.
+            number += range_number(rows, self.key, shares)
         parts = [rows.where(F.pmod(number, F.lit(shares)) == share) for share in range(shares)]
         return reduce(DataFrame.union, parts).select(*self.columns)
 
