@@ -189,6 +189,12 @@ def test_a_partition_inside_one_chunk_is_sorted_in_shares(spark, fleet, tmp_path
     assert all(same_rows(table, fleet) for table in layouts.values())
 
 
+def test_key_ranges_take_bounds_that_are_small_numbers(fleet):
+    first = fleet.where(F.unix_seconds("ts") == 0)
+    number = pieces.range_number(first, schemas.READING_KEY, 4).alias("number")
+    assert sorted_rows(first.groupBy(number).count()) == [(n, METERS // 4) for n in range(4)]
+
+
 def is_rollup_of(table, rows):
     expected = rollup(rows, bucket_width(table))
     stored, wanted = (sorted_rows(side, *expected.columns) for side in (table.read(), expected))

@@ -83,7 +83,7 @@ def aggregate_in_pieces(
 
 def range_number(rows: DataFrame, key: Sequence[str], count: int) -> Column:
     """Which of `count` about equal key ranges of the rows a row lies in. It is never null."""
-    row_key = F.struct(*_plain(rows, key))
+    row_key = _comparable(_plain(rows, key))
     bounds = _bounds(rows.dropna(subset=list(key)), key, count)
     return sum((F.when(row_key >= _literal(bound), 1).otherwise(0) for bound in bounds), F.lit(0))
 
@@ -136,15 +136,20 @@ def _cut(rows: DataFrame, key: Sequence[str], bounds: Sequence[Row]) -> list[Dat
     for low, high in pairwise([None, *bounds, None]):
         part = rows
         if low:
-            part = part.where((plain[0] >= low[0]) & (F.struct(*plain) >= _literal(low)))
+            part = part.where((plain[0] >= low[0]) & (_comparable(plain) >= _literal(low)))
         if high:
-            part = part.where((plain[0] <= high[0]) & (F.struct(*plain) < _literal(high)))
+            part = part.where((plain[0] <= high[0]) & (_comparable(plain) < _literal(high)))
         ranges.append(part.coalesce(1))
     return ranges
 
 
 def _literal(values: Sequence) -> Column:
-    return F.struct(*map(F.lit, values))
+    return _comparable([F.lit(value) for value in values])
+
+
+def _comparable(fields: Sequence[Column]) -> Column:
+    """Spark widens the fields of two structs to a common type only if their names agree."""
+    return F.struct(*[field.alias(f"field_{n}") for n, field in enumerate(fields)])
 
 
 def _side_by_side(pieces: Sequence[DataFrame]) -> DataFrame:
