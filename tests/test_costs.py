@@ -220,6 +220,19 @@ def test_rollups_are_built_and_refreshed_without_a_shuffle(spark, fleet, tmp_pat
     assert all(is_rollup_of(stored, fleet) for stored in rollups.values())
 
 
+def test_coarser_rollups_are_built_from_the_finest(fleet, tmp_path, monkeypatch):
+    overwrite, inputs = tables.KeyedTable.overwrite_in_parts, {}
+
+    def watched(table, parts):
+        parts = list(parts)
+        inputs[bucket_width(table)] = {"/15min/" in f for rows in parts for f in rows.inputFiles()}
+        return overwrite(table, parts)
+
+    monkeypatch.setattr(tables.KeyedTable, "overwrite_in_parts", watched)
+    build_rollups(fleet, str(tmp_path))
+    assert inputs == {QUARTER_HOURLY.width: {False}, HOUR: {True}, DAY: {True}}
+
+
 def test_a_hot_meter_is_rolled_up_through_a_shuffle(spark, fleet, tmp_path, monkeypatch):
     monkeypatch.setattr(pieces, "_MOST_BYTES_TO_AGGREGATE", 100_000)
     moment = F.timestamp_seconds(F.unix_seconds("ts") + F.col("meter_id").cast("int"))

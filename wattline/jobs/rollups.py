@@ -13,7 +13,7 @@ from wattline.jobs.loading import copy_readings, readings_table
 from wattline.operators.filters import within
 from wattline.operators.rollups import combine, rollup, stale_buckets
 from wattline.periods import EPOCH, SECOND, Period, ceil_to, floor_to
-from wattline.plans.keys import stack_labelled
+from wattline.plans.keys import stack, stack_labelled
 from wattline.plans.parallel import run_for_each
 from wattline.policies import RESOLUTIONS, RETAIN_FOR, RefreshWindow, Resolution
 from wattline.sources.filesystem import Folder
@@ -86,14 +86,14 @@ def build_rollups(
     ) -> TimeTable:
         table = rollup_table(spark, folder, resolution)
         aggregate = partial(operator, width=resolution.width)
-        if isinstance(source, TimeTable):
+        if is_stored := isinstance(source, TimeTable):
             parts = source.aggregated_for(table, aggregate, Period())
         else:
-            parts = [table.gather(aggregate(source))]
+            parts = [aggregate(source)]
         if sealed := _sealed_until(table):
             history = within(table.read(Period(end=sealed)), Period(end=sealed), "bucket")
             parts = chain([history], (within(rows, Period(sealed), "bucket") for rows in parts))
-        return table.overwrite_in_parts(parts)
+        return table.overwrite_in_parts(parts) if is_stored else table.overwrite(stack(parts))
 
     def derive(resolution: Resolution) -> tuple[str, TimeTable]:
         return resolution.name, build(resolution, base, combine)
