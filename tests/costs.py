@@ -9,6 +9,7 @@ from pyspark.sql import SparkSession
 
 @dataclass
 class Costs:
+    rows_read: int = 0
     shuffled_rows: int = 0
     shuffled_bytes: int = 0
     written_bytes: int = 0
@@ -30,6 +31,7 @@ def measured(spark: SparkSession) -> Iterator[Costs]:
         if not tracker.getStageInfo(number):
             continue
         stage = context.statusStore().lastStageAttempt(number)
+        costs.rows_read += stage.inputRecords()
         costs.shuffled_rows += stage.shuffleWriteRecords()
         costs.shuffled_bytes += stage.shuffleWriteBytes()
         costs.written_bytes += stage.outputBytes()

@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import files_of, settings, sorted_rows
+from tests.builders import files_of, readings, settings, sorted_rows
 from tests.costs import measured
 from tests.interruptions import stop_during_overwrite
 from wattline import schemas
@@ -17,7 +17,7 @@ from wattline.jobs.compaction import compact_table
 from wattline.jobs.rollups import bucket_width, build_rollups, refresh_rollup, store_with_rollups
 from wattline.operators import quality
 from wattline.operators.rollups import rollup
-from wattline.periods import DAY, EPOCH, HOUR
+from wattline.periods import DAY, EPOCH, HOUR, MICROSECOND
 from wattline.plans import keys, parallel, pieces
 from wattline.policies import DAILY, HOURLY, QUARTER_HOURLY
 from wattline.sources import tables, time_table
@@ -264,6 +264,37 @@ def test_completing_a_copy_shuffles_only_the_keys_of_stored_rows(spark, fleet, t
     assert same_rows(table, fleet)
 
 
+@pytest.mark.parametrize("width", [3 * HOUR, 7 * DAY])
+def test_completing_a_copy_reads_only_the_times_it_needs(spark, fleet, tmp_path, width):
+    fleet.write.option("maxRecordsPerFile", ROW_COUNT // 16).parquet(str(tmp_path / "source"))
+    source, path = spark.read.parquet(str(tmp_path / "source")), str(tmp_path / "table")
+    loading.copy_readings(source.where(F.unix_seconds("ts") < 86_400), path, width)
+    with measured(spark) as costs:
+        table = loading.copy_readings(source, path, width)
+    assert costs.rows_read <= 3 * ROW_COUNT
+    assert same_rows(table, fleet)
+
+
+def test_completing_a_copy_fills_gaps_and_both_ends_and_keeps_stored_rows(spark, tmp_path):
+    newest, path = EPOCH + HOUR, str(tmp_path)
+    stored = [("a", EPOCH - HOUR, 1.0), ("a", newest, None)]
+    times = [EPOCH - 2 * DAY, EPOCH - DAY, EPOCH, newest + MICROSECOND, EPOCH + DAY]
+    twice = [("", newest, 3.0), ("", newest + HOUR, None)] * 2
+    new = [("a", time, 2.0) for time in times] + twice
+    loading.copy_readings(readings(spark, stored), path)
+    offered = new + [(*row[:2], 9.0) for row in stored]
+    for rows in (offered, offered, []):
+        table = loading.copy_readings(readings(spark, rows), path)
+        assert same_rows(table, readings(spark, stored + new))
+
+
+def test_completing_a_copy_refills_an_emptied_last_chunk(spark, tmp_path):
+    rows = readings(spark, [("a", EPOCH + HOUR), ("a", EPOCH + DAY), ("a", EPOCH + DAY + HOUR)])
+    table = loading.copy_readings(rows, str(tmp_path))
+    table.rewrite([86_400], lambda stored: stored.limit(0), may_empty=True)
+    assert same_rows(loading.copy_readings(rows, table.path), rows)
+
+
 @pytest.mark.usefixtures("small_files")
 @pytest.mark.parametrize("column", schemas.READING_KEY)
 @pytest.mark.parametrize("second", [0, 86_400])

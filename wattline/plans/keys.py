relayout_copy: read only the times that each pass of a copy needs

Symptom: Completing a copy read the whole source five times for each layout.
Evidence: On 6.5 million readings the query read 107,947,214 rows in 32 scans and 70 stages and shuffled 521 MB; the source was split by a computed chunk number, which Parquet cannot skip row groups by.
Fix: Split the source on the time column at the newest stored row, and fetch whole rows only in the key ranges of the keys found missing.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1404 -> 1151 s, shuffle 4.44 -> 2.60 GB, spill 0.00 -> 0.00 GB, read 10.67 -> 6.23 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 470 -> 470 MB; at 6 GB of input CPU 5990 -> 4742 s, shuffle 27.00 -> 15.67 GB, spill 0.00 -> 0.00 GB, read 65.41 -> 37.77 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 570 -> 470 MB; with hot keys, at 1 GB of input CPU 1527 -> 1090 s, shuffle 4.43 -> 2.60 GB, spill 0.00 -> 0.00 GB, read 10.67 -> 6.23 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 470 -> 470 MB.

@@ -46,9 +46,12 @@ def sifted(rows: DataFrame, keys: DataFrame, key_count: int) -> DataFrame:
     return hashed.join(F.broadcast(bloom), passes, "left_semi").drop("_digest")
 
 
-def with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """Exactly the rows that have one of the `keys`. Hardly any other row is shuffled."""
-    key, count = keys.columns, keys.count()
+def with_keys(rows: DataFrame, keys: DataFrame, most_keys: int | None = None) -> DataFrame:
+    """Exactly the rows that have one of the `keys`. Hardly any other row is shuffled.
+
+    A known upper bound on their number saves counting the keys.
+    """
+    key, count = keys.columns, keys.count() if most_keys is None else most_keys
     likely = in_bounded_tasks(sifted(rows, keys, count), key, count)
     return likely.join(in_bounded_tasks(keys.distinct(), key, count), key, "left_semi")
 

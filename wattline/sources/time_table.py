@@ -2,7 +2,7 @@
 
 import json
 from collections import defaultdict
-from collections.abc import Callable, Collection, Iterator
+from collections.abc import Callable, Collection, Iterator, Sequence
 from dataclasses import dataclass, field, replace
 from datetime import datetime, timedelta
 from functools import reduce
@@ -140,9 +140,10 @@ class TimeTable(KeyedTable):
         with self.as_sole_writer(), freeing_intermediates():
             self.recover()
             if stored := self.stored_chunks():
-                overlaps = self.chunk_of_row().between(stored[0], stored[-1]).eqNullSafe(True)
+                overlaps = self._in_stored_span(stored)
+                outside = ~overlaps | F.col(self.time_column).isNull()
                 missing = self.gather(self._absent_by_keys(rows.where(overlaps)))
-                rows = self._gathered_if_scattered(rows.where(~overlaps)).unionByName(missing)
+                rows = self._gathered_if_scattered(rows.where(outside)).unionByName(missing)
             else:
                 rows = self._gathered_if_scattered(rows)
             self.append(rows, gathered=True)
@@ -212,14 +213,30 @@ class TimeTable(KeyedTable):
         horizon = self.horizon()
         return rows.where(F.col("chunk_start") >= horizon) if horizon else rows
 
+    def _in_stored_span(self, stored: Sequence[int]) -> Column:
+        """Whether a row lies between the start of the `stored` chunks and their newest row.
+
+        The time column is compared as it is, so that a scan can skip row groups by it.
+        """
+        start, end = (F.timestamp_seconds(F.lit(chunk)) for chunk in (stored[0], stored[-1]))
+        time = F.col(self.time_column)
+        (newest,) = self.read_chunks(stored[-1:]).agg(F.unix_micros(F.max(time))).first()
+        # A rewrite may have left the last chunk without rows.
+        return time.between(start, end if newest is None else F.timestamp_micros(F.lit(newest)))
+
     def _absent_by_keys(self, rows: DataFrame) -> DataFrame:
-        """Like `absent`, for rows of which most are stored: only their keys are shuffled."""
+        """Like `absent`, for rows of which most are stored: only their keys are shuffled.
+
+        Whole rows are read only around the keys that turn out to be missing.
+        """
         footprint, key = self.footprint(rows), list(self.key)
         offered, stored = (
             in_bounded_tasks(side.select(*key), key, footprint.most_keys)
             for side in (self._keyed(rows), self._read_around(footprint))
         )
-        return with_keys(rows, materialize(offered.join(stored, key, "left_anti"), "absent-keys"))
+        missing = materialize(offered.join(stored, key, "left_anti"), "absent-keys")
+        gaps = self.footprint(missing)
+        return with_keys(rows.where(gaps.in_key_range), missing, gaps.most_keys)
 
     def _gathered_if_scattered(self, rows: DataFrame) -> DataFrame:
         """Shuffle rows only if a scan of their times shows that they would make small files."""
