@@ -169,6 +169,17 @@ def test_a_large_backfill_does_not_shuffle_the_stored_keys(spark, fleet, tmp_pat
     assert same_rows(table, fleet)
 
 
+@pytest.mark.parametrize("broadcast_bytes", [0, tables._BROADCAST_BYTES])
+def test_a_backfill_picks_its_winners_once(spark, fleet, tmp_path, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(tables, "_BROADCAST_BYTES", broadcast_bytes)
+    table = loading.copy_readings(fleet.where("meter_id = '7'"), str(tmp_path))
+    with settings(spark, NO_BROADCAST), measured(spark) as costs:
+        loading.load_backfill(fleet.withColumn("batch_id", F.lit(1)), table)
+    # One shuffle picks the winners, and one gathers them by chunk.
+    assert costs.shuffled_rows < 2.2 * ROW_COUNT
+    assert same_rows(table, fleet)
+
+
 @pytest.mark.usefixtures("small_files")
 def test_readings_are_stored_beside_rollups_without_a_shuffle(spark, fleet, tmp_path, monkeypatch):
     monkeypatch.setattr(time_table, "_MOST_ROWS_TO_SORT", 1000)

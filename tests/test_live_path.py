@@ -92,6 +92,27 @@ def test_overlapping_writers_store_one_whole_offer_per_key(spark, odd_dir):
         assert measures in offered.values()
 
 
+def test_offers_are_told_apart_without_decoding_delivered_messages_again(spark, tmp_path):
+    # Made-up messages: repeated, without an id, damaged, empty and on a foreign topic.
+    sent = [(1, "feed"), (1, "feed"), (2, "both"), (3, "stored"), (None, "unnumbered")]
+    messages = [(number, NOON, TOPIC, payload(meter_id, NOON)) for number, meter_id in sent]
+    messages += [(4, NOON, TOPIC, b"{")] * 2 + [(5, NOON, TOPIC, None)]
+    messages += [(6, NOON, "other", payload("backfill", NOON))]
+    recovered = [(1, meter_id, NOON) for meter_id in ("both", "backfill", "unnumbered", None)] * 2
+    write_parquet(tmp_path / "meter_readings.parquet", schemas.READINGS, [("stored", NOON)])
+    write_parquet(tmp_path / "meter_messages.parquet", schemas.MESSAGES, messages)
+    write_parquet(tmp_path / "backfill_readings.parquet", schemas.BACKFILL, recovered)
+
+    added = streams.backfill_during_ingest(spark, str(tmp_path))
+    assert sorted_rows(added, "meter_id", "offered_by") == [
+        ("backfill", "backfill"),
+        ("both", "both"),
+        ("feed", "feed"),
+        ("unnumbered", "both"),
+    ]
+    assert "IsNull(message_id)" in added._jdf.queryExecution().executedPlan().toString()
+
+
 def test_writers_that_start_together_store_a_key_once(spark, table):
     with ThreadPoolExecutor(4) as pool:
         list(pool.map(table.append_new, [readings(spark, [("new", NOON)])] * 4))

@@ -83,7 +83,7 @@ def load_backfill(backfill: DataFrame, table: TimeTable) -> None:
     winners = smallest_per_key(keyed, READING_KEY, ["batch_id", *MEASURES])
     footprint = table.footprint(keyed)
     with table.as_sole_writer():
-        table.append_new(winners, footprint)
+        table.append_new(winners, footprint, offers=keyed)
         _quarantine(backfill, f"{table.path}/{REJECTED_FOLDER}")
 
 

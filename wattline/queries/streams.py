@@ -14,7 +14,7 @@ from wattline.jobs.loading import copy_readings, load_backfill
 from wattline.jobs.replay import replay_quarantine
 from wattline.operators.energy import starting_registers
 from wattline.operators.messages import decode_messages, subscribed, well_formed
-from wattline.plans.keys import stack_labelled
+from wattline.plans.keys import stack, stack_labelled
 from wattline.plans.parallel import spread
 from wattline.queries.snapshot import RESTART_AT
 from wattline.schemas import MEASURES, READING_COLUMNS, READING_KEY
@@ -22,7 +22,7 @@ from wattline.sources.dataset import Dataset
 from wattline.sources.workspace import Workspace
 from wattline.streaming.alerts import LoadAlerts
 from wattline.streaming.chatty_topics import ChattyTopics
-from wattline.streaming.ingest import Ingest
+from wattline.streaming.ingest import AuditedIngest, Ingest
 from wattline.streaming.kpis import LiveKpis
 from wattline.streaming.monitors import LatenessMonitor, LatestSnapshot
 from wattline.streaming.registers import LiveRegisters
@@ -62,9 +62,13 @@ def backfill_during_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     files_before = table.listing()
     messages, backfill = spread(data["meter_messages"], "message_id"), data["backfill_readings"]
     loads = [partial(load_backfill, backfill, table)] * 2
-    Ingest(table, workspace.child("ingest")).replay_beside(messages, F.col("message_id"), loads)
+    ingest = AuditedIngest(table, workspace.child("ingest"))
+    ingest.replay_beside(messages, F.col("message_id"), loads)
 
-    offers = {"feed": well_formed(decode_messages(subscribed(messages))), "backfill": backfill}
+    # A message without an id has no place in the order of delivery, but still counts as an offer.
+    unnumbered = messages.where(F.col("message_id").isNull())
+    feed = stack([ingest.offered_keys(), well_formed(decode_messages(subscribed(unnumbered)))])
+    offers = {"feed": feed, "backfill": backfill}
     offered_by = F.when(F.min("by") == F.max("by"), F.min("by")).otherwise("both")
     return (
         stack_labelled(offers, "by")

@@ -173,14 +173,20 @@ class KeyedTable(ABC):
         keys = footprint.broadcast_if_small(rows.select(*self.key))
         return self._read_around(footprint).join(keys, list(self.key), "left_semi")
 
-    def absent(self, rows: DataFrame, footprint: Footprint | None = None) -> DataFrame:
-        """The rows whose key is not stored yet."""
-        footprint = footprint or self.footprint(rows)
+    def absent(
+        self, rows: DataFrame, footprint: Footprint | None = None, offers: DataFrame | None = None
+    ) -> DataFrame:
+        """The rows whose key is not stored yet.
+
+        Here and below, the `offers` from which the rows were picked can supply the keys to look
+        up, which saves picking the rows twice. The footprint must then cover the offers.
+        """
+        keys = (rows if offers is None else offers).select(*self.key)
+        footprint = footprint or self.footprint(keys)
         if footprint.is_small:
             # Picking out the few matches first saves shuffling the stored keys.
-            stored = F.broadcast(self.matching(rows, footprint).select(*self.key))
+            stored = F.broadcast(self.matching(keys, footprint).select(*self.key))
         else:
-            keys = rows.select(*self.key)
             stored = sifted(self._read_around(footprint), keys, footprint.most_keys)
         return rows.join(stored, list(self.key), "left_anti")
 
@@ -189,12 +195,14 @@ class KeyedTable(ABC):
         slots = max(int(self.spark.conf.get("spark.sql.shuffle.partitions")), _MIN_WRITE_SLOTS)
         return self._with_chunk(self._keyed(rows)).hint("rebalance", slots, "chunk").drop("chunk")
 
-    def append_new(self, rows: DataFrame, footprint: Footprint | None = None) -> None:
+    def append_new(
+        self, rows: DataFrame, footprint: Footprint | None = None, offers: DataFrame | None = None
+    ) -> None:
         """Add rows with unique, non-null keys. A key that is already stored keeps its row."""
         with self.as_sole_writer():
             self.recover()
             if self._folder.any_match("chunk=*"):
-                rows = self.absent(rows, footprint)
+                rows = self.absent(rows, footprint, offers)
             self.append(rows)
 
     def append(self, rows: DataFrame, gathered: bool = False) -> None:

@@ -18,9 +18,13 @@ from wattline.operators.messages import (
 from wattline.periods import DAY, floor_to
 from wattline.plans.keys import first_per_key
 from wattline.plans.parallel import run_together
+from wattline.sources import writing
+from wattline.sources.filesystem import Folder
 from wattline.sources.time_table import TimeTable
 from wattline.streaming.job import StreamJob
 
+_OFFERS_FOLDER = "offers"
+
 
 class Ingest(StreamJob):
     """Appends each new reading to a table, and keeps bad messages in a `quarantine` table.
@@ -64,8 +68,8 @@ class Ingest(StreamJob):
         first_copies = first_per_key(accepted, schemas.READING_KEY, "message_id")
         run_together(
             self.spark,
-            lambda: self.readings.append_new(first_copies, footprint),
-            lambda: self._set_aside(rejected(batch).distinct()),
+            lambda: self.readings.append_new(first_copies, footprint, offers=accepted),
+            lambda: self._set_aside(rejected(batch)),
         )
         if self.compact_after is not None:
             self.readings.fold(footprint.chunks)
@@ -77,7 +81,7 @@ class Ingest(StreamJob):
     def _set_aside(self, messages: DataFrame) -> None:
         footprint = self.quarantine.footprint(messages)
         if footprint.chunks:
-            self.quarantine.append_new(messages, footprint)
+            self.quarantine.append_new(messages.distinct(), footprint, offers=messages)
             self.quarantine.fold(footprint.chunks)
 
     def _compact_if_due(self, now: datetime) -> None:
@@ -85,3 +89,19 @@ class Ingest(StreamJob):
         if aged_up_to != self._compacted_up_to:
             compact_table(self.readings, now, self.compact_after)
             self._compacted_up_to = aged_up_to
+
+
+class AuditedIngest(Ingest):
+    """Also notes which keys the feed has offered, so that it need not be decoded again to tell."""
+
+    def store(self, batch: DataFrame, batch_id: int) -> None:
+        super().store(batch, batch_id)
+        keys = well_formed(batch).select(*schemas.READING_KEY)
+        writing.append(writing.quick_writer(keys), f"{self.folder}/{_OFFERS_FOLDER}")
+
+    def offered_keys(self) -> DataFrame:
+        """The key of every well-formed message so far, stored or not. Keys may repeat."""
+        files = Folder(self.spark, self.folder)
+        files.make_folder(_OFFERS_FOLDER)
+        offers = self.spark.read.schema(self.readings.schema).parquet(files.child(_OFFERS_FOLDER))
+        return offers.select(*schemas.READING_KEY)
