@@ -75,6 +75,31 @@ def test_compaction_cuts_chunks_into_key_ranges(
     assert all(one[-1] < other[0] for one, other in pairwise(ranges))
 
 
+def test_compaction_reuses_the_bounds_at_which_layouts_were_cut(spark, fleet, tmp_path):
+    with settings(spark, {ADVISORY_SIZE: "200k"}):
+        layouts = loading.copy_to_layouts(fleet, str(tmp_path))
+        with measured(spark) as costs:
+            ((_, rows),) = layouts["1week"].pieces([0])
+        assert costs.rows_read == 0
+        compact_table(layouts["1week"])
+    assert len(files_of(layouts["1week"])) == rows.rdd.getNumPartitions() > 2
+    assert all(same_rows(table, fleet) for table in layouts.values())
+
+
+def test_a_chunk_that_gained_rows_is_cut_anew_and_loses_none(spark, fleet, tmp_path):
+    odd = readings(spark, [("", EPOCH), ("~", EPOCH + HOUR), ("~", EPOCH + HOUR)])
+    table = loading.readings_table(spark, str(tmp_path))
+    with settings(spark, {ADVISORY_SIZE: "200k"}):
+        assert not list(table.pieces([0]))
+        for rows in (fleet, odd):
+            table.append(rows)
+            with measured(spark) as costs:
+                list(table.pieces([0]))
+            assert costs.rows_read > 0
+        compact_table(table)
+    assert same_rows(table, fleet.union(odd))
+
+
 def test_conflicts_are_found_without_shuffling_the_store(spark, fleet, monkeypatch):
     monkeypatch.setattr(parallel, "_ROWS_PER_TASK", 100)
     offers = fleet.where("meter_id = '7'").withColumns({"batch_id": F.lit(1), "power": F.lit(-1.0)})

@@ -28,24 +28,38 @@ _SAMPLES_PER_RANGE = 200
 # The groups of a piece of this size fit into a few hundred megabytes, however small they are.
 _MOST_BYTES_TO_AGGREGATE = 32 * 1024 * 1024
 
+# Where chunks are cut, by chunk, size and number of ranges. Any bounds give all rows exactly once.
+type KnownBounds = dict[tuple[int, int, int], list[Row]]
+
 
 def read_in_pieces(
     spark: SparkSession,
     sizes: Mapping[int, int],
     read: Callable[[list[int]], DataFrame],
     key: Sequence[str],
+    count_rows: Callable[[list[int]], Mapping[int, int]],
+    known: KnownBounds,
 ) -> Iterator[tuple[list[int], DataFrame]]:
     """All chunks of the given `sizes` in bytes, some at a time, with their rows.
 
     Each partition of the rows is a piece of at most about Spark's advisory partition size.
+    A chunk is counted and sampled only if its bounds are not `known` yet, and they are added there.
     """
     advised = _advised_bytes(spark)
     share = min(advised, sum(sizes.values()) / spark.sparkContext.defaultParallelism)
     most = min(advised, max(share, _LEAST_BYTES_TO_CUT))
+    ranges = {chunk: ceil(size / most) for chunk, size in sizes.items()}
+    cuts = {chunk: (chunk, size, ranges[chunk]) for chunk, size in sizes.items()}
+    if new := [n for n in sizes if 1 < ranges[n] <= _MOST_RANGES and cuts[n] not in known]:
+        for chunk, row_count in count_rows(new).items():
+            known[cuts[chunk]] = _bounds(read([chunk]), key, ranges[chunk], row_count)
+
     chunks, pieces = [], []
     for neighbours in _packed(sizes, share):
         chunks += neighbours
-        pieces += _key_ranges(read(neighbours), key, ceil(sum(map(sizes.get, neighbours)) / most))
+        # A chunk that is large enough to be cut is never packed with another.
+        first = neighbours[0]
+        pieces += _key_ranges(read(neighbours), key, ranges[first], known.get(cuts[first], []))
         if len(pieces) >= _PIECES_PER_JOB:
             yield chunks, _side_by_side(pieces)
             chunks, pieces = [], []
@@ -81,10 +95,12 @@ def aggregate_in_pieces(
         yield _side_by_side(results)
 
 
-def range_number(rows: DataFrame, key: Sequence[str], count: int) -> Column:
+def range_number(
+    rows: DataFrame, key: Sequence[str], count: int, row_count: int | None = None
+) -> Column:
     """Which of `count` about equal key ranges of the rows a row lies in. It is never null."""
     row_key = _comparable(_plain(rows, key))
-    bounds = _bounds(rows.dropna(subset=list(key)), key, count)
+    bounds = _bounds(rows.dropna(subset=list(key)), key, count, row_count)
     return sum((F.when(row_key >= _literal(bound), 1).otherwise(0) for bound in bounds), F.lit(0))
 
 
@@ -100,13 +116,15 @@ def _packed(sizes: Mapping[int, int], most: float) -> Iterator[list[int]]:
         yield neighbours
 
 
-def _key_ranges(rows: DataFrame, key: Sequence[str], count: int) -> list[DataFrame]:
-    """Cut rows with non-null keys into about equal ranges. A sample sets only the bounds."""
+def _key_ranges(
+    rows: DataFrame, key: Sequence[str], count: int, bounds: Sequence[Row]
+) -> list[DataFrame]:
+    """Cut rows with non-null keys into `count` ranges: at the bounds, or by a shuffle if many."""
     if count <= 1:
         return [rows.coalesce(1)]
     if count > _MOST_RANGES:
         return [rows.repartitionByRange(count, *key)]
-    return _cut(rows, key, _bounds(rows, key, count))
+    return _cut(rows, key, bounds)
 
 
 def _whole_values(rows: DataFrame, column: str, count: int) -> list[DataFrame]:
@@ -124,8 +142,11 @@ def _plain(rows: DataFrame, key: Sequence[str]) -> list[Column]:
     return [F.unix_micros(name) if kinds[name] == "timestamp" else F.col(name) for name in key]
 
 
-def _bounds(rows: DataFrame, key: Sequence[str], count: int) -> list[Row]:
-    share = min(1.0, count * _SAMPLES_PER_RANGE / max(rows.count(), 1))
+def _bounds(
+    rows: DataFrame, key: Sequence[str], count: int, row_count: int | None = None
+) -> list[Row]:
+    """The keys between about equal ranges, from a sample. A known `row_count` saves a scan."""
+    share = min(1.0, count * _SAMPLES_PER_RANGE / max(row_count or rows.count(), 1))
     sample = sorted(rows.select(*_plain(rows, key)).sample(share, seed=0).collect())
     return sorted({sample[len(sample) * n // count] for n in range(1, count) if sample})
 

@@ -5,7 +5,7 @@ from collections import defaultdict
 from collections.abc import Callable, Collection, Iterator, Sequence
 from dataclasses import dataclass, field, replace
 from datetime import datetime, timedelta
-from functools import reduce
+from functools import cached_property, reduce
 from math import ceil, inf, lcm
 from typing import Self
 
@@ -16,7 +16,7 @@ from wattline.functions.timestamps import bucket_number
 from wattline.periods import EPOCH, SECOND, Period, ceil_to, floor_to
 from wattline.plans.keys import with_keys
 from wattline.plans.parallel import in_bounded_tasks
-from wattline.plans.pieces import aggregate_in_pieces, range_number, read_in_pieces
+from wattline.plans.pieces import KnownBounds, aggregate_in_pieces, range_number, read_in_pieces
 from wattline.sources.filesystem import Folder
 from wattline.sources.staging import StagedChange
 from wattline.sources.tables import DESCRIPTION_FILE, KeyedTable
@@ -106,7 +106,9 @@ class TimeTable(KeyedTable):
         self.recover()
         stored = set(self.stored_chunks()).intersection(chunks)
         sizes = {chunk: self._folder.contents(f"chunk={chunk}")[1] for chunk in stored}
-        return read_in_pieces(self.spark, sizes, self.read_chunks, self.key)
+        return read_in_pieces(
+            self.spark, sizes, self.read_chunks, self.key, self._row_counts, self._known_bounds
+        )
 
     def aggregated_for(
         self, target: Self, aggregate: Callable[[DataFrame], DataFrame], around: Period
@@ -184,6 +186,7 @@ class TimeTable(KeyedTable):
         with self.as_sole_writer():
             for some, pieces in self.pieces(chunks):
                 self._compact_pieces(some, pieces)
+            self._known_bounds.clear()
 
     def horizon(self) -> datetime | None:
         """The instant before which chunks have expired, if any have."""
@@ -203,6 +206,14 @@ class TimeTable(KeyedTable):
     def _chunk_seconds(self) -> int:
         return self.chunk_width // SECOND
 
+    @cached_property
+    def _known_bounds(self) -> KnownBounds:
+        """Where `pieces` has cut chunks, kept until a compaction has replaced their files."""
+        return {}
+
+    def _row_counts(self, chunks: Collection[int]) -> dict[int, int]:
+        return dict(self._scan(chunks).groupBy("chunk").count().collect())
+
     def _chunk_range(self, period: Period) -> tuple[float, float]:
         first = _epoch_seconds(floor_to(period.start, self.chunk_width)) if period.start else -inf
         end = _epoch_seconds(ceil_to(period.end, self.chunk_width)) if period.end else inf
@@ -259,7 +270,7 @@ class TimeTable(KeyedTable):
         shares = min(ceil(most_rows / _MOST_ROWS_TO_SORT), _MOST_SHARES)
         if largest_file > _MOST_ROWS_TO_SORT:
             # In a source that is in time order, one chunk can fill a whole partition.
-            number += range_number(rows, self.key, shares)
+            number += range_number(rows, self.key, shares, row_count)
         parts = [rows.where(F.pmod(number, F.lit(shares)) == share) for share in range(shares)]
         return reduce(DataFrame.union, parts).select(*self.columns)
 
